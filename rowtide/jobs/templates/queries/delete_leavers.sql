@@ -1,0 +1,4 @@
+-- Remove every stored row of the employees in the batch.
+SELECT nvl2(s.emp_id, 'delete', 'keep') AS merge_action, t.*
+FROM {catalogName}.{dataBaseName}.{tableName} AS t
+LEFT JOIN {source} AS s ON s.emp_id = t.emp_id

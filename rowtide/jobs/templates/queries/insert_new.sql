@@ -1,0 +1,6 @@
+-- Insert new employees and never change a stored one.
+SELECT 'keep' AS merge_action, emp_id, employee_name, department, state, salary, age, bonus, ts
+FROM {catalogName}.{dataBaseName}.{tableName}
+UNION ALL
+SELECT 'insert', emp_id, employee_name, department, state, salary, age, bonus, ts
+FROM {unmatched}

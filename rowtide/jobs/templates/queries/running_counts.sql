@@ -1,0 +1,20 @@
+-- Add the batch's messages to the totals of their employees.
+WITH parts AS (
+    SELECT emp_id, messages, first_seen, last_seen, min_salary, max_salary, true AS is_stored
+    FROM {catalogName}.{dataBaseName}.{tableName}
+    UNION ALL
+    SELECT emp_id, 1, msg_time, msg_time, salary, salary, false
+    FROM {messages}
+    WHERE emp_id IS NOT NULL
+)
+SELECT
+    CASE WHEN every(is_stored) THEN 'keep' WHEN any(is_stored) THEN 'update' ELSE 'insert' END
+        AS merge_action,
+    emp_id,
+    sum(messages) AS messages,
+    min(first_seen) AS first_seen,
+    max(last_seen) AS last_seen,
+    min(min_salary) AS min_salary,
+    max(max_salary) AS max_salary
+FROM parts
+GROUP BY emp_id
