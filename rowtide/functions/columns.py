@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,6 @@ def nullable(data_type: T.DataType) -> T.DataType:
     return data_type
 
 
-def cast_to(schema: Iterable[T.StructField]) -> list[Column]:
-    """The columns named in ``schema``, in its order and with its types."""
-    return [F.col(quoted(f.name)).cast(nullable(f.dataType)) for f in schema]
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and with its types. None may be missing."""
+    return rows.selectExpr(*map(quoted, schema.names)).to(nullable(schema))

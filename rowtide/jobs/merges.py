@@ -33,10 +33,10 @@ log = logging.getLogger(__name__)
 def merge_upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the HR system's full extract in a single merge; return the table."""
     with FeedRun(spark, data_dir, "extract") as run:
-        table = run.employees()
-        counts = table.merge(run.input("employee_extract"), Merge(KEYS), unique=True)
+        writer = MergeWriter(run.employees(), Merge(KEYS), reduction=already_unique)
+        counts = writer.apply(run.input("employee_extract"))
         log.info("Merged the extract: %d rows affected", counts.affected)
-        return table.read()
+        return writer.table.read()
 
 
 def external_catalog_merge(
@@ -57,8 +57,8 @@ def external_catalog_merge(
             table, templates = CatalogTable(spark, name), STATEMENT_TEMPLATES
             table.create(decoder_for(spark).schema)
         table.replace(run.input("employees"))
-        writer = TemplateWriter(table, templates / "upsert.sql", KEYS, already_unique)
-        writer.write(run.input("employee_extract"))
+        writer = TemplateWriter(table, templates / "upsert.sql", KEYS, reduction=already_unique)
+        writer.apply(run.input("employee_extract"))
         return table.read()
 
 
@@ -89,7 +89,7 @@ def merge_batches_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with FeedRun(spark, data_dir, "backlog") as run:
         writer = MergeWriter(run.employees(), Merge(KEYS), order=CHANGE_ORDER)
-        writer.write(run.input("staged_changes"))
+        writer.apply(run.input("staged_changes"))
         return writer.table.read()
 
 
@@ -113,7 +113,7 @@ def merge_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         writer = MergeWriter(table, Merge(KEYS), order=CHANGE_ORDER)
         batches = []
         for batch_id, changes in run.staged_changes().batches():
-            counts = writer.write(changes)
+            counts = writer.write(changes, BatchId("backlog", batch_id))
             effect = counts.inserted, counts.updated, counts.changed, table.version().rows
             batches.append((batch_id, changes.count(), *effect))
         return run.report(

@@ -11,7 +11,6 @@ from rowtide.functions.times import instant_as_wall_clock, wall_clock_as_instant
 from rowtide.jobs.feed import BACKLOG_BATCHES, EMPLOYEE_TOPIC, KEY, KEYS, FeedRun, decoder_for
 from rowtide.operators.codec import encode
 from rowtide.operators.merge import Merge, not_older
-from rowtide.operators.per_key import last_per_key
 from rowtide.sources.base import EARLIEST
 from rowtide.sources.folder import MessageFolder
 from rowtide.streaming.writers import MergeWriter
@@ -63,6 +62,6 @@ def stream_replicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
         table = run.empty_table("events", ["user_id"])
         merge = Merge(("user_id",), update_if=not_older(EVENT_ORDER))
-        writer = MergeWriter(table, merge, last_per_key, EVENT_ORDER)
+        writer = MergeWriter(table, merge, order=EVENT_ORDER, skip_keyless=True)
         run.consumer(folder.subscribe("events", EARLIEST), writer, "events").catch_up()
         return table.read().withColumn("ts", instant_as_wall_clock("ts"))

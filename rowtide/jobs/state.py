@@ -78,7 +78,8 @@ def _running_aggregate(
 ) -> DataFrame:
     """Aggregate the employee topic as a stream, upserting each batch's groups into a table."""
     schema = aggregate(read_messages(run.spark, run.data_dir)).schema
-    writer = MergeWriter(run.table("totals", schema, [group]), Merge((group,)), already_unique)
+    table = run.table("totals", schema, [group])
+    writer = MergeWriter(table, Merge((group,)), reduction=already_unique)
     updates = Aggregated(archived_log(run.spark, run.data_dir), aggregate)
     Consumer(updates, writer, run.checkpoint()).catch_up()
-    return writer.table.read()
+    return table.read()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.jobs.feed import (
     CHANGE_ORDER,
@@ -17,7 +19,7 @@ from rowtide.jobs.feed import (
 from rowtide.operators.per_key import (
     already_unique,
     first_per_key,
-    last_per_key,
+    keyed,
     last_values_per_key,
 )
 from rowtide.streaming.consumer import Consumer
@@ -40,7 +42,7 @@ def template_any_statement(
     default statement adds the employees that the table lacks, with their text tidied up.
     """
     with FeedRun(spark, data_dir, "any_statement") as run:
-        writer = TemplateWriter(run.plain_employees(), template, KEYS, first_per_key)
+        writer = TemplateWriter(run.plain_employees(), template, KEYS, reduction=first_per_key)
         run.consumer(run.restored_topic(), writer).catch_up()
         return writer.table.read()
 
@@ -62,8 +64,8 @@ def template_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the first staged change of each new employee and alter no row; return the table."""
     with FeedRun(spark, data_dir, "insert_only") as run:
         template = QUERY_TEMPLATES / "insert_new.sql"
-        writer = TemplateWriter(run.employees(), template, KEYS, first_per_key, CHANGE_ORDER)
-        writer.write(run.input("staged_changes"))
+        writer = TemplateWriter(run.employees(), template, reduction=first_per_key, order=CHANGE_ORDER)
+        writer.apply(run.input("staged_changes"))
         return writer.table.read()
 
 
@@ -71,8 +73,8 @@ def template_update_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take salary, bonus and ``ts`` from the extract where pay has changed; return the table."""
     with FeedRun(spark, data_dir, "update_pay") as run:
         template = QUERY_TEMPLATES / "update_pay.sql"
-        writer = TemplateWriter(run.employees(), template, KEYS, already_unique)
-        writer.write(run.input("employee_extract"))
+        writer = TemplateWriter(run.employees(), template, reduction=already_unique)
+        writer.apply(run.input("employee_extract"))
         return writer.table.read()
 
 
@@ -80,7 +82,7 @@ def template_patch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert column by column, so that a null never wipes a stored value; return the table."""
     with FeedRun(spark, data_dir, "patch") as run:
         template = QUERY_TEMPLATES / "patch.sql"
-        writer = TemplateWriter(run.employees(), template, KEYS, last_values_per_key)
+        writer = TemplateWriter(run.employees(), template, reduction=last_values_per_key)
         run.consumer(run.restored_topic(), writer).catch_up()
         return writer.table.read()
 
@@ -89,7 +91,7 @@ def template_delete_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the employees named on the leavers topic; return the remaining rows."""
     with FeedRun(spark, data_dir, "leavers") as run:
         template = QUERY_TEMPLATES / "delete_leavers.sql"
-        writer = TemplateWriter(run.employees(), template, KEYS, last_per_key)
+        writer = TemplateWriter(run.employees(), template)
         run.consumer(archived_log(spark, data_dir, "leavers"), writer, "leavers").catch_up()
         return writer.table.read()
 
@@ -102,7 +104,8 @@ def template_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             " min_salary int, max_salary int"
         )
         totals = run.table("message_totals", columns, KEYS)
-        writer = TemplateWriter(totals, QUERY_TEMPLATES / "running_counts.sql")
+        template = QUERY_TEMPLATES / "running_counts.sql"
+        writer = TemplateWriter(totals, template, reduction=_batch_totals, skip_keyless=True)
         run.consumer(archived_log(spark, data_dir), writer).catch_up()
         return totals.read()
 
@@ -137,5 +140,19 @@ def template_select_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def _batch_totals(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return (
+        keyed(records, keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_time").alias("first_seen"),
+            F.max("msg_time").alias("last_seen"),
+            F.min("salary").alias("min_salary"),
+            F.max("salary").alias("max_salary"),
+        )
+    )
+
+
 def _text_of(query_template: str) -> str:
     return (QUERY_TEMPLATES / query_template).read_text(encoding="utf-8")

@@ -1,4 +1,5 @@
 -- Remove every stored row of the employees in the batch.
-SELECT nvl2(s.emp_id, 'delete', 'keep') AS merge_action, t.*
+SELECT if(s.emp_id IS NULL, 'keep', 'delete') AS merge_action, t.*
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-LEFT JOIN {source} AS s ON s.emp_id = t.emp_id
+{join} {source} AS s ON s.emp_id = t.emp_id
+WHERE t.emp_id IS NOT NULL

@@ -1,7 +1,11 @@
 -- Upsert for senders that give only what changed: a null leaves the stored value alone.
 SELECT
-    nvl2(s.emp_id, 'update', 'keep') AS merge_action,
-    t.emp_id,
+    CASE
+        WHEN t.emp_id IS NULL THEN 'insert'
+        WHEN s.emp_id IS NULL THEN 'keep'
+        ELSE 'update'
+    END AS merge_action,
+    coalesce(t.emp_id, s.emp_id) AS emp_id,
     coalesce(s.employee_name, t.employee_name) AS employee_name,
     coalesce(s.department, t.department) AS department,
     coalesce(s.state, t.state) AS state,
@@ -10,7 +14,5 @@ SELECT
     coalesce(s.bonus, t.bonus) AS bonus,
     coalesce(s.ts, t.ts) AS ts
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-LEFT JOIN {source} AS s ON s.emp_id = t.emp_id
-UNION ALL
-SELECT 'insert', emp_id, employee_name, department, state, salary, age, bonus, ts
-FROM {unmatched}
+{join} {source} AS s ON s.emp_id = t.emp_id
+WHERE coalesce(t.emp_id, s.emp_id) IS NOT NULL

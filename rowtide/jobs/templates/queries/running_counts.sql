@@ -1,20 +1,15 @@
--- Add the batch's messages to the totals of their employees.
-WITH parts AS (
-    SELECT emp_id, messages, first_seen, last_seen, min_salary, max_salary, true AS is_stored
-    FROM {catalogName}.{dataBaseName}.{tableName}
-    UNION ALL
-    SELECT emp_id, 1, msg_time, msg_time, salary, salary, false
-    FROM {messages}
-    WHERE emp_id IS NOT NULL
-)
+-- Add each employee's totals for the batch to the stored ones.
 SELECT
-    CASE WHEN every(is_stored) THEN 'keep' WHEN any(is_stored) THEN 'update' ELSE 'insert' END
-        AS merge_action,
-    emp_id,
-    sum(messages) AS messages,
-    min(first_seen) AS first_seen,
-    max(last_seen) AS last_seen,
-    min(min_salary) AS min_salary,
-    max(max_salary) AS max_salary
-FROM parts
-GROUP BY emp_id
+    CASE
+        WHEN t.emp_id IS NULL THEN 'insert'
+        WHEN s.emp_id IS NULL THEN 'keep'
+        ELSE 'update'
+    END AS merge_action,
+    coalesce(t.emp_id, s.emp_id) AS emp_id,
+    zeroifnull(t.messages) + zeroifnull(s.messages) AS messages,
+    least(t.first_seen, s.first_seen) AS first_seen,
+    greatest(t.last_seen, s.last_seen) AS last_seen,
+    least(t.min_salary, s.min_salary) AS min_salary,
+    greatest(t.max_salary, s.max_salary) AS max_salary
+FROM {catalogName}.{dataBaseName}.{tableName} AS t
+{join} {source} AS s ON s.emp_id = t.emp_id

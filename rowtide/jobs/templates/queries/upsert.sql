@@ -1,16 +1,17 @@
 -- Overwrite every stored row of a known employee, nulls included, and insert all other records.
 SELECT
-    nvl2(s.emp_id, 'update', 'keep') AS merge_action,
-    t.emp_id,
-    nvl2(s.emp_id, s.employee_name, t.employee_name) AS employee_name,
-    nvl2(s.emp_id, s.department, t.department) AS department,
-    nvl2(s.emp_id, s.state, t.state) AS state,
-    nvl2(s.emp_id, s.salary, t.salary) AS salary,
-    nvl2(s.emp_id, s.age, t.age) AS age,
-    nvl2(s.emp_id, s.bonus, t.bonus) AS bonus,
-    nvl2(s.emp_id, s.ts, t.ts) AS ts
+    CASE
+        WHEN t.emp_id IS NULL THEN 'insert'
+        WHEN s.emp_id IS NULL THEN 'keep'
+        ELSE 'update'
+    END AS merge_action,
+    coalesce(t.emp_id, s.emp_id) AS emp_id,
+    if(merge_action = 'keep', t.employee_name, s.employee_name) AS employee_name,
+    if(merge_action = 'keep', t.department, s.department) AS department,
+    if(merge_action = 'keep', t.state, s.state) AS state,
+    if(merge_action = 'keep', t.salary, s.salary) AS salary,
+    if(merge_action = 'keep', t.age, s.age) AS age,
+    if(merge_action = 'keep', t.bonus, s.bonus) AS bonus,
+    if(merge_action = 'keep', t.ts, s.ts) AS ts
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-LEFT JOIN {source} AS s ON s.emp_id = t.emp_id
-UNION ALL
-SELECT 'insert', emp_id, employee_name, department, state, salary, age, bonus, ts
-FROM {unmatched}
+{join} {source} AS s ON s.emp_id = t.emp_id

@@ -1,20 +1,19 @@
 -- Replace the whole profile of a known employee, and insert all other records.
 SELECT
-    nvl2(s.emp_id, 'update', 'keep') AS merge_action,
-    t.emp_id,
-    nvl2(s.emp_id, s.active, t.active) AS active,
-    nvl2(s.emp_id, s.fte, t.fte) AS fte,
-    nvl2(s.emp_id, s.rating, t.rating) AS rating,
-    nvl2(s.emp_id, s.badge, t.badge) AS badge,
-    nvl2(s.emp_id, s.hired_on, t.hired_on) AS hired_on,
-    nvl2(s.emp_id, s.updated_at, t.updated_at) AS updated_at,
-    nvl2(s.emp_id, s.address, t.address) AS address,
-    nvl2(s.emp_id, s.skills, t.skills) AS skills,
-    nvl2(s.emp_id, s.allowances, t.allowances) AS allowances
+    CASE
+        WHEN t.emp_id IS NULL THEN 'insert'
+        WHEN s.emp_id IS NULL THEN 'keep'
+        ELSE 'update'
+    END AS merge_action,
+    coalesce(t.emp_id, s.emp_id) AS emp_id,
+    if(merge_action = 'keep', t.active, s.active) AS active,
+    if(merge_action = 'keep', t.fte, s.fte) AS fte,
+    if(merge_action = 'keep', t.rating, s.rating) AS rating,
+    if(merge_action = 'keep', t.badge, s.badge) AS badge,
+    if(merge_action = 'keep', t.hired_on, s.hired_on) AS hired_on,
+    if(merge_action = 'keep', t.updated_at, s.updated_at) AS updated_at,
+    if(merge_action = 'keep', t.address, s.address) AS address,
+    if(merge_action = 'keep', t.skills, s.skills) AS skills,
+    if(merge_action = 'keep', t.allowances, s.allowances) AS allowances
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-LEFT JOIN {source} AS s ON s.emp_id = t.emp_id
-UNION ALL
-SELECT
-    'insert', emp_id, active, fte, rating, badge, hired_on, updated_at,
-    address, skills, allowances
-FROM {unmatched}
+{join} {source} AS s ON s.emp_id = t.emp_id

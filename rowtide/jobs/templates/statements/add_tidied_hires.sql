@@ -1,4 +1,6 @@
 -- Add the employees that the table lacks, with their text tidied up.
 INSERT INTO {catalogName}.{dataBaseName}.{tableName}
 SELECT emp_id, trim(employee_name), trim(department), upper(trim(state)), salary, age, bonus, ts
-FROM {unmatched}
+FROM {source}
+ANTI JOIN (SELECT DISTINCT emp_id FROM {catalogName}.{dataBaseName}.{tableName}) USING (emp_id)
+WHERE emp_id IS NOT NULL

@@ -9,4 +9,4 @@ WHEN MATCHED THEN UPDATE SET
     age = coalesce(s.age, t.age),
     bonus = coalesce(s.bonus, t.bonus),
     ts = coalesce(s.ts, t.ts)
-WHEN NOT MATCHED THEN INSERT *
+WHEN NOT MATCHED AND s.emp_id IS NOT NULL THEN INSERT *

@@ -1,16 +1,16 @@
-"""The semantics of SQL ``MERGE`` as joins, for table formats that cannot merge by themselves."""
+"""What a merge means: the rules of SQL ``MERGE``, as a statement and as a join."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.columns import all_present, cast_to, quoted
-from rowtide.operators.per_key import keyless
+from rowtide.functions.columns import conform, quoted
+from rowtide.operators.per_key import keyed, keyless
 
 # Every row of a merge result says in this column what happens to it.
 ACTION = "merge_action"
@@ -40,6 +40,27 @@ class RowCounts:
         return self.inserted + self.updated + self.deleted
 
 
+@dataclass(frozen=True)
+class Changes:
+    """The source of a merge, split by whether its rows have to be looked up.
+
+    :param keyed: rows to match against the table; none has a null in its key.
+    :param new: rows that count as unmatched whatever the table holds, such as those without a key.
+    :param unique: a promise that no key repeats in ``keyed``, which saves checking for that.
+    """
+
+    keyed: DataFrame
+    new: DataFrame
+    unique: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], unique: bool = False) -> Changes:
+        return cls(keyed(rows, keys), keyless(rows, keys), unique)
+
+    def all_rows(self) -> DataFrame:
+        return self.keyed.unionByName(self.new)
+
+
 @dataclass(frozen=True)
 class Merge:
     """How source rows (``s``) change the target rows (``t``) that have the same key.
@@ -51,7 +72,6 @@ class Merge:
     :param update_if: a matched row is updated only if this holds for ``t`` and ``s``.
     :param delete_if: a matched row is deleted if this holds; it is tried before ``update_if``.
     :param insert_if: an unmatched row is inserted only if this holds for ``s``.
-    :param match_if: a source row for which this does not hold counts as unmatched.
     :param update_columns: the columns an update sets; by default all that the source has.
     """
 
@@ -59,104 +79,77 @@ class Merge:
     update_if: str = "true"
     delete_if: str = "false"
     insert_if: str = "true"
-    match_if: str = "true"
     update_columns: tuple[str, ...] | None = None
 
-    def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """``merge_action`` and the target's columns, for each target row and each inserted row.
-
-        The source may hold a stored key only once; see :func:`require_single_matches`.
-
-        A full outer join could neither broadcast a small batch nor be split on a hot key. This
-        left join allows both, and Spark chooses by the sizes it measures.
-        """
-        supplied = [field for field in target.schema if field.name in source.columns]
-        source = _with_columns_of(target, source).alias("s")
-        can_match = F.expr(f"({self.match_if}) IS TRUE")
-
-        stored = (
-            target.alias("t")
-            .join(source.where(can_match), self._same_key(), "left")
-            .withColumn(ACTION, F.expr(self._action(supplied)))
-            .selectExpr(ACTION, *[self._value(name, supplied) for name in target.columns])
-        )
-        inserted = (
-            unmatched(source.where(can_match), target, self.keys)
-            .unionByName(source.where(~can_match))
-            .alias("s")
-            .where(self.insert_if)
-            .selectExpr(f"'{INSERT}' AS {ACTION}", *map(quoted, target.columns))
-        )
-        return stored.unionByName(inserted)
-
-    def statement(self, table: str, source: str, columns: Sequence[str]) -> str:
-        """The same merge as one SQL statement, where ``columns`` are in both relations."""
+    def statement(self, table: str, source: str, columns: Sequence[str], can_match: str) -> str:
+        """``MERGE INTO`` for the ``columns`` in both relations; ``can_match`` is added to ``ON``."""
         names = [quoted(name) for name in columns]
-        assignments = [f"t.{quoted(n)} = s.{quoted(n)}" for n in columns if self._updates(n)]
-        clauses = [
-            f"MERGE INTO {table} t USING {source} s ON {self._key_condition} AND ({self.match_if})"
-        ]
+        updates = ", ".join(f"t.{quoted(n)} = s.{quoted(n)}" for n in columns if self._updates(n))
+        clauses = [f"MERGE INTO {table} t USING {source} s ON {same_key(self.keys)} AND {can_match}"]
         if self.delete_if != "false":
             clauses.append(f"WHEN MATCHED AND ({self.delete_if}) THEN DELETE")
-        if assignments:
-            clauses.append(
-                f"WHEN MATCHED AND ({self.update_if}) THEN UPDATE SET {', '.join(assignments)}"
-            )
+        if updates:
+            clauses.append(f"WHEN MATCHED AND ({self.update_if}) THEN UPDATE SET {updates}")
         clauses.append(
             f"WHEN NOT MATCHED AND ({self.insert_if}) THEN INSERT ({', '.join(names)})"
             f" VALUES ({', '.join('s.' + name for name in names)})"
         )
         return "\n".join(clauses)
 
-    @property
-    def _key_condition(self) -> str:
-        return " AND ".join(f"t.{quoted(key)} = s.{quoted(key)}" for key in self.keys)
+    def join(self, target: DataFrame, source: DataFrame, how: str) -> DataFrame:
+        """``merge_action`` and the target's columns for each row of an outer join of the two.
 
-    def _same_key(self) -> Column:
-        return F.expr(self._key_condition)
+        No target row may have a null key; ``merge_join`` sees to that, and picks ``how``.
+        """
+        supplied = [field for field in target.schema if field.name in source.columns]
+        return (
+            target.alias("t")
+            .join(source.alias("s"), F.expr(same_key(self.keys)), how)
+            .withColumn(ACTION, F.expr(self._action(supplied)))
+            .where(f"t.{quoted(self.keys[0])} IS NOT NULL OR ({self.insert_if})")
+            .selectExpr(ACTION, *[self._value(f.name, f in supplied) for f in target.schema])
+        )
 
     def _updates(self, name: str) -> bool:
         return name not in self.keys if self.update_columns is None else name in self.update_columns
 
     def _action(self, supplied: Sequence[T.StructField]) -> str:
+        key = quoted(self.keys[0])
         same_values = [_same_value(field) for field in supplied if self._updates(field.name)]
         return f"""
-            CASE WHEN s.{quoted(self.keys[0])} IS NULL THEN '{KEEP}'
+            CASE WHEN t.{key} IS NULL THEN '{INSERT}'
+                 WHEN s.{key} IS NULL THEN '{KEEP}'
                  WHEN {self.delete_if} THEN '{DELETE}'
                  WHEN ({self.update_if}) IS NOT TRUE THEN '{KEEP}'
                  WHEN {" AND ".join(same_values) or "true"} THEN '{UNCHANGED}'
                  ELSE '{UPDATE}' END"""
 
-    def _value(self, name: str, supplied: Sequence[T.StructField]) -> str:
+    def _value(self, name: str, is_supplied: bool) -> str:
         column = quoted(name)
-        if self._updates(name) and any(field.name == name for field in supplied):
-            return f"IF({ACTION} IN ('{UPDATE}', '{UNCHANGED}'), s.{column}, t.{column}) {column}"
-        return f"t.{column}"
+        if not is_supplied:
+            return f"t.{column}"
+        from_source = f"!= '{KEEP}'" if self._updates(name) else f"= '{INSERT}'"
+        return f"IF({ACTION} {from_source}, s.{column}, t.{column}) AS {column}"
+
+
+def same_key(keys: Sequence[str]) -> str:
+    return " AND ".join(f"t.{quoted(key)} = s.{quoted(key)}" for key in keys)
 
 
 def not_older(version: Sequence[str]) -> str:
-    """The condition that the source row is at least the target row in ``version``; null is least."""
+    """The condition that ``s`` is at least ``t`` in the columns ``version``; null is lowest."""
     source, target = (", ".join(f"{side}.{quoted(n)}" for n in version) for side in "st")
     return f"struct({source}) >= struct({target})"
 
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key is null or is not in ``target``."""
-    keyed = source.where(all_present(keys))
-    # The semi join leaves no more keys than the source has, so a small batch stays a broadcast.
-    # Spark moves it below `distinct` exactly when the source is small enough for that.
-    stored_keys = _distinct_keys(target, keys).join(keyed, list(keys), "left_semi")
-    return keyless(source, keys).unionByName(keyed.join(stored_keys, list(keys), "left_anti"))
+    """The source rows whose key is not in ``target``."""
+    return source.join(_distinct_keys(target, keys), list(keys), "left_anti")
 
 
 def require_single_matches(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`AmbiguousMatch` if the source repeats a key that the target holds."""
-    repeated = (
-        source.where(all_present(keys))
-        .groupBy(*map(quoted, keys))
-        .agg(F.count("*").alias("_rows"))
-        .where("_rows > 1")
-    )
+    repeated = source.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows")).where("_rows > 1")
     conflict = repeated.join(_distinct_keys(target, keys), list(keys), "left_semi").first()
     if conflict is not None:
         key = ", ".join(f"{name}={conflict[name]!r}" for name in keys)
@@ -165,36 +158,23 @@ def require_single_matches(source: DataFrame, target: DataFrame, keys: Sequence[
 
 def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an upsert would change: inserted rows, and each altered row before and after."""
-    source = source.select(*cast_to(target.schema))
+    changes = Changes.of(conform(source, target.schema), keys)
 
     def image(change_type: str, side: str) -> str:
         return f"struct('{change_type}' AS change_type, {side}.*)"
 
     images = (
         target.alias("t")
-        .join(source.alias("s"), Merge(tuple(keys))._same_key())
+        .join(changes.keyed.alias("s"), F.expr(same_key(keys)))
         .where(f"NOT ({' AND '.join(map(_same_value, target.schema))})")
         .selectExpr(f"inline(array({image('update_before', 't')}, {image('update_after', 's')}))")
     )
-    inserts = unmatched(source, target, keys).withColumn("change_type", F.lit("insert"))
-    return images.unionByName(inserts)
+    inserts = unmatched(changes.keyed, target, keys).unionByName(changes.new)
+    return images.unionByName(inserts.withColumn("change_type", F.lit("insert")))
 
 
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*map(quoted, keys)).where(all_present(keys)).distinct()
-
-
-def _with_columns_of(target: DataFrame, source: DataFrame) -> DataFrame:
-    """``source`` with the target's types, and with nulls for the target columns it lacks."""
-    types = dict(source.dtypes)
-    adapted = {
-        field.name: (F.col(quoted(field.name)) if field.name in types else F.lit(None)).cast(
-            field.dataType
-        )
-        for field in target.schema
-        if types.get(field.name) != field.dataType.simpleString()
-    }
-    return source.withColumns(adapted) if adapted else source
+    return keyed(rows, keys).selectExpr(*map(quoted, keys)).distinct()
 
 
 def _same_value(field: T.StructField) -> str:

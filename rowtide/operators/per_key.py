@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import all_present, packed, quoted
 
 
+def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with no null in their key."""
+    return rows.where(all_present(keys))
+
+
+def keyless(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a null in their key. They match nothing, so they never need grouping."""
+    return rows.where(~all_present(keys))
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:
@@ -39,22 +49,12 @@ def last_values_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[st
         return F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
 
     values = [last_value(name) for name in rows.columns if name not in (*keys, *order)]
-    return rows.where(all_present(keys)).groupBy(*map(quoted, keys)).agg(*values)
-
-
-def keyless(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows with a null in their key. They match nothing, so they never need a shuffle."""
-    return rows.where(~all_present(keys))
-
-
-def without_superseded(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """What is left to merge if ``rows`` are to take effect one at a time in ``order``."""
-    return last_per_key(rows, keys, order).unionByName(keyless(rows, keys))
+    return keyed(rows, keys).groupBy(*map(quoted, keys)).agg(*values)
 
 
 def already_unique(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The reduction for rows in which no key repeats, such as an export by primary key."""
-    return rows
+    return keyed(rows, keys)
 
 
 def _pick(
@@ -66,7 +66,7 @@ def _pick(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     grouped = (
-        rows.where(all_present(keys))
+        keyed(rows, keys)
         .groupBy(*map(quoted, keys))
         .agg(choose(packed(others), packed(order)).alias("_chosen"), *totals)
     )

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import string
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.files import SharedPath, read_settings_file
 from rowtide.functions.columns import quoted
 from rowtide.tables.base import TableName
 
+log = logging.getLogger(__name__)
+
 # Longer spellings that a template may use for {target} and {source}.
 _FULL_TABLE_NAME = re.compile(r"`?\{catalogName\}`?\.`?\{dataBaseName\}`?\.`?\{tableName\}`?")
 _FIXED_VIEW_NAME = re.compile(r"\bglobal_temp\.source_data\b", re.IGNORECASE)
@@ -34,16 +36,25 @@ class Template:
     def from_file(cls, spark: SparkSession, location: str | Path | SharedPath) -> Template:
         return cls(read_settings_file(spark, location), str(location))
 
-    def fill(self, names: Mapping[str, str | Callable[[], str]]) -> str:
-        """The statement. A callable in ``names`` is only called if the template uses it."""
-        text = _FIXED_VIEW_NAME.sub("{source}", _FULL_TABLE_NAME.sub("{target}", self.text))
+    @property
+    def placeholders(self) -> set[str]:
         try:
-            used = {name for _, name, _, _ in string.Formatter().parse(text) if name is not None}
+            pieces = list(string.Formatter().parse(self._normalised))
         except ValueError as error:
             raise TemplateError(f"{self.origin}: {error}") from None
-        if unknown := sorted(used - set(names)):
-            raise TemplateError(f"{self.origin} uses {unknown}; it can use {sorted(names)}")
-        return text.format(**{n: names[n]() if callable(names[n]) else names[n] for n in used})
+        return {name for _, name, _, _ in pieces if name is not None}
+
+    def run(self, spark: SparkSession, **names: str) -> DataFrame:
+        """Fill in ``names`` and hand the statement to Spark."""
+        if unknown := sorted(self.placeholders - set(names)):
+            raise TemplateError(f"{self.origin} uses {unknown}, but only {sorted(names)} are set")
+        statement = self._normalised.format(**names)
+        log.debug("Running:\n%s", statement)
+        return spark.sql(statement)
+
+    @property
+    def _normalised(self) -> str:
+        return _FIXED_VIEW_NAME.sub("{source}", _FULL_TABLE_NAME.sub("{target}", self.text))
 
 
 def table_placeholders(name: TableName) -> dict[str, str]:

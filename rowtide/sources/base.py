@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ DEFAULT_BATCH_LIMIT = 10_000
 EARLIEST = "earliest"
 LATEST = "latest"
 
+Decode = Callable[[DataFrame], DataFrame]
+
 
 class Source(ABC):
     """A stream, together with what has to be known to run it."""
@@ -26,6 +29,10 @@ class Source(ABC):
         """Session settings that suit this stream, for use where the session has none of its own."""
         return {}
 
-    def unpack(self, micro_batch: DataFrame, number: int) -> tuple[int, DataFrame]:
-        """The label under which a micro-batch is logged, and its rows."""
+    def records(self, checkpoint: SharedPath, decode: Decode) -> DataFrame:
+        """The stream to run. Decoding within it keeps the plan of each micro-batch small."""
+        return decode(self.stream(checkpoint))
+
+    def unpack(self, micro_batch: DataFrame, number: int, decode: Decode) -> tuple[int, DataFrame]:
+        """The label under which a micro-batch of :meth:`records` is logged, and its records."""
         return number, micro_batch

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from rowtide.files import SharedPath
-from rowtide.sources.base import Source
+from rowtide.sources.base import Decode, Source
 
 _LABEL = "batch_label"
 
@@ -53,8 +53,12 @@ class BatchFeed(Source):
         self._markers.mkdir()
         return self.path.spark.readStream.option("maxFilesPerTrigger", 1).text(str(self._markers))
 
-    def unpack(self, micro_batch: DataFrame, number: int) -> tuple[int, DataFrame]:
-        return self._open(micro_batch.first().value)
+    def records(self, checkpoint: SharedPath, decode: Decode) -> DataFrame:
+        return self.stream(checkpoint)
+
+    def unpack(self, micro_batch: DataFrame, number: int, decode: Decode) -> tuple[int, DataFrame]:
+        label, rows = self._open(micro_batch.first().value)
+        return label, decode(rows)
 
     @property
     def _markers(self) -> SharedPath:

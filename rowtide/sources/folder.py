@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.files import SharedPath
-from rowtide.functions.columns import cast_to
+from rowtide.functions.columns import conform
 from rowtide.sources.base import DEFAULT_BATCH_LIMIT, EARLIEST, LATEST, Source
 from rowtide.sources.envelope import ENVELOPE, LOG_ORDER
 
@@ -117,7 +117,7 @@ class MessageFolder:
         first = self.next_segment()
         newest = (self.path / _SEGMENT.format(first - 1)).modified_millis() if first else 0
         with self.path.create_scratch_folder("_incoming") as incoming:
-            writer = messages.select(*cast_to(ENVELOPE)).write.mode("append")
+            writer = conform(messages, ENVELOPE).write.mode("append")
             writer.option("maxRecordsPerFile", self.segment_size).parquet(str(incoming))
             stamp = max(newest + 1, time.time_ns() // 1_000_000)
             for index, name in enumerate(sorted(incoming.names(), key=_task_and_file_number)):

@@ -72,18 +72,22 @@ class Consumer:
         run.wait()
         return run.rows_read
 
-    def process(self, rows: DataFrame, batch: BatchId, label: int) -> BatchMetrics:
-        """Decode, count and write one batch. The source is read only once for all three."""
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """The records of ``rows``, with the message columns that the writer asks for."""
+        if self.decoder is None:
+            return rows
+        wanted = self.writer.message_columns
+        return self.decoder.decode(rows, [c for c in wanted if c != FAULT], FAULT in wanted)
+
+    def process(self, records: DataFrame, batch: BatchId, label: int) -> BatchMetrics:
+        """Count and write one batch. Its messages are fetched and decoded only once."""
         started = time.perf_counter()
-        if self.decoder is not None:
-            wanted = self.writer.message_columns
-            rows = self.decoder.decode(rows, [c for c in wanted if c != FAULT], FAULT in wanted)
-        with cached(rows):
-            record_count = rows.count()
+        with cached(records):
+            record_count = records.count()
             parsed = time.perf_counter()
             if record_count:
-                log_sample(rows)
-            counts = self.writer.write(rows, batch) if record_count else RowCounts()
+                log_sample(records)
+            counts = self.writer.write(records, batch) if record_count else RowCounts()
             merged = time.perf_counter()
         total = time.perf_counter() - started
         return BatchMetrics(label, record_count, counts, parsed - started, merged - parsed, total)
@@ -108,7 +112,8 @@ class Run:
 
     def begin(self, trigger: Mapping[str, str | bool]) -> None:
         source, checkpoint = self.consumer.source, self.consumer.checkpoint
-        writer = source.stream(checkpoint).writeStream.foreachBatch(self._on_batch)
+        records = source.records(checkpoint, self.consumer.decode)
+        writer = records.writeStream.foreachBatch(self._on_batch)
         with _session_defaults(checkpoint.spark, source.settings(checkpoint.spark)):
             self.query = writer.trigger(**trigger).start(
                 outputMode=source.output_mode, checkpointLocation=str(checkpoint)
@@ -152,7 +157,7 @@ class Run:
             raise self._ended_by
         label = number
         try:
-            label, rows = self.consumer.source.unpack(micro_batch, number)
+            label, rows = self.consumer.source.unpack(micro_batch, number, self.consumer.decode)
             # The query's id is stored in the checkpoint, so it is the same after a restart.
             metrics = self.consumer.process(rows, BatchId(self.query.id, number), label)
             self.rows_read += metrics.record_count

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.merge import Merge, RowCounts
+from rowtide.operators.merge import Changes, Merge, RowCounts
 from rowtide.operators.per_key import last_per_key
 from rowtide.plans.staging import cached
 from rowtide.sources.envelope import LOG_ORDER
@@ -40,7 +40,8 @@ class TotalsWriter(TableWriter):
                 leaving = self.table.candidates(arriving).join(arriving, list(self.keys), "semi")
                 with cached(self._adjusted(arriving, leaving)) as totals:
                     self.totals.replace(totals, batch)
-            return self.table.merge(arriving, Merge(self.keys), batch, unique=True)
+            changes = Changes(arriving, arriving.limit(0), unique=True)
+            return self.table.merge(changes, Merge(self.keys), batch)
 
     def _adjusted(self, arriving: DataFrame, leaving: DataFrame) -> DataFrame:
         measures = [self.count_column, *self.sum_columns]

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rowtide.files import SharedPath
 from rowtide.functions.columns import quoted
 from rowtide.operators.codec import FAULT
-from rowtide.operators.merge import ACTION, Merge, RowCounts, require_single_matches, unmatched
-from rowtide.operators.per_key import last_per_key, without_superseded
-from rowtide.plans.staging import StagedViews, cached
+from rowtide.operators.merge import Changes, Merge, RowCounts
+from rowtide.operators.per_key import already_unique, keyless, last_per_key
+from rowtide.plans.staging import StagedViews
 from rowtide.plans.template import Template, TemplateError, table_placeholders
 from rowtide.sources.envelope import LOG_ORDER
 from rowtide.tables.base import BatchId, Table
@@ -45,34 +45,50 @@ class TableWriter(BatchWriter):
 
     table: Table
 
-    def write(self, records: DataFrame, batch: BatchId | None = None) -> RowCounts | None:
-        if batch is not None and self.table.has_applied(batch):
+    def write(self, records: DataFrame, batch: BatchId) -> RowCounts | None:
+        if self.table.has_applied(batch):
             log.info("%s already holds batch %d", self.table.name, batch.number)
             return RowCounts()
         return self._apply(records, batch)
 
+    def apply(self, records: DataFrame) -> RowCounts | None:
+        """Write records that come from no stream. If there are none, the table is left alone."""
+        return RowCounts() if records.isEmpty() else self._apply(records, None)
+
     @abstractmethod
     def _apply(self, records: DataFrame, batch: BatchId | None) -> RowCounts | None:
         """Change the table and record ``batch`` in it."""
 
 
-@dataclass(frozen=True)
-class MergeWriter(TableWriter):
-    """Merges each batch into the table.
+@dataclass(frozen=True, kw_only=True)
+class ReducingWriter(TableWriter):
+    """A writer that first picks the rows to merge.
 
-    :param reduction: picks the rows to merge. With ``None`` the batch is merged as delivered, and
+    :param reduction: leaves one row per key. With ``None`` the batch is merged as delivered, and
         fails if it repeats a stored key.
+    :param order: the columns by which the reduction tells earlier from later.
+    :param skip_keyless: drop records with a null key, instead of treating them as unmatched.
     """
 
-    merge: Merge
-    reduction: Reduction | None = without_superseded
+    reduction: Reduction | None = last_per_key
     order: Sequence[str] = LOG_ORDER
+    skip_keyless: bool = False
+
+    def _changes(self, records: DataFrame, keys: Sequence[str]) -> Changes:
+        reduction = self.reduction or already_unique
+        to_match = reduction(records, keys, self.order).drop(*LOG_ORDER)
+        new = to_match.limit(0) if self.skip_keyless else keyless(records, keys).drop(*LOG_ORDER)
+        return Changes(to_match, new, unique=self.reduction is not None)
+
+
+@dataclass(frozen=True)
+class MergeWriter(ReducingWriter):
+    """Merges each batch into the table."""
+
+    merge: Merge
 
     def _apply(self, records: DataFrame, batch: BatchId | None) -> RowCounts | None:
-        if self.reduction is None:
-            return self.table.merge(records, self.merge, batch)
-        source = self.reduction(records, self.merge.keys, self.order)
-        return self.table.merge(source, self.merge, batch, unique=True)
+        return self.table.merge(self._changes(records, self.merge.keys), self.merge, batch)
 
 
 @dataclass(frozen=True)
@@ -92,85 +108,58 @@ class TombstoneWriter(TableWriter):
         last = last_per_key(events, [self.key], LOG_ORDER, F.bool_or(tombstone).alias("_deleted"))
 
         # A key that was deleted and then sent again loses all its rows and gets a single new one.
-        steps = (
-            F.when(~F.col("_deleted"), F.lit(["upsert"]))
-            .when(tombstone, F.lit(["delete"]))
-            .otherwise(F.lit(["delete", "insert"]))
-        )
-        merge = Merge(
-            (self.key,),
-            match_if="s._step != 'insert'",
-            delete_if="s._step = 'delete'",
-            insert_if="s._step != 'delete'",
-        )
-        source = last.withColumn("_step", F.explode(steps))
-        return self.table.merge(source, merge, batch, unique=True)
+        returned = last.where(F.col("_deleted") & ~tombstone).withColumn("_deleted", F.lit(False))
+        merge = Merge((self.key,), delete_if="s._deleted", insert_if="NOT s._deleted")
+        return self.table.merge(Changes(last, returned, unique=True), merge, batch)
 
 
 @dataclass(frozen=True)
-class TemplateWriter(TableWriter):
+class TemplateWriter(ReducingWriter):
     """Runs the statement in a template file, which is read anew for every batch.
 
-    Besides the table's name, the template can use:
+    The template names the table as ``{catalogName}.{dataBaseName}.{tableName}`` and the batch as
+    ``{source}``. It is one of two kinds:
 
-    - ``{source}``: the batch's records after ``reduction``, without the ``order`` columns;
-    - ``{unmatched}``: those of them whose key is null or not in the table;
-    - ``{messages}``: every record as delivered, with the ``order`` columns.
+    - Any single statement, which Spark runs as it is. ``MERGE``, ``UPDATE`` and ``DELETE`` need a
+      table format that supports them. The first value of the result is logged.
+    - For a :class:`BucketedTable`, a query that puts ``{join}`` between table and source and
+      returns ``merge_action`` and the table's columns for each row of that full outer join. It is
+      run on parts of the keys at a time. Stored rows without a key stay, and it never sees them.
 
-    Spark runs the statement, so ``MERGE``, ``UPDATE`` and ``DELETE`` need a table format that
-    supports them. A :class:`BucketedTable` is changed by a query instead, which returns
-    ``merge_action`` and the table's columns for every stored and every new row. Such a query has
-    to treat each key on its own, because the table's name stands for just the buckets that the
-    batch touches. Of any other query, the first value is logged.
-
-    :param keys: the columns the statement matches on; without them nothing is reduced.
+    :param keys: the columns the statement matches on; without them the batch is not reduced.
     """
 
     template: str | Path | SharedPath
     keys: Sequence[str] = ()
-    reduction: Reduction | None = without_superseded
-    order: Sequence[str] = LOG_ORDER
 
     def _apply(self, records: DataFrame, batch: BatchId | None) -> RowCounts | None:
-        spark = self.table.spark
-        template = Template.from_file(spark, self.template)
-        reduced = self.reduction is not None and bool(self.keys)
-        source = self.reduction(records, self.keys, self.order) if reduced else records
-        source = source.drop(*self.order)
-
-        with StagedViews(spark) as views, cached(source if reduced else records):
-
-            def run(stored: DataFrame | None = None) -> DataFrame:
-                def new_rows() -> DataFrame:
-                    if not self.keys:
-                        raise TemplateError(f"{template.origin} needs the job to name its key")
-                    target = self.table.read() if stored is None else stored
-                    return unmatched(source, target, self.keys)
-
-                names = table_placeholders(self.table.name) | {
-                    "source": lambda: views.add(source),
-                    "unmatched": lambda: views.add(new_rows()),
-                    "messages": lambda: views.add(records),
-                }
-                if stored is not None:
-                    names["target"] = views.add(stored)
-                statement = template.fill(names)
-                log.debug("Running:\n%s", statement)
-                return spark.sql(statement)
-
-            result = run()
-            if ACTION not in result.columns or not isinstance(self.table, BucketedTable):
-                log_first_value(result)
-                if isinstance(self.table, CatalogTable) and result.isLocal():
-                    self.table.mark_applied(batch)
-                return None
-
-            scope = self.table.scope(source)
-            if self.keys and not reduced:
-                require_single_matches(source, self.table.rows_in(scope), self.keys)
-            if not scope.is_whole_table:
-                result = run(self.table.rows_in(scope))
-            return self.table.rewrite(scope, result, batch)
+        template = Template.from_file(self.table.spark, self.template)
+        if "join" in template.placeholders:
+            return self._rewrite(template, records, batch)
+        self._execute(template, records, batch)
+        return None
+
+    def _execute(self, template: Template, records: DataFrame, batch: BatchId | None) -> None:
+        spark, names = self.table.spark, table_placeholders(self.table.name)
+        source = self._changes(records, self.keys).all_rows() if self.keys else records
+        with StagedViews(spark) as views:
+            result = template.run(spark, source=views.add(source.drop(*LOG_ORDER)), **names)
+            log_first_value(result)
+        # Only a command has a local result; a query leaves the table untouched.
+        if result.isLocal() and isinstance(self.table, CatalogTable):
+            self.table.mark_applied(batch)
+
+    def _rewrite(self, template: Template, records: DataFrame, batch: BatchId | None) -> RowCounts:
+        if not isinstance(self.table, BucketedTable):
+            raise TemplateError(f"{template.origin} uses {{join}}, which is for bucketed tables")
+        spark, keys = self.table.spark, self.keys or self.table.keys
+        with StagedViews(spark) as views:
+
+            def join(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
+                names = table_placeholders(self.table.name) | {"target": views.add(target)}
+                return template.run(spark, source=views.add(source), join=f"{how} JOIN", **names)
+
+            return self.table.rewrite(self._changes(records, keys), keys, join, batch)
 
 
 @dataclass(frozen=True)
@@ -183,8 +172,8 @@ class ReportWriter(BatchWriter):
     def write(self, records: DataFrame, batch: BatchId) -> RowCounts:
         spark = self.results.path.spark
         with StagedViews(spark) as views:
-            query = Template.from_file(spark, self.template).fill({"source": views.add(records)})
-            log_first_value(self.results.write(spark.sql(query), batch))
+            result = Template.from_file(spark, self.template).run(spark, source=views.add(records))
+            log_first_value(self.results.write(result, batch))
         return RowCounts()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import quoted
-from rowtide.operators.merge import Merge, RowCounts
+from rowtide.operators.merge import Changes, Merge, RowCounts
 
 SESSION_CATALOG = "spark_catalog"
 PREVIEW_ROWS = 20
@@ -69,12 +69,11 @@ class Table(ABC):
 
     @abstractmethod
     def merge(
-        self, source: DataFrame, merge: Merge, batch: BatchId | None = None, unique: bool = False
+        self, changes: Changes, merge: Merge, batch: BatchId | None = None
     ) -> RowCounts | None:
-        """Merge ``source``, all or nothing, and return the counts if the format gives them.
+        """Merge ``changes``, all or nothing, and return the counts if the format gives them.
 
-        It is an error for several source rows to match one stored row. ``unique`` promises that
-        no key repeats in the source, which saves looking for that.
+        It is an error for several source rows to match one stored row.
         """
 
     @abstractmethod

@@ -23,14 +23,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.files import OwnPath, SharedPath
-from rowtide.functions.columns import all_present, cast_to, nullable, quoted_list, text_literal
+from rowtide.functions.columns import (
+    all_present,
+    conform,
+    nullable,
+    quoted,
+    quoted_list,
+    text_literal,
+)
 from rowtide.operators import merge as merging
-from rowtide.operators.merge import ACTION, Merge, RowCounts
-from rowtide.plans.staging import cached
+from rowtide.operators.merge import ACTION, Changes, Merge, RowCounts
+from rowtide.operators.merge_join import (
+    MAX_BROADCAST_BYTES,
+    OuterJoin,
+    estimated_bytes,
+    hot_keys,
+    merge_join,
+)
 from rowtide.tables.base import BatchId, Table, TableName
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 65_536
+BYTES_PER_TASK = 128 * 2**20
 
 # A replaced folder outlives this many further changes, for readers that started before.
 GRACE_CHANGES = 3
@@ -74,6 +88,23 @@ class Scope:
     def is_whole_table(self) -> bool:
         return len(self.buckets) == self.bucket_count
 
+    @property
+    def spare_bucket(self) -> int:
+        """Where rows without a key go. They match nothing, so any bucket being written will do."""
+        return self.buckets[self.version.number % len(self.buckets)]
+
+    @property
+    def result_schema(self) -> T.StructType:
+        return T.StructType([T.StructField(ACTION, T.StringType()), *self.version.schema])
+
+    def bucket(self, pieces: int = 1) -> Column:
+        """A row's bucket, or its piece if each bucket is cut into ``pieces``."""
+        keys, modulus = self.version.keys, self.bucket_count * pieces
+        if modulus == 1:
+            return F.lit(0)
+        hashed = F.expr(f"pmod(hash({quoted_list(keys)}), {modulus})")
+        return F.when(all_present(keys), hashed).otherwise(self.spare_bucket)
+
 
 class BucketedTable(Table):
     """A Parquet table in the session catalog that takes each batch exactly once.
@@ -132,7 +163,7 @@ class BucketedTable(Table):
         return super().read()
 
     def candidates(self, source: DataFrame) -> DataFrame:
-        return self.rows_in(self.scope(source))
+        return self._rows_in(self._scope(source))
 
     def add_missing_columns(self, schema: T.StructType) -> None:
         if missing := self._missing_fields(schema):
@@ -142,21 +173,29 @@ class BucketedTable(Table):
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         bucket_count = self._buckets_for(rows.count())
-        emptied = replace(self.version(), rows=0)
-        inserts = rows.withColumn(ACTION, F.lit(merging.INSERT))
-        self.rewrite(Scope(emptied, bucket_count, range(bucket_count)), inserts, batch)
+        scope = Scope(replace(self.version(), rows=0), bucket_count, range(bucket_count))
+        inserts = conform(rows.withColumn(ACTION, F.lit(merging.INSERT)), scope.result_schema)
+        self._commit(scope, self._by_bucket(inserts, scope), batch)
+
+    def merge(self, changes: Changes, merge: Merge, batch: BatchId | None = None) -> RowCounts:
+        return self.rewrite(changes, merge.keys, merge.join, batch)
 
-    def merge(
-        self, source: DataFrame, merge: Merge, batch: BatchId | None = None, unique: bool = False
+    def rewrite(
+        self, changes: Changes, keys: Sequence[str], join: OuterJoin, batch: BatchId | None = None
     ) -> RowCounts:
-        with cached(source):
-            scope = self.scope(source)
-            if not set(scope.version.keys) <= set(merge.keys):
-                raise ValueError(f"a merge into {self.name} must match on {scope.version.keys}")
-            stored = self.rows_in(scope)
-            if not unique:
-                merging.require_single_matches(source, stored, merge.keys)
-            return self.rewrite(scope, merge.apply(stored, source), batch)
+        """Write the buckets that ``changes`` touch anew, with the rows that ``join`` gives."""
+        scope = self._scope(changes.keyed)
+        if list(keys) != scope.version.keys:
+            raise ValueError(f"a merge into {self.name} must match on {scope.version.keys}")
+        stored = self._rows_in(scope)
+        if not changes.unique:
+            merging.require_single_matches(changes.keyed, stored, keys)
+
+        def typed_join(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
+            return conform(join(target, source, how), scope.result_schema)
+
+        rows = merge_join(stored, changes, keys, typed_join, *self._strategy(scope, stored, changes))
+        return self._commit(scope, rows.shuffled.union(self._by_bucket(rows.others, scope)), batch)
 
     def has_applied(self, batch: BatchId) -> bool:
         last = self.version().last_batches.get(batch.stream)
@@ -173,44 +212,6 @@ class BucketedTable(Table):
             self._show(version)
         return version
 
-    def scope(self, source: DataFrame) -> Scope:
-        """The buckets that ``source`` can change, or all of them when it is time to add more."""
-        version = self.version()
-        bucket_count = len(version.writes)
-        keys = source.select(*cast_to(version.schema[key] for key in version.keys))
-        bucket = _hashed(version.keys, bucket_count, fallback=version.number % bucket_count)
-        size, touched = keys.agg(F.count("*"), F.collect_set(bucket)).first()
-        needed = self._buckets_for(version.rows + size)
-        if size and needed > bucket_count:
-            return Scope(version, needed, range(needed))
-        return Scope(version, bucket_count, sorted(touched))
-
-    def rows_in(self, scope: Scope) -> DataFrame:
-        """The stored rows that a change of ``scope`` replaces. No other folder is read."""
-        buckets = None if scope.is_whole_table else scope.buckets
-        return self.spark.sql(self._query(scope.version, buckets))
-
-    def rewrite(self, scope: Scope, result: DataFrame, batch: BatchId | None = None) -> RowCounts:
-        """Replace the rows of ``scope`` by ``result``: ``merge_action`` and the table's columns."""
-        if not scope.buckets:
-            return RowCounts()
-        old, write_id = scope.version, f"w{uuid.uuid4().hex[:16]}"
-        counts = self._write(scope, result, write_id)
-
-        writes = [None] * scope.bucket_count if scope.is_whole_table else list(old.writes)
-        for bucket in scope.buckets:
-            writes[bucket] = write_id
-        new = replace(
-            old,
-            number=old.number + 1,
-            rows=old.rows + counts.inserted - counts.deleted,
-            writes=writes,
-            last_batches=old.last_batches | ({batch.stream: batch.number} if batch else {}),
-        )
-        self._publish(new)
-        self._retire(old.folders() - new.folders())
-        return counts
-
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads. Those of earlier runs are left to operators."""
         live = {f"write_id={w}/key_bucket={b}" for w, b in self.version().folders()}
@@ -234,22 +235,73 @@ class BucketedTable(Table):
         wanted = max(1, math.ceil(rows / self._rows_per_bucket))
         return min(MAX_BUCKETS, 2 ** math.ceil(math.log2(wanted)))
 
+    def _scope(self, source: DataFrame) -> Scope:
+        """The buckets that ``source`` can change, or all of them when it is time to add more."""
+        version = self.version()
+        bucket_count = max(len(version.writes), self._buckets_for(version.rows))
+        everything = Scope(version, bucket_count, range(bucket_count))
+        if bucket_count == 1 or bucket_count > len(version.writes):
+            return everything
+        keys = conform(source, T.StructType([version.schema[key] for key in version.keys]))
+        touched = [row[0] for row in keys.select(everything.bucket()).distinct().collect()]
+        return replace(everything, buckets=sorted(touched) or [everything.spare_bucket])
+
+    def _rows_in(self, scope: Scope) -> DataFrame:
+        """The stored rows that a change of ``scope`` replaces. No other folder is read."""
+        buckets = None if scope.is_whole_table else scope.buckets
+        return self.spark.sql(self._query(scope.version, buckets))
+
+    def _strategy(
+        self, scope: Scope, stored: DataFrame, changes: Changes
+    ) -> tuple[Column | None, int | None]:
+        """Which keys to broadcast, and into how many partitions to shuffle the others."""
+        partitions = None
+        if scope.bucket_count > 1:
+            source_bytes = estimated_bytes(changes.keyed)
+            if source_bytes <= MAX_BROADCAST_BYTES:
+                return F.lit(True), None
+            # Buckets use the hash of Spark's shuffle. With a multiple of their number, each task
+            # of the join has rows of one bucket only and can write them without another shuffle.
+            tasks = max(self.spark.sparkContext.defaultParallelism, source_bytes / BYTES_PER_TASK)
+            partitions = scope.bucket_count * math.ceil(min(tasks, MAX_BUCKETS) / scope.bucket_count)
+        return hot_keys(stored, scope.version.keys, scope.version.rows), partitions
+
+    def _by_bucket(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """Bring each bucket's rows together, in enough pieces to keep all cores busy.
+
+        Rebalancing merges pieces that are too small for a file, and splits those that a hot key
+        makes too large for a task.
+        """
+        pieces = math.ceil(self.spark.sparkContext.defaultParallelism / len(scope.buckets))
+        return (
+            rows.withColumn("_piece", scope.bucket(pieces))
+            .hint("rebalance", 2 * pieces * len(scope.buckets), "_piece")
+            .selectExpr(*map(quoted, scope.result_schema.names))
+        )
+
+    def _commit(self, scope: Scope, result: DataFrame, batch: BatchId | None) -> RowCounts:
+        old, write_id = scope.version, f"w{uuid.uuid4().hex[:16]}"
+        counts = self._write(scope, result, write_id)
+
+        writes = [None] * scope.bucket_count if scope.is_whole_table else list(old.writes)
+        for bucket in scope.buckets:
+            writes[bucket] = write_id
+        new = replace(
+            old,
+            number=old.number + 1,
+            rows=old.rows + counts.inserted - counts.deleted,
+            writes=writes,
+            last_batches=old.last_batches | ({batch.stream: batch.number} if batch else {}),
+        )
+        self._publish(new)
+        self._retire(old.folders() - new.folders())
+        return counts
+
     def _write(self, scope: Scope, result: DataFrame, write_id: str) -> RowCounts:
-        version = scope.version
-        # Rows without a key match nothing, so any bucket that is being written will do for them.
-        spare = scope.buckets[version.number % len(scope.buckets)]
-        bucket = _hashed(version.keys, scope.bucket_count, spare)
-        # Few buckets are split further to keep all cores busy. Rebalancing then merges what is
-        # too small for a file, and splits what a hot key makes too large for a task.
-        splits = math.ceil(self.spark.sparkContext.defaultParallelism / len(scope.buckets))
-        piece = _hashed(version.keys, scope.bucket_count * splits, spare)
         in_scope = "true" if scope.is_whole_table else _bucket_filter(scope.buckets)
-
         tally = Observation()
         (
-            result.select(ACTION, *cast_to(version.schema))
-            .withColumns({"key_bucket": bucket, "_piece": piece})
-            .hint("rebalance", 2 * splits * len(scope.buckets), "_piece")
+            result.withColumn("key_bucket", scope.bucket())
             # Counting in the last stage stays exact when Spark repeats lost tasks.
             .observe(
                 tally,
@@ -257,7 +309,7 @@ class BucketedTable(Table):
                 *[F.expr(f"count_if({ACTION} = '{name}') `{name}`") for name in merging.ACTIONS],
             )
             .where(F.col(ACTION) != merging.DELETE)
-            .drop(ACTION, "_piece")
+            .drop(ACTION)
             .write.partitionBy("key_bucket")
             .parquet(str(self._root / f"write_id={write_id}"))
         )
@@ -325,11 +377,6 @@ class BucketedTable(Table):
             self.spark.sql(f"ALTER TABLE {self._storage} DROP IF EXISTS {_specs(expired, ', ')}")
 
 
-def _hashed(keys: Sequence[str], modulus: int, fallback: int) -> Column:
-    remainder = F.expr(f"int(pmod(xxhash64({quoted_list(keys)}), {modulus}))")
-    return F.when(all_present(keys), remainder).otherwise(fallback)
-
-
 def _bucket_filter(buckets: Iterable[int]) -> str:
     return f"key_bucket IN ({','.join(map(str, buckets))})"
 

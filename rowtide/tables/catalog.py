@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.columns import cast_to, nullable, text_literal
-from rowtide.operators.merge import Merge
+from rowtide.functions.columns import conform, nullable, text_literal
+from rowtide.operators.merge import Changes, Merge
 from rowtide.plans.staging import StagedViews
 from rowtide.tables.base import BatchId, Table, TableName
 
@@ -83,15 +84,17 @@ class CatalogTable(Table):
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        rows.select(*cast_to(self.read().schema)).write.insertInto(str(self.name), overwrite=True)
+        conform(rows, self.read().schema).write.insertInto(str(self.name), overwrite=True)
         self.mark_applied(batch)
 
-    def merge(
-        self, source: DataFrame, merge: Merge, batch: BatchId | None = None, unique: bool = False
-    ) -> None:
+    def merge(self, changes: Changes, merge: Merge, batch: BatchId | None = None) -> None:
+        source = changes.keyed.withColumn("_can_match", F.lit(True)).unionByName(
+            changes.new.withColumn("_can_match", F.lit(False))
+        )
         columns = [name for name in self.read().columns if name in source.columns]
         with StagedViews(self.spark) as views:
-            self.spark.sql(merge.statement(str(self.name), views.add(source), columns))
+            staged = views.add(source)
+            self.spark.sql(merge.statement(str(self.name), staged, columns, "s._can_match"))
         self.mark_applied(batch)
 
     def has_applied(self, batch: BatchId) -> bool:
