@@ -5,10 +5,14 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 from pathlib import Path
+from typing import Self
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+type Location = str | Path | SharedPath
+
 
 class SharedPath:
     """A path on local disk, HDFS or an object store, with a few ``pathlib``-like methods.
@@ -16,7 +20,7 @@ class SharedPath:
     It is meant for markers, settings and listings. Rows are always read and written by Spark.
     """
 
-    def __init__(self, spark: SparkSession, location: str | Path | SharedPath) -> None:
+    def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
         self._location = str(location).rstrip("/")
 
@@ -26,13 +30,12 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._location}/{name}")
 
-    @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
 
-    @cached_property
-    def _fs(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def sibling(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, self._location.removesuffix(self.name) + name)
 
     def qualified(self) -> SharedPath:
         """The same path, absolute and with the scheme of its file system."""
@@ -51,6 +54,9 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -60,9 +66,8 @@ class SharedPath:
 
     def create_text(self, text: str, modified_millis: int | None = None) -> OwnPath:
         """Create this file in one step, so that nobody reads a part of it."""
-        folder = self._location.rpartition("/")[0]
-        draft = SharedPath(self.spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-        stream = draft._fs.create(draft._path, False)
+        draft = self.sibling(f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
@@ -70,11 +75,9 @@ class SharedPath:
         draft.move_to(self, modified_millis)
         return OwnPath(self.spark, self)
 
-    def create_scratch_folder(self, prefix: str) -> OwnPath:
-        """Create a folder with a random name in this one."""
-        folder = OwnPath(self.spark, self / f"{prefix}-{uuid.uuid4().hex}")
-        folder.mkdir()
-        return folder
+    def new_child(self, prefix: str) -> OwnPath:
+        """A path in this folder whose name ends at random, so that nothing is there yet."""
+        return OwnPath(self.spark, self / f"{prefix}{uuid.uuid4().hex}")
 
     def move_to(self, destination: SharedPath, modified_millis: int | None = None) -> None:
         """Rename without replacing anything, optionally stamping a modification time first."""
@@ -85,14 +88,19 @@ class SharedPath:
         if not self._fs.rename(self._path, destination._path):
             raise OSError(f"cannot move {self} to {destination}")
 
-    def modified_millis(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnPath(SharedPath):
-    """A path that this run has just created, and so the only kind that can be removed."""
+    """A path that this run has created, and so the only kind that can be removed."""
 
-    def __enter__(self) -> OwnPath:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -106,7 +114,7 @@ class OwnPath(SharedPath):
         self._fs.delete(self._path, True)
 
 
-def read_settings_file(spark: SparkSession, location: str | Path | SharedPath) -> str:
+def read_settings_file(spark: SparkSession, location: Location) -> str:
     """Read a schema or template file: a plain path from local disk, a URI from its file system."""
     location = str(location)
     url = urlsplit(location)

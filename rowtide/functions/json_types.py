@@ -58,10 +58,19 @@ def typed(value: Column, data_type: T.DataType, spelling: Spelling) -> Column:
         case T.MapType(keyType=T.StringType()):
             return F.when(value.startswith("{"), _map(value, data_type, spelling))
         case T.StructType():
-            return F.when(value.startswith("{"), _record(value, data_type, spelling))
+            return F.when(value.startswith("{"), _nested_record(value, data_type, spelling))
     raise TypeError(f"messages cannot be decoded to {data_type.simpleString()}")
 
 
+def typed_record(members: Column, schema: T.StructType, spelling: Spelling) -> Column:
+    """The ``named_members`` of an object as a struct of ``schema``; null if there was no object."""
+    fields = [
+        typed(json_values.member(members, field.name), field.dataType, spelling).alias(field.name)
+        for field in schema
+    ]
+    return F.when(json_values.is_whole(members), F.struct(*fields))
+
+
 def _fraction(value: Column, spelling: Spelling) -> Column:
     # The parser hands over a number beyond the double range as "Infinity", quotes included.
     number = F.when(value.rlike(r'^[-\d"]'), F.btrim(value, F.lit('"')))
@@ -95,12 +104,9 @@ def _map(value: Column, data_type: T.MapType, spelling: Spelling) -> Column:
         name = json_values.as_text(member["key"])
         return F.struct(name, typed(member["value"], data_type.valueType, spelling))
 
-    return F.map_from_entries(F.transform(json_values.members(value), entry))
-
+    return F.map_from_entries(F.transform(json_values.all_members(value), entry))
 
-def _record(value: Column, schema: T.StructType, spelling: Spelling) -> Column:
-    def record(members: list[Column]) -> Column:
-        pairs = zip(members, schema)
-        return F.struct(*[typed(m, f.dataType, spelling).alias(f.name) for m, f in pairs])
 
-    return json_values.with_members(value, schema.names, record)
+def _nested_record(value: Column, schema: T.StructType, spelling: Spelling) -> Column:
+    members = json_values.named_members(value, schema.names)
+    return json_values.let(members, lambda parsed: typed_record(parsed, schema, spelling))

@@ -16,20 +16,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The field in which `parse_object` returns a document that does not fit the schema.
 UNPARSED = "_unparsed"
 
-PARSER_OPTIONS = {
+_PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": UNPARSED,
     "allowSingleQuotes": "false",
     "maxStringLen": str(2**31 - 1),
 }
 
-_INTEGER = r"^-?\d+\z"
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def marked(text: Column) -> Column:
@@ -48,20 +47,16 @@ def as_text(value: Column) -> Column:
 
 def as_integer(value: Column, data_type: T.DataType | str = "bigint") -> Column:
     """A marked integer literal that fits ``data_type``, else null."""
-    return F.when(value.rlike(_INTEGER), value.try_cast(data_type))
+    return F.when(~value.startswith(" "), value.try_cast(data_type))
 
 
 def kind(value: Column) -> Column:
     """What a marked value is, with integers told apart by size; null for JSON null."""
-    number = value.try_cast("bigint")
-    integer_size = (
-        F.when(number.between(-(2**31), 2**31 - 1), "int")
-        .when(number.isNotNull(), "long")
-        .otherwise("big_integer")
-    )
+    fits_int = value.try_cast("bigint").between(-(2**31), 2**31 - 1)
+    integer_size = F.when(fits_int, "int").when(~fits_int, "long").otherwise("big_integer")
     return (
         F.when(value.startswith(" "), "string")
-        .when(value.rlike(_INTEGER), integer_size)
+        .when(value.rlike(r"^-?\d+\z"), integer_size)
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
@@ -69,23 +64,33 @@ def kind(value: Column) -> Column:
     )
 
 
-def with_members(
-    document: Column, names: Sequence[str], body: Callable[[list[Column]], Column]
-) -> Column:
-    """``body`` of the named members of a marked object; null if ``document`` is no object.
+def parse_object(document: Column, schema: T.StructType) -> Column:
+    """The fields of ``schema`` in ``document``. They count only where :func:`is_whole` holds."""
+    with_rest = T.StructType([*schema, T.StructField(UNPARSED, T.StringType())])
+    return F.from_json(document, with_rest, _PARSER_OPTIONS)
+
+
+def is_whole(parsed: Column) -> Column:
+    """Whether the parser found a well-formed object and every member suited its field."""
+    return parsed.isNotNull() & parsed[UNPARSED].isNull()
+
+
+def named_members(document: Column, names: Sequence[str]) -> Column:
+    """Parse a marked object, so that :func:`member` can pick any of ``names`` from it.
 
     Names match exactly, and of a repeated name the last value counts.
     """
-    keys = [" " + name.replace('"', '" ') for name in names]
-    schema = T.StructType([T.StructField(key, T.StringType()) for key in [*keys, UNPARSED]])
-    return let(
-        F.from_json(document, schema, PARSER_OPTIONS),
-        lambda row: F.when(row.isNotNull() & row[UNPARSED].isNull(), body([row[k] for k in keys])),
-    )
+    fields = [T.StructField(_marked_name(name), T.StringType()) for name in names]
+    return parse_object(document, T.StructType(fields))
+
+
+def member(parsed: Column, name: str) -> Column:
+    """One marked value out of :func:`named_members`."""
+    return parsed[_marked_name(name)]
 
 
-def members(document: Column) -> Column:
-    """All members of a marked object as marked ``key`` and ``value``; null if it is no object.
+def all_members(document: Column) -> Column:
+    """The members of a marked object as marked ``key`` and ``value``; null if it is no object.
 
     Of a repeated name only the last member is kept.
     """
@@ -98,9 +103,13 @@ def members(document: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(names)) < F.size(names), last).otherwise(entries)
 
-    return let(F.from_json(document, "map<string,string>", PARSER_OPTIONS), last_of_each)
+    return let(F.from_json(document, "map<string,string>", _PARSER_OPTIONS), last_of_each)
 
 
 def elements(document: Column) -> Column:
     """The marked elements of a marked array; null for any other value."""
-    return F.when(document.startswith("["), F.from_json(document, "array<string>", PARSER_OPTIONS))
+    return F.when(document.startswith("["), F.from_json(document, "array<string>", _PARSER_OPTIONS))
+
+
+def _marked_name(name: str) -> str:
+    return " " + name.replace('"', '" ')

@@ -7,14 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.jobs.feed import (
-    KEY,
-    FeedRun,
-    decoder_for,
-    read_all_messages,
-    read_messages,
-    read_table,
-)
+from rowtide.jobs.feed import KEY, decoder_for, read_all_messages, read_messages, read_table
+from rowtide.plans.staging import stored
 from rowtide.reports import payloads
 from rowtide.reports.schemas import table_columns
 from rowtide.sources.envelope import MESSAGE_ID
@@ -55,13 +49,14 @@ def decode_nested_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_profile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A child table of the profiles: one row per skill and per allowance of each message."""
     decoder = decoder_for(spark, "profiles").only(KEY, "skills", "allowances")
-    skills = """transform(skills, (skill, i) -> struct(
-        'skills' AS collection, string(i) AS entry_key, skill AS skill, int(NULL) AS amount))"""
-    allowances = """transform(map_entries(allowances), e -> struct(
-        'allowances' AS collection, e.key AS entry_key, string(NULL) AS skill, e.value AS amount))"""
+    entries = """inline(concat(
+        transform(coalesce(skills, array()), (skill, i) -> named_struct(
+            'collection', 'skills', 'entry_key', string(i), 'skill', skill, 'amount', NULL)),
+        transform(coalesce(map_entries(allowances), array()), e -> named_struct(
+            'collection', 'allowances', 'entry_key', e.key, 'skill', NULL, 'amount', e.value))))"""
     return (
         decoder.decode(read_messages(spark, data_dir, "profiles"), MESSAGE_ID)
-        .selectExpr("*", f"inline(flatten(array_compact(array({skills}, {allowances}))))")
+        .selectExpr(*MESSAGE_ID, KEY, entries)
         .select(*MESSAGE_ID, "collection", "entry_key", KEY, "skill", "amount")
     )
 
@@ -69,14 +64,13 @@ def decode_profile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_schema_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table columns of every schema file; a rejected file gives one row with ordinal 0.
 
-    The reason for each rejection is logged, and stored with the columns in the folder ``columns``.
+    The reason for each rejection is logged.
     """
-    with FeedRun(spark, data_dir, "schemas") as run:
-        columns = run.store(table_columns(run.input("schema_files")), "columns")
-        rejected = columns.where("rejection IS NOT NULL").select("file_name", "rejection")
-        for file_name, reason in rejected.toLocalIterator():
-            log.warning("Cannot use %s: %s", file_name, reason)
-        return columns.drop("rejection")
+    columns = stored(table_columns(read_table(spark, data_dir, "schema_files")), "schema_columns")
+    rejected = columns.where("rejection IS NOT NULL").select("file_name", "rejection")
+    for file_name, reason in rejected.toLocalIterator():
+        log.warning("Cannot use %s: %s", file_name, reason)
+    return columns.drop("rejection")
 
 
 def topic_schema_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from rowtide.cluster import task_count
 from rowtide.files import SharedPath
 from rowtide.functions.json_types import Spelling
 from rowtide.operators.codec import Decoder
+from rowtide.sources.archive import ArchivedLog
 from rowtide.sources.base import EARLIEST, Source
-from rowtide.sources.envelope import ENVELOPE
+from rowtide.sources.envelope import ALL_TOPICS, ENVELOPE
 from rowtide.sources.feed import BatchFeed
-from rowtide.sources.folder import ArchivedLog, MessageFolder, in_topics
+from rowtide.sources.folder import HEADROOM, MessageFolder
 from rowtide.streaming.consumer import Consumer
+from rowtide.streaming.job import UpsertJob
 from rowtide.streaming.writers import BatchWriter
 from rowtide.tables.base import Table
 from rowtide.tables.bucketed import BucketedTable
-from rowtide.tables.catalog import CatalogTable
+from rowtide.tables.catalog import CatalogTable, Layout
 from rowtide.workspace import Workspace
 
 KEY = "emp_id"
@@ -32,17 +35,42 @@ CONSUMER_GROUP = "spark-consumer"
 # The order in which staged changes take effect.
 CHANGE_ORDER = ("batch_id", "change_id")
 
-# Jobs that run in two phases see these messages in the first and all others in the second.
+# Jobs that run in two phases see the messages of the first week in one and the rest in the other.
 FIRST_WEEK = "msg_time < TIMESTAMP '2025-03-10 00:00:00Z'"
+AFTER_FIRST_WEEK = f"NOT {FIRST_WEEK}"
 
 # A backlog is worked off in a few large batches. Each of them touches nearly every bucket of the
 # table, so with a fixed batch size the work would grow with the square of the data.
 BACKLOG_BATCHES = 3
 
+# How many messages one task should decode.
+FEWEST_TASK_MESSAGES = 4_000
+MOST_TASK_MESSAGES = 2_000_000
+
 SCHEMAS = Path(__file__).parent / "schemas"
-QUERY_TEMPLATES = Path(__file__).parent / "templates" / "queries"
+JOIN_TEMPLATES = Path(__file__).parent / "templates" / "joins"
 STATEMENT_TEMPLATES = Path(__file__).parent / "templates" / "statements"
 
+_RECORD = (
+    "emp_id string, employee_name string, department string, state string,"
+    " salary int, age int, bonus int, ts bigint"
+)
+_INPUT_TABLES = {
+    "employee_messages": ENVELOPE,
+    "hr_messages": ENVELOPE,
+    "employees": _RECORD,
+    "employee_extract": _RECORD,
+    "staged_changes": f"change_id bigint, batch_id bigint, {_RECORD}",
+    "offset_commits": (
+        "consumer_group string, partition_id bigint, next_offset bigint, committed_at timestamp_ltz"
+    ),
+    "schema_files": "file_name string, schema_text string",
+    "events": (
+        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,"
+        " props string"
+    ),
+}
+
 _SPELLINGS = {
     "timesheets": Spelling(avro_times=True),
     "events": Spelling(quoted_non_finite=True),
@@ -50,30 +78,27 @@ _SPELLINGS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(_INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def archived_log(spark: SparkSession, data_dir: str, topic: str = EMPLOYEE_TOPIC) -> ArchivedLog:
+    """The retained log of one topic. The employee topic has a table of its own."""
+    if topic == EMPLOYEE_TOPIC:
+        return ArchivedLog(SharedPath(spark, data_dir) / "employee_messages.parquet")
+    return ArchivedLog(SharedPath(spark, data_dir) / "hr_messages.parquet", topic)
 
 
 def read_messages(spark: SparkSession, data_dir: str, topic: str = EMPLOYEE_TOPIC) -> DataFrame:
-    """The retained log of one topic."""
-    log = archived_log(spark, data_dir, topic)
-    return spark.read.schema(ENVELOPE).parquet(str(log.path)).where(in_topics(log.topic))
+    return archived_log(spark, data_dir, topic).read()
 
 
 def read_all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retained logs of all topics."""
     return read_messages(spark, data_dir).unionByName(read_table(spark, data_dir, "hr_messages"))
 
 
-def archived_log(spark: SparkSession, data_dir: str, topic: str = EMPLOYEE_TOPIC) -> ArchivedLog:
-    """A topic as a stream in no particular order. The employee topic has a table of its own."""
-    if topic == EMPLOYEE_TOPIC:
-        return ArchivedLog(SharedPath(spark, data_dir) / "employee_messages.parquet")
-    return ArchivedLog(SharedPath(spark, data_dir) / "hr_messages.parquet", topic)
-
-
-def decoder_for(spark: SparkSession, schema: str = EMPLOYEE_TOPIC) -> Decoder:
+def decoder_for(spark: SparkSession, topic: str = EMPLOYEE_TOPIC) -> Decoder:
     """Read one of the feed's schema files, which are named after their topics."""
-    return Decoder.from_file(spark, SCHEMAS / f"{schema}.avsc", _SPELLINGS.get(schema, Spelling()))
+    return Decoder.from_file(spark, SCHEMAS / f"{topic}.avsc", _SPELLINGS.get(topic, Spelling()))
 
 
 def employee_totals(table: Table) -> Row:
@@ -89,6 +114,18 @@ def employee_totals(table: Table) -> Row:
     )
 
 
+@dataclass(frozen=True)
+class FolderTopic:
+    """A folder that stands in for a topic, and the batch limit that suits its backlog."""
+
+    folder: MessageFolder
+    name: str
+    batch_limit: int
+
+    def from_earliest(self) -> Source:
+        return self.folder.subscribe(self.name, EARLIEST, self.batch_limit)
+
+
 class FeedRun(Workspace):
     """The workspace of one job on the feed in ``data_dir``."""
 
@@ -96,9 +133,6 @@ class FeedRun(Workspace):
         super().__init__(spark, purpose)
         self.data_dir = data_dir
 
-    def __enter__(self) -> FeedRun:
-        return self
-
     def input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -115,22 +149,26 @@ class FeedRun(Workspace):
 
     def plain_employees(self) -> CatalogTable:
         """The same rows in an ordinary Parquet table, which takes inserts but no merges."""
-        table = CatalogTable(self.spark, self.table_name("employees"), provider="parquet")
+        table = CatalogTable(self.spark, self.table_name("employees"), Layout("parquet"))
         table.create(decoder_for(self.spark).schema)
         table.replace(self.input("employees"))
         return table
 
-    def message_folder(self, backlog: int) -> MessageFolder:
-        """An empty folder to stand in for a topic that will get ``backlog`` messages."""
-        return MessageFolder.for_backlog(self.transient("topic"), backlog, BACKLOG_BATCHES)
-
-    def restored_topic(self, topic: str = EMPLOYEE_TOPIC, start: str = EARLIEST) -> Source:
-        """A topic as a stream in log order."""
-        messages = read_messages(self.spark, self.data_dir, topic)
-        backlog = messages.count()
-        folder = self.message_folder(backlog)
-        folder.restore(messages, backlog)
-        return folder.subscribe(archived_log(self.spark, self.data_dir, topic).topic, start)
+    def empty_topic(self, backlog: int, name: str = ALL_TOPICS) -> FolderTopic:
+        """A topic whose segments let all cores work on each batch of ``backlog`` messages."""
+        per_batch = max(1, math.ceil(backlog / BACKLOG_BATCHES))
+        segments = task_count(self.spark, per_batch, FEWEST_TASK_MESSAGES, MOST_TASK_MESSAGES)
+        segment_size = math.ceil(per_batch * HEADROOM / segments)
+        folder = MessageFolder(self.transient("topic"), segment_size)
+        return FolderTopic(folder, name, batch_limit=segments * segment_size)
+
+    def restored_topic(self, topic: str = EMPLOYEE_TOPIC) -> FolderTopic:
+        """A topic that delivers its retained log in log order."""
+        log = archived_log(self.spark, self.data_dir, topic)
+        backlog = log.read().count()
+        restored = self.empty_topic(backlog, log.topic)
+        restored.folder.restore(log.read(), backlog)
+        return restored
 
     def batch_feed(self, rows: DataFrame, label: Column) -> BatchFeed:
         """``rows`` as one batch per value of the integer ``label``."""
@@ -141,14 +179,26 @@ class FeedRun(Workspace):
     def staged_changes(self) -> BatchFeed:
         return self.batch_feed(self.input("staged_changes"), F.col("batch_id"))
 
+    def upsert_job(self, topic: FolderTopic, table: Table) -> UpsertJob:
+        """The upsert of employee messages from the earliest offsets."""
+        return UpsertJob(
+            broker=topic.folder,
+            topic=topic.name,
+            start_at=EARLIEST,
+            consumer_group=CONSUMER_GROUP,
+            batch_limit=topic.batch_limit,
+            schema_file=SCHEMAS / f"{EMPLOYEE_TOPIC}.avsc",
+            template=JOIN_TEMPLATES / "upsert.sql",
+            table=table,
+            checkpoint=self.checkpoint(table.name.table),
+        )
+
     def consumer(
         self, source: Source, writer: BatchWriter, topic: str = EMPLOYEE_TOPIC
     ) -> Consumer:
-        """A consumer with the topic's schema file, and with one checkpoint per topic."""
-        return Consumer(source, writer, self.checkpoint(topic), decoder_for(self.spark, topic))
-
-    def report(self, rows: Sequence[tuple], columns: str) -> DataFrame:
-        """A few rows that describe the run, such as one per batch, as a DataFrame."""
-        schema = T.StructType.fromDDL(columns)
-        values = {name: [row[i] for row in rows] for i, name in enumerate(schema.names)}
-        return self.spark.createDataFrame(pa.table(values) if rows else [], schema)
+        """A consumer that decodes with the topic's schema file."""
+        return Consumer(source, writer, self.checkpoint(), decoder_for(self.spark, topic))
+
+    def replay(self, writer: BatchWriter, topic: str = EMPLOYEE_TOPIC) -> None:
+        """Stream a topic's whole retained log to ``writer``, in log order."""
+        self.consumer(self.restored_topic(topic).from_earliest(), writer, topic).catch_up()

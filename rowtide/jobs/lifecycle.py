@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.feed import KEYS, FeedRun, decoder_for, employee_totals
-from rowtide.operators.merge import Merge
 from rowtide.operators.per_key import last_per_key
+from rowtide.plans.staging import small_frame
 from rowtide.reports.audits import column_fill
-from rowtide.streaming.writers import MergeWriter
 
 # Of several rows for one employee, the greatest by these columns survives a repair.
 REPAIR_PREFERENCE = ("ts", "employee_name", "department", "state", "salary", "age", "bonus")
@@ -63,8 +62,8 @@ def drop_and_rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
         stages.append(observe("dropped"))
         table.create(decoder_for(spark).schema)
         stages.append(observe("recreated"))
-        run.consumer(run.restored_topic(), MergeWriter(table, Merge(KEYS))).catch_up()
+        run.upsert_job(run.restored_topic(), table).catch_up()
         stages.append(observe("rebuilt"))
-        return run.report(
-            stages, "stage string, table_exists boolean, row_count bigint, salary_total bigint"
-        )
+
+    columns = "stage string, table_exists boolean, row_count bigint, salary_total bigint"
+    return small_frame(spark, stages, columns)

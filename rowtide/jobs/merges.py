@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rowtide.jobs.feed import (
     CHANGE_ORDER,
+    JOIN_TEMPLATES,
     KEY,
     KEYS,
-    QUERY_TEMPLATES,
     STATEMENT_TEMPLATES,
     FeedRun,
     decoder_for,
@@ -20,6 +20,7 @@ from rowtide.jobs.feed import (
 )
 from rowtide.operators.merge import Merge, change_feed
 from rowtide.operators.per_key import already_unique, keyless, last_per_key
+from rowtide.plans.staging import small_frame
 from rowtide.reports.audits import merge_conflicts
 from rowtide.streaming.screening import write_or_set_aside
 from rowtide.streaming.writers import MergeWriter, TemplateWriter
@@ -29,6 +30,8 @@ from rowtide.tables.catalog import CatalogBinding, CatalogTable
 
 log = logging.getLogger(__name__)
 
+CATALOG_SETTINGS = "spark.rowtide.catalog."
+
 
 def merge_upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the HR system's full extract in a single merge; return the table."""
@@ -39,23 +42,28 @@ def merge_upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         return writer.table.read()
 
 
-def external_catalog_merge(
-    spark: SparkSession, data_dir: str, catalog: CatalogBinding | None = None
-) -> DataFrame:
+def external_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extract by template into a table of an external catalog; return the table.
 
-    With ``catalog`` the statement is a ``MERGE INTO`` that the table format runs itself. Without
-    one nothing can merge natively, so the table is a bucketed one in the session catalog and the
-    template's query form does the same work.
+    ``spark.rowtide.catalog.name``, ``.implementation``, ``.warehouse`` and ``.region`` bind the
+    catalog, and its table format then runs the template's ``MERGE INTO`` itself. Without them
+    nothing can merge natively, so a bucketed table and the template's join form do the same work.
     """
+    settings = {
+        key.removeprefix(CATALOG_SETTINGS): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(CATALOG_SETTINGS)
+    }
     with FeedRun(spark, data_dir, "catalog_merge") as run:
-        if catalog is None:
-            table, templates = run.empty_table(), QUERY_TEMPLATES
-        else:
+        if settings:
+            catalog = CatalogBinding(**settings)
             catalog.bind(spark)
             name = TableName(catalog.name, run.namespace, "employees")
             table, templates = CatalogTable(spark, name), STATEMENT_TEMPLATES
             table.create(decoder_for(spark).schema)
+        else:
+            log.warning("%sname is not set; merging into a bucketed table", CATALOG_SETTINGS)
+            table, templates = run.empty_table(), JOIN_TEMPLATES
         table.replace(run.input("employees"))
         writer = TemplateWriter(table, templates / "upsert.sql", KEYS, reduction=already_unique)
         writer.apply(run.input("employee_extract"))
@@ -116,11 +124,12 @@ def merge_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             counts = writer.write(changes, BatchId("backlog", batch_id))
             effect = counts.inserted, counts.updated, counts.changed, table.version().rows
             batches.append((batch_id, changes.count(), *effect))
-        return run.report(
-            batches,
-            "batch_id bigint, source_rows bigint, inserted_rows bigint, updated_rows bigint,"
-            " changed_rows bigint, table_rows bigint",
-        )
+
+    columns = (
+        "batch_id bigint, source_rows bigint, inserted_rows bigint, updated_rows bigint,"
+        " changed_rows bigint, table_rows bigint"
+    )
+    return small_frame(spark, batches, columns)
 
 
 def merge_batches_skip_failed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +148,8 @@ def merge_batches_skip_failed(spark: SparkSession, data_dir: str) -> DataFrame:
                 totals = employee_totals(strict.table)
             status = "applied" if applied else "skipped"
             batches.append((batch_id, status, changes.count(), totals.rows, totals.salary_total))
-        return run.report(
-            batches,
-            "batch_id bigint, status string, source_rows bigint, table_rows bigint,"
-            " salary_total bigint",
-        )
+
+    columns = (
+        "batch_id bigint, status string, source_rows bigint, table_rows bigint, salary_total bigint"
+    )
+    return small_frame(spark, batches, columns)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant_as_wall_clock, wall_clock_as_instant
-from rowtide.jobs.feed import BACKLOG_BATCHES, EMPLOYEE_TOPIC, KEY, KEYS, FeedRun, decoder_for
+from rowtide.jobs.feed import EMPLOYEE_TOPIC, KEY, MOST_TASK_MESSAGES, FeedRun, decoder_for
 from rowtide.operators.codec import encode
 from rowtide.operators.merge import Merge, not_older
-from rowtide.sources.base import EARLIEST
 from rowtide.sources.folder import MessageFolder
 from rowtide.streaming.writers import MergeWriter
 
@@ -27,9 +26,8 @@ def publish_employee_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``publish`` command sends any Parquet table to brokers or a folder of your own.
     """
     with FeedRun(spark, data_dir, "publish") as run:
-        extract = run.input("employee_extract")
-        folder = MessageFolder.for_backlog(run.root / "topic", extract.count(), BACKLOG_BATCHES)
-        folder.publish(encode(extract, EMPLOYEE_TOPIC))
+        folder = MessageFolder(run.root / "topic", MOST_TASK_MESSAGES)
+        folder.publish(encode(run.input("employee_extract"), EMPLOYEE_TOPIC))
 
         sent = decoder_for(spark).only(KEY).decode(folder.read(), ["topic", "msg_key", "msg_value"])
         payload = F.col("msg_value").cast("string").alias("payload")
@@ -41,11 +39,9 @@ def publish_consume_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     with FeedRun(spark, data_dir, "publish_consume") as run:
         table = run.empty_table()
         extract = run.input("employee_extract")
-        folder = run.message_folder(extract.count())
-        folder.publish(encode(extract, EMPLOYEE_TOPIC))
-
-        topic = folder.subscribe(EMPLOYEE_TOPIC, EARLIEST)
-        run.consumer(topic, MergeWriter(table, Merge(KEYS))).catch_up()
+        topic = run.empty_topic(extract.count(), EMPLOYEE_TOPIC)
+        topic.folder.publish(encode(extract, topic.name))
+        run.upsert_job(topic, table).catch_up()
         log.info("%s holds %d rows", table.name, table.row_count().first().row_count)
         return table.read()
 
@@ -56,12 +52,12 @@ def stream_replicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the schema file and the key differ from the employee jobs.
     """
     with FeedRun(spark, data_dir, "replicate") as run:
-        events = run.input("events")
-        folder = run.message_folder(events.count())
-        folder.publish(encode(events.withColumn("ts", wall_clock_as_instant("ts")), "events"))
+        events = run.input("events").withColumn("ts", wall_clock_as_instant("ts"))
+        topic = run.empty_topic(events.count(), "events")
+        topic.folder.publish(encode(events, topic.name))
 
         table = run.empty_table("events", ["user_id"])
-        merge = Merge(("user_id",), update_if=not_older(EVENT_ORDER))
+        merge = Merge(["user_id"], update_if=not_older(EVENT_ORDER))
         writer = MergeWriter(table, merge, order=EVENT_ORDER, skip_keyless=True)
-        run.consumer(folder.subscribe("events", EARLIEST), writer, "events").catch_up()
+        run.consumer(topic.from_earliest(), writer, "events").catch_up()
         return table.read().withColumn("ts", instant_as_wall_clock("ts"))

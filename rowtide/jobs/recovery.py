@@ -9,26 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.jobs.feed import (
+    AFTER_FIRST_WEEK,
     CONSUMER_GROUP,
     EMPLOYEE_TOPIC,
     FIRST_WEEK,
+    JOIN_TEMPLATES,
     KEYS,
-    QUERY_TEMPLATES,
+    SCHEMAS,
     FeedRun,
-    decoder_for,
     employee_totals,
     read_messages,
 )
-from rowtide.jobs.upserts import UPSERT
-from rowtide.operators.merge import AmbiguousMatch, Merge
+from rowtide.operators.codec import Decoder
+from rowtide.operators.merge import AmbiguousMatchError, Merge
+from rowtide.plans.staging import small_frame
 from rowtide.reports.offsets import read_positions
 from rowtide.sources.base import EARLIEST, LATEST
-from rowtide.streaming.consumer import BatchFailed, Consumer
+from rowtide.streaming.consumer import BatchFailedError, Consumer
 from rowtide.streaming.metrics import BatchMetrics
-from rowtide.streaming.writers import MergeWriter, TemplateWriter
+from rowtide.streaming.writers import MergeWriter
 
 
-class DrillCrash(RuntimeError):
+class DrillError(RuntimeError):
     """The failure that a recovery drill causes on purpose."""
 
 
@@ -41,14 +43,13 @@ def stream_upsert_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame
 
     def crash_in_second_batch(batch: BatchMetrics) -> None:
         if batch.label == 1:
-            raise DrillCrash("the batch is in the table, but not yet in the checkpoint")
+            raise DrillError("the batch is in the table, but not yet in the checkpoint")
 
     with FeedRun(spark, data_dir, "crash_restart") as run:
-        table = run.empty_table()
-        consumer = run.consumer(run.restored_topic(), TemplateWriter(table, UPSERT, KEYS))
-        _failing_batch(replace(consumer, after_batch=crash_in_second_batch), DrillCrash)
-        consumer.catch_up()
-        return table.read()
+        job = run.upsert_job(run.restored_topic(), run.empty_table())
+        _failing_batch(replace(job.consumer(), after_batch=crash_in_second_batch), DrillError)
+        job.catch_up()
+        return job.table.read()
 
 
 def stream_upsert_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,22 +60,22 @@ def stream_upsert_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with FeedRun(spark, data_dir, "stop_resume") as run:
         messages = read_messages(spark, data_dir)
-        folder = run.message_folder(messages.count())
-        writer = TemplateWriter(run.employees(), UPSERT, KEYS)
+        topic = run.empty_topic(messages.count())
+        job = run.upsert_job(topic, run.employees())
 
         def catch_up(run_no: int, start: str) -> tuple:
-            messages_read = run.consumer(folder.subscribe(start=start), writer).catch_up()
-            return run_no, messages_read, *employee_totals(writer.table)
+            return run_no, replace(job, start_at=start).catch_up(), *employee_totals(job.table)
 
-        folder.restore(messages.where(FIRST_WEEK))
+        topic.folder.restore(messages.where(FIRST_WEEK))
         runs = [catch_up(1, EARLIEST)]
-        folder.restore(messages.where(f"NOT {FIRST_WEEK}"))
+        topic.folder.restore(messages.where(AFTER_FIRST_WEEK))
         runs += [catch_up(2, LATEST), catch_up(3, LATEST)]
-        return run.report(
-            runs,
-            "run_no int, messages_read bigint, table_rows bigint, keyless_rows bigint,"
-            " salary_total bigint",
-        )
+
+    columns = (
+        "run_no int, messages_read bigint, table_rows bigint, keyless_rows bigint,"
+        " salary_total bigint"
+    )
+    return small_frame(spark, runs, columns)
 
 
 def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +86,14 @@ def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with FeedRun(spark, data_dir, "from_latest") as run:
         messages = read_messages(spark, data_dir)
-        folder = run.message_folder(messages.count())
-        table = run.empty_table()
-        consumer = run.consumer(folder.subscribe(), TemplateWriter(table, UPSERT, KEYS))
+        topic = run.empty_topic(messages.count())
+        job = replace(run.upsert_job(topic, run.empty_table()), start_at=LATEST)
 
-        folder.restore(messages.where(FIRST_WEEK))
-        consumer.catch_up()
-        folder.restore(messages.where(f"NOT {FIRST_WEEK}"))
-        consumer.catch_up()
-        return table.read()
+        topic.folder.restore(messages.where(FIRST_WEEK))
+        job.catch_up()
+        topic.folder.restore(messages.where(AFTER_FIRST_WEEK))
+        job.catch_up()
+        return job.table.read()
 
 
 def stream_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,31 +102,30 @@ def stream_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         commits = run.input("offset_commits").where(F.col("consumer_group") == CONSUMER_GROUP)
         # One row per partition of the topic, which is what the start parameter is made of.
         offsets = dict(read_positions(commits).select("partition_id", "next_offset").collect())
-        topic = run.restored_topic(start=json.dumps({EMPLOYEE_TOPIC: offsets}))
 
-        table = run.employees()
-        run.consumer(topic, TemplateWriter(table, UPSERT, KEYS)).catch_up()
-        return table.read()
+        job = run.upsert_job(run.restored_topic(), run.employees())
+        replace(job, start_at=json.dumps({EMPLOYEE_TOPIC: offsets})).catch_up()
+        return job.table.read()
 
 
 def stream_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ``job_title`` to schema, table and template between two runs; return the table."""
     with FeedRun(spark, data_dir, "schema_upgrade") as run:
         messages = read_messages(spark, data_dir)
-        folder = run.message_folder(messages.count())
-        table = run.employees()
-
-        def catch_up(schema: str, template: str) -> None:
-            decoder = decoder_for(spark, schema)
-            table.add_missing_columns(decoder.schema)
-            writer = TemplateWriter(table, QUERY_TEMPLATES / template, KEYS)
-            Consumer(folder.subscribe(start=EARLIEST), writer, run.checkpoint(), decoder).catch_up()
-
-        folder.restore(messages.where(FIRST_WEEK))
-        catch_up("customers", "upsert.sql")
-        folder.restore(messages.where(f"NOT {FIRST_WEEK}"))
-        catch_up("customers_v2", "upsert_with_job_title.sql")
-        return table.read()
+        topic = run.empty_topic(messages.count())
+        job = run.upsert_job(topic, run.employees())
+        topic.folder.restore(messages.where(FIRST_WEEK))
+        job.catch_up()
+
+        upgraded = replace(
+            job,
+            schema_file=SCHEMAS / "customers_v2.avsc",
+            template=JOIN_TEMPLATES / "upsert_with_job_title.sql",
+        )
+        job.table.add_missing_columns(Decoder.from_file(spark, upgraded.schema_file).schema)
+        topic.folder.restore(messages.where(AFTER_FIRST_WEEK))
+        upgraded.catch_up()
+        return job.table.read()
 
 
 def stream_merge_fail_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,20 +135,19 @@ def stream_merge_fail_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     once, as a scheduler would: it skips the finished batches and fails on the same one again.
     """
     with FeedRun(spark, data_dir, "fail_stop") as run:
-        table = run.employees()
-        strict = MergeWriter(table, Merge(KEYS), reduction=None)
+        strict = MergeWriter(run.employees(), Merge(KEYS), reduction=None)
         consumer = Consumer(run.staged_changes(), strict, run.checkpoint())
-        failed = _failing_batch(consumer, AmbiguousMatch)
+        failed = _failing_batch(consumer, AmbiguousMatchError)
         if failed is not None:
-            failed = _failing_batch(consumer, AmbiguousMatch)
-        return table.read().withColumn("failed_batch_id", F.lit(failed).cast("bigint"))
+            failed = _failing_batch(consumer, AmbiguousMatchError)
+        return strict.table.read().withColumn("failed_batch_id", F.lit(failed).cast("bigint"))
 
 
 def _failing_batch(consumer: Consumer, expected: type[Exception]) -> int | None:
     """Catch up, and return the batch that ``expected`` ended the run at. Other errors propagate."""
     try:
         consumer.catch_up()
-    except BatchFailed as failure:
+    except BatchFailedError as failure:
         if not isinstance(failure.__cause__, expected):
             raise
         return failure.label

@@ -32,7 +32,7 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the topic without its senders' retries; list the messages that are kept."""
     with FeedRun(spark, data_dir, "drop_retries") as run:
         kept = BatchFolder(run.root / "kept")
-        retry_filter(run.restored_topic(), kept, run.checkpoint()).catch_up()
+        retry_filter(run.restored_topic().from_earliest(), kept, run.checkpoint()).catch_up()
         size = F.octet_length("msg_value").alias("payload_bytes")
         return kept.read(ENVELOPE).select(*MESSAGE_ID, "msg_time", size)
 
@@ -54,7 +54,7 @@ def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             count_column="headcount",
             sum_columns={"salary_total": "salary", "bonus_total": "bonus"},
         )
-        Consumer(run.restored_topic(), writer, run.checkpoint(), decoder).catch_up()
+        Consumer(run.restored_topic().from_earliest(), writer, run.checkpoint(), decoder).catch_up()
         return writer.totals.read()
 
 
@@ -79,7 +79,7 @@ def _running_aggregate(
     """Aggregate the employee topic as a stream, upserting each batch's groups into a table."""
     schema = aggregate(read_messages(run.spark, run.data_dir)).schema
     table = run.table("totals", schema, [group])
-    writer = MergeWriter(table, Merge((group,)), reduction=already_unique)
+    writer = MergeWriter(table, Merge([group]), reduction=already_unique, skip_keyless=True)
     updates = Aggregated(archived_log(run.spark, run.data_dir), aggregate)
     Consumer(updates, writer, run.checkpoint()).catch_up()
     return table.read()

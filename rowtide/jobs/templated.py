@@ -3,25 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.files import Location
 from rowtide.jobs.feed import (
     CHANGE_ORDER,
+    JOIN_TEMPLATES,
     KEYS,
-    QUERY_TEMPLATES,
     STATEMENT_TEMPLATES,
     FeedRun,
     archived_log,
 )
-from rowtide.operators.per_key import (
-    already_unique,
-    first_per_key,
-    keyed,
-    last_values_per_key,
-)
+from rowtide.operators.per_key import already_unique, first_per_key, keyed, last_values_per_key
 from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.metrics import BatchMetrics
 from rowtide.streaming.writers import ReportWriter, TemplateWriter
@@ -34,7 +29,7 @@ BATCHES_BEFORE_PAY_FREEZE = 4
 def template_any_statement(
     spark: SparkSession,
     data_dir: str,
-    template: str | Path = STATEMENT_TEMPLATES / "add_tidied_hires.sql",
+    template: Location = STATEMENT_TEMPLATES / "add_tidied_hires.sql",
 ) -> DataFrame:
     """Have Spark run the statement in ``template`` for each batch of the topic; return the table.
 
@@ -43,7 +38,7 @@ def template_any_statement(
     """
     with FeedRun(spark, data_dir, "any_statement") as run:
         writer = TemplateWriter(run.plain_employees(), template, KEYS, reduction=first_per_key)
-        run.consumer(run.restored_topic(), writer).catch_up()
+        run.replay(writer)
         return writer.table.read()
 
 
@@ -63,16 +58,16 @@ def template_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the first staged change of each new employee and alter no row; return the table."""
     with FeedRun(spark, data_dir, "insert_only") as run:
-        template = QUERY_TEMPLATES / "insert_new.sql"
-        writer = TemplateWriter(run.employees(), template, reduction=first_per_key, order=CHANGE_ORDER)
+        table, template = run.employees(), JOIN_TEMPLATES / "insert_new.sql"
+        writer = TemplateWriter(table, template, reduction=first_per_key, order=CHANGE_ORDER)
         writer.apply(run.input("staged_changes"))
-        return writer.table.read()
+        return table.read()
 
 
 def template_update_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take salary, bonus and ``ts`` from the extract where pay has changed; return the table."""
     with FeedRun(spark, data_dir, "update_pay") as run:
-        template = QUERY_TEMPLATES / "update_pay.sql"
+        template = JOIN_TEMPLATES / "update_pay.sql"
         writer = TemplateWriter(run.employees(), template, reduction=already_unique)
         writer.apply(run.input("employee_extract"))
         return writer.table.read()
@@ -81,16 +76,16 @@ def template_update_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_patch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert column by column, so that a null never wipes a stored value; return the table."""
     with FeedRun(spark, data_dir, "patch") as run:
-        template = QUERY_TEMPLATES / "patch.sql"
+        template = JOIN_TEMPLATES / "patch.sql"
         writer = TemplateWriter(run.employees(), template, reduction=last_values_per_key)
-        run.consumer(run.restored_topic(), writer).catch_up()
+        run.replay(writer)
         return writer.table.read()
 
 
 def template_delete_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the employees named on the leavers topic; return the remaining rows."""
     with FeedRun(spark, data_dir, "leavers") as run:
-        template = QUERY_TEMPLATES / "delete_leavers.sql"
+        template = JOIN_TEMPLATES / "delete_leavers.sql"
         writer = TemplateWriter(run.employees(), template)
         run.consumer(archived_log(spark, data_dir, "leavers"), writer, "leavers").catch_up()
         return writer.table.read()
@@ -104,7 +99,7 @@ def template_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             " min_salary int, max_salary int"
         )
         totals = run.table("message_totals", columns, KEYS)
-        template = QUERY_TEMPLATES / "running_counts.sql"
+        template = JOIN_TEMPLATES / "running_counts.sql"
         writer = TemplateWriter(totals, template, reduction=_batch_totals, skip_keyless=True)
         run.consumer(archived_log(spark, data_dir), writer).catch_up()
         return totals.read()
@@ -121,7 +116,7 @@ def template_edit_between_batches(spark: SparkSession, data_dir: str) -> DataFra
             if len(finished) == BATCHES_BEFORE_PAY_FREEZE:
                 template.rewrite(_text_of("upsert_frozen_pay.sql"))
 
-        writer = TemplateWriter(run.employees(), template, KEYS, order=CHANGE_ORDER)
+        writer = TemplateWriter(run.employees(), template, order=CHANGE_ORDER)
         changes = run.staged_changes()
         Consumer(changes, writer, run.checkpoint(), after_batch=freeze_pay_when_due).catch_up()
         return writer.table.read()
@@ -131,7 +126,7 @@ def template_select_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: summarise each staged batch by department with a read-only template."""
     with FeedRun(spark, data_dir, "dry_run") as run:
         summaries = BatchFolder(run.root / "summaries")
-        writer = ReportWriter(QUERY_TEMPLATES / "department_summary.sql", summaries)
+        writer = ReportWriter(STATEMENT_TEMPLATES / "department_summary.sql", summaries)
         for batch_id, changes in run.staged_changes().batches():
             writer.write(changes, BatchId("staged", batch_id))
         return summaries.read(
@@ -154,5 +149,5 @@ def _batch_totals(records: DataFrame, keys: Sequence[str], order: Sequence[str])
     )
 
 
-def _text_of(query_template: str) -> str:
-    return (QUERY_TEMPLATES / query_template).read_text(encoding="utf-8")
+def _text_of(join_template: str) -> str:
+    return (JOIN_TEMPLATES / join_template).read_text(encoding="utf-8")

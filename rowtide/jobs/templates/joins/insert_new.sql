@@ -10,5 +10,5 @@ SELECT
     if(merge_action = 'insert', s.bonus, t.bonus) AS bonus,
     if(merge_action = 'insert', s.ts, t.ts) AS ts
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-{join} {source} AS s ON s.emp_id = t.emp_id
+{outer} JOIN {source} AS s ON s.emp_id = t.emp_id
 WHERE coalesce(t.emp_id, s.emp_id) IS NOT NULL

@@ -12,4 +12,4 @@ SELECT
     least(t.min_salary, s.min_salary) AS min_salary,
     greatest(t.max_salary, s.max_salary) AS max_salary
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-{join} {source} AS s ON s.emp_id = t.emp_id
+{outer} JOIN {source} AS s ON s.emp_id = t.emp_id

@@ -13,5 +13,5 @@ SELECT
     if(merge_action = 'update', s.bonus, t.bonus) AS bonus,
     if(merge_action = 'update', s.ts, t.ts) AS ts
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-{join} {source} AS s ON s.emp_id = t.emp_id
+{outer} JOIN {source} AS s ON s.emp_id = t.emp_id
 WHERE t.emp_id IS NOT NULL

@@ -14,4 +14,4 @@ SELECT
     if(merge_action = 'keep', t.bonus, s.bonus) AS bonus,
     if(merge_action = 'keep', t.ts, s.ts) AS ts
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-{join} {source} AS s ON s.emp_id = t.emp_id
+{outer} JOIN {source} AS s ON s.emp_id = t.emp_id

@@ -16,4 +16,4 @@ SELECT
     if(merge_action = 'keep', t.skills, s.skills) AS skills,
     if(merge_action = 'keep', t.allowances, s.allowances) AS allowances
 FROM {catalogName}.{dataBaseName}.{tableName} AS t
-{join} {source} AS s ON s.emp_id = t.emp_id
+{outer} JOIN {source} AS s ON s.emp_id = t.emp_id

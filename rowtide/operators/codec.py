@@ -6,23 +6,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, reduce
 from operator import or_
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.files import SharedPath, read_settings_file
+from rowtide.files import Location, read_settings_file
 from rowtide.functions import json_values
 from rowtide.functions.avro import SchemaError, parse_schema
-from rowtide.functions.columns import nullable
-from rowtide.functions.json_types import Spelling, typed
-from rowtide.functions.json_values import PARSER_OPTIONS, UNPARSED
+from rowtide.functions.json_types import Spelling, typed_record
+from rowtide.functions.json_values import UNPARSED
 from rowtide.sources.envelope import LOG_ORDER
 
+# What is wrong with a payload: 'tombstone' (no value), 'empty' (zero bytes), 'unreadable',
+# 'mistyped' (in a top-level field), or null for nothing.
 FAULT = "payload_fault"
 
-# Types for which Spark's typed parser, whenever it reports no error, agrees with `typed`.
+# Types for which Spark's typed parser, whenever it reports no error, agrees with `typed_record`.
 _DIRECT_TYPES = (T.StringType, T.IntegerType, T.LongType, T.BooleanType)
 
 _WRITER_OPTIONS = {
@@ -48,7 +48,7 @@ class Decoder:
 
     @classmethod
     def from_file(
-        cls, spark: SparkSession, location: str | Path | SharedPath, spelling: Spelling = Spelling()
+        cls, spark: SparkSession, location: Location, spelling: Spelling = Spelling()
     ) -> Decoder:
         """A decoder for the Avro record schema in a local or remote file."""
         try:
@@ -65,57 +65,19 @@ class Decoder:
         """A decoder that skips over all other members instead of converting them."""
         return replace(self, schema=T.StructType([self.schema[name] for name in names]))
 
-    def decode(
-        self, messages: DataFrame, keep: Sequence[str] = LOG_ORDER, with_fault: bool = False
-    ) -> DataFrame:
+    def decode(self, messages: DataFrame, keep: Sequence[str] = LOG_ORDER) -> DataFrame:
         """The message columns ``keep``, followed by the record's fields.
 
-        ``with_fault`` adds ``payload_fault``: 'tombstone' (no value), 'empty' (zero bytes),
-        'unreadable', 'mistyped' (in a top-level field) or null.
+        ``keep`` may also name ``payload_fault``, which then comes last.
         """
-        clashes = {name.lower() for name in self.schema.names} & {*keep, FAULT, UNPARSED}
+        clashes = {name.lower() for name in self.schema.names} & {*keep, UNPARSED}
         if clashes:
             raise SchemaError(f"field names reserved for message columns: {sorted(clashes)}")
-        first_pass, record = self._expressions()
+        for step in _decoding_steps(self.schema, self.spelling):
+            messages = messages.select("*", step)
+        decoded = F.struct("_record.*", FAULT) if FAULT in keep else F.col("_record")
         # `inline` keeps later filters from being pushed below it, where each would parse again.
-        records = messages.select("*", first_pass).select(*keep, F.inline(F.array(record)))
-        return records if with_fault else records.drop(FAULT)
-
-    @lru_cache(maxsize=64)
-    def _expressions(self) -> tuple[Column, Column]:
-        """A first pass over the payload, and the record made from its outcome.
-
-        A flat schema is parsed straight to its types, and only the payloads that fail at that
-        are inspected member by member.
-        """
-        text, first_pass = F.col("msg_value").cast("string"), F.col("_first_pass")
-        if not all(isinstance(field.dataType, _DIRECT_TYPES) for field in self.schema):
-            return text.alias("_first_pass"), self._inspected(first_pass)
-
-        direct = F.from_json(text, nullable(self.schema).add(UNPARSED, "string"), PARSER_OPTIONS)
-        clean = self._record([first_pass[name] for name in self.schema.names], F.lit(None))
-        succeeded = first_pass.isNotNull() & first_pass[UNPARSED].isNull()
-        record = F.when(succeeded, clean).otherwise(self._inspected(first_pass[UNPARSED]))
-        return direct.alias("_first_pass"), record
-
-    def _inspected(self, text: Column) -> Column:
-        def convert(members: list[Column]) -> Column:
-            values = [typed(m, f.dataType, self.spelling) for m, f in zip(members, self.schema)]
-            return json_values.let(self._record(values, F.lit(None)), lambda r: flag(members, r))
-
-        def flag(members: list[Column], record: Column) -> Column:
-            lost = (m.isNotNull() & record[f.name].isNull() for m, f in zip(members, self.schema))
-            return record.withField(FAULT, F.when(reduce(or_, lost, F.lit(False)), "mistyped"))
-
-        readable = json_values.with_members(json_values.marked(text), self.schema.names, convert)
-        nulls = [F.lit(None).cast(nullable(field.dataType)) for field in self.schema]
-        size = F.octet_length("msg_value")
-        fault = F.when(size.isNull(), "tombstone").when(size == 0, "empty").otherwise("unreadable")
-        return F.coalesce(readable, self._record(nulls, fault))
-
-    def _record(self, values: list[Column], fault: Column) -> Column:
-        fields = [value.alias(name) for value, name in zip(values, self.schema.names)]
-        return F.struct(*fields, fault.cast("string").alias(FAULT))
+        return messages.select(*[c for c in keep if c != FAULT], F.inline(F.array(decoded)))
 
 
 def encode(records: DataFrame, topic: str) -> DataFrame:
@@ -125,3 +87,33 @@ def encode(records: DataFrame, topic: str) -> DataFrame:
         F.to_json(F.struct("*"), _WRITER_OPTIONS).cast("binary").alias("msg_value"),
         F.lit(topic).alias("topic"),
     )
+
+
+@lru_cache(maxsize=64)
+def _decoding_steps(schema: T.StructType, spelling: Spelling) -> tuple[Column, ...]:
+    """The columns that lead from ``msg_value`` to ``_record`` and its fault, one after another.
+
+    A flat schema is parsed straight to its types, and only the payloads that fail at that are
+    inspected member by member.
+    """
+    text, direct = F.col("msg_value").cast("string"), F.col("_direct")
+    record, first_pass = typed_record(F.col("_members"), schema, spelling), []
+    if all(isinstance(field.dataType, _DIRECT_TYPES) for field in schema):
+        first_pass = [json_values.parse_object(text, schema).alias("_direct")]
+        as_parsed = F.struct(*[direct[name].alias(name) for name in schema.names])
+        record = F.when(json_values.is_whole(direct), as_parsed).otherwise(record)
+        text = direct[UNPARSED]
+    members = json_values.named_members(json_values.marked(text), schema.names)
+    return *first_pass, members.alias("_members"), record.alias("_record"), _fault(schema.names)
+
+
+def _fault(names: Sequence[str]) -> Column:
+    members, record, size = F.col("_members"), F.col("_record"), F.octet_length("msg_value")
+    lost = [json_values.member(members, n).isNotNull() & record[n].isNull() for n in names]
+    return (
+        F.when(size.isNull(), "tombstone")
+        .when(size == 0, "empty")
+        .when(record.isNull(), "unreadable")
+        .when(reduce(or_, lost, F.lit(False)), "mistyped")
+        .alias(FAULT)
+    )

@@ -22,7 +22,7 @@ DELETE = "delete"
 ACTIONS = (KEEP, INSERT, UPDATE, UNCHANGED, DELETE)
 
 
-class AmbiguousMatch(ValueError):
+class AmbiguousMatchError(ValueError):
     """Several source rows match one stored row, so the merge has no single outcome."""
 
 
@@ -50,7 +50,7 @@ class Changes:
     """
 
     keyed: DataFrame
-    new: DataFrame
+    new: DataFrame | None = None
     unique: bool = False
 
     @classmethod
@@ -58,7 +58,28 @@ class Changes:
         return cls(keyed(rows, keys), keyless(rows, keys), unique)
 
     def all_rows(self) -> DataFrame:
-        return self.keyed.unionByName(self.new)
+        return self.new_and(self.keyed)
+
+    def new_and(self, rows: DataFrame) -> DataFrame:
+        return rows if self.new is None else rows.unionByName(self.new)
+
+    def checked_against(self, target: DataFrame, keys: Sequence[str]) -> Changes:
+        """The same changes with no key repeated in ``keyed``.
+
+        A repeated key is an error if ``target`` holds it. Otherwise its rows are all new, and so
+        need not meet in one task of the join, however many they are.
+        """
+        if self.unique:
+            return self
+        counts = self.keyed.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows"))
+        repeated = counts.where("_rows > 1")
+        conflict = repeated.join(_distinct_keys(target, keys), list(keys), "left_semi").first()
+        if conflict is not None:
+            key = ", ".join(f"{name}={conflict[name]!r}" for name in keys)
+            raise AmbiguousMatchError(f"{conflict['_rows']} source rows match the stored key {key}")
+        single = self.keyed.join(repeated, list(keys), "left_anti")
+        copies = self.keyed.join(repeated, list(keys), "left_semi")
+        return Changes(single, self.new_and(copies), unique=True)
 
 
 @dataclass(frozen=True)
@@ -75,17 +96,20 @@ class Merge:
     :param update_columns: the columns an update sets; by default all that the source has.
     """
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     update_if: str = "true"
     delete_if: str = "false"
     insert_if: str = "true"
-    update_columns: tuple[str, ...] | None = None
+    update_columns: Sequence[str] | None = None
 
     def statement(self, table: str, source: str, columns: Sequence[str], can_match: str) -> str:
-        """``MERGE INTO`` for the ``columns`` in both relations; ``can_match`` is added to ``ON``."""
+        """``MERGE INTO`` for the ``columns`` that both sides have, with ``can_match`` in ``ON``."""
         names = [quoted(name) for name in columns]
         updates = ", ".join(f"t.{quoted(n)} = s.{quoted(n)}" for n in columns if self._updates(n))
-        clauses = [f"MERGE INTO {table} t USING {source} s ON {same_key(self.keys)} AND {can_match}"]
+        clauses = [
+            f"MERGE INTO {table} AS t",
+            f"USING {source} AS s ON {same_key(self.keys)} AND {can_match}",
+        ]
         if self.delete_if != "false":
             clauses.append(f"WHEN MATCHED AND ({self.delete_if}) THEN DELETE")
         if updates:
@@ -105,8 +129,8 @@ class Merge:
         return (
             target.alias("t")
             .join(source.alias("s"), F.expr(same_key(self.keys)), how)
-            .withColumn(ACTION, F.expr(self._action(supplied)))
             .where(f"t.{quoted(self.keys[0])} IS NOT NULL OR ({self.insert_if})")
+            .withColumn(ACTION, F.expr(self._action(supplied)))
             .selectExpr(ACTION, *[self._value(f.name, f in supplied) for f in target.schema])
         )
 
@@ -147,17 +171,12 @@ def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
     return source.join(_distinct_keys(target, keys), list(keys), "left_anti")
 
 
-def require_single_matches(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`AmbiguousMatch` if the source repeats a key that the target holds."""
-    repeated = source.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    conflict = repeated.join(_distinct_keys(target, keys), list(keys), "left_semi").first()
-    if conflict is not None:
-        key = ", ".join(f"{name}={conflict[name]!r}" for name in keys)
-        raise AmbiguousMatch(f"{conflict['_rows']} source rows match the stored key {key}")
-
-
 def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What an upsert would change: inserted rows, and each altered row before and after."""
+    """What an upsert would change: inserted rows, and each altered row before and after.
+
+    The source must not repeat a key. The images come from an inner join, which adaptive execution
+    splits if the target holds a key very often.
+    """
     changes = Changes.of(conform(source, target.schema), keys)
 
     def image(change_type: str, side: str) -> str:
@@ -169,8 +188,8 @@ def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
         .where(f"NOT ({' AND '.join(map(_same_value, target.schema))})")
         .selectExpr(f"inline(array({image('update_before', 't')}, {image('update_after', 's')}))")
     )
-    inserts = unmatched(changes.keyed, target, keys).unionByName(changes.new)
-    return images.unionByName(inserts.withColumn("change_type", F.lit("insert")))
+    inserts = changes.new_and(unmatched(changes.keyed, target, keys))
+    return images.unionByName(inserts.withColumn("change_type", F.lit(INSERT)))
 
 
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

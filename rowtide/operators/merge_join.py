@@ -1,13 +1,16 @@
 """How a merge runs without a table format: which rows are joined in which way.
 
 A full outer join does a whole merge in one shuffle of each side, but Spark can neither broadcast
-it nor split it on a hot key. So rows without a key bypass the join, and the rows of chosen keys
-go through a broadcast join, which leaves the target's rows in the tasks that read them.
+it nor split it on a hot key. So rows without a key bypass the join, and chosen keys go through a
+broadcast join instead, which leaves their stored rows in the tasks that read them. Those are all
+keys if the source is small, and otherwise the keys that the target holds very often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +20,9 @@ from rowtide.functions.columns import quoted, quoted_list
 from rowtide.operators.merge import ACTION, KEEP, Changes, unmatched
 from rowtide.operators.per_key import keyed, keyless
 
-# The largest source that is broadcast whole.
-MAX_BROADCAST_BYTES = 16 * 2**20
+# The largest source that is broadcast whole. Both limits are measured, not estimated.
+MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot from this many rows or this share of the target, whichever is more.
 HOT_KEY_ROWS = 50_000
@@ -29,68 +33,85 @@ _SAMPLED_PER_HOT_KEY = 50
 
 # Takes keyed target rows, source rows and "full" or "left"; gives `merge_action` and the target's
 # columns for each row of that outer join.
-OuterJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+type OuterJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
+
+@dataclass(frozen=True)
+class JoinStrategy:
+    """A way to run a merge. All ways give the same result.
+
+    :param broadcast_keys: a condition on the key that holds for a bounded part of the source.
+    :param partitions: the number of partitions for the other keys; by default Spark chooses.
+    """
+
+    broadcast_keys: Column | None = None
+    partitions: int | None = None
 
 
 class MergedRows(NamedTuple):
-    """A merge result in two parts, of which ``shuffled`` is partitioned by a hash of the key."""
+    """A merge result in two parts.
 
-    shuffled: DataFrame
-    others: DataFrame
+    :param joined: rows that lie where the target's lay, or are partitioned by a hash of the key.
+    :param scattered: rows without a key and further new rows, in no particular layout.
+    """
 
-    def all_rows(self) -> DataFrame:
-        return self.shuffled.unionByName(self.others)
+    joined: DataFrame
+    scattered: DataFrame
 
 
+@contextmanager
 def merge_join(
     target: DataFrame,
     changes: Changes,
     keys: Sequence[str],
     join: OuterJoin,
-    broadcast_keys: Column | None = None,
-    partitions: int | None = None,
-) -> MergedRows:
+    strategy: JoinStrategy = JoinStrategy(),
+) -> Iterator[MergedRows]:
     """Every target row and every source row, as ``join`` decides about them.
 
-    The result is the same whichever keys are broadcast.
-
-    :param broadcast_keys: a condition on the key that holds for a bounded part of the source.
-    :param partitions: the number of partitions for the other keys; by default Spark chooses.
+    The broadcast part of the source is used three times, so it is cached until the block ends.
     """
-    # Equal keys have equal hashes only if they are of the same type.
-    typed_keys = {key: F.col(quoted(key)).cast(target.schema[key].dataType) for key in keys}
-    stored, source, new = keyed(target, keys), changes.keyed.withColumns(typed_keys), changes.new
-    others = keyless(target, keys).withColumn(ACTION, F.lit(KEEP))
-
-    if broadcast_keys is not None:
-        large, small = stored.where(broadcast_keys), F.broadcast(source.where(broadcast_keys))
-        others = others.unionByName(join(large, small, "left"))
-        new = new.unionByName(unmatched(small, large.join(small, list(keys), "left_semi"), keys))
-        stored, source = stored.where(~broadcast_keys), source.where(~broadcast_keys)
-    if partitions is not None:
-        stored = stored.repartition(partitions, *map(quoted, keys))
-        source = source.repartition(partitions, *map(quoted, keys))
-
-    # Spark optimises the join with an empty target away.
-    others = others.unionByName(join(target.limit(0), new, "full"))
-    return MergedRows(join(stored, source, "full"), others)
+    changes = changes.checked_against(target, keys)
+    stored, source, chosen = keyed(target, keys), changes.keyed, strategy.broadcast_keys
+
+    def shuffled(*sides: DataFrame) -> DataFrame:
+        if strategy.partitions is not None:
+            sides = [side.repartition(strategy.partitions, *map(quoted, keys)) for side in sides]
+        return join(*sides, "full")
+
+    def bypassing(new: DataFrame | None) -> DataFrame:
+        kept = keyless(target, keys).withColumn(ACTION, F.lit(KEEP))
+        # Spark optimises the join with an empty target away.
+        return kept if new is None else kept.unionByName(join(target.limit(0), new, "full"))
+
+    if chosen is None:
+        yield MergedRows(shuffled(stored, source), bypassing(changes.new))
+        return
+    with cached(source.where(chosen)) as few:
+        in_place = join(stored.where(chosen), F.broadcast(few), "left")
+        others = shuffled(stored.where(~chosen), source.where(~chosen))
+        found = stored.where(chosen).join(F.broadcast(few), list(keys), "left_semi")
+        new = changes.new_and(unmatched(few, found, keys))
+        yield MergedRows(in_place.unionByName(others), bypassing(new))
+
+
+def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+    """Whether ``rows`` are few and narrow enough, which the size of their files cannot tell."""
+    if row_count > MAX_BROADCAST_ROWS:
+        return False
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> Column | None:
     """A condition for the keys with too many of the ``row_count`` rows for one task, if any.
 
     They are found in a sample of bounded size, and there are at most about ``2 / HOT_KEY_SHARE``.
+    The sample only decides how a key is joined, never whether it is.
     """
     threshold = max(HOT_KEY_ROWS, HOT_KEY_SHARE * row_count)
-    if row_count < threshold:
-        return None
     digest = f"xxhash64({quoted_list(keys)})"
-    sample = keyed(rows, keys).selectExpr(f"{digest} AS digest")
-    counts = sample.sample(_SAMPLED_PER_HOT_KEY / threshold, seed=0).groupBy("digest").count()
+    digests = keyed(rows, keys).selectExpr(f"{digest} AS digest")
+    counts = digests.sample(_SAMPLED_PER_HOT_KEY / threshold, seed=0).groupBy("digest").count()
     hot = counts.where(F.col("count") >= _SAMPLED_PER_HOT_KEY / 2).collect()
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})") if hot else None
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size for ``rows``, which rests on their files or their cached form."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.workspace import Workspace
+from rowtide.plans.staging import stored
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
@@ -26,7 +26,7 @@ def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
         .sortWithinPartitions(*order)
         .withColumn("_index", F.monotonically_increasing_id() % 2**_ROW_BITS)
     )
-    blocks = Workspace(rows.sparkSession, "row_index").store(numbered, "blocks")
+    blocks = stored(numbered, "row_index")
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.groupBy("_block").count().select("_block", F.sum("count").over(earlier))
     return (
@@ -40,8 +40,7 @@ def with_max_before(
     rows: DataFrame, key: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the rows of the same non-null key that come earlier."""
-    space = Workspace(rows.sparkSession, "max_before")
-    blocks = space.store(_in_blocks(rows, [key, *order]), "blocks")
+    blocks = stored(_in_blocks(rows, [key, *order]), "max_before")
 
     # Only the last key of a block can go on in the next one.
     endings = blocks.groupBy("_block").agg(F.max(F.struct(key, value)).alias("last"))

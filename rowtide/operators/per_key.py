@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import all_present, packed, quoted
 
+# Takes rows, key columns and order columns, and leaves at most one row per non-null key.
+type Reduction = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
 
 def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows with no null in their key."""

@@ -1,18 +1,24 @@
-"""Hold a batch for the length of a ``with`` block and release it afterwards, failure or not."""
+"""Hold rows that are used more than once: in the cache, under a name, or on shared storage."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from rowtide.cluster import shared_folder
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all uses in the block. Spark recomputes any part that is lost."""
-    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
+    level = rows.storageLevel
+    if level.useMemory or level.useDisk:
         yield rows
         return
     rows.persist()
@@ -22,8 +28,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    That fixes their content and cuts their lineage, and it holds when executors are lost.
+    """
+    folder = str(shared_folder(rows.sparkSession).new_child(f"{purpose}_"))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows as a DataFrame. They go through Arrow, so reading them starts no Python worker."""
+    schema = T.StructType.fromDDL(columns)
+    values = {name: [row[i] for row in rows] for i, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)
+
+
 class StagedViews:
-    """Gives DataFrames names that SQL statements can use.
+    """Gives DataFrames names that SQL statements can use, until the ``with`` block ends.
 
     The views are global because a micro-batch belongs to its stream's own session. Their names
     are random, so streams in one application never see each other's batches.
@@ -33,7 +56,7 @@ class StagedViews:
         self._spark = spark
         self._names: list[str] = []
 
-    def __enter__(self) -> StagedViews:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:

@@ -6,11 +6,10 @@ import logging
 import re
 import string
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.files import SharedPath, read_settings_file
+from rowtide.files import Location, read_settings_file
 from rowtide.functions.columns import quoted
 from rowtide.tables.base import TableName
 
@@ -33,7 +32,7 @@ class Template:
     origin: str = "the template"
 
     @classmethod
-    def from_file(cls, spark: SparkSession, location: str | Path | SharedPath) -> Template:
+    def from_file(cls, spark: SparkSession, location: Location) -> Template:
         return cls(read_settings_file(spark, location), str(location))
 
     @property

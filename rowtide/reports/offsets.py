@@ -39,7 +39,7 @@ def minute_load(messages: DataFrame, batch_limit: int = DEFAULT_BATCH_LIMIT) ->
 
 
 def trigger_batches(messages: DataFrame, batch_limit: int = DEFAULT_BATCH_LIMIT) -> DataFrame:
-    """One topic cut in log order into batches of ``batch_limit``, as offset ranges per partition."""
+    """One topic's log cut into batches of ``batch_limit``, as offset ranges per partition."""
     return (
         with_row_index(messages.select(*LOG_ORDER), LOG_ORDER, "log_index")
         .groupBy(F.expr(f"log_index DIV {batch_limit:d}").alias("batch_no"), "partition_id")

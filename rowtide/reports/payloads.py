@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 from rowtide.functions import json_values
 from rowtide.functions.columns import quoted
 from rowtide.operators.codec import FAULT, Decoder
+from rowtide.plans.staging import stored
 from rowtide.reports.schemas import table_columns
 from rowtide.sources.envelope import MESSAGE_ID
-from rowtide.workspace import Workspace
 
 _LONGS = ["int", "long"]
 _INTEGERS = [*_LONGS, "big_integer"]
@@ -126,25 +126,22 @@ def mistyped_integers(messages: DataFrame, decoder: Decoder, key: str) -> DataFr
     """
     fields = [f for f in decoder.schema if isinstance(f.dataType, (T.IntegerType, T.LongType))]
     names = [field.name for field in fields]
-    flagged = (
-        decoder.only(*dict.fromkeys([key, *names]))
-        .decode(messages, [*MESSAGE_ID, "msg_value"], with_fault=True)
-        .where(F.col(FAULT) == "mistyped")
-    )
+    text = F.col("msg_value").cast("string")
+    as_decimals = T.StructType([T.StructField(name, _EXACT_NUMBER) for name in names])
 
-    def finding(member: Column, field: T.StructField) -> Column:
-        lost = member.isNotNull() & json_values.as_integer(member, field.dataType).isNull()
+    def finding(field: T.StructField) -> Column:
+        member = json_values.member(F.col("_members"), field.name)
+        lost = member.isNotNull() & F.col(quoted(field.name)).isNull()
         meant = _integer_meant(member, F.col("_exact")[field.name], field.dataType)
         return F.when(lost, F.struct(F.lit(field.name).alias("field_name"), meant))
 
-    def findings(members: list[Column]) -> Column:
-        return F.array_compact(F.array(*map(finding, members, fields)))
-
-    text = F.col("msg_value").cast("string")
-    as_decimals = T.StructType([T.StructField(name, _EXACT_NUMBER) for name in names])
     return (
-        flagged.withColumn("_exact", F.from_json(text, as_decimals, json_values.PARSER_OPTIONS))
-        .select("*", F.inline(json_values.with_members(json_values.marked(text), names, findings)))
+        decoder.only(*dict.fromkeys([key, *names]))
+        .decode(messages, [*MESSAGE_ID, "msg_value", FAULT])
+        .where(F.col(FAULT) == "mistyped")
+        .withColumn("_members", json_values.named_members(json_values.marked(text), names))
+        .withColumn("_exact", json_values.parse_object(text, as_decimals))
+        .select("*", F.inline(F.array_compact(F.array(*map(finding, fields)))))
         .select(*MESSAGE_ID, "field_name", quoted(key), "recovered")
     )
 
@@ -161,7 +158,7 @@ def _integer_meant(member: Column, exact: Column, data_type: T.DataType) -> Colu
 
 
 def _members() -> Column:
-    return json_values.members(json_values.marked(F.col("msg_value").cast("string")))
+    return json_values.all_members(json_values.marked(F.col("msg_value").cast("string")))
 
 
 def _member_kinds(messages: DataFrame) -> DataFrame:
@@ -177,7 +174,7 @@ def _member_kinds(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"))
         .select("topic", json_values.as_text(F.col("key")).alias("field_name"), "kind", "messages")
     )
-    return Workspace(messages.sparkSession, "member_kinds").store(counts, "counts")
+    return stored(counts, "member_kinds")
 
 
 def _total(condition: str) -> Column:

@@ -1,0 +1,40 @@
+"""A retained log in Parquet, read where it lies."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from rowtide.files import SharedPath
+from rowtide.sources.base import Source
+from rowtide.sources.envelope import ALL_TOPICS, ENVELOPE, in_topics
+
+
+@dataclass(frozen=True)
+class ArchivedLog(Source):
+    """A Parquet file or folder of messages.
+
+    Nothing is sorted or copied, and so as a stream it delivers in no particular order. Use it for
+    jobs whose result does not depend on order, and ``MessageFolder.restore`` for the others.
+    """
+
+    path: SharedPath
+    topic: str = ALL_TOPICS
+    files_per_batch: int = 50_000
+
+    def read(self) -> DataFrame:
+        messages = self.path.spark.read.schema(ENVELOPE).parquet(str(self.path))
+        return messages.where(in_topics(self.topic))
+
+    def stream(self, checkpoint: SharedPath) -> DataFrame:
+        # The file source takes a single file only in the form of a pattern.
+        pattern = self.path.sibling(f"{{{self.path.name}}}")
+        return (
+            self.path.spark.readStream.schema(ENVELOPE)
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            # An archive may be written over years, and none of its files is too old to be read.
+            .option("maxFileAge", "36500d")
+            .parquet(str(pattern))
+            .where(in_topics(self.topic))
+        )

@@ -1,4 +1,4 @@
-"""What a consumer needs from a source."""
+"""What a consumer needs from a source, and what every kind of broker offers."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ DEFAULT_BATCH_LIMIT = 10_000
 EARLIEST = "earliest"
 LATEST = "latest"
 
-Decode = Callable[[DataFrame], DataFrame]
+type Decode = Callable[[DataFrame], DataFrame]
 
 
 class Source(ABC):
@@ -36,3 +36,26 @@ class Source(ABC):
     def unpack(self, micro_batch: DataFrame, number: int, decode: Decode) -> tuple[int, DataFrame]:
         """The label under which a micro-batch of :meth:`records` is logged, and its records."""
         return number, micro_batch
+
+
+class Broker(ABC):
+    """Holds topics of messages."""
+
+    @abstractmethod
+    def publish(self, messages: DataFrame) -> None:
+        """Send rows of ``msg_key``, ``msg_value`` and ``topic``, each at least once."""
+
+    @abstractmethod
+    def subscribe(
+        self,
+        topic: str,
+        start: str = LATEST,
+        batch_limit: int = DEFAULT_BATCH_LIMIT,
+        consumer_group: str | None = None,
+    ) -> Source:
+        """The comma-separated topics ``topic``, in batches of at most ``batch_limit`` messages.
+
+        ``start`` is 'earliest', 'latest' or JSON such as ``{"orders": {"0": 17, "1": -1}}``, with
+        -1 for a partition's end and -2 for its beginning. It counts only for a new checkpoint,
+        which records it. Offsets that are no longer retained are passed over.
+        """

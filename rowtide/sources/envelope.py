@@ -1,5 +1,7 @@
 """The columns that every message has, whichever source delivers it."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ENVELOPE = (
@@ -18,3 +20,13 @@ MESSAGE_ID = ("partition_id", "msg_offset")
 
 # The order in which the messages of a topic take effect.
 LOG_ORDER = ("msg_time", *MESSAGE_ID)
+
+# Subscribes to everything in a folder or archive.
+ALL_TOPICS = "*"
+
+
+def in_topics(topic: str) -> Column:
+    """True for messages of the comma-separated topics."""
+    if topic == ALL_TOPICS:
+        return F.lit(True)
+    return F.col("topic").isin([name.strip() for name in topic.split(",")])

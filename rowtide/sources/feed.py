@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from pyspark.sql import types as T
 
 from rowtide.files import SharedPath
 from rowtide.sources.base import Decode, Source
+from rowtide.sources.folder import next_stamp
 
 _LABEL = "batch_label"
 
@@ -36,12 +36,10 @@ class BatchFeed(Source):
         labelled.write.partitionBy(_LABEL).parquet(str(self.path / delivery))
 
         labels = sorted(int(name.partition("=")[2]) for name in (self.path / delivery).names())
-        earlier = self._markers.names()
-        newest = (self._markers / earlier[-1]).modified_millis() if earlier else 0
-        stamp = max(newest + 1, time.time_ns() // 1_000_000)
+        first, stamp = len(self._markers.names()), next_stamp(self._markers)
         for index, value in enumerate(labels):
             text = json.dumps({"label": value, "folder": f"{delivery}/{_LABEL}={value}"})
-            marker = self._markers / f"{len(earlier) + index:012d}.json"
+            marker = self._markers / f"{first + index:012d}.json"
             marker.create_text(text, modified_millis=stamp + index)
 
     def batches(self) -> Iterator[tuple[int, DataFrame]]:

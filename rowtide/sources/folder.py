@@ -1,4 +1,4 @@
-"""Messages in Parquet files, streamed with Spark's file source where there is no broker."""
+"""Topics as Parquet files, streamed with Spark's file source where there is no Kafka."""
 
 from __future__ import annotations
 
@@ -8,65 +8,48 @@ import math
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.files import SharedPath
 from rowtide.functions.columns import conform
-from rowtide.sources.base import DEFAULT_BATCH_LIMIT, EARLIEST, LATEST, Source
-from rowtide.sources.envelope import ENVELOPE, LOG_ORDER
+from rowtide.plans.staging import small_frame
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT, EARLIEST, LATEST, Broker, Source
+from rowtide.sources.envelope import ENVELOPE, LOG_ORDER, in_topics
 
 log = logging.getLogger(__name__)
 
-# In JSON start offsets, -1 stands for a partition's end and -2 for its beginning.
 END_OFFSET = -1
 APPEND_TIME = 1
 
 DEFAULT_SEGMENT_SIZE = 2_500
-MIN_SEGMENT_FILL = 5_000
-MAX_SEGMENT_FILL = 2_000_000
 
 # Sorting cuts at sampled boundaries, so a segment has room for this many times its planned fill.
 HEADROOM = 1.5
 
 _SEGMENT = "segment-{:012d}.parquet"
 
+# `monotonically_increasing_id` counts a task's rows in this many low bits.
+_ROW_BITS = 33
 
-class MessageFolder:
+
+class MessageFolder(Broker):
     """A message log kept as numbered files of at most ``segment_size`` messages each.
 
     Segments hold consecutive stretches of the log and get rising modification times, which is the
     order in which the file source reads them. So micro-batches follow log order wherever they are
     cut, while each is still written and read by many tasks. One job at a time may add messages.
-    """
 
-    def __init__(
-        self,
-        path: SharedPath,
-        segment_size: int = DEFAULT_SEGMENT_SIZE,
-        batch_limit: int = DEFAULT_BATCH_LIMIT,
-    ) -> None:
-        """Open the folder; ``segment_size`` only counts if that creates it.
+    :param segment_size: only counts if the folder is new.
+    """
 
-        ``batch_limit`` is for subscriptions that name none.
-        """
+    def __init__(self, path: SharedPath, segment_size: int = DEFAULT_SEGMENT_SIZE) -> None:
         self.path = path
-        self.batch_limit = batch_limit
         settings = path / "_settings.json"
         if not settings.exists():
             settings.create_text(json.dumps({"segment_size": segment_size}))
         self.segment_size: int = json.loads(settings.read_text())["segment_size"]
 
-    @classmethod
-    def for_backlog(cls, path: SharedPath, messages: int, batches: int) -> MessageFolder:
-        """A folder sized so that all cores work off ``messages`` in about ``batches`` batches."""
-        per_batch = max(1, math.ceil(messages / batches))
-        cores = path.spark.sparkContext.defaultParallelism
-        fewest, most = (math.ceil(per_batch / n) for n in (MAX_SEGMENT_FILL, MIN_SEGMENT_FILL))
-        segments = max(fewest, min(cores, most))
-        segment_size = math.ceil(per_batch * HEADROOM / segments)
-        return cls(path, segment_size, batch_limit=segment_size * segments)
-
     def restore(self, messages: DataFrame, count: int | None = None) -> None:
         """Add messages that already have their positions; they must follow those in the folder."""
         count = messages.count() if count is None else count
@@ -76,31 +59,24 @@ class MessageFolder:
             self._add_segments(in_order.sortWithinPartitions(*LOG_ORDER))
 
     def publish(self, messages: DataFrame) -> None:
-        """Add rows of ``msg_key``, ``msg_value`` and ``topic``, giving each its position.
-
-        Every task fills one partition. Its offsets start above those of earlier calls, so they
-        rise but have gaps.
-        """
-        task_bits = 33
-        row_in_task = F.monotonically_increasing_id() % 2**task_bits
+        """Every task fills one partition, at offsets above those of earlier calls."""
+        row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
         position = {
             "partition_id": F.spark_partition_id(),
-            "msg_offset": row_in_task + (self.next_segment() << task_bits),
+            "msg_offset": row_in_task + (self.next_segment() << _ROW_BITS),
             "msg_time": F.current_timestamp(),
             "time_type": F.lit(APPEND_TIME),
         }
         self._add_segments(messages.withColumns(position))
 
     def subscribe(
-        self, topic: str | None = None, start: str = LATEST, batch_limit: int | None = None
+        self,
+        topic: str,
+        start: str = LATEST,
+        batch_limit: int = DEFAULT_BATCH_LIMIT,
+        consumer_group: str | None = None,
     ) -> FolderSubscription:
-        """Read the comma-separated topics ``topic``, or with ``None`` everything in the folder.
-
-        ``start`` is 'earliest', 'latest' or JSON such as ``{"orders": {"0": 17, "1": -1}}``;
-        partitions that it leaves out are read from their beginning. The first start is written to
-        the checkpoint, and from then on the checkpoint wins.
-        """
-        batch_limit = batch_limit or self.batch_limit
+        """Partitions that JSON offsets leave out are read whole. A folder knows no groups."""
         if batch_limit < self.segment_size:
             log.warning("Batches of %s hold up to %d messages", self.path, self.segment_size)
         return FolderSubscription(self, topic, start, max(1, batch_limit // self.segment_size))
@@ -115,11 +91,10 @@ class MessageFolder:
 
     def _add_segments(self, messages: DataFrame) -> None:
         first = self.next_segment()
-        newest = (self.path / _SEGMENT.format(first - 1)).modified_millis() if first else 0
-        with self.path.create_scratch_folder("_incoming") as incoming:
-            writer = conform(messages, ENVELOPE).write.mode("append")
+        with self.path.new_child("_incoming-") as incoming:
+            writer = conform(messages, ENVELOPE).write
             writer.option("maxRecordsPerFile", self.segment_size).parquet(str(incoming))
-            stamp = max(newest + 1, time.time_ns() // 1_000_000)
+            stamp = next_stamp(self.path)
             for index, name in enumerate(sorted(incoming.names(), key=_task_and_file_number)):
                 segment = self.path / _SEGMENT.format(first + index)
                 (incoming / name).move_to(segment, modified_millis=stamp + index)
@@ -128,67 +103,57 @@ class MessageFolder:
 @dataclass(frozen=True)
 class FolderSubscription(Source):
     folder: MessageFolder
-    topic: str | None
+    topic: str
     start: str
     segments_per_batch: int
 
     def stream(self, checkpoint: SharedPath) -> DataFrame:
+        spark = checkpoint.spark
+        start, first_new_segment = self._recorded_start(checkpoint)
         messages = (
-            self.folder.path.spark.readStream.schema(ENVELOPE)
+            spark.readStream.schema(ENVELOPE)
             .option("maxFilesPerTrigger", self.segments_per_batch)
             .parquet(str(self.folder.path))
+            .where(in_topics(self.topic))
+        )
+        if start == EARLIEST:
+            return messages
+        is_new = F.col("_metadata.file_name") >= _SEGMENT.format(first_new_segment)
+        if start == LATEST:
+            return messages.where(is_new)
+        # One row per partition that the start parameter names.
+        offsets = small_frame(spark, start, "topic string, partition_id bigint, first bigint")
+        return (
+            messages.withColumn("is_new", is_new)
+            .join(F.broadcast(offsets), ["topic", "partition_id"], "left")
+            .where(f"first IS NULL OR IF(first = {END_OFFSET}, is_new, msg_offset >= first)")
+            .selectExpr(*ENVELOPE.names)
         )
-        return messages.where(in_topics(self.topic) & self._after_start(checkpoint))
 
-    def _after_start(self, checkpoint: SharedPath) -> Column:
+    def _recorded_start(self, checkpoint: SharedPath) -> tuple[str | list, int]:
+        """The start that the checkpoint was first used with, and where the folder ended then."""
         record = checkpoint / "start_position.json"
         if not record.exists():
             start = self.start if self.start in (EARLIEST, LATEST) else _offsets(self.start)
             record.create_text(json.dumps({"start": start, "end": self.folder.next_segment()}))
         recorded = json.loads(record.read_text())
+        return recorded["start"], recorded["end"]
 
-        arrived_since = F.col("_metadata.file_name") >= _SEGMENT.format(recorded["end"])
-        if recorded["start"] in (EARLIEST, LATEST):
-            return arrived_since if recorded["start"] == LATEST else F.lit(True)
-        offsets = F.from_json(F.lit(json.dumps(recorded["start"])), "map<string,bigint>")
-        first = F.try_element_at(offsets, F.concat_ws("/", "topic", "partition_id"))
-        reached = first.isNull() | (F.col("msg_offset") >= first)
-        return F.when(first == END_OFFSET, arrived_since).otherwise(reached)
 
+def next_stamp(folder: SharedPath) -> int:
+    """A modification time that puts a file after the last one in ``folder``."""
+    names = folder.names()
+    newest = (folder / names[-1]).modified_millis() if names else 0
+    return max(newest + 1, time.time_ns() // 1_000_000)
 
-@dataclass(frozen=True)
-class ArchivedLog(Source):
-    """A Parquet file or folder of messages, streamed where it lies.
-
-    Nothing is sorted or copied, and so the order of delivery is arbitrary. Use it for jobs whose
-    result does not depend on order, and :meth:`MessageFolder.restore` for the others.
-    """
-
-    path: SharedPath
-    topic: str | None = None
-    files_per_batch: int = 1_000
-
-    def stream(self, checkpoint: SharedPath) -> DataFrame:
-        # The file source takes a single file only in the form of a pattern.
-        parent, _, name = str(self.path).rpartition("/")
-        reader = self.path.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        # An archive may be written over years, and none of its files is too old to be read.
-        reader = reader.option("maxFileAge", "36500d").schema(ENVELOPE)
-        return reader.parquet(f"{parent}/{{{name}}}").where(in_topics(self.topic))
-
-
-def in_topics(topic: str | None) -> Column:
-    """True for messages of the comma-separated topics, or for all messages given ``None``."""
-    return F.lit(True) if topic is None else F.col("topic").isin(topic.split(","))
 
-
-def _offsets(start: str) -> dict[str, int]:
+def _offsets(start: str) -> list[tuple[str, int, int]]:
     try:
-        return {
-            f"{topic}/{int(partition)}": int(offset)
+        return [
+            (topic, int(partition), int(offset))
             for topic, partitions in json.loads(start).items()
             for partition, offset in partitions.items()
-        }
+        ]
     except (ValueError, TypeError, AttributeError):
         message = f"the start must be '{EARLIEST}', '{LATEST}' or JSON offsets, not {start!r}"
         raise ValueError(message) from None

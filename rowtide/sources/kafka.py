@@ -1,4 +1,4 @@
-"""Topics on Kafka brokers. Spark's Kafka connector has to be on the class path."""
+"""Topics on Kafka. Spark's Kafka connector has to be on the class path."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.files import SharedPath
-from rowtide.sources.base import DEFAULT_BATCH_LIMIT, LATEST, Source
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT, LATEST, Broker, Source
 from rowtide.sources.envelope import ENVELOPE
 
 # The connector's name for each envelope column.
@@ -32,7 +32,7 @@ CLIENT_TIMEOUTS = {
 
 
 @dataclass(frozen=True)
-class Brokers:
+class Kafka(Broker):
     """A Kafka cluster.
 
     :param servers: comma-separated ``host:port`` pairs.
@@ -43,6 +43,11 @@ class Brokers:
     servers: str
     client: Mapping[str, str] = field(default_factory=dict)
 
+    def publish(self, messages: DataFrame) -> None:
+        sent = ("msg_key", "msg_value", "topic")
+        rows = messages.select(*[F.col(name).alias(CONNECTOR_COLUMNS[name]) for name in sent])
+        rows.write.format("kafka").options(**self._client_options({})).mode("append").save()
+
     def subscribe(
         self,
         topic: str,
@@ -50,27 +55,19 @@ class Brokers:
         batch_limit: int = DEFAULT_BATCH_LIMIT,
         consumer_group: str | None = None,
     ) -> KafkaSubscription:
-        """Read ``topic`` from ``start``: 'earliest', 'latest' or JSON offsets per partition.
-
-        The start only counts for a new checkpoint, and offsets that the brokers no longer hold
-        are passed over.
-        """
         group = {"group.id": consumer_group} if consumer_group else {}
         options = {
             "subscribe": topic,
             "startingOffsets": start,
             "maxOffsetsPerTrigger": str(batch_limit),
             "failOnDataLoss": "false",
+            # Without this, one task would read and decode all that a hot partition gives a batch.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self._client_options(CLIENT_TIMEOUTS | group),
         }
-        return KafkaSubscription(self.spark, options | self._options(CLIENT_TIMEOUTS | group))
-
-    def publish(self, messages: DataFrame) -> None:
-        """Send rows of ``msg_key``, ``msg_value`` and ``topic``, each at least once."""
-        sent = ("msg_key", "msg_value", "topic")
-        rows = messages.select(*[F.col(name).alias(CONNECTOR_COLUMNS[name]) for name in sent])
-        rows.write.format("kafka").options(**self._options({})).mode("append").save()
+        return KafkaSubscription(self.spark, options)
 
-    def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
+    def _client_options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         client = {"bootstrap.servers": self.servers, **defaults, **self.client}
         return {f"kafka.{name}": value for name, value in client.items()}
 

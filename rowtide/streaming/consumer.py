@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.files import SharedPath
-from rowtide.operators.codec import FAULT, Decoder
+from rowtide.operators.codec import Decoder
 from rowtide.operators.merge import RowCounts
 from rowtide.plans.staging import cached
 from rowtide.sources.base import Source
@@ -30,7 +30,7 @@ _POLL_SECONDS = 0.05
 _starting = threading.Lock()
 
 
-class BatchFailed(RuntimeError):
+class BatchFailedError(RuntimeError):
     """A batch could not be applied, which ended the stream. A restart tries it again."""
 
     def __init__(self, label: int, cause: Exception) -> None:
@@ -39,11 +39,11 @@ class BatchFailed(RuntimeError):
         self.__cause__ = cause
 
 
-class _Declined(Exception):
+class _StopRequestedError(Exception):
     """Ends the stream without recording a batch that came up after a request to stop."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class Consumer:
     """Applies a source to a writer, batch by batch, and resumes from its checkpoint.
 
@@ -76,8 +76,7 @@ class Consumer:
         """The records of ``rows``, with the message columns that the writer asks for."""
         if self.decoder is None:
             return rows
-        wanted = self.writer.message_columns
-        return self.decoder.decode(rows, [c for c in wanted if c != FAULT], FAULT in wanted)
+        return self.decoder.decode(rows, self.writer.message_columns)
 
     def process(self, records: DataFrame, batch: BatchId, label: int) -> BatchMetrics:
         """Count and write one batch. Its messages are fetched and decoded only once."""
@@ -129,7 +128,7 @@ class Run:
         self.wait()
 
     def wait(self) -> None:
-        """Block until the run ends. Raises :class:`BatchFailed` if a batch ended it."""
+        """Block until the run ends. Raises :class:`BatchFailedError` if a batch ended it."""
         with self._reporting_failure():
             while not self.query.awaitTermination(_POLL_SECONDS):
                 if self._stop_requested and not self.query.status["isTriggerActive"]:
@@ -147,13 +146,13 @@ class Run:
         except StreamingQueryException:
             if self._ended_by is None:
                 raise
-        if isinstance(self._ended_by, BatchFailed):
+        if isinstance(self._ended_by, BatchFailedError):
             raise self._ended_by
 
     def _on_batch(self, micro_batch: DataFrame, number: int) -> None:
         self._begun.wait()
         if self._stop_requested:
-            self._ended_by = _Declined(f"stopping before batch {number}")
+            self._ended_by = _StopRequestedError(f"stopping before batch {number}")
             raise self._ended_by
         label = number
         try:
@@ -165,7 +164,7 @@ class Run:
             if self.consumer.after_batch is not None:
                 self.consumer.after_batch(metrics)
         except Exception as error:
-            self._ended_by = BatchFailed(label, error)
+            self._ended_by = BatchFailedError(label, error)
             log.error("Stopping the stream: %s", self._ended_by)
             raise self._ended_by from error
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import all_present, null_names
 from rowtide.operators.codec import FAULT
-from rowtide.operators.merge import AmbiguousMatch, RowCounts
+from rowtide.operators.merge import AmbiguousMatchError, RowCounts
 from rowtide.sources.envelope import ENVELOPE
 from rowtide.streaming.writers import BatchWriter
 from rowtide.tables.base import BatchId
@@ -60,10 +60,10 @@ def with_required(writer: BatchWriter, folder: BatchFolder, fields: Sequence[str
 def write_or_set_aside(
     writer: BatchWriter, rejects: BatchFolder, records: DataFrame, batch: BatchId
 ) -> bool:
-    """Write a batch, or store it whole in ``rejects`` if it is ambiguous. True if it was written."""
+    """Write a batch and return true, or store it whole in ``rejects`` if it is ambiguous."""
     try:
         writer.write(records, batch)
-    except AmbiguousMatch as conflict:
+    except AmbiguousMatchError as conflict:
         log.warning("Setting batch %d aside: %s", batch.number, conflict)
         rejects.write(records, batch)
         return False

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.cluster import is_local
 from rowtide.files import SharedPath
 from rowtide.functions.columns import all_present, packed, quoted
 from rowtide.operators.codec import Decoder
-from rowtide.operators.merge import RowCounts
 from rowtide.sources.base import Source
 from rowtide.sources.envelope import ENVELOPE, LOG_ORDER, MESSAGE_ID
 from rowtide.streaming.consumer import Consumer
@@ -24,6 +24,8 @@ from rowtide.streaming.writers import BatchWriter
 from rowtide.tables.base import BatchId
 from rowtide.tables.batch_folder import BatchFolder
 
+_FEWEST_CLUSTER_PARTITIONS = 200
+
 # State with an entry per key outgrows the heap, so it lives on disk and uploads only its changes.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,8 +54,11 @@ class Aggregated(Source):
 
     def settings(self, spark: SparkSession) -> dict[str, str]:
         # Every state partition writes to the checkpoint in every batch, whether it has data or not.
-        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        return one_per_core | (_LARGE_STATE_SETTINGS if self.large_state else {})
+        # Their number is fixed for good, and a cluster may not have all its cores yet.
+        fewest = 1 if is_local(spark) else _FEWEST_CLUSTER_PARTITIONS
+        partitions = max(fewest, spark.sparkContext.defaultParallelism)
+        store = _LARGE_STATE_SETTINGS if self.large_state else {}
+        return {"spark.sql.shuffle.partitions": str(partitions), **store}
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ class TotalsWriter(TableWriter):
     """
 
     totals: Table
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     groups: Sequence[str]
     count_column: str
     sum_columns: Mapping[str, str]
@@ -40,8 +40,7 @@ class TotalsWriter(TableWriter):
                 leaving = self.table.candidates(arriving).join(arriving, list(self.keys), "semi")
                 with cached(self._adjusted(arriving, leaving)) as totals:
                     self.totals.replace(totals, batch)
-            changes = Changes(arriving, arriving.limit(0), unique=True)
-            return self.table.merge(changes, Merge(self.keys), batch)
+            return self.table.merge(Changes(arriving, unique=True), Merge(self.keys), batch)
 
     def _adjusted(self, arriving: DataFrame, leaving: DataFrame) -> DataFrame:
         measures = [self.count_column, *self.sum_columns]

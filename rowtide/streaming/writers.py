@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.files import SharedPath
+from rowtide.files import Location
 from rowtide.functions.columns import quoted
 from rowtide.operators.codec import FAULT
 from rowtide.operators.merge import Changes, Merge, RowCounts
-from rowtide.operators.per_key import already_unique, keyless, last_per_key
+from rowtide.operators.per_key import Reduction, already_unique, keyless, last_per_key
 from rowtide.plans.staging import StagedViews
 from rowtide.plans.template import Template, TemplateError, table_placeholders
 from rowtide.sources.envelope import LOG_ORDER
@@ -26,11 +25,10 @@ from rowtide.tables.catalog import CatalogTable
 
 log = logging.getLogger(__name__)
 
-# Takes rows, key columns and order columns, and leaves at most one row per non-null key.
-Reduction = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
-
 
 class BatchWriter(ABC):
+    """Takes the batches of a consumer, one at a time."""
+
     # The columns of its message that each record has to come with.
     message_columns: Sequence[str] = LOG_ORDER
 
@@ -77,7 +75,7 @@ class ReducingWriter(TableWriter):
     def _changes(self, records: DataFrame, keys: Sequence[str]) -> Changes:
         reduction = self.reduction or already_unique
         to_match = reduction(records, keys, self.order).drop(*LOG_ORDER)
-        new = to_match.limit(0) if self.skip_keyless else keyless(records, keys).drop(*LOG_ORDER)
+        new = None if self.skip_keyless else keyless(records, keys).drop(*LOG_ORDER)
         return Changes(to_match, new, unique=self.reduction is not None)
 
 
@@ -109,7 +107,7 @@ class TombstoneWriter(TableWriter):
 
         # A key that was deleted and then sent again loses all its rows and gets a single new one.
         returned = last.where(F.col("_deleted") & ~tombstone).withColumn("_deleted", F.lit(False))
-        merge = Merge((self.key,), delete_if="s._deleted", insert_if="NOT s._deleted")
+        merge = Merge([self.key], delete_if="s._deleted", insert_if="NOT s._deleted")
         return self.table.merge(Changes(last, returned, unique=True), merge, batch)
 
 
@@ -121,20 +119,22 @@ class TemplateWriter(ReducingWriter):
     ``{source}``. It is one of two kinds:
 
     - Any single statement, which Spark runs as it is. ``MERGE``, ``UPDATE`` and ``DELETE`` need a
-      table format that supports them. The first value of the result is logged.
-    - For a :class:`BucketedTable`, a query that puts ``{join}`` between table and source and
-      returns ``merge_action`` and the table's columns for each row of that full outer join. It is
+      table format that supports them. The first value of the result is logged. A statement may also
+      read ``{messages}``: all records of the batch, with the columns of their log position.
+    - For a :class:`BucketedTable`, a query with ``{outer} JOIN`` between table and source that
+      returns ``merge_action`` and the table's columns for each row of their full outer join. It is
       run on parts of the keys at a time. Stored rows without a key stay, and it never sees them.
 
-    :param keys: the columns the statement matches on; without them the batch is not reduced.
+    :param keys: the columns the statement matches on. A bucketed table knows its own; for any
+        other table, leaving them out gives the statement each batch as it was delivered.
     """
 
-    template: str | Path | SharedPath
+    template: Location
     keys: Sequence[str] = ()
 
     def _apply(self, records: DataFrame, batch: BatchId | None) -> RowCounts | None:
         template = Template.from_file(self.table.spark, self.template)
-        if "join" in template.placeholders:
+        if "outer" in template.placeholders:
             return self._rewrite(template, records, batch)
         self._execute(template, records, batch)
         return None
@@ -143,7 +143,8 @@ class TemplateWriter(ReducingWriter):
         spark, names = self.table.spark, table_placeholders(self.table.name)
         source = self._changes(records, self.keys).all_rows() if self.keys else records
         with StagedViews(spark) as views:
-            result = template.run(spark, source=views.add(source.drop(*LOG_ORDER)), **names)
+            names |= {"source": views.add(source.drop(*LOG_ORDER)), "messages": views.add(records)}
+            result = template.run(spark, **names)
             log_first_value(result)
         # Only a command has a local result; a query leaves the table untouched.
         if result.isLocal() and isinstance(self.table, CatalogTable):
@@ -151,13 +152,13 @@ class TemplateWriter(ReducingWriter):
 
     def _rewrite(self, template: Template, records: DataFrame, batch: BatchId | None) -> RowCounts:
         if not isinstance(self.table, BucketedTable):
-            raise TemplateError(f"{template.origin} uses {{join}}, which is for bucketed tables")
-        spark, keys = self.table.spark, self.keys or self.table.keys
+            raise TemplateError(f"{template.origin} uses {{outer}}, which is for bucketed tables")
+        spark, keys = self.table.spark, self.keys or self.table.version().keys
         with StagedViews(spark) as views:
 
             def join(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
                 names = table_placeholders(self.table.name) | {"target": views.add(target)}
-                return template.run(spark, source=views.add(source), join=f"{how} JOIN", **names)
+                return template.run(spark, source=views.add(source), outer=how.upper(), **names)
 
             return self.table.rewrite(self._changes(records, keys), keys, join, batch)
 
@@ -166,7 +167,7 @@ class TemplateWriter(ReducingWriter):
 class ReportWriter(BatchWriter):
     """Runs a query template over each batch as ``{source}`` and stores the results."""
 
-    template: str | Path | SharedPath
+    template: Location
     results: BatchFolder
 
     def write(self, records: DataFrame, batch: BatchId) -> RowCounts:

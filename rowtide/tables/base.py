@@ -96,9 +96,6 @@ class Table(ABC):
     def preview(self, rows: int = PREVIEW_ROWS) -> None:
         self.read().show(rows)
 
-    def _create_namespace(self) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.parent}")
-
     def _missing_fields(self, schema: T.StructType) -> list[T.StructField]:
         present = {name.lower() for name in self.read().columns}
         return [field for field in schema if field.name.lower() not in present]

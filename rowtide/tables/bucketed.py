@@ -1,79 +1,43 @@
 """A keyed table on plain Parquet, for clusters without a table format that can merge.
 
-Rows are spread over buckets by a hash of their key. A change writes new folders for just the
-buckets it touches and then switches the table's name, a view, over to them. Readers therefore see
-a batch wholly or not at all, and a failed write leaves the table as it was::
-
-    <namespace location>/<table>/write_id=<id>/key_bucket=<n>/*.parquet
-    <namespace location>/<table>/_versions/<number>.json
+Rows are spread over buckets by a hash of their key. A merge is a Spark job that reads just the
+buckets its source touches, joins them with the source and writes them to new folders. The table's
+name is then switched over to those, so a failed job leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import uuid
-from collections import defaultdict, deque
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.files import OwnPath, SharedPath
-from rowtide.functions.columns import (
-    all_present,
-    conform,
-    nullable,
-    quoted,
-    quoted_list,
-    text_literal,
-)
+from rowtide.cluster import task_count
+from rowtide.files import SharedPath
+from rowtide.functions.columns import all_present, conform, nullable, quoted, quoted_list
 from rowtide.operators import merge as merging
+from rowtide.operators import merge_join as joining
 from rowtide.operators.merge import ACTION, Changes, Merge, RowCounts
-from rowtide.operators.merge_join import (
-    MAX_BROADCAST_BYTES,
-    OuterJoin,
-    estimated_bytes,
-    hot_keys,
-    merge_join,
-)
-from rowtide.tables.base import BatchId, Table, TableName
+from rowtide.operators.merge_join import JoinStrategy, OuterJoin
+from rowtide.tables.base import SESSION_CATALOG, BatchId, Table, TableName
+from rowtide.tables.versions import BUCKET, Version, Versions, in_buckets
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 65_536
-BYTES_PER_TASK = 128 * 2**20
-
-# A replaced folder outlives this many further changes, for readers that started before.
-GRACE_CHANGES = 3
-
-Folder = tuple[str, int]
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of the table.
 
-    :param writes: for each bucket, the write that holds its rows; ``None`` before any write.
-    :param last_batches: for each stream, the number of its last applied batch.
-    """
-
-    number: int
-    columns: dict
-    keys: list[str]
-    rows: int = 0
-    writes: list[str | None] = field(default_factory=lambda: [None])
-    last_batches: dict[str, int] = field(default_factory=dict)
+# How many rows one task should join and write.
+FEWEST_TASK_ROWS = 25_000
+MOST_TASK_ROWS = 4_000_000
 
-    @cached_property
-    def schema(self) -> T.StructType:
-        return T.StructType.fromJson(self.columns)
+# A source is broadcast only into at least this many times its number of stored rows.
+BROADCAST_RATIO = 10
 
-    def folders(self, buckets: Iterable[int] | None = None) -> set[Folder]:
-        buckets = range(len(self.writes)) if buckets is None else buckets
-        return {(self.writes[bucket], bucket) for bucket in buckets if self.writes[bucket]}
+# A broadcast merge adds a small file per bucket. Every so many merges shuffle, which joins them up.
+COMPACTION_INTERVAL = 8
 
 
 @dataclass(frozen=True)
@@ -84,10 +48,18 @@ class Scope:
     bucket_count: int
     buckets: Sequence[int]
 
+    @classmethod
+    def whole_table(cls, version: Version, bucket_count: int) -> Scope:
+        return cls(version, bucket_count, range(bucket_count))
+
     @property
     def is_whole_table(self) -> bool:
         return len(self.buckets) == self.bucket_count
 
+    @property
+    def adds_buckets(self) -> bool:
+        return self.bucket_count > len(self.version.writes)
+
     @property
     def spare_bucket(self) -> int:
         """Where rows without a key go. They match nothing, so any bucket being written will do."""
@@ -97,13 +69,34 @@ class Scope:
     def result_schema(self) -> T.StructType:
         return T.StructType([T.StructField(ACTION, T.StringType()), *self.version.schema])
 
-    def bucket(self, pieces: int = 1) -> Column:
-        """A row's bucket, or its piece if each bucket is cut into ``pieces``."""
-        keys, modulus = self.version.keys, self.bucket_count * pieces
-        if modulus == 1:
+    def bucket(self) -> Column:
+        if self.bucket_count == 1:
             return F.lit(0)
-        hashed = F.expr(f"pmod(hash({quoted_list(keys)}), {modulus})")
-        return F.when(all_present(keys), hashed).otherwise(self.spare_bucket)
+        hashed = F.expr(f"pmod(hash({quoted_list(self.version.keys)}), {self.bucket_count})")
+        return F.when(all_present(self.version.keys), hashed).otherwise(self.spare_bucket)
+
+    def count_by_bucket(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self.bucket().alias(BUCKET)).count().collect())
+
+    def only(self, buckets: Iterable[int]) -> Scope:
+        """Narrowed to ``buckets``, unless it is time to spread all rows over more of them."""
+        if self.adds_buckets:
+            return self
+        return replace(self, buckets=sorted(buckets) or [self.spare_bucket])
+
+    def gather(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Bring each bucket's rows together, for about ``tasks`` tasks in all.
+
+        A row's piece of its bucket is salted with the task it comes from, which spreads a hot key.
+        Rebalancing then merges pieces that are too small for a file and splits oversized ones.
+        """
+        pieces = math.ceil(tasks / len(self.buckets))
+        salt = F.expr(f"xxhash64({quoted_list(self.version.keys)}, spark_partition_id())")
+        return (
+            rows.withColumn("_piece", self.bucket() * pieces + F.pmod(salt, F.lit(pieces)))
+            .hint("rebalance", 2 * pieces * len(self.buckets), "_piece")
+            .selectExpr(*map(quoted, rows.columns))
+        )
 
 
 class BucketedTable(Table):
@@ -122,60 +115,61 @@ class BucketedTable(Table):
         keys: Sequence[str] = (),
         rows_per_bucket: int = ROWS_PER_BUCKET,
     ) -> None:
+        if name.catalog != SESSION_CATALOG:
+            raise ValueError(f"a bucketed table belongs in {SESSION_CATALOG}, not {name.catalog}")
         super().__init__(spark, name)
         self._keys = list(keys)
         self._rows_per_bucket = rows_per_bucket
-        self._storage = replace(name, table=f"{name.table}__buckets")
-        self._shown: Version | None = None
-        self._own_writes: set[str] = set()
-        self._own_versions: deque[OwnPath] = deque()
-        self._replaced: deque[set[Folder]] = deque()
+        self._versions = Versions(spark, name)
 
-    @property
-    def keys(self) -> tuple[str, ...]:
-        return tuple(self.version().keys)
+    def version(self) -> Version:
+        if (version := self._versions.current()) is None:
+            raise LookupError(f"table {self.name} does not exist")
+        return version
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.current() is not None
 
     def create(self, schema: T.StructType) -> None:
-        self._create_namespace()
         if self.exists():
-            self.version()
             return
-        if super().exists() or self._root.names():
-            raise FileExistsError(f"{self.name} or its folder is already in use by another table")
+        if super().exists():
+            raise FileExistsError(f"{self.name} exists and is no bucketed table")
         if not self._keys or not set(self._keys) <= set(schema.names):
-            raise ValueError(f"the key {self._keys} must be made of columns of {self.name}")
-        self._publish(Version(0, nullable(schema).jsonValue(), self._keys))
+            raise ValueError(f"{self.name} needs a key made of its columns, not {self._keys}")
+        self._versions.create(schema, self._keys)
 
     def drop(self) -> None:
         if self.exists():
-            self.version()
-            self.spark.sql(f"DROP VIEW {self.name}")
-            self.spark.sql(f"DROP TABLE {self._storage} PURGE")
-        self._shown = None
-        self._own_versions.clear()
-        self._replaced.clear()
+            self._versions.drop(self.version())
+            self._versions = Versions(self.spark, self.name)
 
     def read(self) -> DataFrame:
         self.version()
         return super().read()
 
     def candidates(self, source: DataFrame) -> DataFrame:
-        return self._rows_in(self._scope(source))
+        scope = self._whole_table()
+        if scope.bucket_count > 1:
+            scope = scope.only(scope.count_by_bucket(source))
+        return self._rows_in(scope)
+
+    def has_applied(self, batch: BatchId) -> bool:
+        last = self.version().last_batches.get(batch.stream)
+        return last is not None and batch.number <= last
 
     def add_missing_columns(self, schema: T.StructType) -> None:
         if missing := self._missing_fields(schema):
-            old = self.version()
-            wider = nullable(T.StructType(old.schema.fields + missing))
-            self._publish(replace(old, number=old.number + 1, columns=wider.jsonValue()))
+            version = self.version()
+            wider = nullable(T.StructType([*version.schema, *missing]))
+            self._versions.publish(version.next(columns=wider.jsonValue()))
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        bucket_count = self._buckets_for(rows.count())
-        scope = Scope(replace(self.version(), rows=0), bucket_count, range(bucket_count))
+        row_count = rows.count()
+        scope = Scope.whole_table(replace(self.version(), rows=0), self._buckets_for(row_count))
         inserts = conform(rows.withColumn(ACTION, F.lit(merging.INSERT)), scope.result_schema)
-        self._commit(scope, self._by_bucket(inserts, scope), batch)
+        tasks = self._tasks_for(row_count)
+        self._commit(scope, scope.gather(inserts, tasks) if tasks > 1 else inserts, batch)
 
     def merge(self, changes: Changes, merge: Merge, batch: BatchId | None = None) -> RowCounts:
         return self.rewrite(changes, merge.keys, merge.join, batch)
@@ -184,202 +178,103 @@ class BucketedTable(Table):
         self, changes: Changes, keys: Sequence[str], join: OuterJoin, batch: BatchId | None = None
     ) -> RowCounts:
         """Write the buckets that ``changes`` touch anew, with the rows that ``join`` gives."""
-        scope = self._scope(changes.keyed)
-        if list(keys) != scope.version.keys:
-            raise ValueError(f"a merge into {self.name} must match on {scope.version.keys}")
-        stored = self._rows_in(scope)
-        if not changes.unique:
-            merging.require_single_matches(changes.keyed, stored, keys)
+        self._require_own_key(changes.keyed, keys)
+        scope, strategy = self._plan(changes.keyed)
 
         def typed_join(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
             return conform(join(target, source, how), scope.result_schema)
 
-        rows = merge_join(stored, changes, keys, typed_join, *self._strategy(scope, stored, changes))
-        return self._commit(scope, rows.shuffled.union(self._by_bucket(rows.others, scope)), batch)
-
-    def has_applied(self, batch: BatchId) -> bool:
-        last = self.version().last_batches.get(batch.stream)
-        return last is not None and batch.number <= last
-
-    def version(self) -> Version:
-        """The current version. The catalog is brought in line if it lags, as after a restart."""
-        names = self._versions.names()
-        if not names:
-            raise LookupError(f"table {self.name} does not exist")
-        version = Version(**json.loads((self._versions / names[-1]).read_text()))
-        if version != self._shown:
-            self._shown = None
-            self._show(version)
-        return version
+        with joining.merge_join(self._rows_in(scope), changes, keys, typed_join, strategy) as rows:
+            gathered = scope.gather(rows.scattered, self.spark.sparkContext.defaultParallelism)
+            return self._commit(scope, rows.joined.unionByName(gathered), batch)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the table no longer reads. Those of earlier runs are left to operators."""
-        live = {f"write_id={w}/key_bucket={b}" for w, b in self.version().folders()}
-        found = (f"{w}/{b}" for w in self._root.names() for b in (self._root / w).names())
-        return [str(self._root / folder) for folder in found if folder not in live]
-
-    @cached_property
-    def _root(self) -> SharedPath:
-        if self.spark.catalog.databaseExists(self.name.parent):
-            parent = self.spark.catalog.getDatabase(self.name.parent).locationUri
-        else:
-            warehouse = self.spark.conf.get("spark.sql.warehouse.dir")
-            parent = f"{warehouse}/{self.name.namespace.lower()}.db"
-        return SharedPath(self.spark, parent) / self.name.table.lower()
-
-    @cached_property
-    def _versions(self) -> SharedPath:
-        return self._root / "_versions"
+    def _require_own_key(self, source: DataFrame, keys: Sequence[str]) -> None:
+        """Equal keys land in the same bucket only if they are of the same type."""
+        version = self.version()
+        stored = [version.schema[key].simpleString() for key in version.keys]
+        given = [source.schema[key].simpleString() for key in keys]
+        if given != stored:
+            raise ValueError(f"a merge into {self.name} must match on {stored}, not {given}")
 
     def _buckets_for(self, rows: int) -> int:
         wanted = max(1, math.ceil(rows / self._rows_per_bucket))
         return min(MAX_BUCKETS, 2 ** math.ceil(math.log2(wanted)))
 
-    def _scope(self, source: DataFrame) -> Scope:
-        """The buckets that ``source`` can change, or all of them when it is time to add more."""
+    def _tasks_for(self, rows: int) -> int:
+        return task_count(self.spark, rows, FEWEST_TASK_ROWS, MOST_TASK_ROWS)
+
+    def _whole_table(self) -> Scope:
         version = self.version()
-        bucket_count = max(len(version.writes), self._buckets_for(version.rows))
-        everything = Scope(version, bucket_count, range(bucket_count))
-        if bucket_count == 1 or bucket_count > len(version.writes):
-            return everything
-        keys = conform(source, T.StructType([version.schema[key] for key in version.keys]))
-        touched = [row[0] for row in keys.select(everything.bucket()).distinct().collect()]
-        return replace(everything, buckets=sorted(touched) or [everything.spare_bucket])
+        return Scope.whole_table(version, max(len(version.writes), self._buckets_for(version.rows)))
 
     def _rows_in(self, scope: Scope) -> DataFrame:
-        """The stored rows that a change of ``scope`` replaces. No other folder is read."""
-        buckets = None if scope.is_whole_table else scope.buckets
-        return self.spark.sql(self._query(scope.version, buckets))
-
-    def _strategy(
-        self, scope: Scope, stored: DataFrame, changes: Changes
-    ) -> tuple[Column | None, int | None]:
-        """Which keys to broadcast, and into how many partitions to shuffle the others."""
-        partitions = None
-        if scope.bucket_count > 1:
-            source_bytes = estimated_bytes(changes.keyed)
-            if source_bytes <= MAX_BROADCAST_BYTES:
-                return F.lit(True), None
-            # Buckets use the hash of Spark's shuffle. With a multiple of their number, each task
-            # of the join has rows of one bucket only and can write them without another shuffle.
-            tasks = max(self.spark.sparkContext.defaultParallelism, source_bytes / BYTES_PER_TASK)
-            partitions = scope.bucket_count * math.ceil(min(tasks, MAX_BUCKETS) / scope.bucket_count)
-        return hot_keys(stored, scope.version.keys, scope.version.rows), partitions
-
-    def _by_bucket(self, rows: DataFrame, scope: Scope) -> DataFrame:
-        """Bring each bucket's rows together, in enough pieces to keep all cores busy.
-
-        Rebalancing merges pieces that are too small for a file, and splits those that a hot key
-        makes too large for a task.
-        """
-        pieces = math.ceil(self.spark.sparkContext.defaultParallelism / len(scope.buckets))
-        return (
-            rows.withColumn("_piece", scope.bucket(pieces))
-            .hint("rebalance", 2 * pieces * len(scope.buckets), "_piece")
-            .selectExpr(*map(quoted, scope.result_schema.names))
-        )
+        return self._versions.read(scope.version, None if scope.is_whole_table else scope.buckets)
+
+    def _plan(self, source: DataFrame) -> tuple[Scope, JoinStrategy]:
+        """Which buckets to rewrite, and how. For a small table, finding out would not pay."""
+        scope = self._whole_table()
+        version = scope.version
+        if scope.bucket_count == 1 and version.rows < joining.HOT_KEY_ROWS:
+            return scope, JoinStrategy()
+
+        per_bucket = scope.count_by_bucket(source)
+        scope, source_rows = scope.only(per_bucket), sum(per_bucket.values())
+        touched_rows = version.rows * len(scope.buckets) / scope.bucket_count
+        must_shuffle = scope.adds_buckets or version.number % COMPACTION_INTERVAL == 0
+        worth_broadcast = not must_shuffle and source_rows * BROADCAST_RATIO <= touched_rows
+        if worth_broadcast and joining.fits_broadcast(source, source_rows):
+            return scope, JoinStrategy(broadcast_keys=F.lit(True))
+
+        # Buckets use the hash of Spark's shuffle. With a multiple of their number, each task of
+        # the join has rows of one bucket only and can write them without another shuffle.
+        pieces = math.ceil(self._tasks_for(version.rows + source_rows) / scope.bucket_count)
+        hot_keys = joining.hot_keys(self._rows_in(scope), version.keys, version.rows)
+        return scope, JoinStrategy(hot_keys, partitions=pieces * scope.bucket_count)
 
     def _commit(self, scope: Scope, result: DataFrame, batch: BatchId | None) -> RowCounts:
-        old, write_id = scope.version, f"w{uuid.uuid4().hex[:16]}"
-        counts = self._write(scope, result, write_id)
-
+        write_id, folder = self._versions.new_write()
+        try:
+            counts = _write_buckets(result, scope, folder)
+        except Exception:
+            folder.remove()
+            raise
+
+        old = scope.version
         writes = [None] * scope.bucket_count if scope.is_whole_table else list(old.writes)
         for bucket in scope.buckets:
             writes[bucket] = write_id
-        new = replace(
-            old,
-            number=old.number + 1,
-            rows=old.rows + counts.inserted - counts.deleted,
-            writes=writes,
-            last_batches=old.last_batches | ({batch.stream: batch.number} if batch else {}),
-        )
-        self._publish(new)
-        self._retire(old.folders() - new.folders())
+        rows = old.rows + counts.inserted - counts.deleted
+        batches = old.last_batches | ({batch.stream: batch.number} if batch else {})
+        self._versions.publish(old.next(rows=rows, writes=writes, last_batches=batches))
         return counts
 
-    def _write(self, scope: Scope, result: DataFrame, write_id: str) -> RowCounts:
-        in_scope = "true" if scope.is_whole_table else _bucket_filter(scope.buckets)
-        tally = Observation()
-        (
-            result.withColumn("key_bucket", scope.bucket())
-            # Counting in the last stage stays exact when Spark repeats lost tasks.
-            .observe(
-                tally,
-                F.expr(f"count_if(({ACTION} IN {merging.ACTIONS} AND {in_scope}) IS NOT TRUE) bad"),
-                *[F.expr(f"count_if({ACTION} = '{name}') `{name}`") for name in merging.ACTIONS],
-            )
-            .where(F.col(ACTION) != merging.DELETE)
-            .drop(ACTION)
-            .write.partitionBy("key_bucket")
-            .parquet(str(self._root / f"write_id={write_id}"))
+
+def _write_buckets(result: DataFrame, scope: Scope, folder: SharedPath) -> RowCounts:
+    """Write the rows of a merge result that are not deleted, and count its actions on the way."""
+    in_scope = "true" if scope.is_whole_table else in_buckets(scope.buckets)
+    tally = Observation()
+    (
+        result.withColumn(BUCKET, scope.bucket())
+        # Counting in the last stage stays exact when Spark repeats lost tasks.
+        .observe(
+            tally,
+            F.expr(f"count_if(({ACTION} IN {merging.ACTIONS} AND {in_scope}) IS NOT TRUE) AS bad"),
+            *[F.expr(f"count_if({ACTION} = '{name}') AS `{name}`") for name in merging.ACTIONS],
         )
-        self._own_writes.add(write_id)
-        seen = defaultdict(int, tally.get)
-        if seen["bad"]:
-            raise ValueError(
-                f"{seen['bad']} rows for {self.name} have a {ACTION} other than {merging.ACTIONS}"
-                " or a key that is neither in the batch nor in the stored rows it was given"
-            )
-        return RowCounts(
-            inserted=seen[merging.INSERT],
-            updated=seen[merging.UPDATE] + seen[merging.UNCHANGED],
-            changed=seen[merging.UPDATE],
-            deleted=seen[merging.DELETE],
+        .where(f"{ACTION} != '{merging.DELETE}'")
+        .drop(ACTION)
+        .write.partitionBy(BUCKET)
+        .parquet(str(folder))
+    )
+    seen = Counter(tally.get)
+    if seen["bad"]:
+        raise ValueError(
+            f"{seen['bad']} rows have a {ACTION} other than {merging.ACTIONS}, or a key that is"
+            " neither in the batch nor among the stored rows it was joined with"
         )
-
-    def _publish(self, version: Version) -> None:
-        file_name = f"{version.number:012d}.json"
-        if any(name >= file_name for name in self._versions.names()):
-            raise FileExistsError(f"another job has changed {self.name} in the meantime")
-        text = json.dumps(asdict(version))
-        self._own_versions.append((self._versions / file_name).create_text(text))
-        self._show(version)
-        if len(self._own_versions) > GRACE_CHANGES:
-            self._own_versions.popleft().remove()
-
-    def _show(self, version: Version) -> None:
-        """Point the table's name at the folders of ``version``."""
-        shown, self._shown = self._shown, None
-        if shown is None or shown.columns != version.columns:
-            self._declare_storage(version.schema)
-        if added := version.folders() - (shown.folders() if shown else set()):
-            self.spark.sql(f"ALTER TABLE {self._storage} ADD IF NOT EXISTS {_specs(added, ' ')}")
-        verb = "ALTER" if shown or super().exists() else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.name} AS {self._query(version)}")
-        self._shown = version
-
-    def _declare_storage(self, schema: T.StructType) -> None:
-        self._create_namespace()
-        if not self.spark.catalog.tableExists(str(self._storage)):
-            self.spark.sql(
-                f"CREATE TABLE {self._storage} ({schema.toDDL()}) USING parquet"
-                " PARTITIONED BY (write_id STRING, key_bucket INT)"
-            )
-        # Setting the location afterwards keeps the table managed even when it adopts the folder
-        # of an earlier session, so that dropping it always takes the data along.
-        self.spark.sql(f"ALTER TABLE {self._storage} SET LOCATION {text_literal(str(self._root))}")
-        declared = self.spark.table(str(self._storage)).columns
-        if missing := T.StructType([f for f in schema if f.name not in declared]):
-            self.spark.sql(f"ALTER TABLE {self._storage} ADD COLUMNS ({missing.toDDL()})")
-
-    def _query(self, version: Version, buckets: Iterable[int] | None = None) -> str:
-        by_write = defaultdict(list)
-        for write_id, bucket in sorted(version.folders(buckets)):
-            by_write[write_id].append(bucket)
-        live = " OR ".join(f"write_id = '{w}' AND {_bucket_filter(b)}" for w, b in by_write.items())
-        columns = quoted_list(version.schema.names)
-        return f"SELECT {columns} FROM {self._storage} WHERE {live or 'false'}"
-
-    def _retire(self, folders: set[Folder]) -> None:
-        """Drop replaced folders after their grace period, but only those this object wrote."""
-        self._replaced.append({folder for folder in folders if folder[0] in self._own_writes})
-        if len(self._replaced) > GRACE_CHANGES and (expired := self._replaced.popleft()):
-            self.spark.sql(f"ALTER TABLE {self._storage} DROP IF EXISTS {_specs(expired, ', ')}")
-
-
-def _bucket_filter(buckets: Iterable[int]) -> str:
-    return f"key_bucket IN ({','.join(map(str, buckets))})"
-
-
-def _specs(folders: Iterable[Folder], separator: str) -> str:
-    return separator.join(f"PARTITION (write_id = '{w}', key_bucket = {b})" for w, b in folders)
+    return RowCounts(
+        inserted=seen[merging.INSERT],
+        updated=seen[merging.UPDATE] + seen[merging.UNCHANGED],
+        changed=seen[merging.UPDATE],
+        deleted=seen[merging.DELETE],
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import types as T
 from rowtide.functions.columns import conform, nullable, text_literal
 from rowtide.operators.merge import Changes, Merge
 from rowtide.plans.staging import StagedViews
-from rowtide.tables.base import BatchId, Table, TableName
+from rowtide.tables.base import SESSION_CATALOG, BatchId, Table, TableName
+from rowtide.tables.bucketed import BucketedTable
 
 # The entry points of Apache Iceberg's Spark runtime.
 ICEBERG_PLUGIN = "org.apache.iceberg.spark.SparkCatalog"
@@ -24,9 +26,8 @@ _LAST_BATCH_PROPERTY = "rowtide.last-batch.{stream}"
 class CatalogBinding:
     """How a session reaches an external table catalog.
 
-    :param plugin: the Spark catalog class.
     :param implementation: the class behind the plugin that talks to the catalog service.
-    :param extensions: SQL extensions that the format wants; they load only with a new session.
+    :param plugin: the Spark catalog class.
     """
 
     name: str
@@ -34,7 +35,6 @@ class CatalogBinding:
     warehouse: str | None = None
     region: str | None = None
     plugin: str = ICEBERG_PLUGIN
-    extensions: str | None = ICEBERG_EXTENSIONS
 
     def catalog_settings(self) -> dict[str, str]:
         options = {
@@ -47,9 +47,10 @@ class CatalogBinding:
         return {prefix + suffix: value for suffix, value in options.items() if value}
 
     def session_settings(self) -> dict[str, str]:
-        """Everything to give to the builder of a new session."""
-        extensions = {"spark.sql.extensions": self.extensions} if self.extensions else {}
-        return {**extensions, **self.catalog_settings()}
+        """Everything to give to the builder of a new session; extensions load only then."""
+        is_iceberg = self.plugin == ICEBERG_PLUGIN
+        extensions = {"spark.sql.extensions": ICEBERG_EXTENSIONS} if is_iceberg else {}
+        return extensions | self.catalog_settings()
 
     def bind(self, spark: SparkSession) -> None:
         """Make the catalog known to a session that is already running."""
@@ -57,22 +58,45 @@ class CatalogBinding:
             spark.conf.set(key, value)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a new table is stored.
+
+    :param partitioning: columns or transforms, such as ``bucket(4096, emp_id)``.
+    :param properties: settings of the format, such as ``write.merge.mode``.
+    """
+
+    provider: str = "iceberg"
+    partitioning: Sequence[str] = ()
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+    def clauses(self) -> str:
+        clauses = [f"USING {self.provider}"]
+        if self.partitioning:
+            clauses.append(f"PARTITIONED BY ({', '.join(self.partitioning)})")
+        if self.properties:
+            clauses.append(_properties(self.properties))
+        return " ".join(clauses)
+
+
 class CatalogTable(Table):
     """A table that leaves every change to its format, such as Iceberg or Delta Lake.
 
     The last applied batch of each stream is kept in a table property, set right after the
     change. A crash between the two repeats that one batch: keyed rows end up the same, but rows
     without a key are inserted again.
+
+    :param layout: only :meth:`create` needs it.
     """
 
-    def __init__(self, spark: SparkSession, name: TableName, provider: str = "iceberg") -> None:
+    def __init__(self, spark: SparkSession, name: TableName, layout: Layout = Layout()) -> None:
         super().__init__(spark, name)
-        self.provider = provider
+        self._layout = layout
 
     def create(self, schema: T.StructType) -> None:
-        self._create_namespace()
-        columns = nullable(schema).toDDL()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.provider}")
+        definition = f"({nullable(schema).toDDL()}) {self._layout.clauses()}"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.parent}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
     def drop(self) -> None:
         if self.exists():
@@ -88,9 +112,9 @@ class CatalogTable(Table):
         self.mark_applied(batch)
 
     def merge(self, changes: Changes, merge: Merge, batch: BatchId | None = None) -> None:
-        source = changes.keyed.withColumn("_can_match", F.lit(True)).unionByName(
-            changes.new.withColumn("_can_match", F.lit(False))
-        )
+        source = changes.keyed.withColumn("_can_match", F.lit(True))
+        if changes.new is not None:
+            source = source.unionByName(changes.new.withColumn("_can_match", F.lit(False)))
         columns = [name for name in self.read().columns if name in source.columns]
         with StagedViews(self.spark) as views:
             staged = views.add(source)
@@ -104,5 +128,17 @@ class CatalogTable(Table):
 
     def mark_applied(self, batch: BatchId | None) -> None:
         if batch is not None:
-            key = text_literal(_LAST_BATCH_PROPERTY.format(stream=batch.stream))
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({key} = '{batch.number}')")
+            last = {_LAST_BATCH_PROPERTY.format(stream=batch.stream): str(batch.number)}
+            self.spark.sql(f"ALTER TABLE {self.name} SET {_properties(last)}")
+
+
+def open_table(spark: SparkSession, name: TableName) -> Table:
+    """The table of this name, of whichever kind it was created as."""
+    if name.catalog == SESSION_CATALOG and (bucketed := BucketedTable(spark, name)).exists():
+        return bucketed
+    return CatalogTable(spark, name)
+
+
+def _properties(values: Mapping[str, str]) -> str:
+    pairs = (f"{text_literal(key)} = {text_literal(value)}" for key, value in values.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"

@@ -1,0 +1,200 @@
+"""Which folders make up a bucketed table, and how its name moves from one set to the next.
+
+The table's name is a view that selects the current folders from a partitioned Parquet table.
+Changing a view is a single catalog operation, so readers see a batch wholly or not at all::
+
+    <table>__buckets/write_id=<id>/key_bucket=<n>/*.parquet
+    <table>__buckets/_versions/<number>.json
+
+The small JSON file is written first and is what counts. From it, a job restores the catalog after
+a crash or in a session that has no metastore.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections import defaultdict, deque
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from rowtide.files import OwnPath, SharedPath
+from rowtide.functions.columns import nullable, quoted_list, text_literal
+from rowtide.tables.base import TableName
+
+log = logging.getLogger(__name__)
+
+BUCKET = "key_bucket"
+WRITE_ID = "write_id"
+
+# A replaced folder outlives this many further changes, for readers that started before.
+GRACE_CHANGES = 3
+
+
+class Folder(NamedTuple):
+    write_id: str
+    bucket: int
+
+    @property
+    def partition(self) -> str:
+        return f"PARTITION ({WRITE_ID} = '{self.write_id}', {BUCKET} = {self.bucket})"
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table.
+
+    :param columns: the schema in Spark's JSON form.
+    :param writes: for each bucket, the id of the write that holds its rows, if there was one.
+    :param last_batches: for each stream, the number of its last applied batch.
+    """
+
+    number: int
+    columns: dict
+    keys: list[str]
+    rows: int = 0
+    writes: list[str | None] = field(default_factory=lambda: [None])
+    last_batches: dict[str, int] = field(default_factory=dict)
+    dropped: bool = False
+
+    @cached_property
+    def schema(self) -> T.StructType:
+        return T.StructType.fromJson(self.columns)
+
+    def next(self, **changes: object) -> Version:
+        return replace(self, number=self.number + 1, **changes)
+
+    def folders(self, buckets: Iterable[int] | None = None) -> set[Folder]:
+        buckets = range(len(self.writes)) if buckets is None else buckets
+        return {Folder(self.writes[bucket], bucket) for bucket in buckets if self.writes[bucket]}
+
+
+class Versions:
+    """Reads and publishes the versions of one table. One job at a time may publish."""
+
+    def __init__(self, spark: SparkSession, name: TableName) -> None:
+        self._spark = spark
+        self._view = name
+        self._storage = replace(name, table=f"{name.table}__buckets".lower())
+        self._shown: Version | None = None
+        self._own_files: deque[OwnPath] = deque()
+        self._own_writes: dict[str, OwnPath] = {}
+        self._replaced: deque[set[Folder]] = deque()
+
+    def current(self) -> Version | None:
+        """The table's version if it exists. The catalog is brought in line if it lags."""
+        while (version := self._last_recorded()) and not version.dropped:
+            if version == self._shown:
+                return version
+            # Look again afterwards, in case the writing job has moved on in the meantime.
+            self._declare_storage(version.schema)
+            self._show(version, added=version.folders())
+        return None
+
+    def create(self, schema: T.StructType, keys: list[str]) -> None:
+        last = self._last_recorded()
+        self.publish(Version(last.number + 1 if last else 0, nullable(schema).jsonValue(), keys))
+
+    def read(self, version: Version, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some or all buckets. No other folder is listed or read."""
+        return self._spark.sql(self._select(version, buckets))
+
+    def new_write(self) -> tuple[str, OwnPath]:
+        """An id and a folder for buckets that no reader sees until a version names them."""
+        folder = self._root.new_child(f"{WRITE_ID}=w")
+        write_id = folder.name.removeprefix(f"{WRITE_ID}=")
+        self._own_writes[write_id] = folder
+        return write_id, folder
+
+    def publish(self, version: Version) -> None:
+        """Make ``version`` current, unless another job has changed the table in the meantime."""
+        before = self._shown.folders() if self._shown else set()
+        if self._shown is None or self._shown.columns != version.columns:
+            self._declare_storage(version.schema)
+        self._record(version)
+        self._show(version, added=version.folders() - before)
+        self._retire(before - version.folders())
+
+    def drop(self, version: Version) -> None:
+        """Drop view and storage table. The catalog takes the files along if it manages them."""
+        self._record(version.next(dropped=True))
+        self._spark.sql(f"DROP VIEW {self._view}")
+        self._spark.sql(f"DROP TABLE {self._storage} PURGE")
+        if self._root.exists():
+            log.warning("%s is not managed by this session's catalog and is left", self._root)
+
+    @cached_property
+    def _root(self) -> SharedPath:
+        """Where the catalog puts the storage table by default."""
+        if self._spark.catalog.databaseExists(self._view.parent):
+            parent = self._spark.catalog.getDatabase(self._view.parent).locationUri
+        else:
+            warehouse = self._spark.conf.get("spark.sql.warehouse.dir")
+            parent = f"{warehouse}/{self._view.namespace.lower()}.db"
+        return SharedPath(self._spark, parent) / self._storage.table
+
+    @cached_property
+    def _files(self) -> SharedPath:
+        return self._root / "_versions"
+
+    def _last_recorded(self) -> Version | None:
+        names = self._files.names()
+        return Version(**json.loads((self._files / names[-1]).read_text())) if names else None
+
+    def _record(self, version: Version) -> None:
+        file = self._files / f"{version.number:012d}.json"
+        if any(name >= file.name for name in self._files.names()):
+            raise FileExistsError(f"another job has changed {self._view} in the meantime")
+        self._own_files.append(file.create_text(json.dumps(asdict(version))))
+
+    def _declare_storage(self, schema: T.StructType) -> None:
+        if self._spark.catalog.tableExists(str(self._storage)):
+            declared = self._spark.table(str(self._storage)).columns
+            if missing := T.StructType([f for f in schema if f.name not in declared]):
+                self._spark.sql(f"ALTER TABLE {self._storage} ADD COLUMNS ({missing.toDDL()})")
+            return
+        # Files from a session whose catalog is gone become an external table.
+        location = f"LOCATION {text_literal(str(self._root))}" if self._root.exists() else ""
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._view.parent}")
+        self._spark.sql(
+            f"CREATE TABLE {self._storage} ({schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({WRITE_ID} STRING, {BUCKET} INT) {location}"
+        )
+
+    def _show(self, version: Version, added: set[Folder]) -> None:
+        if added:
+            partitions = " ".join(folder.partition for folder in added)
+            self._spark.sql(f"ALTER TABLE {self._storage} ADD IF NOT EXISTS {partitions}")
+        exists = self._shown is not None or self._spark.catalog.tableExists(str(self._view))
+        verb = "ALTER" if exists else "CREATE"
+        self._spark.sql(f"{verb} VIEW {self._view} AS {self._select(version)}")
+        self._shown = version
+
+    def _select(self, version: Version, buckets: Iterable[int] | None = None) -> str:
+        by_write = defaultdict(list)
+        for write_id, bucket in sorted(version.folders(buckets)):
+            by_write[write_id].append(bucket)
+        live = " OR ".join(f"{WRITE_ID} = '{w}' AND {in_buckets(b)}" for w, b in by_write.items())
+        columns = quoted_list(version.schema.names)
+        return f"SELECT {columns} FROM {self._storage} WHERE {live or 'false'}"
+
+    def _retire(self, replaced: set[Folder]) -> None:
+        """Remove replaced files after their grace period, but only those that this run wrote."""
+        while len(self._own_files) > GRACE_CHANGES:
+            self._own_files.popleft().remove()
+        self._replaced.append({f for f in replaced if f.write_id in self._own_writes})
+        if len(self._replaced) > GRACE_CHANGES and (expired := self._replaced.popleft()):
+            partitions = ", ".join(folder.partition for folder in expired)
+            self._spark.sql(f"ALTER TABLE {self._storage} DROP IF EXISTS {partitions}")
+            in_use = {folder.write_id for folder in self._shown.folders().union(*self._replaced)}
+            for write_id in {folder.write_id for folder in expired} - in_use:
+                self._own_writes.pop(write_id).remove()
+
+
+def in_buckets(buckets: Iterable[int]) -> str:
+    return f"{BUCKET} IN ({','.join(map(str, buckets))})"

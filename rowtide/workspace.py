@@ -2,34 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
-from pathlib import Path
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from rowtide.cluster import shared_folder
 from rowtide.files import OwnPath, SharedPath
 from rowtide.functions.columns import text_literal
 from rowtide.tables.base import SESSION_CATALOG, TableName
 from rowtide.tables.bucketed import BucketedTable
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> SharedPath:
-    """The folder that the session names for checkpoints; only local mode may go without."""
-    location = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if location is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        location = Path(tempfile.gettempdir()).as_uri()
-    return (SharedPath(spark, location) / "rowtide").qualified()
-
 
 class Workspace:
-    """Where one run keeps its tables, checkpoints and intermediate results.
+    """Where one run keeps its tables, checkpoints and side outputs.
 
     Results are lazy DataFrames over these files, so they stay when the run ends. Only what was
     put under :meth:`transient` is removed at the end of a ``with`` block.
@@ -41,7 +29,7 @@ class Workspace:
         self.root = shared_folder(spark) / self.namespace
         self._transient: list[OwnPath] = []
 
-    def __enter__(self) -> Workspace:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -50,7 +38,7 @@ class Workspace:
 
     def transient(self, name: str) -> SharedPath:
         """A new folder for data that no result depends on."""
-        self._transient.append(self.root.create_scratch_folder(name))
+        self._transient.append(self.root.new_child(f"{name}-"))
         return self._transient[-1]
 
     def checkpoint(self, stream: str = "consumer") -> SharedPath:
@@ -68,8 +56,3 @@ class Workspace:
         table = BucketedTable(self.spark, self.table_name(name), keys)
         table.create(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return table
-
-    def store(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write ``rows`` and read them back, which fixes their content and cuts their lineage."""
-        rows.write.parquet(str(self.root / name))
-        return self.spark.read.schema(rows.schema).parquet(str(self.root / name))
