@@ -19,6 +19,7 @@ from rowtide.sources.base import EARLIEST, Source
 from rowtide.sources.envelope import ALL_TOPICS, ENVELOPE
 from rowtide.sources.feed import BatchFeed
 from rowtide.sources.folder import HEADROOM, MessageFolder
+from rowtide.streaming.commits import COMMIT_COLUMNS
 from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.job import UpsertJob
 from rowtide.streaming.writers import BatchWriter
@@ -61,9 +62,7 @@ _INPUT_TABLES = {
     "employees": _RECORD,
     "employee_extract": _RECORD,
     "staged_changes": f"change_id bigint, batch_id bigint, {_RECORD}",
-    "offset_commits": (
-        "consumer_group string, partition_id bigint, next_offset bigint, committed_at timestamp_ltz"
-    ),
+    "offset_commits": COMMIT_COLUMNS,
     "schema_files": "file_name string, schema_text string",
     "events": (
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,"

@@ -39,6 +39,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.unread_messages(commits, read_messages(spark, data_dir))
 
 
+def consumer_rewind_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When consumer groups went back in a partition, which inserts keyless messages again."""
+    return offsets.rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
 def split_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees whose messages lie in several partitions, as unkeyed sending allows."""
     return audits.split_keys(_records(spark, data_dir, KEY), KEY)
@@ -60,6 +65,14 @@ def stale_overwrite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stale_records(records, read_table(spark, data_dir, "employees"), KEY, "ts")
 
 
+def field_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how often a message keeps, fills, changes or wipes the value before it.
+
+    Many wiped values mean that senders give only what changed, which calls for the patch template.
+    """
+    return audits.field_changes(decoder_for(spark).decode(read_messages(spark, data_dir)), KEY)
+
+
 def reconcile_table_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees whose last message the stored table does not reflect."""
     records = decoder_for(spark).decode(read_messages(spark, data_dir))

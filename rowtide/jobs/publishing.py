@@ -8,9 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant_as_wall_clock, wall_clock_as_instant
-from rowtide.jobs.feed import EMPLOYEE_TOPIC, KEY, MOST_TASK_MESSAGES, FeedRun, decoder_for
+from rowtide.jobs.feed import (
+    EMPLOYEE_TOPIC,
+    KEY,
+    KEYS,
+    MOST_TASK_MESSAGES,
+    FeedRun,
+    decoder_for,
+    read_messages,
+)
 from rowtide.operators.codec import encode
 from rowtide.operators.merge import Merge, not_older
+from rowtide.operators.per_key import last_per_key
+from rowtide.plans.staging import cached
+from rowtide.sources.envelope import ENVELOPE, LOG_ORDER, MESSAGE_ID
 from rowtide.sources.folder import MessageFolder
 from rowtide.streaming.writers import MergeWriter
 
@@ -46,6 +57,21 @@ def publish_consume_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read()
 
 
+def compact_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy each employee's last message to a new topic folder; list the copied messages.
+
+    A new table can be filled from the copy with far fewer messages. A broker's own compaction
+    cannot do this, because it goes by the message key and most senders set none.
+    """
+    with FeedRun(spark, data_dir, "compaction") as run:
+        folder = MessageFolder(run.root / "compacted", MOST_TASK_MESSAGES)
+        named = decoder_for(spark).only(KEY).decode(read_messages(spark, data_dir), ENVELOPE.names)
+        with cached(last_per_key(named, KEYS, LOG_ORDER).drop(KEY)) as last:
+            folder.restore(last)
+        size = F.octet_length("msg_value").alias("payload_bytes")
+        return folder.read().select(*MESSAGE_ID, "msg_time", size)
+
+
 def stream_replicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the events table through a topic, keeping each user's latest event.
 

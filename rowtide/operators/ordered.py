@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import packed
 from rowtide.plans.staging import stored
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
@@ -37,27 +38,42 @@ def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
 
 
 def with_max_before(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the greatest ``value`` among the rows of the same non-null key that come earlier."""
-    blocks = stored(_in_blocks(rows, [key, *order]), "max_before")
+    """Add the greatest ``value`` among the earlier rows of the same key; no key may be null."""
+    blocks = stored(_in_blocks(rows, [*keys, *order]), "max_before")
 
     # Only the last key of a block can go on in the next one.
-    endings = blocks.groupBy("_block").agg(F.max(F.struct(key, value)).alias("last"))
+    endings = blocks.groupBy("_block").agg(F.max(F.struct(*keys, value)).alias("last"))
     by_block = Window.orderBy("_block")
-    carried = endings.select(
-        F.lead("_block").over(by_block).alias("_block"), F.max("last").over(by_block).alias("last")
-    ).select("_block", F.col("last")[key].alias(key), F.col("last")[value].alias("_carried"))
+    carried = (
+        endings.select(F.lead("_block").over(by_block), F.max("last").over(by_block))
+        .toDF("_block", "last")
+        .select("_block", "last.*")
+        .withColumnRenamed(value, "_carried")
+    )
 
-    earlier = Window.partitionBy("_block", key).orderBy(*order)
+    earlier = Window.partitionBy("_block", *keys).orderBy(*order)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocks.join(F.broadcast(carried), ["_block", key], "left")
+        blocks.join(F.broadcast(carried), ["_block", *keys], "left")
         .withColumn(name, F.greatest("_carried", F.max(value).over(earlier)))
         .select(*rows.columns, name)
     )
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add the row of the same key that comes just before, as a struct without the key.
+
+    Rows that tie in ``order`` are ordered by their other columns.
+    """
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    packed_rows = rows.select(*keys, packed([*order, *others]).alias("_row"))
+    return with_max_before(packed_rows, keys, ["_row"], "_row", name).select(*keys, "_row.*", name)
+
+
 def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One block per shuffle partition, which is the bound on everything broadcast above."""
     return rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import all_present, packed, quoted
-from rowtide.operators.ordered import with_max_before
-from rowtide.operators.per_key import last_per_key
+from rowtide.operators.ordered import with_max_before, with_previous
+from rowtide.operators.per_key import keyed, last_per_key
 from rowtide.plans.staging import cached
 from rowtide.sources.envelope import LOG_ORDER, MESSAGE_ID
 
@@ -116,18 +116,40 @@ def stale_records(records: DataFrame, table: DataFrame, key: str, version: str)
     stored = table.groupBy(key).agg(F.max(version).alias(version))
     history = records.select(*LOG_ORDER, key, version).unionByName(stored, allowMissingColumns=True)
     with cached(history.where(all_present([key, version]))) as known:
-        with_newest = with_max_before(known, key, LOG_ORDER, version, newest)
+        with_newest = with_max_before(known, [key], LOG_ORDER, version, newest)
     stale = with_newest.where(F.col(version) < F.col(newest))
     return stale.select(*MESSAGE_ID, key, version, newest)
 
 
+def field_changes(records: DataFrame, key: str) -> DataFrame:
+    """For each field, what records do to the value that the previous record of their key left.
+
+    It stays the ``same``, is ``filled`` from null, ``changed`` to another value or ``wiped``.
+    """
+
+    def counts(name: str) -> Column:
+        old, new = F.col("_previous")[name], F.col(quoted(name))
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            F.count_if(new.eqNullSafe(old)).alias("same"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(new != old).alias("changed"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("wiped"),
+        )
+
+    with cached(keyed(records, [key])) as known:
+        updates = with_previous(known, [key], LOG_ORDER, "_previous").where("_previous IS NOT NULL")
+    fields = [name for name in records.columns if name not in (key, *LOG_ORDER)]
+    return updates.agg(F.array(*map(counts, fields)).alias("counts")).select(F.inline("counts"))
+
+
 def split_keys(records: DataFrame, key: str) -> DataFrame:
     """The keys whose messages lie in several partitions, so that offsets cannot order them.
 
     ``last_is_tied`` says that the broker's time cannot tell which message came last either.
     """
     per_partition = (
-        records.where(all_present([key]))
+        keyed(records, [key])
         .groupBy(key, "partition_id")
         .agg(
             F.count("*").alias("messages"),
@@ -151,4 +173,4 @@ def split_keys(records: DataFrame, key: str) -> DataFrame:
 
 def _copies(rows: DataFrame, key: str) -> DataFrame:
     """The distinct keyed rows, each with its number of copies."""
-    return rows.where(all_present([key])).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return keyed(rows, [key]).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_minute
-from rowtide.operators.ordered import with_row_index
+from rowtide.operators.ordered import with_previous, with_row_index
 from rowtide.sources.base import DEFAULT_BATCH_LIMIT
 from rowtide.sources.envelope import LOG_ORDER
 
@@ -84,6 +84,18 @@ def read_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("consumer_group", "partition_id").agg(latest.alias("next_offset"))
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that set a consumer group back from its position in a partition."""
+    reader = ["consumer_group", "partition_id"]
+    furthest = F.max("next_offset").alias("to_offset")
+    positions = commits.groupBy(*reader, "committed_at").agg(furthest)
+    return (
+        with_previous(positions, reader, ["committed_at"], "previous")
+        .where("to_offset < previous.to_offset")
+        .selectExpr(*reader, "committed_at", "previous.to_offset AS from_offset", "to_offset")
+    )
+
+
 def unread_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How many messages of one topic each group has yet to read per partition, and the oldest.
 

@@ -46,7 +46,7 @@ class Kafka(Broker):
     def publish(self, messages: DataFrame) -> None:
         sent = ("msg_key", "msg_value", "topic")
         rows = messages.select(*[F.col(name).alias(CONNECTOR_COLUMNS[name]) for name in sent])
-        rows.write.format("kafka").options(**self._client_options({})).mode("append").save()
+        rows.write.save(format="kafka", mode="append", **self._client_options({}))
 
     def subscribe(
         self,

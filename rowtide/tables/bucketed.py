@@ -168,7 +168,7 @@ class BucketedTable(Table):
         row_count = rows.count()
         scope = Scope.whole_table(replace(self.version(), rows=0), self._buckets_for(row_count))
         inserts = conform(rows.withColumn(ACTION, F.lit(merging.INSERT)), scope.result_schema)
-        tasks = self._tasks_for(row_count)
+        tasks = max(self._tasks_for(row_count), scope.bucket_count)
         self._commit(scope, scope.gather(inserts, tasks) if tasks > 1 else inserts, batch)
 
     def merge(self, changes: Changes, merge: Merge, batch: BatchId | None = None) -> RowCounts:
@@ -224,12 +224,18 @@ class BucketedTable(Table):
         worth_broadcast = not must_shuffle and source_rows * BROADCAST_RATIO <= touched_rows
         if worth_broadcast and joining.fits_broadcast(source, source_rows):
             return scope, JoinStrategy(broadcast_keys=F.lit(True))
-
-        # Buckets use the hash of Spark's shuffle. With a multiple of their number, each task of
-        # the join has rows of one bucket only and can write them without another shuffle.
-        pieces = math.ceil(self._tasks_for(version.rows + source_rows) / scope.bucket_count)
         hot_keys = joining.hot_keys(self._rows_in(scope), version.keys, version.rows)
-        return scope, JoinStrategy(hot_keys, partitions=pieces * scope.bucket_count)
+        return scope, JoinStrategy(hot_keys, self._partitions(scope, version.rows + source_rows))
+
+    def _partitions(self, scope: Scope, rows: int) -> int | None:
+        """A multiple of the number of buckets, unless ``rows`` are too few to fill that many tasks.
+
+        Buckets use the hash of Spark's shuffle, so each task of the join then has rows of just one
+        bucket and writes a single file. Spark overrules any number below the session's own.
+        """
+        tasks = max(self._tasks_for(rows), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = scope.bucket_count * math.ceil(tasks / scope.bucket_count)
+        return partitions if rows >= partitions * FEWEST_TASK_ROWS else None
 
     def _commit(self, scope: Scope, result: DataFrame, batch: BatchId | None) -> RowCounts:
         write_id, folder = self._versions.new_write()

@@ -1,20 +1,36 @@
 """Fixtures for all tests. ``TEST_DATA_DIR`` names the folder that holds the sample feeds."""
 
 import os
+import shutil
+import subprocess
+from pathlib import Path
 
+import pyspark
 import pytest
 from pyspark.sql import SparkSession
 
+from rowtide.cluster import SHARED_FOLDER_SETTING
 from rowtide.files import SharedPath
+from rowtide.plans.staging import small_frame
+from rowtide.tables.base import TableName
+from rowtide.tables.catalog import CatalogBinding, CatalogTable
 from rowtide.workspace import Workspace
+from tests.support.pairs import PAIR
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def class_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("classes")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, class_folder):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraClassPath", str(class_folder))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
@@ -23,7 +39,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    if session.conf.get("spark.checkpoint.dir", None) is None:
+    if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     return session
 
@@ -33,6 +49,19 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def lake(spark, class_folder):
+    """A catalog whose tables take ``MERGE``, ``UPDATE`` and ``DELETE``."""
+    if shutil.which("javac") is None:
+        pytest.skip("the test catalog needs a Java compiler")
+    jars = Path(pyspark.__file__).parent / "jars" / "*"
+    source = Path(__file__).parent / "support" / "MemoryCatalog.java"
+    subprocess.run(["javac", "-proc:none", "-cp", jars, "-d", class_folder, source], check=True)
+    catalog = CatalogBinding("lake", plugin="MemoryCatalog")
+    catalog.bind(spark)
+    return catalog
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return SharedPath(spark, tmp_path)
@@ -42,3 +71,34 @@ def folder(spark, tmp_path):
 def space(spark):
     with Workspace(spark, "test") as workspace:
         yield workspace
+
+
+@pytest.fixture
+def frame(spark):
+    return lambda rows, columns=PAIR: small_frame(spark, rows, columns)
+
+
+@pytest.fixture
+def bucketed_table(space, frame):
+    def create(rows, columns=PAIR, keys=("k",)):
+        table = space.table("pairs", columns, keys)
+        table.replace(frame(rows, columns))
+        return table
+
+    return create
+
+
+@pytest.fixture
+def native_table(spark, lake, space, frame):
+    def create(rows, columns=PAIR, keys=()):
+        table = CatalogTable(spark, TableName(lake.name, space.namespace, "pairs"))
+        table.create(frame([], columns).schema)
+        table.replace(frame(rows, columns))
+        return table
+
+    return create
+
+
+@pytest.fixture(params=["bucketed_table", "native_table"])
+def any_table(request):
+    return request.getfixturevalue(request.param)

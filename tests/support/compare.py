@@ -3,13 +3,16 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
 def rows_of(result):
-    """Plain tuples, from a DataFrame or any iterable of rows. Instants keep their time zone."""
+    """Plain tuples, from a DataFrame, an Arrow table or any rows. Instants keep their time zone."""
     if isinstance(result, DataFrame):
-        return [tuple(row.values()) for row in result.toArrow().to_pylist()]
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        return [tuple(row.values()) for row in result.to_pylist()]
     return [tuple(row) for row in result]
 
 

@@ -153,10 +153,13 @@ class FeedModel:
         batches = grouped(self.changes, lambda change: change.batch_id)
         return {batch_id: [c.record for c in batch] for batch_id, batch in batches.items()}
 
+    @cached_property
+    def commits(self):
+        return sorted(self.table("offset_commits"), key=lambda c: (c.committed_at, c.next_offset))
+
     @cached_property
     def positions(self):
-        commits = sorted(self.table("offset_commits"), key=lambda c: (c.committed_at, c.next_offset))
-        return {(c.consumer_group, c.partition_id): c.next_offset for c in commits}
+        return {(c.consumer_group, c.partition_id): c.next_offset for c in self.commits}
 
     def topic(self, name, fields):
         messages = (m for m in self.hr_messages if m.topic == name)
@@ -209,6 +212,10 @@ class FeedModel:
             target.upsert(m.record for m in messages)
             yield day, len(messages), len(target.rows) - before, updated
 
+    def stream_commit_offsets(self):
+        for partition, messages in grouped(self.messages, lambda m: m.partition_id).items():
+            yield "spark-consumer", partition, max(m.msg_offset for m in messages) + 1
+
     def stream_upsert_stale_guard(self):
         def newer(stored, record):
             return record if ranked(record.ts) >= ranked(stored.ts) else stored
@@ -419,6 +426,9 @@ class FeedModel:
     def publish_consume_roundtrip(self):
         return self.extract
 
+    def compact_topic_log(self):
+        return [(*m.id, m.msg_time, size(m.msg_value)) for *_, m in self.by_employee.values()]
+
     def stream_replicate_events(self):
         for user_id, events in grouped(self.table("events"), lambda e: e.user_id).items():
             e = max(events, key=lambda e: ranked(e.ts, e.event_id, e.event_type, e.value, e.props))
@@ -545,6 +555,14 @@ class FeedModel:
             unread = [m.msg_time for m in messages if start is None or m.msg_offset >= start]
             yield *reader, start, len(unread), min(unread, default=None)
 
+    def consumer_rewind_report(self):
+        readers = grouped(self.commits, lambda c: (c.consumer_group, c.partition_id))
+        for reader, commits in readers.items():
+            positions = {c.committed_at: c.next_offset for c in commits}
+            for (_, before), (time, after) in pairwise(positions.items()):
+                if after < before:
+                    yield *reader, time, before, after
+
     def split_key_report(self):
         for emp_id, messages in self.by_employee.items():
             partitions = {m.partition_id for m in messages}
@@ -562,6 +580,17 @@ class FeedModel:
                     yield *m.id, emp_id, m.record.ts, newest
                 newest = max(present([newest, m.record.ts]), default=None)
 
+    def field_change_report(self):
+        def effect(old, new):
+            if old == new:
+                return "same"
+            return "filled" if old is None else "wiped" if new is None else "changed"
+
+        pairs = [pair for messages in self.by_employee.values() for pair in pairwise(messages)]
+        for name in Employee._fields[1:]:
+            n = Counter(effect(*(getattr(m.record, name) for m in pair)) for pair in pairs)
+            yield name, n["same"], n["filled"], n["changed"], n["wiped"]
+
     def reconcile_table_with_topic(self):
         target = Target(self.employees)
         for emp_id, messages in self.by_employee.items():

@@ -46,14 +46,18 @@ TABLES = {
 }
 
 IDS = ["hot", "HOT", "hot ", "", "7", "null", "\ufffd", *(f"e{n}" for n in range(40))]
-TEXTS = ["IT", "it", " HR", "CA", "", "null", 'say " hi" \\', "a\nb\t", "é", "e\u0301", "😀", "\uffee"]
+TEXTS = [
+    *("IT", "it", " HR", "CA", "", "null", 'say " hi" \\', "a\nb\t"),
+    *("é", "e\u0301", "😀", "\uffee"),
+]
 INTS = [0, -1, 18, 60, 61, 10_000, 150_000, 2**31 - 1, -(2**31)]
 TIMES = [0, -1, 5, 5, 1_741_500_000, 1_741_500_000_000, 2**63 - 1, -(2**63), 2**53 + 1]
 
 # JSON values as they stand in a payload.
 ODD_VALUES = [
-    *('"12"', '"-012"', '" 12"', '"12\\n"', '"+3"', '"١٢"', '""', '"3000000000"', '"NaN"', '"true"'),
-    *("7.0", "1.5", "-0.0", "3000000000", str(2**63), "true", "false", "null", "7"),
+    *('"12"', '"-012"', '" 12"', '"12\\n"', '"+3"', '"١٢"', '""', '"3000000000"'),
+    *('"NaN"', '"true"', "7.0", "1.5", "-0.0", "3000000000", str(2**63)),
+    *("true", "false", "null", "7"),
     *("[]", '[1, "a b", null]', "{}", '{"z": 1, "a": {"salary": "x"}}', '"{\\"city\\": \\"x\\"}"'),
     *('"[1]"', '"q\\u0022 r"', '"\\\\u0022 s"', '"\\\\\\u0022 t"', '" lead"'),
 ]
