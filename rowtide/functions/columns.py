@@ -39,6 +39,11 @@ def null_names(names: Iterable[str]) -> Column:
     return F.expr(f"array_compact(CAST(array({', '.join(cases)}) AS ARRAY<STRING>))")
 
 
+def holds_map(field: T.StructField) -> bool:
+    """Whether there is a map at any depth, which Spark can neither compare nor hash."""
+    return "map<" in field.dataType.simpleString()
+
+
 def nullable(data_type: T.DataType) -> T.DataType:
     """``data_type`` with nulls allowed at every depth."""
     match data_type:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.columns import conform, quoted
+from rowtide.functions.columns import conform, holds_map, quoted
 from rowtide.operators.per_key import keyed, keyless
+from rowtide.plans.staging import cached
 
 # Every row of a merge result says in this column what happens to it.
 ACTION = "merge_action"
@@ -72,8 +73,12 @@ class Changes:
         if self.unique:
             return self
         counts = self.keyed.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows"))
-        repeated = counts.where("_rows > 1")
-        conflict = repeated.join(_distinct_keys(target, keys), list(keys), "left_semi").first()
+        # Once they are cached, Spark knows the size of the repeated keys. Usually it can then
+        # broadcast them, and the target is only scanned up to the first conflict.
+        with cached(counts.where("_rows > 1")) as repeated:
+            if repeated.count() == 0:
+                return replace(self, unique=True)
+            conflict = _key_columns(target, keys).join(repeated, list(keys)).first()
         if conflict is not None:
             key = ", ".join(f"{name}={conflict[name]!r}" for name in keys)
             raise AmbiguousMatchError(f"{conflict['_rows']} source rows match the stored key {key}")
@@ -168,7 +173,7 @@ def not_older(version: Sequence[str]) -> str:
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key is not in ``target``."""
-    return source.join(_distinct_keys(target, keys), list(keys), "left_anti")
+    return source.join(_key_columns(target, keys).distinct(), list(keys), "left_anti")
 
 
 def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -192,13 +197,10 @@ def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return images.unionByName(inserts.withColumn("change_type", F.lit(INSERT)))
 
 
-def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return keyed(rows, keys).selectExpr(*map(quoted, keys)).distinct()
+def _key_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return keyed(rows, keys).selectExpr(*map(quoted, keys))
 
 
 def _same_value(field: T.StructField) -> str:
     stored, new = f"t.{quoted(field.name)}", f"s.{quoted(field.name)}"
-    if "map<" in field.dataType.simpleString():
-        # Spark has no equality for maps.
-        return f"to_json({stored}) <=> to_json({new})"
-    return f"{stored} <=> {new}"
+    return f"to_json({stored}) <=> to_json({new})" if holds_map(field) else f"{stored} <=> {new}"

@@ -136,6 +136,8 @@ class TemplateWriter(ReducingWriter):
         template = Template.from_file(self.table.spark, self.template)
         if "outer" in template.placeholders:
             return self._rewrite(template, records, batch)
+        if isinstance(self.table, BucketedTable):
+            log.warning("Without {outer} JOIN, %s can only read the table", template.origin)
         self._execute(template, records, batch)
         return None
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from rowtide.cluster import task_count
 from rowtide.files import SharedPath
-from rowtide.functions.columns import all_present, conform, nullable, quoted, quoted_list
+from rowtide.functions.columns import all_present, conform, holds_map, nullable, quoted, quoted_list
 from rowtide.operators import merge as merging
 from rowtide.operators import merge_join as joining
 from rowtide.operators.merge import ACTION, Changes, Merge, RowCounts
@@ -87,15 +87,17 @@ class Scope:
     def gather(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Bring each bucket's rows together, for about ``tasks`` tasks in all.
 
-        A row's piece of its bucket is salted with the task it comes from, which spreads a hot key.
-        Rebalancing then merges pieces that are too small for a file and splits oversized ones.
+        A row's piece of its bucket depends on all its values and on the task it comes from, which
+        spreads a hot key. Rebalancing then merges small pieces and splits oversized ones.
         """
-        pieces = math.ceil(tasks / len(self.buckets))
-        salt = F.expr(f"xxhash64({quoted_list(self.version.keys)}, spark_partition_id())")
+        per_bucket = math.ceil(tasks / len(self.buckets))
+        pieces = F.when(all_present(self.version.keys), per_bucket).otherwise(tasks)
+        values = quoted_list(field.name for field in self.version.schema if not holds_map(field))
+        salt = F.expr(f"xxhash64({values}, spark_partition_id())")
         return (
-            rows.withColumn("_piece", self.bucket() * pieces + F.pmod(salt, F.lit(pieces)))
-            .hint("rebalance", 2 * pieces * len(self.buckets), "_piece")
-            .selectExpr(*map(quoted, rows.columns))
+            rows.withColumns({BUCKET: self.bucket(), "_piece": F.pmod(salt, pieces)})
+            .hint("rebalance", 2 * tasks, BUCKET, "_piece")
+            .drop(BUCKET, "_piece")
         )
 
 
