@@ -48,11 +48,14 @@ class Changes:
     :param keyed: rows to match against the table; none has a null in its key.
     :param new: rows that count as unmatched whatever the table holds, such as those without a key.
     :param unique: a promise that no key repeats in ``keyed``, which saves checking for that.
+    :param unreduced: the rows that ``keyed`` is aggregated from, in which its keys are quicker
+        to find.
     """
 
     keyed: DataFrame
     new: DataFrame | None = None
     unique: bool = False
+    unreduced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], unique: bool = False) -> Changes:

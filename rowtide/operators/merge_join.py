@@ -1,9 +1,7 @@
 """How a merge runs without a table format: which rows are joined in which way.
 
-A full outer join does a whole merge in one shuffle of each side, but Spark can neither broadcast
-it nor split it on a hot key. So rows without a key bypass the join, and chosen keys go through a
-broadcast join instead, which leaves their stored rows in the tasks that read them. Those are all
-keys if the source is small, and otherwise the keys that the target holds very often.
+Both ways give the same rows. In both, rows without a key bypass the join, since they match nothing
+and would all hash to one task.
 """
 
 from __future__ import annotations
@@ -36,21 +34,11 @@ _SAMPLED_PER_HOT_KEY = 50
 # columns for each row of that outer join.
 type OuterJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
 
-
-@dataclass(frozen=True)
-class JoinStrategy:
-    """A way to run a merge. All ways give the same result.
-
-    :param broadcast_keys: a condition on the key that holds for a bounded part of the source.
-    :param partitions: the number of partitions for the other keys; by default Spark chooses.
-    """
-
-    broadcast_keys: Column | None = None
-    partitions: int | None = None
+type JoinStrategy = ShuffleJoin | BroadcastJoin
 
 
 class MergedRows(NamedTuple):
-    """A merge result in two parts.
+    """Every target row and every source row of a merge, in two parts.
 
     :param joined: rows that lie where the target's lay, or are partitioned by a hash of the key.
     :param scattered: rows without a key and further new rows, in no particular layout.
@@ -60,59 +48,89 @@ class MergedRows(NamedTuple):
     scattered: DataFrame
 
 
-@contextmanager
-def merge_join(
-    target: DataFrame,
-    changes: Changes,
-    keys: Sequence[str],
-    join: OuterJoin,
-    strategy: JoinStrategy = JoinStrategy(),
-) -> Iterator[MergedRows]:
-    """Every target row and every source row, as ``join`` decides about them.
+@dataclass(frozen=True)
+class ShuffleJoin:
+    """For a source of any size: a full outer join, with one shuffle of each side.
+
+    Adaptive execution cannot split that join on a hot key. So the stored rows of hot keys stay in
+    the tasks that read them, and their one source row each is broadcast.
 
-    The broadcast part of the source is used three times, so it is cached until the block ends.
+    :param hot_keys: a condition that holds for a bounded number of keys, all of them stored.
+    :param partitions: the number of partitions for the other keys; by default Spark chooses.
     """
-    changes = changes.checked_against(target, keys)
-    stored, source, chosen = keyed(target, keys), changes.keyed, strategy.broadcast_keys
-
-    def shuffled(*sides: DataFrame) -> DataFrame:
-        if strategy.partitions is not None:
-            sides = [side.repartition(strategy.partitions, *map(quoted, keys)) for side in sides]
-        return join(*sides, "full")
-
-    def bypassing(new: DataFrame | None) -> DataFrame:
-        kept = keyless(target, keys).withColumn(ACTION, F.lit(KEEP))
-        # Spark optimises the join with an empty target away.
-        return kept if new is None else kept.unionByName(join(target.limit(0), new, "full"))
-
-    if chosen is None:
-        yield MergedRows(shuffled(stored, source), bypassing(changes.new))
-        return
-    with cached(source.where(chosen)) as few:
-        in_place = join(stored.where(chosen), F.broadcast(few), "left")
-        others = shuffled(stored.where(~chosen), source.where(~chosen))
-        found = stored.where(chosen).join(F.broadcast(few), list(keys), "left_semi")
-        new = changes.new_and(unmatched(few, found, keys))
-        yield MergedRows(in_place.unionByName(others), bypassing(new))
-
-
-def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+
+    hot_keys: Column | None = None
+    partitions: int | None = None
+
+    @contextmanager
+    def merge(
+        self, target: DataFrame, changes: Changes, keys: Sequence[str], join: OuterJoin
+    ) -> Iterator[MergedRows]:
+        changes = changes.checked_against(target, keys)
+        stored, source, hot = keyed(target, keys), changes.keyed, self.hot_keys
+
+        def shuffled(*sides: DataFrame) -> DataFrame:
+            if self.partitions is not None:
+                sides = [side.repartition(self.partitions, *map(quoted, keys)) for side in sides]
+            return join(*sides, "full")
+
+        if hot is None:
+            joined = shuffled(stored, source)
+        else:
+            in_place = join(stored.where(hot), F.broadcast(source.where(hot)), "left")
+            joined = in_place.unionByName(shuffled(stored.where(~hot), source.where(~hot)))
+        yield MergedRows(joined, _bypassing(target, changes.new, keys, join))
+
+
+@dataclass(frozen=True)
+class BroadcastJoin:
+    """For a source that :func:`fits_broadcast`: the target is not shuffled at all.
+
+    The source is used three times, so it is cached until the ``with`` block ends.
+    """
+
+    @contextmanager
+    def merge(
+        self, target: DataFrame, changes: Changes, keys: Sequence[str], join: OuterJoin
+    ) -> Iterator[MergedRows]:
+        changes = changes.checked_against(target, keys)
+        with cached(changes.keyed) as source:
+            joined = join(keyed(target, keys), F.broadcast(source), "left")
+            found = target.join(F.broadcast(source), list(keys), "left_semi")
+            new = changes.new_and(unmatched(source, found, keys))
+            yield MergedRows(joined, _bypassing(target, new, keys, join))
+
+
+def fits_broadcast(rows: DataFrame, most_rows: int) -> bool:
     """Whether ``rows`` are few and narrow enough, which the size of their files cannot tell."""
-    if row_count > MAX_BROADCAST_ROWS:
+    if most_rows > MAX_BROADCAST_ROWS:
         return False
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> Column | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> Column | None:
     """A condition for the keys with too many of the ``row_count`` rows for one task, if any.
 
-    They are found in a sample of bounded size, and there are at most about ``2 / HOT_KEY_SHARE``.
-    The sample only decides how a key is joined, never whether it is.
+    They are found in a sample of bounded size, which only decides how a key is joined, never
+    whether it is. There are at most about ``2 / HOT_KEY_SHARE``, each known by a 128-bit hash.
     """
     threshold = max(HOT_KEY_ROWS, HOT_KEY_SHARE * row_count)
-    digest = f"xxhash64({quoted_list(keys)})"
-    digests = keyed(rows, keys).selectExpr(f"{digest} AS digest")
-    counts = digests.sample(_SAMPLED_PER_HOT_KEY / threshold, seed=0).groupBy("digest").count()
+    if row_count < threshold:
+        return None
+    halves = [f"xxhash64({seed}, {quoted_list(keys)})" for seed in (1, 2)]
+    sample = keyed(rows, keys).sample(_SAMPLED_PER_HOT_KEY / threshold, seed=0)
+    counts = sample.groupBy(*map(F.expr, halves)).count()
     hot = counts.where(F.col("count") >= _SAMPLED_PER_HOT_KEY / 2).collect()
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})") if hot else None
+    if not hot:
+        return None
+    lists = [", ".join(f"{row[half]}L" for row in hot) for half in range(2)]
+    return F.expr(f"{halves[0]} IN ({lists[0]}) AND {halves[1]} IN ({lists[1]})")
+
+
+def _bypassing(
+    target: DataFrame, new: DataFrame | None, keys: Sequence[str], join: OuterJoin
+) -> DataFrame:
+    kept = keyless(target, keys).withColumn(ACTION, F.lit(KEEP))
+    # Spark optimises the join with an empty target away.
+    return kept if new is None else kept.unionByName(join(target.limit(0), new, "full"))

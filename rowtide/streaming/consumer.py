@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "1 minute"
 
+# A batch is cached only while it is being written, which is too short for compression to pay.
+_STREAM_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 _POLL_SECONDS = 0.05
 _starting = threading.Lock()
 
@@ -113,7 +116,8 @@ class Run:
         source, checkpoint = self.consumer.source, self.consumer.checkpoint
         records = source.records(checkpoint, self.consumer.decode)
         writer = records.writeStream.foreachBatch(self._on_batch)
-        with _session_defaults(checkpoint.spark, source.settings(checkpoint.spark)):
+        settings = _STREAM_SETTINGS | source.settings(checkpoint.spark)
+        with _session_defaults(checkpoint.spark, settings):
             self.query = writer.trigger(**trigger).start(
                 outputMode=source.output_mode, checkpointLocation=str(checkpoint)
             )

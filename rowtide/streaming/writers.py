@@ -14,7 +14,7 @@ from rowtide.files import Location
 from rowtide.functions.columns import quoted
 from rowtide.operators.codec import FAULT
 from rowtide.operators.merge import Changes, Merge, RowCounts
-from rowtide.operators.per_key import Reduction, already_unique, keyless, last_per_key
+from rowtide.operators.per_key import Reduction, already_unique, keyed, keyless, last_per_key
 from rowtide.plans.staging import StagedViews
 from rowtide.plans.template import Template, TemplateError, table_placeholders
 from rowtide.sources.envelope import LOG_ORDER
@@ -76,7 +76,7 @@ class ReducingWriter(TableWriter):
         reduction = self.reduction or already_unique
         to_match = reduction(records, keys, self.order).drop(*LOG_ORDER)
         new = None if self.skip_keyless else keyless(records, keys).drop(*LOG_ORDER)
-        return Changes(to_match, new, unique=self.reduction is not None)
+        return Changes(to_match, new, self.reduction is not None, unreduced=keyed(records, keys))
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,8 @@ class TombstoneWriter(TableWriter):
         # A key that was deleted and then sent again loses all its rows and gets a single new one.
         returned = last.where(F.col("_deleted") & ~tombstone).withColumn("_deleted", F.lit(False))
         merge = Merge([self.key], delete_if="s._deleted", insert_if="NOT s._deleted")
-        return self.table.merge(Changes(last, returned, unique=True), merge, batch)
+        changes = Changes(last, returned, unique=True, unreduced=keyed(events, [self.key]))
+        return self.table.merge(changes, merge, batch)
 
 
 @dataclass(frozen=True)

@@ -18,11 +18,17 @@ from pyspark.sql import types as T
 
 from rowtide.cluster import task_count
 from rowtide.files import SharedPath
-from rowtide.functions.columns import all_present, conform, holds_map, nullable, quoted, quoted_list
+from rowtide.functions.columns import all_present, conform, holds_map, nullable, quoted_list
 from rowtide.operators import merge as merging
-from rowtide.operators import merge_join as joining
 from rowtide.operators.merge import ACTION, Changes, Merge, RowCounts
-from rowtide.operators.merge_join import JoinStrategy, OuterJoin
+from rowtide.operators.merge_join import (
+    BroadcastJoin,
+    JoinStrategy,
+    OuterJoin,
+    ShuffleJoin,
+    find_hot_keys,
+    fits_broadcast,
+)
 from rowtide.tables.base import SESSION_CATALOG, BatchId, Table, TableName
 from rowtide.tables.versions import BUCKET, Version, Versions, in_buckets
 
@@ -34,7 +40,7 @@ FEWEST_TASK_ROWS = 25_000
 MOST_TASK_ROWS = 4_000_000
 
 # A source is broadcast only into at least this many times its number of stored rows.
-BROADCAST_RATIO = 10
+BROADCAST_RATIO = 100
 
 # A broadcast merge adds a small file per bucket. Every so many merges shuffle, which joins them up.
 COMPACTION_INTERVAL = 8
@@ -84,6 +90,13 @@ class Scope:
             return self
         return replace(self, buckets=sorted(buckets) or [self.spare_bucket])
 
+    def suits_broadcast(self, source_rows: int) -> bool:
+        """Whether the stored rows may stay where they lie, and far outnumber the source."""
+        if self.adds_buckets or self.version.number % COMPACTION_INTERVAL == 0:
+            return False
+        stored_rows = self.version.rows * len(self.buckets) / self.bucket_count
+        return stored_rows >= BROADCAST_RATIO * source_rows
+
     def gather(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Bring each bucket's rows together, for about ``tasks`` tasks in all.
 
@@ -181,12 +194,12 @@ class BucketedTable(Table):
     ) -> RowCounts:
         """Write the buckets that ``changes`` touch anew, with the rows that ``join`` gives."""
         self._require_own_key(changes.keyed, keys)
-        scope, strategy = self._plan(changes.keyed)
+        scope, strategy = self._plan(changes)
 
         def typed_join(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
             return conform(join(target, source, how), scope.result_schema)
 
-        with joining.merge_join(self._rows_in(scope), changes, keys, typed_join, strategy) as rows:
+        with strategy.merge(self._rows_in(scope), changes, keys, typed_join) as rows:
             gathered = scope.gather(rows.scattered, self.spark.sparkContext.defaultParallelism)
             return self._commit(scope, rows.joined.unionByName(gathered), batch)
 
@@ -212,22 +225,17 @@ class BucketedTable(Table):
     def _rows_in(self, scope: Scope) -> DataFrame:
         return self._versions.read(scope.version, None if scope.is_whole_table else scope.buckets)
 
-    def _plan(self, source: DataFrame) -> tuple[Scope, JoinStrategy]:
-        """Which buckets to rewrite, and how. For a small table, finding out would not pay."""
-        scope = self._whole_table()
+    def _plan(self, changes: Changes) -> tuple[Scope, JoinStrategy]:
+        """Which buckets to rewrite, and how. For a single bucket, sizing the source cannot pay."""
+        scope, source_rows = self._whole_table(), 0
         version = scope.version
-        if scope.bucket_count == 1 and version.rows < joining.HOT_KEY_ROWS:
-            return scope, JoinStrategy()
-
-        per_bucket = scope.count_by_bucket(source)
-        scope, source_rows = scope.only(per_bucket), sum(per_bucket.values())
-        touched_rows = version.rows * len(scope.buckets) / scope.bucket_count
-        must_shuffle = scope.adds_buckets or version.number % COMPACTION_INTERVAL == 0
-        worth_broadcast = not must_shuffle and source_rows * BROADCAST_RATIO <= touched_rows
-        if worth_broadcast and joining.fits_broadcast(source, source_rows):
-            return scope, JoinStrategy(broadcast_keys=F.lit(True))
-        hot_keys = joining.hot_keys(self._rows_in(scope), version.keys, version.rows)
-        return scope, JoinStrategy(hot_keys, self._partitions(scope, version.rows + source_rows))
+        if scope.bucket_count > 1:
+            per_bucket = scope.count_by_bucket(changes.unreduced or changes.keyed)
+            scope, source_rows = scope.only(per_bucket), sum(per_bucket.values())
+            if scope.suits_broadcast(source_rows) and fits_broadcast(changes.keyed, source_rows):
+                return scope, BroadcastJoin()
+        hot_keys = find_hot_keys(self._rows_in(scope), version.keys, version.rows)
+        return scope, ShuffleJoin(hot_keys, self._partitions(scope, version.rows + source_rows))
 
     def _partitions(self, scope: Scope, rows: int) -> int | None:
         """A multiple of the number of buckets, unless ``rows`` are too few to fill that many tasks.

@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators import merge_join as joining
+from rowtide.operators import merge_join
 from rowtide.operators.merge import AmbiguousMatchError, Changes, Merge, RowCounts, not_older
-from rowtide.operators.merge_join import JoinStrategy, fits_broadcast, hot_keys, merge_join
+from rowtide.operators.merge_join import BroadcastJoin, ShuffleJoin, find_hot_keys, fits_broadcast
 from rowtide.streaming.writers import MergeWriter
 from rowtide.tables.base import BatchId
 from tests.support.compare import assert_same_rows, rows_of
@@ -83,18 +83,25 @@ def test_an_empty_source_is_skipped(bucketed_table, frame):
     assert table.version() == before
 
 
-@pytest.mark.parametrize("broadcast", [None, "true", "k IN ('hot', 'k3', 'k45', 'new')"])
-@pytest.mark.parametrize("partitions", [None, 3])
-def test_every_strategy_gives_the_same_rows(frame, broadcast, partitions):
+@pytest.mark.parametrize(
+    "strategy",
+    [
+        BroadcastJoin,
+        ShuffleJoin,
+        lambda: ShuffleJoin(partitions=16),
+        lambda: ShuffleJoin(F.expr("k = 'hot'")),
+        lambda: ShuffleJoin(F.expr("k = 'hot'"), partitions=16),
+    ],
+)
+def test_every_strategy_gives_the_same_rows(frame, strategy):
     draw = random.Random(7)
     stored = [(draw.choice(["hot", None, f"k{draw.randrange(40)}"]), n) for n in range(200)]
     source = [(k, -1) for k in ["hot", "new", "new", None, *(f"k{n}" for n in range(0, 60, 3))]]
     expected = Target(stored)
     assert expected.merge_as_delivered(source)
 
-    strategy = JoinStrategy(broadcast and F.expr(broadcast), partitions)
     changes = Changes.of(frame(source), KEYS)
-    with merge_join(frame(stored), changes, KEYS, Merge(KEYS).join, strategy) as rows:
+    with strategy().merge(frame(stored), changes, KEYS, Merge(KEYS).join) as rows:
         assert_same_rows(rows.joined.unionByName(rows.scattered).select("k", "v"), expected.rows)
 
 
@@ -107,12 +114,12 @@ def test_a_repeated_new_key_bypasses_the_join(frame):
 
 def test_only_frequent_keys_are_hot(spark):
     rows = spark.range(600_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS k")
-    assert rows_of(rows.where(hot_keys(rows, KEYS, 600_000)).distinct()) == [(-1,)]
-    assert hot_keys(rows.where("k >= 0"), KEYS, 200_000) is None
+    assert rows_of(rows.where(find_hot_keys(rows, KEYS, 600_000)).distinct()) == [(-1,)]
+    assert find_hot_keys(rows.where("k >= 0"), KEYS, 200_000) is None
 
 
 def test_broadcasting_goes_by_rows_and_by_bytes(frame, monkeypatch):
-    monkeypatch.setattr(joining, "MAX_BROADCAST_BYTES", 1_000)
+    monkeypatch.setattr(merge_join, "MAX_BROADCAST_BYTES", 1_000)
     assert fits_broadcast(frame([("a", 1)]), 1)
     assert not fits_broadcast(frame([("a" * 1_000, 1)]), 1)
-    assert not fits_broadcast(frame([("a", 1)]), joining.MAX_BROADCAST_ROWS + 1)
+    assert not fits_broadcast(frame([("a", 1)]), merge_join.MAX_BROADCAST_ROWS + 1)

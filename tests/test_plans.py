@@ -1,12 +1,11 @@
 """Properties of physical plans that no result shows but that decide how a job scales."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowtide.jobs import decoding, monitoring
 from rowtide.jobs.feed import KEYS, decoder_for, read_messages, read_table
 from rowtide.operators.merge import Changes, Merge
-from rowtide.operators.merge_join import JoinStrategy, merge_join
+from rowtide.operators.merge_join import BroadcastJoin, ShuffleJoin
 from rowtide.operators.per_key import last_per_key
 from rowtide.sources.envelope import LOG_ORDER
 
@@ -25,20 +24,20 @@ def merge_plan(spark, sample_dir, plan):
     def explain(strategy):
         target = read_table(spark, sample_dir, "employees")
         changes = Changes(read_table(spark, sample_dir, "employee_extract"), unique=True)
-        with merge_join(target, changes, KEYS, Merge(KEYS).join, strategy) as rows:
+        with strategy.merge(target, changes, KEYS, Merge(KEYS).join) as rows:
             return plan(rows.joined)
 
     return explain
 
 
 def test_a_broadcast_merge_never_shuffles_the_table(merge_plan):
-    text = merge_plan(JoinStrategy(broadcast_keys=F.lit(True)))
+    text = merge_plan(BroadcastJoin())
     assert "BroadcastHashJoin" in text
     assert "hashpartitioning" not in text
 
 
 def test_a_large_merge_shuffles_each_side_once(merge_plan):
-    assert merge_plan(JoinStrategy(partitions=4)).count("Exchange") == 2
+    assert merge_plan(ShuffleJoin(partitions=16)).count("Exchange") == 2
 
 
 def test_a_reduction_combines_before_its_only_shuffle(spark, sample_dir, plan):

@@ -132,12 +132,13 @@ def test_keys_are_still_found_after_the_buckets_have_doubled(four_buckets, upser
     assert_same_rows(four_buckets.read(), NUMBERED + more)
 
 
-def test_small_merges_leave_no_growing_trail_of_files(four_buckets, upsert, space):
+def test_broadcast_merges_leave_no_growing_trail_of_files(four_buckets, upsert, space, monkeypatch):
+    monkeypatch.setattr(bucketed, "BROADCAST_RATIO", 10)
     files = []
     for turn in range(COMPACTION_INTERVAL):
         upsert(four_buckets, [(f"new{n}", turn) for n in range(20 + turn)])
         files.append(len(rows_per_file(four_buckets.read())))
-    assert min(files) == 4
+    assert min(files) == 4 < max(files)
     assert len(list(storage(space).glob("write_id=*"))) == GRACE_CHANGES + 1
     assert four_buckets.read().count() == four_buckets.version().rows == 427
 
