@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import tempfile
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +22,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     if location is None:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        location = Path(tempfile.gettempdir()).as_uri()
+        location = f"file:{tempfile.gettempdir()}"
     return (SharedPath(spark, location) / "rowtide").qualified()
 
 

@@ -10,12 +10,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.cluster import task_count
 from rowtide.files import SharedPath
 from rowtide.functions.json_types import Spelling
 from rowtide.operators.codec import Decoder
 from rowtide.sources.archive import ArchivedLog
-from rowtide.sources.base import EARLIEST, Source
+from rowtide.sources.base import EARLIEST, Source, tasks_per_batch
 from rowtide.sources.envelope import ALL_TOPICS, ENVELOPE
 from rowtide.sources.feed import BatchFeed
 from rowtide.sources.folder import HEADROOM, MessageFolder
@@ -44,10 +43,6 @@ AFTER_FIRST_WEEK = f"NOT {FIRST_WEEK}"
 # table, so with a fixed batch size the work would grow with the square of the data.
 BACKLOG_BATCHES = 3
 
-# How many messages one task should decode.
-FEWEST_TASK_MESSAGES = 4_000
-MOST_TASK_MESSAGES = 2_000_000
-
 SCHEMAS = Path(__file__).parent / "schemas"
 JOIN_TEMPLATES = Path(__file__).parent / "templates" / "joins"
 STATEMENT_TEMPLATES = Path(__file__).parent / "templates" / "statements"
@@ -156,7 +151,7 @@ class FeedRun(Workspace):
     def empty_topic(self, backlog: int, name: str = ALL_TOPICS) -> FolderTopic:
         """A topic whose segments let all cores work on each batch of ``backlog`` messages."""
         per_batch = max(1, math.ceil(backlog / BACKLOG_BATCHES))
-        segments = task_count(self.spark, per_batch, FEWEST_TASK_MESSAGES, MOST_TASK_MESSAGES)
+        segments = tasks_per_batch(self.spark, per_batch)
         segment_size = math.ceil(per_batch * HEADROOM / segments)
         folder = MessageFolder(self.transient("topic"), segment_size)
         return FolderTopic(folder, name, batch_limit=segments * segment_size)

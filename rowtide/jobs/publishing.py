@@ -8,19 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant_as_wall_clock, wall_clock_as_instant
-from rowtide.jobs.feed import (
-    EMPLOYEE_TOPIC,
-    KEY,
-    KEYS,
-    MOST_TASK_MESSAGES,
-    FeedRun,
-    decoder_for,
-    read_messages,
-)
+from rowtide.jobs.feed import EMPLOYEE_TOPIC, KEY, KEYS, FeedRun, decoder_for, read_messages
 from rowtide.operators.codec import encode
 from rowtide.operators.merge import Merge, not_older
 from rowtide.operators.per_key import last_per_key
 from rowtide.plans.staging import cached
+from rowtide.sources.base import MOST_TASK_MESSAGES
 from rowtide.sources.envelope import ENVELOPE, LOG_ORDER, MESSAGE_ID
 from rowtide.sources.folder import MessageFolder
 from rowtide.streaming.writers import MergeWriter

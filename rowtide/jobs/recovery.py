@@ -100,8 +100,9 @@ def stream_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert from the offsets that the consumer group last committed; return the table."""
     with FeedRun(spark, data_dir, "from_offsets") as run:
         commits = run.input("offset_commits").where(F.col("consumer_group") == CONSUMER_GROUP)
-        # One row per partition of the topic, which is what the start parameter is made of.
-        offsets = dict(read_positions(commits).select("partition_id", "next_offset").collect())
+        # One row per partition. In the start parameter, negative numbers have other meanings.
+        positions = read_positions(commits).collect()
+        offsets = {row.partition_id: max(row.next_offset, 0) for row in positions}
 
         job = run.upsert_job(run.restored_topic(), run.employees())
         replace(job, start_at=json.dumps({EMPLOYEE_TOPIC: offsets})).catch_up()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from rowtide.functions.columns import conform, holds_map, quoted
 from rowtide.operators.per_key import keyed, keyless
-from rowtide.plans.staging import cached
 
 # Every row of a merge result says in this column what happens to it.
 ACTION = "merge_action"
@@ -65,30 +64,9 @@ class Changes:
         return self.new_and(self.keyed)
 
     def new_and(self, rows: DataFrame) -> DataFrame:
+        """The new rows, if there are any, together with ``rows``."""
         return rows if self.new is None else rows.unionByName(self.new)
 
-    def checked_against(self, target: DataFrame, keys: Sequence[str]) -> Changes:
-        """The same changes with no key repeated in ``keyed``.
-
-        A repeated key is an error if ``target`` holds it. Otherwise its rows are all new, and so
-        need not meet in one task of the join, however many they are.
-        """
-        if self.unique:
-            return self
-        counts = self.keyed.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows"))
-        # Once they are cached, Spark knows the size of the repeated keys. Usually it can then
-        # broadcast them, and the target is only scanned up to the first conflict.
-        with cached(counts.where("_rows > 1")) as repeated:
-            if repeated.count() == 0:
-                return replace(self, unique=True)
-            conflict = _key_columns(target, keys).join(repeated, list(keys)).first()
-        if conflict is not None:
-            key = ", ".join(f"{name}={conflict[name]!r}" for name in keys)
-            raise AmbiguousMatchError(f"{conflict['_rows']} source rows match the stored key {key}")
-        single = self.keyed.join(repeated, list(keys), "left_anti")
-        copies = self.keyed.join(repeated, list(keys), "left_semi")
-        return Changes(single, self.new_and(copies), unique=True)
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -176,7 +154,8 @@ def not_older(version: Sequence[str]) -> str:
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key is not in ``target``."""
-    return source.join(_key_columns(target, keys).distinct(), list(keys), "left_anti")
+    stored_keys = keyed(target, keys).select(*map(quoted, keys)).distinct()
+    return source.join(stored_keys, list(keys), "left_anti")
 
 
 def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -200,10 +179,6 @@ def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return images.unionByName(inserts.withColumn("change_type", F.lit(INSERT)))
 
 
-def _key_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return keyed(rows, keys).selectExpr(*map(quoted, keys))
-
-
 def _same_value(field: T.StructField) -> str:
     stored, new = f"t.{quoted(field.name)}", f"s.{quoted(field.name)}"
     return f"to_json({stored}) <=> to_json({new})" if holds_map(field) else f"{stored} <=> {new}"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import quoted, quoted_list
-from rowtide.operators.merge import ACTION, KEEP, Changes, unmatched
+from rowtide.operators.merge import ACTION, KEEP, AmbiguousMatchError, Changes, unmatched
 from rowtide.operators.per_key import keyed, keyless
 from rowtide.plans.staging import cached
 
@@ -66,7 +66,7 @@ class ShuffleJoin:
     def merge(
         self, target: DataFrame, changes: Changes, keys: Sequence[str], join: OuterJoin
     ) -> Iterator[MergedRows]:
-        changes = changes.checked_against(target, keys)
+        changes = checked(changes, target, keys)
         stored, source, hot = keyed(target, keys), changes.keyed, self.hot_keys
 
         def shuffled(*sides: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ class BroadcastJoin:
     def merge(
         self, target: DataFrame, changes: Changes, keys: Sequence[str], join: OuterJoin
     ) -> Iterator[MergedRows]:
-        changes = changes.checked_against(target, keys)
+        changes = checked(changes, target, keys)
         with cached(changes.keyed) as source:
             joined = join(keyed(target, keys), F.broadcast(source), "left")
             found = target.join(F.broadcast(source), list(keys), "left_semi")
@@ -101,6 +101,31 @@ class BroadcastJoin:
             yield MergedRows(joined, _bypassing(target, new, keys, join))
 
 
+def checked(changes: Changes, target: DataFrame, keys: Sequence[str]) -> Changes:
+    """Raise :class:`AmbiguousMatchError` if ``changes`` repeat a key that ``target`` holds.
+
+    Any other repeated key is new. So if it is hot, its rows are moved out of the join.
+    """
+    if changes.unique:
+        return changes
+    counts = changes.keyed.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows"))
+    # Once they are cached, Spark knows the size of the repeated keys. Usually it can then
+    # broadcast them, and the target is only scanned up to the first conflict.
+    with cached(counts.where("_rows > 1")) as repeated:
+        most_rows = repeated.agg(F.max("_rows")).first()[0]
+        if most_rows is None:
+            return changes
+        conflict = target.select(*map(quoted, keys)).join(repeated, list(keys)).first()
+    if conflict is not None:
+        key = ", ".join(f"{name}={conflict[name]!r}" for name in keys)
+        raise AmbiguousMatchError(f"{conflict['_rows']} source rows match the stored key {key}")
+    if most_rows < HOT_KEY_ROWS:
+        return changes
+    hot = counts.where(F.col("_rows") >= HOT_KEY_ROWS)
+    new = changes.new_and(changes.keyed.join(hot, list(keys), "left_semi"))
+    return Changes(changes.keyed.join(hot, list(keys), "left_anti"), new)
+
+
 def fits_broadcast(rows: DataFrame, most_rows: int) -> bool:
     """Whether ``rows`` are few and narrow enough, which the size of their files cannot tell."""
     if most_rows > MAX_BROADCAST_ROWS:

@@ -7,12 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.cluster import task_count
 from rowtide.files import SharedPath
 
 DEFAULT_BATCH_LIMIT = 10_000
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# How many messages one task should decode.
+FEWEST_TASK_MESSAGES = 4_000
+MOST_TASK_MESSAGES = 2_000_000
+
 type Decode = Callable[[DataFrame], DataFrame]
 
 
@@ -59,3 +64,8 @@ class Broker(ABC):
         -1 for a partition's end and -2 for its beginning. It counts only for a new checkpoint,
         which records it. Offsets that are no longer retained are passed over.
         """
+
+
+def tasks_per_batch(spark: SparkSession, messages: int) -> int:
+    """How many tasks should share the reading and decoding of a batch."""
+    return task_count(spark, messages, FEWEST_TASK_MESSAGES, MOST_TASK_MESSAGES)

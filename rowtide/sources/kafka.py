@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.files import SharedPath
-from rowtide.sources.base import DEFAULT_BATCH_LIMIT, LATEST, Broker, Source
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT, LATEST, Broker, Source, tasks_per_batch
 from rowtide.sources.envelope import ENVELOPE
 
 # The connector's name for each envelope column.
@@ -62,7 +62,7 @@ class Kafka(Broker):
             "maxOffsetsPerTrigger": str(batch_limit),
             "failOnDataLoss": "false",
             # Without this, one task would read and decode all that a hot partition gives a batch.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(batch_limit // tasks_per_batch(self.spark, batch_limit)),
             **self._client_options(CLIENT_TIMEOUTS | group),
         }
         return KafkaSubscription(self.spark, options)

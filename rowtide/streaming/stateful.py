@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from rowtide.cluster import is_local
 from rowtide.files import SharedPath
-from rowtide.functions.columns import all_present, packed, quoted
+from rowtide.functions.columns import packed, quoted
 from rowtide.operators.codec import Decoder
+from rowtide.operators.per_key import last_per_key
 from rowtide.sources.base import Source
 from rowtide.sources.envelope import ENVELOPE, LOG_ORDER, MESSAGE_ID
 from rowtide.streaming.consumer import Consumer
@@ -84,17 +85,12 @@ class NewestRecords:
         if not (self.checkpoint / "commits").names():
             return spark.createDataFrame([], schema)
         state = spark.read.format("statestore").load(str(self.checkpoint))
-        entries = state.select("key", "value.*").toDF("key", "newest")
+        # The state of `max_by` is the chosen value, followed by what it was chosen by.
+        entries = state.select("key", "value.*").toDF("key", "newest", "rank")
         return entries.select("key.*", "newest.*").select(*map(quoted, schema.names))
 
     def _newest(self, messages: DataFrame) -> DataFrame:
-        rest = [n for n in self.decoder.schema.names if n not in (*self.keys, self.version)]
-        return (
-            self.decoder.decode(messages)
-            .where(all_present(self.keys))
-            .groupBy(*map(quoted, self.keys))
-            .agg(F.max(packed([self.version, *LOG_ORDER, *rest])).alias("newest"))
-        )
+        return last_per_key(self.decoder.decode(messages), self.keys, [self.version, *LOG_ORDER])
 
 
 class _StateOnly(BatchWriter):

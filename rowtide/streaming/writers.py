@@ -14,7 +14,7 @@ from rowtide.files import Location
 from rowtide.functions.columns import quoted
 from rowtide.operators.codec import FAULT
 from rowtide.operators.merge import Changes, Merge, RowCounts
-from rowtide.operators.per_key import Reduction, already_unique, keyed, keyless, last_per_key
+from rowtide.operators.per_key import Reduction, keyed, keyless, last_per_key
 from rowtide.plans.staging import StagedViews
 from rowtide.plans.template import Template, TemplateError, table_placeholders
 from rowtide.sources.envelope import LOG_ORDER
@@ -73,10 +73,12 @@ class ReducingWriter(TableWriter):
     skip_keyless: bool = False
 
     def _changes(self, records: DataFrame, keys: Sequence[str]) -> Changes:
-        reduction = self.reduction or already_unique
-        to_match = reduction(records, keys, self.order).drop(*LOG_ORDER)
-        new = None if self.skip_keyless else keyless(records, keys).drop(*LOG_ORDER)
-        return Changes(to_match, new, self.reduction is not None, unreduced=keyed(records, keys))
+        delivered = keyed(records, keys)
+        new = None if self.skip_keyless else keyless(records, keys)
+        if self.reduction is None:
+            return Changes(delivered, new)
+        reduced = self.reduction(records, keys, self.order)
+        return Changes(reduced, new, unique=True, unreduced=delivered)
 
 
 @dataclass(frozen=True)

@@ -17,20 +17,17 @@ from rowtide.tables.catalog import CatalogBinding, CatalogTable
 from rowtide.workspace import Workspace
 from tests.support.pairs import PAIR
 
-
-@pytest.fixture(scope="session")
-def class_folder(tmp_path_factory):
-    return tmp_path_factory.mktemp("classes")
+CLASS_PATH_SETTING = "spark.driver.extraClassPath"
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory, class_folder):
+def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraClassPath", str(class_folder))
+        .config(CLASS_PATH_SETTING, str(tmp_path_factory.mktemp("classes")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
@@ -50,13 +47,14 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def lake(spark, class_folder):
+def lake(spark):
     """A catalog whose tables take ``MERGE``, ``UPDATE`` and ``DELETE``."""
     if shutil.which("javac") is None:
         pytest.skip("the test catalog needs a Java compiler")
     jars = Path(pyspark.__file__).parent / "jars" / "*"
     source = Path(__file__).parent / "support" / "MemoryCatalog.java"
-    subprocess.run(["javac", "-proc:none", "-cp", jars, "-d", class_folder, source], check=True)
+    classes = spark.conf.get(CLASS_PATH_SETTING)
+    subprocess.run(["javac", "-proc:none", "-cp", jars, "-d", classes, source], check=True)
     catalog = CatalogBinding("lake", plugin="MemoryCatalog")
     catalog.bind(spark)
     return catalog

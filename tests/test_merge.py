@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import merge_join
 from rowtide.operators.merge import AmbiguousMatchError, Changes, Merge, RowCounts, not_older
-from rowtide.operators.merge_join import BroadcastJoin, ShuffleJoin, find_hot_keys, fits_broadcast
+from rowtide.operators.merge_join import (
+    BroadcastJoin,
+    ShuffleJoin,
+    checked,
+    find_hot_keys,
+    fits_broadcast,
+)
 from rowtide.streaming.writers import MergeWriter
 from rowtide.tables.base import BatchId
 from tests.support.compare import assert_same_rows, rows_of
@@ -105,11 +111,15 @@ def test_every_strategy_gives_the_same_rows(frame, strategy):
         assert_same_rows(rows.joined.unionByName(rows.scattered).select("k", "v"), expected.rows)
 
 
-def test_a_repeated_new_key_bypasses_the_join(frame):
-    checked = Changes.of(frame(SOURCE), KEYS).checked_against(frame(STORED), KEYS)
-    assert_same_rows(checked.new, [("d", 4), ("d", 5), (None, 7)])
+def test_a_hot_new_key_bypasses_the_join(frame, monkeypatch):
+    monkeypatch.setattr(merge_join, "HOT_KEY_ROWS", 3)
+    hot = [("hot", 1), ("hot", 1), ("hot", 2)]
+    changes = Changes.of(frame(SOURCE + hot), KEYS)
+    split = checked(changes, frame(STORED), KEYS)
+    assert_same_rows(split.new, [*hot, (None, 7)])
+    assert_same_rows(split.all_rows(), SOURCE + hot)
     with pytest.raises(AmbiguousMatchError):
-        Changes.of(frame(SOURCE), KEYS).checked_against(frame([("d", 0)]), KEYS)
+        checked(changes, frame([("hot", 0)]), KEYS)
 
 
 def test_only_frequent_keys_are_hot(spark):

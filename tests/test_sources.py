@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rowtide.operators.codec import encode
 from rowtide.sources.archive import ArchivedLog
-from rowtide.sources.base import EARLIEST
+from rowtide.sources.base import EARLIEST, tasks_per_batch
 from rowtide.sources.envelope import MESSAGE_ID
 from rowtide.sources.feed import BatchFeed
 from rowtide.sources.folder import MessageFolder
@@ -116,7 +116,7 @@ def test_a_kafka_subscription_sets_the_connector_up(spark, folder, consume, monk
             "startingOffsets": "latest",
             "maxOffsetsPerTrigger": "10000",
             "failOnDataLoss": "false",
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(10_000 // tasks_per_batch(spark, 10_000)),
             "kafka.bootstrap.servers": "one:9092,two:9092",
             "kafka.group.id": "readers",
             "kafka.session.timeout.ms": "60000",
