@@ -70,8 +70,14 @@ def _consume_arguments(command: ArgumentParser) -> None:
         default="last",
         help="which of a batch's records of one key the template gets; default: %(default)s",
     )
+    add("--order-by", nargs="+", default=(), help="fields that order records, before log order")
     add("--avro-times", action="store_true", help="integers are days and microseconds since 1970")
 
+    add = command.add_argument_group("side outputs, each a shared folder").add_argument
+    add("--quarantine", help="divert messages that are unreadable, mistyped or without a key")
+    add("--incomplete", help="divert messages that leave a required field null")
+    add("--commits", help="report the consumer group's position after each batch")
+
 
 def _publish_arguments(command: ArgumentParser) -> None:
     _broker_arguments(command)

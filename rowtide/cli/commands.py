@@ -52,7 +52,11 @@ def consume(args: Namespace) -> None:
         trigger=None if args.until_caught_up else args.trigger,
         keys=args.key,
         reduction=REDUCTIONS[args.per_key],
+        order_by=args.order_by,
         spelling=Spelling(avro_times=args.avro_times),
+        quarantine=args.quarantine,
+        incomplete=args.incomplete,
+        commits=args.commits,
     )
     with job.start() as run, _stopping_on_signals(run):
         run.wait()

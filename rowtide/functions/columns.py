@@ -30,7 +30,7 @@ def packed(names: Iterable[str]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def null_names(names: Iterable[str]) -> Column:

@@ -74,7 +74,11 @@ def convert_schema_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_schema_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and field of its schema file, how many values decoding would keep or lose."""
+    """Per topic and field of its schema file, how many values decoding would keep or lose.
+
+    Decoding turns what does not fit into nulls without complaint, so this is where such losses
+    show.
+    """
     schema_files = read_table(spark, data_dir, "schema_files")
     return payloads.schema_fit(read_all_messages(spark, data_dir), schema_files)
 
@@ -85,7 +89,10 @@ def infer_topic_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift: the members of employee payloads that decoding silently drops."""
+    """Schema drift: the members of employee payloads that decoding silently drops.
+
+    A name that differs from a field only in case is reported with the field it resembles.
+    """
     return payloads.unknown_fields(read_messages(spark, data_dir), decoder_for(spark).schema.names)
 
 

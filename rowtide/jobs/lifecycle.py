@@ -39,7 +39,11 @@ def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_employee_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the table with each employee's newest row and no row without an id; return it."""
+    """Rewrite the table with each employee's newest row and no row without an id; return it.
+
+    Merges leave such rows behind: they insert every message without an id, and a new id as often as
+    one batch repeats it. Repairing again changes nothing.
+    """
     with FeedRun(spark, data_dir, "repair") as run:
         table = run.employees()
         table.replace(last_per_key(table.read(), KEYS, REPAIR_PREFERENCE))
@@ -47,7 +51,11 @@ def repair_employee_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_and_rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the table, create it anew and replay the whole topic; return its state at each stage."""
+    """Drop the table, create it anew and replay the whole topic; return its state at each stage.
+
+    The replay has a checkpoint of its own and starts at the earliest offsets, so nothing of the old
+    table survives.
+    """
     with FeedRun(spark, data_dir, "rebuild") as run:
         table = run.employees()
 

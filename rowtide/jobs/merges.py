@@ -34,7 +34,11 @@ CATALOG_SETTINGS = "spark.rowtide.catalog."
 
 
 def merge_upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the HR system's full extract in a single merge; return the table."""
+    """Upsert the HR system's full extract in a single merge; return the table.
+
+    Every stored row of an exported id takes the export's values, nulls included. New ids are
+    inserted and nothing is deleted.
+    """
     with FeedRun(spark, data_dir, "extract") as run:
         writer = MergeWriter(run.employees(), Merge(KEYS), reduction=already_unique)
         counts = writer.apply(run.input("employee_extract"))
@@ -71,13 +75,20 @@ def external_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the merge of the extract as inserted rows and before and after images."""
+    """Preview the merge of the extract as inserted rows and before and after images.
+
+    Rows that the merge would leave as they are do not appear, and the table is not touched.
+    """
     employees = read_table(spark, data_dir, "employees")
     return change_feed(employees, read_table(spark, data_dir, "employee_extract"), KEYS)
 
 
 def latest_change_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged batch's last change per employee, and how many rows it supersedes."""
+    """Each staged batch's last change per employee, and how many rows it supersedes.
+
+    A batch reduced like this neither fails a merge nor inserts an id twice. Rows without an id all
+    stay.
+    """
     changes = read_table(spark, data_dir, "staged_changes")
     superseded = (F.count("*") - 1).alias("superseded_rows")
     last = last_per_key(changes, ["batch_id", KEY], ["change_id"], superseded)
@@ -85,7 +96,10 @@ def latest_change_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids repeated within a staged batch, which would fail it or be inserted twice."""
+    """The ids repeated within a staged batch, which would fail it or be inserted twice.
+
+    Each batch is judged as though all earlier ones had been applied.
+    """
     changes = read_table(spark, data_dir, "staged_changes")
     return merge_conflicts(changes, read_table(spark, data_dir, "employees"), KEY, "batch_id")
 
@@ -115,7 +129,10 @@ def merge_replay_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def merge_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged batches in turn; return what each inserted, updated and really changed."""
+    """Merge the staged batches in turn; return what each inserted, updated and really changed.
+
+    The counts are taken while the table is written, so they cost no further pass over it.
+    """
     with FeedRun(spark, data_dir, "row_counts") as run:
         table = run.employees()
         writer = MergeWriter(table, Merge(KEYS), order=CHANGE_ORDER)

@@ -34,7 +34,11 @@ def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each consumer group has yet to read per partition, and since when."""
+    """How many messages each consumer group has yet to read per partition, and since when.
+
+    It counts messages, since differences of offsets would include the gaps. A group that has never
+    committed in a partition is behind by all of it.
+    """
     commits = read_table(spark, data_dir, "offset_commits")
     return offsets.unread_messages(commits, read_messages(spark, data_dir))
 
@@ -60,7 +64,10 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_overwrite_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late messages that an unguarded upsert applies over a newer record."""
+    """The late messages that an unguarded upsert applies over a newer record.
+
+    The newer record may be a stored row or an earlier message. The stale guard would skip these.
+    """
     records = _records(spark, data_dir, KEY, "ts")
     return audits.stale_records(records, read_table(spark, data_dir, "employees"), KEY, "ts")
 
@@ -74,7 +81,10 @@ def field_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_table_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employees whose last message the stored table does not reflect."""
+    """The employees whose last message the stored table does not reflect.
+
+    An employee is either missing, or has a row that differs from that message's record.
+    """
     records = decoder_for(spark).decode(read_messages(spark, data_dir))
     return audits.unreflected_keys(records, read_table(spark, data_dir, "employees"), KEY)
 

@@ -39,7 +39,10 @@ def publish_employee_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_consume_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the extract and upsert its messages into an empty table, which then equals it."""
+    """Publish the extract and upsert its messages into an empty table, which then equals it.
+
+    This checks the whole chain at once: table creation, encoding, streaming, decoding and merging.
+    """
     with FeedRun(spark, data_dir, "publish_consume") as run:
         table = run.empty_table()
         extract = run.input("employee_extract")

@@ -21,7 +21,11 @@ from rowtide.tables.batch_folder import BatchFolder
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's record with the greatest ``ts``, kept as stream state without a table."""
+    """Each employee's record with the greatest ``ts``, kept as stream state without a table.
+
+    The state is in the checkpoint and outlives restarts. Log order settles ties, and each record
+    comes with the position of its message.
+    """
     with FeedRun(spark, data_dir, "latest_state") as run:
         newest = NewestRecords(run.checkpoint(), decoder_for(spark), KEYS, version="ts")
         newest.consumer(archived_log(spark, data_dir)).catch_up()
@@ -29,7 +33,11 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the topic without its senders' retries; list the messages that are kept."""
+    """Copy the topic without its senders' retries; list the messages that are kept.
+
+    A retry has the key and payload of an earlier message, byte for byte. It may come days later,
+    and would then undo the updates in between. Tombstones are all kept.
+    """
     with FeedRun(spark, data_dir, "drop_retries") as run:
         kept = BatchFolder(run.root / "kept")
         retry_filter(run.restored_topic().from_earliest(), kept, run.checkpoint()).catch_up()
@@ -38,7 +46,11 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount and pay per department and state, kept current as upserts move employees."""
+    """Headcount and pay per department and state, kept current as upserts move employees.
+
+    Each batch adjusts the stored totals by its own records and the rows they replace, so the totals
+    are never computed from scratch. A group that becomes empty disappears.
+    """
     with FeedRun(spark, data_dir, "department_totals") as run:
         groups = ["department", "state"]
         decoder = decoder_for(spark).only(KEY, *groups, "salary", "bonus")
@@ -59,7 +71,10 @@ def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_minute_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's messages and bytes per minute, flagging minutes above the default batch limit."""
+    """The topic's messages and bytes per minute, flagging minutes above the default batch limit.
+
+    With the default trigger and limit, the consumer falls behind in every flagged minute.
+    """
     with FeedRun(spark, data_dir, "minute_load") as run:
         return _running_aggregate(run, minute_load, group="minute_start")
 

@@ -56,7 +56,11 @@ def template_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the first staged change of each new employee and alter no row; return the table."""
+    """Insert the first staged change of each new employee and alter no row; return the table.
+
+    This fills gaps in a table whose stored rows are trusted more than the feed. The earliest change
+    wins across all batches, so one merge does for the whole backlog.
+    """
     with FeedRun(spark, data_dir, "insert_only") as run:
         table, template = run.employees(), JOIN_TEMPLATES / "insert_new.sql"
         writer = TemplateWriter(table, template, reduction=first_per_key, order=CHANGE_ORDER)
@@ -65,7 +69,10 @@ def template_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_update_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take salary, bonus and ``ts`` from the extract where pay has changed; return the table."""
+    """Take salary, bonus and ``ts`` from the extract where pay has changed; return the table.
+
+    Nothing is inserted or deleted, and a row whose pay is unchanged keeps its ``ts``.
+    """
     with FeedRun(spark, data_dir, "update_pay") as run:
         template = JOIN_TEMPLATES / "update_pay.sql"
         writer = TemplateWriter(run.employees(), template, reduction=already_unique)
@@ -74,7 +81,11 @@ def template_update_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_patch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert column by column, so that a null never wipes a stored value; return the table."""
+    """Upsert column by column, so that a null never wipes a stored value; return the table.
+
+    This suits senders that give only what changed. Within a batch, each column takes its last value
+    that is not null.
+    """
     with FeedRun(spark, data_dir, "patch") as run:
         template = JOIN_TEMPLATES / "patch.sql"
         writer = TemplateWriter(run.employees(), template, reduction=last_values_per_key)
@@ -83,7 +94,10 @@ def template_patch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_delete_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the employees named on the leavers topic; return the remaining rows."""
+    """Delete the employees named on the leavers topic; return the remaining rows.
+
+    Every copy of an id goes. Unknown and repeated ids are no error, and order does not matter.
+    """
     with FeedRun(spark, data_dir, "leavers") as run:
         template = JOIN_TEMPLATES / "delete_leavers.sql"
         writer = TemplateWriter(run.employees(), template)
@@ -92,7 +106,10 @@ def template_delete_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each batch into per-employee totals, and a replayed one only once; return the totals."""
+    """Fold each batch into per-employee totals, and a replayed one only once; return the totals.
+
+    Adding is not idempotent, so this relies on the table recognising a batch that it already holds.
+    """
     with FeedRun(spark, data_dir, "running_counts") as run:
         columns = (
             "emp_id string, messages bigint, first_seen timestamp, last_seen timestamp,"
@@ -106,7 +123,11 @@ def template_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_edit_between_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staged batches and freeze pay midway by editing the template; return the table."""
+    """Stream the staged batches and freeze pay midway by editing the template; return the table.
+
+    The file is replaced after the fourth batch while the stream keeps running. From then on a match
+    leaves salary and bonus as they are.
+    """
     with FeedRun(spark, data_dir, "edited_template") as run:
         template = (run.root / "merge.sql").create_text(_text_of("upsert.sql"))
         finished = []
@@ -123,7 +144,10 @@ def template_edit_between_batches(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def template_select_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: summarise each staged batch by department with a read-only template."""
+    """A dry run: summarise each staged batch by department with a read-only template.
+
+    The template sees one batch at a time, as a merge would, and no table is changed.
+    """
     with FeedRun(spark, data_dir, "dry_run") as run:
         summaries = BatchFolder(run.root / "summaries")
         writer = ReportWriter(STATEMENT_TEMPLATES / "department_summary.sql", summaries)

@@ -28,6 +28,7 @@ def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
         .withColumn("_index", F.monotonically_increasing_id() % 2**_ROW_BITS)
     )
     blocks = stored(numbered, "row_index")
+    # This window has one row per block.
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.groupBy("_block").count().select("_block", F.sum("count").over(earlier))
     return (
@@ -43,7 +44,7 @@ def with_max_before(
     """Add the greatest ``value`` among the earlier rows of the same key; no key may be null."""
     blocks = stored(_in_blocks(rows, [*keys, *order]), "max_before")
 
-    # Only the last key of a block can go on in the next one.
+    # Only the last key of a block can go on in the next one, so each block gives a single row.
     endings = blocks.groupBy("_block").agg(F.max(F.struct(*keys, value)).alias("last"))
     by_block = Window.orderBy("_block")
     carried = (

@@ -51,7 +51,7 @@ def last_values_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[st
         value = F.col(quoted(name))
         return F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
 
-    values = [last_value(name) for name in rows.columns if name not in (*keys, *order)]
+    values = [last_value(name) for name in rows.columns if name not in keys]
     return keyed(rows, keys).groupBy(*map(quoted, keys)).agg(*values)
 
 

@@ -71,6 +71,7 @@ def merge_conflicts(changes: DataFrame, table: DataFrame, key: str, batch: str)
         .groupBy(batch, key)
         .agg(F.sum("_copies").alias("source_rows"), F.count("*").alias("distinct_records"))
     )
+    # By now a key has at most one row per batch, however hot it is.
     seen_before = F.lag(batch).over(Window.partitionBy(key).orderBy(batch)).isNotNull()
     stored = table.select(key).distinct().withColumn("_stored", F.lit(True))
     fails = F.col("_seen_before") | F.col("_stored")
@@ -157,6 +158,7 @@ def split_keys(records: DataFrame, key: str) -> DataFrame:
             F.max("msg_time").alias("last_time"),
         )
     )
+    # By now a key has at most one row per partition, however hot it is.
     holds_last = F.col("last_time") == F.max("last_time").over(Window.partitionBy(key))
     return (
         per_partition.withColumn("holds_last", holds_last)

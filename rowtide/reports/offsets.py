@@ -52,7 +52,11 @@ def trigger_batches(messages: DataFrame, batch_limit: int = DEFAULT_BATCH_LIMIT)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between neighbouring messages of one topic."""
+    """The ranges of offsets that are missing between neighbouring messages of one topic.
+
+    No task gets a whole partition: gaps are found within each stretch, and between stretches from
+    one row for each.
+    """
     positions = messages.select(*LOG_ORDER, _stretch("msg_offset"))
     in_stretch = Window.partitionBy("partition_id", "stretch").orderBy("msg_offset")
     within = positions.select(*LOG_ORDER, F.lag("msg_offset").over(in_stretch).alias("previous"))

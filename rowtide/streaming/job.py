@@ -11,9 +11,13 @@ from rowtide.functions.json_types import Spelling
 from rowtide.operators.codec import Decoder
 from rowtide.operators.per_key import Reduction, last_per_key
 from rowtide.sources.base import DEFAULT_BATCH_LIMIT, LATEST, Broker
+from rowtide.sources.envelope import LOG_ORDER
+from rowtide.streaming.commits import CommittingWriter
 from rowtide.streaming.consumer import DEFAULT_TRIGGER, Consumer, Run
-from rowtide.streaming.writers import TemplateWriter
+from rowtide.streaming.screening import with_quarantine, with_required
+from rowtide.streaming.writers import BatchWriter, TemplateWriter
 from rowtide.tables.base import Table
+from rowtide.tables.batch_folder import BatchFolder
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +34,10 @@ class UpsertJob:
         applied those that were there when it started.
     :param keys: the columns that the template matches on; a bucketed table knows its own.
     :param reduction: how a batch is brought down to one record per key before the template runs.
+    :param order_by: fields that tell a key's later record from an earlier one, before log order.
+    :param quarantine: a folder for messages that are unreadable, mistyped or without a key.
+    :param incomplete: a folder for messages that leave a required field of the schema null.
+    :param commits: a folder in which to report the consumer group's position after each batch.
     """
 
     broker: Broker
@@ -44,19 +52,26 @@ class UpsertJob:
     trigger: str | None = DEFAULT_TRIGGER
     keys: Sequence[str] = ()
     reduction: Reduction | None = last_per_key
+    order_by: Sequence[str] = ()
     spelling: Spelling = Spelling()
+    quarantine: Location | None = None
+    incomplete: Location | None = None
+    commits: Location | None = None
 
     def __post_init__(self) -> None:
         if self.batch_limit < 1:
             raise ValueError(f"the batch limit must be positive, not {self.batch_limit}")
+        if self.commits and not self.consumer_group:
+            raise ValueError("positions can only be reported for a consumer group")
 
     def consumer(self) -> Consumer:
         spark = self.table.spark
+        decoder = Decoder.from_file(spark, self.schema_file, self.spelling)
         return Consumer(
             self.broker.subscribe(self.topic, self.start_at, self.batch_limit, self.consumer_group),
-            TemplateWriter(self.table, self.template, self.keys, reduction=self.reduction),
+            self._writer(decoder),
             SharedPath(spark, self.checkpoint),
-            Decoder.from_file(spark, self.schema_file, self.spelling),
+            decoder,
         )
 
     def start(self) -> Run:
@@ -67,3 +82,19 @@ class UpsertJob:
     def catch_up(self) -> int:
         """Apply what the topic holds now, whatever the trigger, and count the messages read."""
         return self.consumer().catch_up()
+
+    def _writer(self, decoder: Decoder) -> BatchWriter:
+        def folder(location: Location) -> BatchFolder:
+            return BatchFolder(SharedPath(self.table.spark, location))
+
+        keys, order = self.keys or self.table.keys, (*self.order_by, *LOG_ORDER)
+        writer: BatchWriter = TemplateWriter(
+            self.table, self.template, keys, reduction=self.reduction, order=order
+        )
+        if self.incomplete:
+            writer = with_required(writer, folder(self.incomplete), decoder.required)
+        if self.quarantine:
+            writer = with_quarantine(writer, folder(self.quarantine), keys)
+        if self.commits:
+            writer = CommittingWriter(writer, folder(self.commits), self.consumer_group)
+        return writer

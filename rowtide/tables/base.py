@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,11 @@ class Table(ABC):
         self.spark = spark
         self.name = name
 
+    @property
+    def keys(self) -> Sequence[str]:
+        """The columns that every merge has to match on, if the table prescribes any."""
+        return ()
+
     @abstractmethod
     def create(self, schema: T.StructType) -> None:
         """Create the namespace and the table, each only if absent. All columns allow nulls."""

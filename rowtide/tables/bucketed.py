@@ -82,6 +82,7 @@ class Scope:
         return F.when(all_present(self.version.keys), hashed).otherwise(self.spare_bucket)
 
     def count_by_bucket(self, rows: DataFrame) -> dict[int, int]:
+        """The number of keyed ``rows`` in each bucket, so at most ``MAX_BUCKETS`` entries."""
         return dict(rows.groupBy(self.bucket().alias(BUCKET)).count().collect())
 
     def only(self, buckets: Iterable[int]) -> Scope:
@@ -121,6 +122,7 @@ class BucketedTable(Table):
     job at a time may write. The number of buckets doubles as the table grows.
 
     :param keys: the columns that merges match on; only :meth:`create` needs them.
+    :param rows_per_bucket: the average size at which buckets double; wide rows call for less.
     """
 
     def __init__(
@@ -128,15 +130,19 @@ class BucketedTable(Table):
         spark: SparkSession,
         name: TableName,
         keys: Sequence[str] = (),
-        rows_per_bucket: int = ROWS_PER_BUCKET,
+        rows_per_bucket: int | None = None,
     ) -> None:
         if name.catalog != SESSION_CATALOG:
             raise ValueError(f"a bucketed table belongs in {SESSION_CATALOG}, not {name.catalog}")
         super().__init__(spark, name)
-        self._keys = list(keys)
-        self._rows_per_bucket = rows_per_bucket
+        self._keys_if_new = list(keys)
+        self._rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
         self._versions = Versions(spark, name)
 
+    @property
+    def keys(self) -> Sequence[str]:
+        return self.version().keys
+
     def version(self) -> Version:
         if (version := self._versions.current()) is None:
             raise LookupError(f"table {self.name} does not exist")
@@ -150,15 +156,19 @@ class BucketedTable(Table):
             return
         if super().exists():
             raise FileExistsError(f"{self.name} exists and is no bucketed table")
-        if not self._keys or not set(self._keys) <= set(schema.names):
-            raise ValueError(f"{self.name} needs a key made of its columns, not {self._keys}")
-        self._versions.create(schema, self._keys)
+        if not self._keys_if_new or not set(self._keys_if_new) <= set(schema.names):
+            raise ValueError(f"{self.name} needs a key made of its columns {schema.names}")
+        self._versions.create(schema, self._keys_if_new)
 
     def drop(self) -> None:
         if self.exists():
             self._versions.drop(self.version())
             self._versions = Versions(self.spark, self.name)
 
+    def remove_replaced_files(self) -> None:
+        """Free what this object wrote and later replaced, once nobody reads old versions."""
+        self._versions.remove_replaced(grace=0)
+
     def read(self) -> DataFrame:
         self.version()
         return super().read()

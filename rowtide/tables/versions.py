@@ -118,7 +118,24 @@ class Versions:
             self._declare_storage(version.schema)
         self._record(version)
         self._show(version, added=version.folders() - before)
-        self._retire(before - version.folders())
+        replaced = before - version.folders()
+        self._replaced.append({f for f in replaced if f.write_id in self._own_writes})
+        self.remove_replaced(GRACE_CHANGES)
+
+    def remove_replaced(self, grace: int) -> None:
+        """Remove the files that this run wrote and then replaced, but for its last few changes."""
+        while len(self._own_files) > grace + 1:
+            self._own_files.popleft().remove()
+        expired: set[Folder] = set()
+        while len(self._replaced) > grace:
+            expired |= self._replaced.popleft()
+        if not expired:
+            return
+        partitions = ", ".join(folder.partition for folder in expired)
+        self._spark.sql(f"ALTER TABLE {self._storage} DROP IF EXISTS {partitions}")
+        in_use = {folder.write_id for folder in self._shown.folders().union(*self._replaced)}
+        for write_id in {folder.write_id for folder in expired} - in_use:
+            self._own_writes.pop(write_id).remove()
 
     def drop(self, version: Version) -> None:
         """Drop view and storage table. The catalog takes the files along if it manages them."""
@@ -183,18 +200,6 @@ class Versions:
         columns = quoted_list(version.schema.names)
         return f"SELECT {columns} FROM {self._storage} WHERE {live or 'false'}"
 
-    def _retire(self, replaced: set[Folder]) -> None:
-        """Remove replaced files after their grace period, but only those that this run wrote."""
-        while len(self._own_files) > GRACE_CHANGES:
-            self._own_files.popleft().remove()
-        self._replaced.append({f for f in replaced if f.write_id in self._own_writes})
-        if len(self._replaced) > GRACE_CHANGES and (expired := self._replaced.popleft()):
-            partitions = ", ".join(folder.partition for folder in expired)
-            self._spark.sql(f"ALTER TABLE {self._storage} DROP IF EXISTS {partitions}")
-            in_use = {folder.write_id for folder in self._shown.folders().union(*self._replaced)}
-            for write_id in {folder.write_id for folder in expired} - in_use:
-                self._own_writes.pop(write_id).remove()
-
 
 def in_buckets(buckets: Iterable[int]) -> str:
     return f"{BUCKET} IN ({','.join(map(str, buckets))})"

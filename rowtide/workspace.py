@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from rowtide.cluster import shared_folder
-from rowtide.files import OwnPath, SharedPath
+from rowtide.files import SharedPath
 from rowtide.functions.columns import text_literal
 from rowtide.tables.base import SESSION_CATALOG, TableName
 from rowtide.tables.bucketed import BucketedTable
@@ -19,27 +20,25 @@ from rowtide.tables.bucketed import BucketedTable
 class Workspace:
     """Where one run keeps its tables, checkpoints and side outputs.
 
-    Results are lazy DataFrames over these files, so they stay when the run ends. Only what was
-    put under :meth:`transient` is removed at the end of a ``with`` block.
+    Results are lazy DataFrames over these files, so they stay when the run ends. The end of a
+    ``with`` block removes only the tables' replaced files and what is under :meth:`transient`.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark = spark
         self.namespace = f"{purpose}_{uuid.uuid4().hex[:12]}"
         self.root = shared_folder(spark) / self.namespace
-        self._transient: list[OwnPath] = []
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        while self._transient:
-            self._transient.pop().remove()
+        self._cleanup.close()
 
     def transient(self, name: str) -> SharedPath:
         """A new folder for data that no result depends on."""
-        self._transient.append(self.root.new_child(f"{name}-"))
-        return self._transient[-1]
+        return self._cleanup.enter_context(self.root.new_child(f"{name}-"))
 
     def checkpoint(self, stream: str = "consumer") -> SharedPath:
         return self.root / "checkpoints" / stream
@@ -55,4 +54,5 @@ class Workspace:
         """Create an empty table."""
         table = BucketedTable(self.spark, self.table_name(name), keys)
         table.create(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        self._cleanup.callback(table.remove_replaced_files)
         return table

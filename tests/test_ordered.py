@@ -66,4 +66,6 @@ def test_planned_batches_count_messages_and_not_offsets(spark):
 )
 def test_reductions(frame, reduction, expected):
     rows = frame([("a", 2, 4), ("a", 3, None), ("a", 1, 5), ("b", 4, None), (None, 5, 6)], COLUMNS)
-    assert_same_rows(reduction(rows, ["k"], ["position"]).select("k", "v"), expected)
+    reduced = reduction(rows, ["k"], ["position"])
+    assert reduced.columns == rows.columns
+    assert_same_rows(reduced.select("k", "v"), expected)

@@ -15,7 +15,8 @@ from rowtide.tables import bucketed
 from rowtide.tables.base import BatchId, TableName
 from rowtide.tables.bucketed import COMPACTION_INTERVAL, BucketedTable
 from rowtide.tables.catalog import CatalogBinding, CatalogTable, Layout, open_table
-from rowtide.tables.versions import GRACE_CHANGES
+from rowtide.tables.versions import GRACE_CHANGES, Versions
+from rowtide.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.pairs import PAIR, PAIR_DECODER
 
@@ -172,6 +173,29 @@ def test_a_reader_keeps_the_version_it_started_with(bucketed_table, upsert):
     assert (rows_of(reader), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
 
 
+def test_a_finished_run_leaves_only_the_current_files(spark, upsert):
+    with Workspace(spark, "test") as space:
+        table = space.table("pairs", PAIR, KEYS)
+        upsert(table, [("a", 1)])
+        upsert(table, [("a", 2)])
+        result = table.read()
+    assert len(list(storage(space).glob("write_id=*"))) == 1
+    assert rows_of(result) == rows_of(table.read()) == [("a", 2)]
+
+
+def test_a_crash_before_the_view_is_switched_is_made_good(spark, space, upsert, monkeypatch):
+    def power_cut(*arguments, **named):
+        raise OSError("power cut")
+
+    table = space.table("pairs", PAIR, KEYS)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Versions, "_show", power_cut)
+        upsert(table, [(None, 1)], BatchId("stream", 0))
+    assert spark.table(str(table.name)).isEmpty()
+    assert open_table(spark, table.name).has_applied(BatchId("stream", 0))
+    assert rows_of(spark.table(str(table.name))) == [(None, 1)]
+
+
 def test_of_two_writers_at_once_the_later_fails(spark, bucketed_table, upsert, frame):
     table = bucketed_table([("a", 1)])
 

@@ -63,7 +63,16 @@ def staged_views(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["upsert", "upsert_frozen_pay", "insert_new", "update_pay", "patch", "delete_leavers"]
+    "name",
+    [
+        "upsert",
+        "upsert_newer",
+        "upsert_frozen_pay",
+        "insert_new",
+        "update_pay",
+        "patch",
+        "delete_leavers",
+    ],
 )
 def test_both_forms_of_a_template_agree(spark, assert_forms_agree, name):
     columns = ", ".join(field.simpleString() for field in decoder_for(spark).schema)
