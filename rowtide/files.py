@@ -17,7 +17,8 @@ type Location = str | Path | SharedPath
 class SharedPath:
     """A path on local disk, HDFS or an object store, with a few ``pathlib``-like methods.
 
-    It is meant for markers, settings and listings. Rows are always read and written by Spark.
+    PySpark has no file API of its own, so this uses Hadoop's. It is meant for markers, settings
+    and listings; rows are always read and written by Spark.
     """
 
     def __init__(self, spark: SparkSession, location: Location) -> None:

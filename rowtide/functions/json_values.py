@@ -22,7 +22,8 @@ UNPARSED = "_unparsed"
 _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": UNPARSED,
     "allowSingleQuotes": "false",
-    "maxStringLen": str(2**31 - 1),
+    # By default, one oversized member would make the whole document unreadable.
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
 

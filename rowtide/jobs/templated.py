@@ -15,6 +15,7 @@ from rowtide.jobs.feed import (
     STATEMENT_TEMPLATES,
     FeedRun,
     archived_log,
+    decoder_for,
 )
 from rowtide.operators.per_key import already_unique, first_per_key, keyed, last_values_per_key
 from rowtide.streaming.consumer import Consumer
@@ -100,7 +101,7 @@ def template_delete_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with FeedRun(spark, data_dir, "leavers") as run:
         template = JOIN_TEMPLATES / "delete_leavers.sql"
-        writer = TemplateWriter(run.employees(), template)
+        writer = TemplateWriter(run.employees(), template, skip_keyless=True)
         run.consumer(archived_log(spark, data_dir, "leavers"), writer, "leavers").catch_up()
         return writer.table.read()
 
@@ -118,7 +119,8 @@ def template_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         totals = run.table("message_totals", columns, KEYS)
         template = JOIN_TEMPLATES / "running_counts.sql"
         writer = TemplateWriter(totals, template, reduction=_batch_totals, skip_keyless=True)
-        run.consumer(archived_log(spark, data_dir), writer).catch_up()
+        decoder = decoder_for(spark).only(*KEYS, "salary")
+        Consumer(archived_log(spark, data_dir), writer, run.checkpoint(), decoder).catch_up()
         return totals.read()
 
 

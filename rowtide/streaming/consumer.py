@@ -7,11 +7,11 @@ import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.files import SharedPath
 from rowtide.operators.codec import Decoder
@@ -65,9 +65,7 @@ class Consumer:
 
         Without an interval, the run ends when it has applied what the source holds now.
         """
-        run = Run(self)
-        run.begin({"processingTime": trigger} if trigger else {"availableNow": True})
-        return run
+        return Run(self, {"processingTime": trigger} if trigger else {"availableNow": True})
 
     def catch_up(self) -> int:
         """Apply what the source holds now and return the number of rows read."""
@@ -85,44 +83,41 @@ class Consumer:
         """Count and write one batch. Its messages are fetched and decoded only once."""
         started = time.perf_counter()
         with cached(records):
-            record_count = records.count()
+            record_count, counts = records.count(), RowCounts()
             parsed = time.perf_counter()
             if record_count:
                 log_sample(records)
-            counts = self.writer.write(records, batch) if record_count else RowCounts()
+                counts = self.writer.write(records, batch)
             merged = time.perf_counter()
         total = time.perf_counter() - started
         return BatchMetrics(label, record_count, counts, parsed - started, merged - parsed, total)
 
 
-@dataclass
 class Run:
-    """One execution of a consumer. Leaving a ``with`` block stops it."""
+    """One execution of a consumer, which begins at once. Leaving a ``with`` block stops it."""
 
-    consumer: Consumer
-    rows_read: int = 0
-    query: StreamingQuery = field(init=False)
-    _begun: threading.Event = field(default_factory=threading.Event)
-    _stop_requested: bool = False
-    _ended_by: Exception | None = None
+    def __init__(self, consumer: Consumer, trigger: Mapping[str, str | bool]) -> None:
+        self.consumer = consumer
+        self.rows_read = 0
+        self._begun = threading.Event()
+        self._stop_requested = False
+        self._ended_by: Exception | None = None
 
-    def __enter__(self) -> Run:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self.stop()
-
-    def begin(self, trigger: Mapping[str, str | bool]) -> None:
-        source, checkpoint = self.consumer.source, self.consumer.checkpoint
-        records = source.records(checkpoint, self.consumer.decode)
-        writer = records.writeStream.foreachBatch(self._on_batch)
+        source, checkpoint = consumer.source, consumer.checkpoint
+        stream = source.records(checkpoint, consumer.decode).writeStream.trigger(**trigger)
         settings = _STREAM_SETTINGS | source.settings(checkpoint.spark)
         with _session_defaults(checkpoint.spark, settings):
-            self.query = writer.trigger(**trigger).start(
+            self.query = stream.foreachBatch(self._on_batch).start(
                 outputMode=source.output_mode, checkpointLocation=str(checkpoint)
             )
         self._begun.set()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.stop()
+
     def request_stop(self) -> None:
         """Make :meth:`wait` end the run after the current batch. Safe in a signal handler."""
         self._stop_requested = True
@@ -145,6 +140,7 @@ class Run:
 
     @contextmanager
     def _reporting_failure(self) -> Iterator[None]:
+        """Raise a batch's own error, of which Spark passes on only the text."""
         try:
             yield
         except StreamingQueryException:

@@ -56,6 +56,12 @@ def test_a_schema_that_is_not_flat_follows_the_same_rules(spark):
     assert rows == [(None, *outcome) for outcome in OUTCOMES.values()]
 
 
+def test_an_oversized_member_spoils_no_other(spark):
+    deep, long = b"[" * 2_000 + b"]" * 2_000, b"9" * 2_000
+    payloads = [b'{"other": %b, "k": "a"}' % deep, b'{"v": %b, "k": "b"}' % long]
+    assert decoded(spark, PAIR, payloads) == [("a", None), ("b", None)]
+
+
 def test_a_mistyped_part_is_null_while_its_siblings_stay(spark):
     payload = b'{"r": {"a": "x", "b": 2}, "l": [1, "2", null], "m": {"p": 1, "q": []}, "s": 3}'
     columns = "r struct<a: int, b: int>, l array<int>, m map<string, int>, s struct<a: int>"

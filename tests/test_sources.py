@@ -1,12 +1,16 @@
 """What each kind of source delivers, and in which batches."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from rowtide.jobs.feed import read_messages
+from rowtide.jobs.upserts import KAFKA_SERVERS_SETTING, live_broker_upsert
 from rowtide.operators.codec import encode
 from rowtide.sources.archive import ArchivedLog
 from rowtide.sources.base import EARLIEST, tasks_per_batch
@@ -16,6 +20,7 @@ from rowtide.sources.folder import MessageFolder
 from rowtide.sources.kafka import Kafka
 from rowtide.streaming.consumer import Consumer
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.feed_model import FeedModel
 from tests.support.pairs import PAIR_DECODER, Recorder, messages
 
 
@@ -34,6 +39,26 @@ def consume(folder):
     return catch_up
 
 
+@pytest.fixture
+def connector(folder, monkeypatch):
+    """Lets a file stand in for the Kafka connector, and records the options that it is given."""
+
+    def holding(rows):
+        columns = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+        delivered = rows.toDF(*columns).withColumn("partition", F.col("partition").cast("int"))
+        delivered.write.parquet(str(folder / "kafka"))
+        calls = []
+
+        def load(reader, **options):
+            calls.append(options)
+            return reader.schema(delivered.schema).parquet(str(folder / "kafka"))
+
+        monkeypatch.setattr(DataStreamReader, "load", load)
+        return calls
+
+    return holding
+
+
 def test_batches_follow_log_order_and_keep_to_the_limit(spark, topics, consume):
     pairs = [("a", n) for n in range(70)]
     topics.restore(messages(spark, pairs).orderBy(F.rand(1)))
@@ -95,18 +120,8 @@ def test_an_archive_may_be_a_folder_that_grows(spark, folder, consume):
         assert consume(archive).rows == [pair]
 
 
-def test_a_kafka_subscription_sets_the_connector_up(spark, folder, consume, monkeypatch):
-    # Files with the connector's columns stand in for it, as no broker runs in the tests.
-    columns = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
-    delivered = messages(spark, [("a", 1)]).toDF(*columns).withColumn("partition", F.lit(0))
-    delivered.write.parquet(str(folder / "kafka"))
-    calls = []
-
-    def load(reader, **options):
-        calls.append(options)
-        return reader.schema(delivered.schema).parquet(str(folder / "kafka"))
-
-    monkeypatch.setattr(DataStreamReader, "load", load)
+def test_a_kafka_subscription_sets_the_connector_up(spark, consume, connector):
+    calls = connector(messages(spark, [("a", 1)]))
     kafka = Kafka(spark, "one:9092,two:9092", {"security.protocol": "SSL"})
     assert consume(kafka.subscribe("pairs", consumer_group="readers")).rows == [("a", 1)]
     assert calls == [
@@ -127,6 +142,20 @@ def test_a_kafka_subscription_sets_the_connector_up(spark, folder, consume, monk
     ]
 
 
+def test_the_live_upsert_follows_kafka_until_it_is_stopped(spark, sample_dir, connector):
+    session = spark.newSession()
+    session.conf.set(KAFKA_SERVERS_SETTING, "one:9092")
+    calls = connector(read_messages(spark, sample_dir))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(live_broker_upsert, session, sample_dir)
+        while not job.done() and not any(query.lastProgress for query in session.streams.active):
+            time.sleep(0.1)
+        for query in session.streams.active:
+            query.stop()
+    assert_same_rows(job.result(), FeedModel(sample_dir).live_broker_upsert())
+    assert (calls[0]["subscribe"], calls[0]["kafka.group.id"]) == ("customers", "spark-consumer")
+
+
 def test_publishing_to_kafka_uses_the_columns_of_the_connector(spark, frame, monkeypatch):
     calls = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda w, **how: calls.append((w._df, how)))
