@@ -39,6 +39,10 @@ MAX_BUCKETS = 65_536
 FEWEST_TASK_ROWS = 25_000
 MOST_TASK_ROWS = 4_000_000
 
+# Copies of a row compress to almost nothing, and Spark fills a scan's tasks by bytes. Without this
+# limit, a hot key's rows would end up in fewer tasks with every merge.
+MOST_FILE_ROWS = 1_000_000
+
 # A source is broadcast only into at least this many times its number of stored rows.
 BROADCAST_RATIO = 100
 
@@ -251,7 +255,7 @@ class BucketedTable(Table):
         """A multiple of the number of buckets, unless ``rows`` are too few to fill that many tasks.
 
         Buckets use the hash of Spark's shuffle, so each task of the join then has rows of just one
-        bucket and writes a single file. Spark overrules any number below the session's own.
+        bucket and can write them as they are. Spark overrules any number below the session's own.
         """
         tasks = max(self._tasks_for(rows), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         partitions = scope.bucket_count * math.ceil(tasks / scope.bucket_count)
@@ -290,6 +294,7 @@ def _write_buckets(result: DataFrame, scope: Scope, folder: SharedPath) -> RowCo
         .where(f"{ACTION} != '{merging.DELETE}'")
         .drop(ACTION)
         .write.partitionBy(BUCKET)
+        .option("maxRecordsPerFile", MOST_FILE_ROWS)
         .parquet(str(folder))
     )
     seen = Counter(tally.get)

@@ -156,6 +156,13 @@ def test_a_hot_key_is_never_gathered_in_one_task(spark, space, monkeypatch):
     assert max(rows_per_file(table.read().where("k = '0'")).values()) <= 5_000
 
 
+def test_copies_of_a_row_never_pile_up_in_one_file(bucketed_table, upsert, monkeypatch):
+    monkeypatch.setattr(bucketed, "MOST_FILE_ROWS", 100)
+    table = bucketed_table([("hot", n) for n in range(300)])
+    upsert(table, [("hot", 0)])
+    assert list(rows_per_file(table.read()).values()) == [100, 100, 100]
+
+
 def test_a_failed_write_changes_nothing(four_buckets, space, frame):
     before = set(storage(space).iterdir())
     failing = Merge(KEYS, update_if="assert_true(s.v != 399, 'cannot go on') IS NULL")
