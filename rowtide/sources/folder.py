@@ -113,16 +113,15 @@ class FolderSubscription(Source):
         messages = (
             spark.readStream.schema(ENVELOPE)
             .option("maxFilesPerTrigger", self.segments_per_batch)
+            .option("pathGlobFilter", segments_from(first_new_segment if start == LATEST else 0))
             .parquet(str(self.folder.path))
             .where(in_topics(self.topic))
         )
-        if start == EARLIEST:
+        if start in (EARLIEST, LATEST):
             return messages
-        is_new = F.col("_metadata.file_name") >= _SEGMENT.format(first_new_segment)
-        if start == LATEST:
-            return messages.where(is_new)
         # One row per partition that the start parameter names.
         offsets = small_frame(spark, start, "topic string, partition_id bigint, first bigint")
+        is_new = F.col("_metadata.file_name") >= _SEGMENT.format(first_new_segment)
         return (
             messages.withColumn("is_new", is_new)
             .join(F.broadcast(offsets), ["topic", "partition_id"], "left")
@@ -140,6 +139,16 @@ class FolderSubscription(Source):
         return recorded["start"], recorded["end"]
 
 
+def segments_from(first: int) -> str:
+    """A file name pattern for the segments from number ``first`` on.
+
+    A filter on rows would not do, as the earlier segments would still use up trigger after trigger.
+    """
+    digits = f"{first:012d}"
+    higher = [f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9"]
+    return "segment-{" + ",".join([digits, *higher]) + "}*"
+
+
 def next_stamp(folder: SharedPath) -> int:
     """A modification time that puts a file after the last one in ``folder``."""
     names = folder.names()

@@ -81,6 +81,15 @@ def test_the_first_start_position_wins(spark, topics, consume):
     assert consume(topics.subscribe("pairs", EARLIEST)).rows == [("while down", 2)]
 
 
+def test_a_start_at_the_end_spends_no_batch_on_older_messages(topics, consume, frame):
+    topics.publish(encode(frame([("old", n) for n in range(190)]).coalesce(1), "pairs"))
+    source = topics.subscribe("pairs", batch_limit=10)
+    assert consume(source).rows == []
+    topics.publish(encode(frame([("new", n) for n in range(30)]).coalesce(1), "pairs"))
+    assert consume(source).rows == [("new", n) for n in range(30)]
+    assert len(topics.path.sibling("checkpoint/commits").names()) == 3
+
+
 def test_start_offsets_may_lie_anywhere(spark, topics, consume):
     starts = {"within": 11, "lost": 3, "beyond": 99, "end": -1, "beginning": -2, "unnamed": None}
     for partition, name in enumerate(starts):
