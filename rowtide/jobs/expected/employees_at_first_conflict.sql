@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH matches AS (
     SELECT *, emp_id IS NOT NULL AND (
         EXISTS (FROM employees AS t WHERE t.emp_id = changes.emp_id)
         OR batch_id > min(batch_id) OVER (PARTITION BY emp_id)
@@ -7,9 +7,9 @@ WITH judged AS (
 ),
 failure AS (
     SELECT min(batch_id) AS failed_batch_id
-    FROM (SELECT batch_id, emp_id FROM judged WHERE is_matched GROUP BY ALL HAVING count(*) > 1)
+    FROM (SELECT batch_id, emp_id FROM matches WHERE is_matched GROUP BY ALL HAVING count(*) > 1)
 ),
-applied AS (FROM judged WHERE (batch_id >= (FROM failure)) IS NOT TRUE),
+applied AS (FROM matches WHERE (batch_id >= (FROM failure)) IS NOT TRUE),
 stored AS (FROM employees UNION ALL SELECT record.* FROM applied WHERE NOT is_matched),
 updates AS (
     FROM applied WHERE is_matched QUALIFY batch_id = max(batch_id) OVER (PARTITION BY emp_id)

@@ -98,7 +98,7 @@ def latest_change_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids repeated within a staged batch, which would fail it or be inserted twice.
 
-    Each batch is judged as though all earlier ones had been applied.
+    Each batch is checked as though all earlier ones had been applied.
     """
     changes = read_table(spark, data_dir, "staged_changes")
     return merge_conflicts(changes, read_table(spark, data_dir, "employees"), KEY, "batch_id")

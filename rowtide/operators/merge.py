@@ -73,7 +73,7 @@ class Merge:
     """How source rows (``s``) change the target rows (``t``) that have the same key.
 
     By default a matched target row takes every source value, nulls included, and an unmatched
-    source row is inserted. A null key matches nothing, and each stored copy of a key is judged
+    source row is inserted. A null key matches nothing, and each stored copy of a key is treated
     on its own. The conditions are SQL expressions.
 
     :param update_if: a matched row is updated only if this holds for ``t`` and ``s``.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_minute
 from rowtide.operators.ordered import with_previous, with_row_index
+from rowtide.plans.staging import stored
 from rowtide.sources.base import DEFAULT_BATCH_LIMIT
 from rowtide.sources.envelope import LOG_ORDER
 
@@ -111,7 +112,8 @@ def unread_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
     stretches = positions.groupBy("partition_id", "stretch").agg(
         F.count("*").alias("messages"), F.min("msg_time").alias("oldest")
     )
-    committed = read_positions(commits).select("*", _stretch("next_offset"))
+    # Once they are stored, Spark knows how few the positions are and need not shuffle the topic.
+    committed = stored(read_positions(commits).select("*", _stretch("next_offset")), "positions")
 
     # A group is behind by everything in the partitions where it has never committed.
     partitions = messages.agg(F.collect_set("partition_id")).scalar()
