@@ -79,7 +79,10 @@ class NewestRecords:
         return Consumer(aggregated, _StateOnly(), self.checkpoint)
 
     def read(self) -> DataFrame:
-        """The records as of the last finished batch, each with its message's position."""
+        """The records as of the last finished batch, each with its message's position.
+
+        Spark's state reader cannot open a checkpoint whose path has a space in it.
+        """
         spark = self.checkpoint.spark
         schema = T.StructType([*self.decoder.schema, *(ENVELOPE[name] for name in LOG_ORDER)])
         if not (self.checkpoint / "commits").names():

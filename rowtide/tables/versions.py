@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -44,6 +45,10 @@ class Folder(NamedTuple):
     def partition(self) -> str:
         return f"PARTITION ({WRITE_ID} = '{self.write_id}', {BUCKET} = {self.bucket})"
 
+    def partition_in(self, root: SharedPath) -> str:
+        location = root / f"{WRITE_ID}={self.write_id}" / f"{BUCKET}={self.bucket}"
+        return f"{self.partition} LOCATION {text_literal(str(location))}"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -149,7 +154,7 @@ class Versions:
     def _root(self) -> SharedPath:
         """Where the catalog puts the storage table by default."""
         if self._spark.catalog.databaseExists(self._view.parent):
-            parent = self._spark.catalog.getDatabase(self._view.parent).locationUri
+            parent = unquote(self._spark.catalog.getDatabase(self._view.parent).locationUri)
         else:
             warehouse = self._spark.conf.get("spark.sql.warehouse.dir")
             parent = f"{warehouse}/{self._view.namespace.lower()}.db"
@@ -185,7 +190,7 @@ class Versions:
 
     def _show(self, version: Version, added: set[Folder]) -> None:
         if added:
-            partitions = " ".join(folder.partition for folder in added)
+            partitions = " ".join(folder.partition_in(self._root) for folder in added)
             self._spark.sql(f"ALTER TABLE {self._storage} ADD IF NOT EXISTS {partitions}")
         exists = self._shown is not None or self._spark.catalog.tableExists(str(self._view))
         verb = "ALTER" if exists else "CREATE"

@@ -92,6 +92,17 @@ def test_added_columns_are_null_in_stored_rows(absent_table, frame):
     assert rows_of(absent_table.read()) == [("a", 1, None)]
 
 
+def test_a_location_may_need_escaping(spark, space, upsert, tmp_path):
+    location, namespace = tmp_path / "my tables", f"{space.namespace}_elsewhere"
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{location}'")
+    table = BucketedTable(spark, TableName("spark_catalog", namespace, "pairs"), KEYS)
+    table.create(PAIR_DECODER.schema)
+    upsert(table, [("a", 1)])
+    assert rows_of(table.read()) == [("a", 1)]
+    table.drop()
+    assert list(tmp_path.rglob("*")) == [location]
+
+
 def test_a_preview_has_twenty_rows(four_buckets, capsys):
     four_buckets.preview()
     assert "only showing top 20 rows" in capsys.readouterr().out
