@@ -14,7 +14,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -60,14 +59,6 @@ class BpeTokenizer:
         spellings |= {i: token.encode() for token, i in specials.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
-    @classmethod
-    def from_file(cls, spark: SparkSession, name: str, folder: str | None = None) -> Self:
-        """Read the file ``name`` in a local or remote ``folder``, by default ``$TOKENIZER_DIR``."""
-        folder = folder or os.environ.get("TOKENIZER_DIR")
-        if not folder:
-            raise ValueError("name the folder of the tokenizer files, or set TOKENIZER_DIR")
-        return cls(read_settings_file(spark, f"{folder}/{name}"))
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = [pa.array(self._words(text), pa.binary()) for text in texts.to_pylist()]
         coded = pa.chunked_array(words, pa.binary()).combine_chunks().dictionary_encode()
@@ -102,6 +93,14 @@ class BpeTokenizer:
         return pc.coalesce(specials, pa.ListArray.from_arrays(offsets, tokens.astype(np.int32)))
 
 
+def load_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> BpeTokenizer:
+    """Read the file ``name`` in a local or remote ``folder``, by default ``$TOKENIZER_DIR``."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("name the folder of the tokenizer files, or set TOKENIZER_DIR")
+    return BpeTokenizer(read_settings_file(spark, f"{folder}/{name}"))
+
+
 def encode(text: Column | str, tokenizer: BpeTokenizer) -> Column:
     """The token ids of ``text``, as an array of integers."""
     return map_texts(text, tokenizer.encode, "array<int>")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.attention import GatedAttention
-from rowtide.llm.bpe import BpeTokenizer, round_trip
+from rowtide.llm.bpe import load_tokenizer, round_trip
 from rowtide.llm.chat import chat_windows, read_back
 from rowtide.llm.decontamination import benchmark_hits
 from rowtide.llm.exact_dedup import exact_copies
@@ -95,7 +95,7 @@ def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, with their number and digests of them and their decoding."""
-    tokenizer = BpeTokenizer.from_file(docs.sparkSession, TOKENIZER_FILE, tokenizer_dir)
+    tokenizer = load_tokenizer(docs.sparkSession, TOKENIZER_FILE, tokenizer_dir)
     return round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -114,7 +114,7 @@ def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_report(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations as training windows, and digest what can be read back from them."""
-    tokenizer = BpeTokenizer.from_file(turns.sparkSession, TOKENIZER_FILE, tokenizer_dir)
+    tokenizer = load_tokenizer(turns.sparkSession, TOKENIZER_FILE, tokenizer_dir)
     return read_back(chat_windows(turns, tokenizer))
 
 
