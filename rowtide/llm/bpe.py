@@ -73,7 +73,8 @@ class BpeTokenizer:
         spellings = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         known_before = offsets_of(spellings.is_valid().to_numpy(zero_copy_only=False))
         offsets = known_before[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())]
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, spellings.drop_null()), self._joint)
+        per_text = pa.ListArray.from_arrays(offsets, spellings.drop_null())
+        texts = pc.binary_join(per_text, self._joint)
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def _words(self, text: str) -> list[str | bytes]:

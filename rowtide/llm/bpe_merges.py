@@ -95,7 +95,7 @@ class Merges:
         return symbols.reshape(rows.shape)
 
     def _trees(self, rows: np.ndarray) -> np.ndarray:
-        """One tree per row, with its root at 1 and the children of ``n`` at ``2n`` and ``2n + 1``."""
+        """One tree per row: the root at 1, and the children of ``n`` at ``2n`` and ``2n + 1``."""
         width = rows.shape[1]
         ranks = self._ranks(rows.ravel(), np.roll(rows.ravel(), -1)).reshape(rows.shape)
         trees = np.zeros((len(rows), 2 * width), np.int64)

@@ -19,7 +19,7 @@ from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -58,7 +58,9 @@ class WindowBudget:
         if self.tokens < 1 or not 0 <= self.history_turns < self.section_turns:
             raise ValueError("a window needs tokens, and a section more turns than the history")
 
-    def spans(self, tokens: Sequence[int], start: int, system: bool) -> Iterator[tuple[list, range]]:
+    def spans(
+        self, tokens: Sequence[int], start: int, system: bool
+    ) -> Iterator[tuple[list, range]]:
         """The context and the new turns of each window, for the turns from ``start`` on."""
         before = [0, *accumulate(tokens)]
         while start < len(tokens):
@@ -79,14 +81,14 @@ def chat_windows(
 ) -> DataFrame:
     """One row per window of the conversations in ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A window has ``conv_id``, the ``formatted`` text, its ``n_tokens`` and its ``loss_spans`` in code
-    points with exclusive ends. Its first ``n_context`` turns are repeats, and ``first_turn`` counts
-    the conversation's turns before its new ones. ``whole`` promises that there is no other window.
+    A window has ``conv_id``, the ``formatted`` text, its ``n_tokens`` and its ``loss_spans`` in
+    code points with exclusive ends. Its first ``n_context`` turns are repeats, and ``first_turn``
+    counts the conversation's turns before its new ones. ``whole`` promises that it is the only one.
 
     The system turn is a first turn with that role. No turn is cut or dropped, so a window exceeds
     the budget if a single turn does beside the system turn. Null roles and texts are empty, a null
-    ``conv_id`` is one conversation, and a null ``turn`` comes first. Tied turns go by role and text,
-    and a repeated row is said twice. Other columns are ignored, and no turns give no windows.
+    ``conv_id`` is one conversation, and a null ``turn`` comes first. Tied turns go by role and
+    text, and a repeated row is said twice. Other columns are ignored, and no turns give no windows.
     """
     said = [F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")]
     ordered = F.sort_array(F.collect_list(F.struct("reason", "turn", "role", "text")))
@@ -100,7 +102,8 @@ def chat_windows(
     schema = _with_conv_id(turns, _WINDOW_COLUMNS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["bytes"].to_numpy())):
+        parts = (batch[rows] for batch in batches for rows in slices(batch["bytes"].to_numpy()))
+        for part in parts:
             counts = iter(tokenizer.encode(part["piece"].flatten()).value_lengths().to_pylist())
             windows = [
                 window
@@ -120,18 +123,21 @@ def read_back(windows: DataFrame) -> DataFrame:
     ``formatted_chars`` all windows. A digest can only be made in order, so the windows of a
     conversation that has several are brought together and streamed through it.
     """
+
+    def line(turn: Column) -> Column:
+        return F.format_string("%s\n%s\n", turn["role"], turn["text"])
+
+    def target(span: Column) -> Column:
+        return F.substr("formatted", span["start"] + 1, span["end"] - span["start"])
+
     turns = F.filter(template.parsed(F.col("formatted")), lambda _, i: i >= F.col("n_context"))
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
-    targets = F.transform(
-        "loss_spans", lambda span: F.substr("formatted", span["start"] + 1, span["end"] - span["start"])
-    )
     parts = windows.withColumn("turns", turns).select(
         "conv_id",
         "first_turn",
         "whole",
         F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("lines"),
-        template.unescaped(F.array_join(targets, "")).alias("loss"),
+        F.array_join(F.transform("turns", line), "").alias("lines"),
+        template.unescaped(F.array_join(F.transform("loss_spans", target), "")).alias("loss"),
         F.length("formatted").alias("formatted_chars"),
     )
     schema = _with_conv_id(windows, _DIGEST_COLUMNS)

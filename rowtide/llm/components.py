@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     ends = links.toDF("a", "b").where("a != b")
     # From here on, every link points from the larger node to the smaller.
-    links = store(ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "to").distinct())
+    links = store(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS to").distinct())
     while True:
         both_ways = links.union(links.select("to", "node"))
         nodes = store(_neighbourhoods(both_ways))

@@ -93,10 +93,10 @@ TEMPLATES = (
     _named("CC0-1.0", "CC0 1.0", "CC0"),
     *(
         template
-        for license, kind, version in _GNU_FAMILY
+        for spdx, kind, version in _GNU_FAMILY
         for template in (
-            LicenseTemplate(license, _GNU.format(kind=kind, version=version), f"{kind} {version}"),
-            _named(license, f"the GNU {kind} Public License, version {version}", f"{kind} {version}"),
+            LicenseTemplate(spdx, _GNU.format(kind=kind, version=version), f"{kind} {version}"),
+            _named(spdx, f"the GNU {kind} Public License, version {version}", f"{kind} {version}"),
         )
     ),
     *(

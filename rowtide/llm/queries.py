@@ -83,9 +83,9 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     by a shard, so ``grown_shard`` is null.
     """
     docs = read_table(spark, data_dir, "documents")
-    return assign_shards(docs, SHARD_DIMENSIONS, shards=SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    plan = assign_shards(docs, SHARD_DIMENSIONS, shards=SHARDS)
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return plan.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> GatedAttention:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's licenses, the best coverage, and its notices as ``license:start:end``."""
+    """List each document's licenses, its best coverage, and notices as ``license:start:end``."""
     spans = F.transform("notices", lambda n: F.concat_ws(":", n["license"], n["start"], n["end"]))
     return find_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -116,7 +116,8 @@ def _place(
     heavy = docs.groupBy("hash").agg(F.sum("size").alias("weight"), F.min("point").alias("centre"))
     heavy = store(heavy.where(F.col("weight") > heaviest).drop("weight"))
     heavy = broadcast_if_small(heavy, heavy.count() * (48 + 8 * len(axes)))
-    docs = docs.join(heavy, "hash", "left").withColumn("part", F.nvl2("centre", "number", F.lit(-1)))
+    # Each document of a heavy group is a point of its own.
+    docs = docs.join(heavy, "hash", "left").withColumn("part", F.expr("nvl2(centre, number, -1)"))
     points = docs.groupBy("hash", "part").agg(
         F.sum("size").alias("weight"),
         F.min(F.coalesce("centre", "point")).alias("point"),

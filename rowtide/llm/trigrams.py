@@ -45,7 +45,7 @@ def trigrams_in(query: Query) -> set[bytes]:
 
 
 class TrigramIndex:
-    """For each of the given trigrams, its postings: the sorted numbers of the texts that hold it."""
+    """The postings of each given trigram: the sorted numbers of the texts that hold it."""
 
     def __init__(self, texts: Sequence[bytes], trigrams: Iterable[bytes]) -> None:
         self._all_texts = np.arange(len(texts))

@@ -91,7 +91,8 @@ def test_spans_cover_each_turn_once_and_fill_the_budget(tokens, system, limit):
 def test_no_control_string_survives_escaping(frame):
     escaped = chat_template.escaped(F.col("text"))
     texts = frame([(text,) for text in TRICKY], "text string")
-    for text, safe, again in texts.select("text", escaped, chat_template.unescaped(escaped)).collect():
+    rows = texts.select("text", escaped, chat_template.unescaped(escaped)).collect()
+    for text, safe, again in rows:
         assert again == text
         assert not any(control in safe for control in chat_template.CONTROL_STRINGS)
 

@@ -77,12 +77,12 @@ def test_repeated_and_neighbouring_notices_are_all_found(scan):
         "Licensed under the GNU General Public License, version 9. All the " + prose(1) + " rights",
     )
     assert repeated == [("MIT", "Licensed under the MIT License", 1.0)] * 500
-    assert [name for name, _, _ in mixed] == ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0", "MIT"]
+    assert [n[0] for n in mixed] == ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0", "MIT"]
     assert unknown == []
 
 
 def test_a_tie_goes_to_the_earlier_template(scan):
-    twins = [LicenseTemplate("first", "do as you like"), LicenseTemplate("second", "Do as you like")]
+    twins = [LicenseTemplate(name, "Do as you like") for name in ("first", "second")]
     assert scan("do as you like", templates=twins) == [[("first", "do as you like", 1.0)]]
 
 
@@ -102,8 +102,9 @@ def test_the_report_agrees_with_a_search_for_the_names(spark, sample_dir, sample
         "MIT": "the mit license",
     }
     expected = [
-        (doc_id, ",".join(k for k, name in names.items() if name in " ".join(benchmark_words(text))))
+        (doc_id, ",".join(k for k, name in names.items() if name in words))
         for doc_id, text in sample("documents", "doc_id", "text")
+        for words in [" ".join(benchmark_words(text))]
     ]
     assert any(licenses for _, licenses in expected)
     report = license_report(spark, sample_dir)

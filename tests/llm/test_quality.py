@@ -48,7 +48,8 @@ def test_attention_finds_the_passage_that_spoils_a_document(docs, frame):
 
 
 def test_odd_documents_and_labels(docs, frame):
-    labels = [(1, 0), (2, 0), (4, 1), (4, 0), (5, 1), (5, 1), (6, None), (None, 1), (-7, 1), (99, 0)]
+    labels = [(1, 0), (2, 0), (4, 1), (4, 0), (5, 1), (5, 1), (-7, 1)]
+    labels += [(6, None), (None, 1), (99, 0)]
     model = fit_quality_model(docs(ODD_DOCUMENTS), frame(labels, LABELS))
     rows = score_quality(docs(ODD_DOCUMENTS), model).collect()
     assert [row.doc_id for row in rows] == [doc_id for doc_id, _ in ODD_DOCUMENTS]

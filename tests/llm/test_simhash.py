@@ -78,7 +78,8 @@ def test_a_dense_cluster_loses_no_pair(spark, frame, distance, max_bucket):
     expected = {(a, b) for a, b in pairs if ((a ^ b) & UNSIGNED).bit_count() <= distance}
     with scratch_tables(spark, "pairs") as store:
         prints = frame([(value,) for value in values], "fingerprint long")
-        assert set(map(tuple, near_pairs(prints, distance, store, max_bucket).collect())) == expected
+        found = near_pairs(prints, distance, store, max_bucket).collect()
+    assert set(map(tuple, found)) == expected
 
 
 def test_components_of_a_chain_a_star_and_a_cycle(spark, frame):
