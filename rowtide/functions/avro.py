@@ -26,13 +26,18 @@ class SchemaError(ValueError):
 def parse_schema(text: str) -> T.StructType:
     """The columns that the record schema in ``text`` describes."""
     try:
-        return _record(json.loads(text), "schema")
+        # No number matters here, and unlike an int, a float can be read from any number of digits.
+        return _record(json.loads(text, parse_int=float, parse_constant=_refuse), "schema")
     except json.JSONDecodeError as error:
         raise SchemaError(f"the file is not JSON: {error}") from None
     except RecursionError:
         raise SchemaError("the schema is nested too deeply") from None
 
 
+def _refuse(constant: str) -> None:
+    raise SchemaError(f"the file is not JSON: {constant} is no JSON value")
+
+
 def _part(node: Any, name: str, kinds: type | tuple[type, ...], where: str) -> Any:
     if not isinstance(node, dict) or not isinstance(node.get(name), kinds):
         raise SchemaError(f'{where} has no usable "{name}"')

@@ -72,8 +72,7 @@ def typed_record(members: Column, schema: T.StructType, spelling: Spelling) -> C
 
 
 def _fraction(value: Column, spelling: Spelling) -> Column:
-    # The parser hands over a number beyond the double range as "Infinity", quotes included.
-    number = F.when(value.rlike(r'^[-\d"]'), F.btrim(value, F.lit('"')))
+    number = F.when(value.rlike(r"^[-\d]"), value)
     if spelling.quoted_non_finite:
         return number.when(value.rlike(_NON_FINITE), F.ltrim(value))
     return number

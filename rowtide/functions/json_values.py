@@ -6,6 +6,9 @@ quote before parsing. After a closing quote that is plain white space; after an
 makes the string start with a space, which no other JSON value does. A *marked value* is thus the
 text of one JSON value whose first character tells its kind. Objects and arrays stay marked
 inside, so they can be taken apart in the same way, and :func:`as_text` takes the spaces out again.
+
+The parser would also pass a fraction through a double. So :func:`marked` puts it in quotes, with no
+space, and it arrives with the digits that were sent.
 """
 
 from __future__ import annotations
@@ -26,6 +29,14 @@ _PARSER_OPTIONS = {
     **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+# From the end of the last match, over strings, integers and all else, to the next fraction.
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
+_QUOTED_FRACTION = r'"(-?\d[\d.eE+-]*+)"'
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
@@ -37,15 +48,42 @@ def marked(text: Column) -> Column:
     # A quote written as a Unicode escape has to get its space too.
     plain_quotes = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"')
     spelled_out = F.when(text.contains(r"\u0022"), plain_quotes).otherwise(text)
-    return F.replace(spelled_out, F.lit('"'), F.lit('" '))
+    spaced = F.replace(spelled_out, F.lit('"'), F.lit('" '))
+    quoted_fractions = F.regexp_replace(spaced, _UP_TO_FRACTION, '$1"$2"')
+    return F.when(text.rlike(_MAY_HOLD_FRACTION), quoted_fractions).otherwise(spaced)
 
 
 def as_text(value: Column) -> Column:
     """A marked string as it was sent, and any other marked value as compact JSON."""
-    unmarked = F.when(value.startswith(" "), F.substr(value, F.lit(2))).otherwise(value)
+    bare_fractions = F.regexp_replace(value, _QUOTED_FRACTION, "$1")
+    unmarked = F.when(value.startswith(" "), F.substr(value, F.lit(2))).otherwise(bare_fractions)
     return F.replace(unmarked, F.lit('" '), F.lit('"'))
 
 
+def may_be_respelled(text: Column) -> Column:
+    """Whether a member that was read as text, without marking, may have been or held a fraction."""
+    return text.rlike(r'^(?:[\[{"]|-?\d++\.\d)').eqNullSafe(True)
+
+
+def integer_meant(value: Column, data_type: T.DataType) -> Column:
+    """A marked string of digits, or a number with a whole value, if it fits ``data_type``.
+
+    The decimal point is moved within the digits as they were sent, so nothing is ever rounded.
+    """
+    pattern = r"^(-?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?\z"
+    sign, whole, fraction, exponent = (F.regexp_extract(value, pattern, i) for i in range(1, 5))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    zeros = shift + F.length(whole) - F.length(digits)
+    return (
+        F.when(value.rlike(r"^ -?\d+\z"), F.ltrim(value))
+        .when(whole == "", None)
+        .when(digits == "", "0")
+        .when(zeros.between(0, 19), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
+        .try_cast(data_type)
+    )
+
+
 def as_integer(value: Column, data_type: T.DataType | str = "bigint") -> Column:
     """A marked integer literal that fits ``data_type``, else null."""
     return F.when(~value.startswith(" "), value.try_cast(data_type))

@@ -93,16 +93,19 @@ def encode(records: DataFrame, topic: str) -> DataFrame:
 def _decoding_steps(schema: T.StructType, spelling: Spelling) -> tuple[Column, ...]:
     """The columns that lead from ``msg_value`` to ``_record`` and its fault, one after another.
 
-    A flat schema is parsed straight to its types, and only the payloads that fail at that are
-    inspected member by member.
+    A flat schema is parsed straight to its types, and only the payloads that fail at that, or may
+    have a fraction in a text field, are inspected member by member.
     """
     text, direct = F.col("msg_value").cast("string"), F.col("_direct")
     record, first_pass = typed_record(F.col("_members"), schema, spelling), []
     if all(isinstance(field.dataType, _DIRECT_TYPES) for field in schema):
         first_pass = [json_values.parse_object(text, schema).alias("_direct")]
         as_parsed = F.struct(*[direct[name].alias(name) for name in schema.names])
-        record = F.when(json_values.is_whole(direct), as_parsed).otherwise(record)
-        text = direct[UNPARSED]
+        texts = [direct[field.name] for field in schema if field.dataType == T.StringType()]
+        doubts = [~json_values.is_whole(direct), *map(json_values.may_be_respelled, texts)]
+        first_pass.append(reduce(or_, doubts).alias("_doubtful"))
+        record = F.when(F.col("_doubtful"), record).otherwise(as_parsed)
+        text = F.when(F.col("_doubtful"), text)
     members = json_values.named_members(json_values.marked(text), schema.names)
     return *first_pass, members.alias("_members"), record.alias("_record"), _fault(schema.names)
 

@@ -109,14 +109,13 @@ def unread_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
     message by message.
     """
     positions = messages.select(*LOG_ORDER, _stretch("msg_offset"))
-    stretches = positions.groupBy("partition_id", "stretch").agg(
-        F.count("*").alias("messages"), F.min("msg_time").alias("oldest")
-    )
+    totals = F.count("*").alias("messages"), F.min("msg_time").alias("oldest")
+    stretches = stored(positions.groupBy("partition_id", "stretch").agg(*totals), "stretches")
     # Once they are stored, Spark knows how few the positions are and need not shuffle the topic.
     committed = stored(read_positions(commits).select("*", _stretch("next_offset")), "positions")
 
     # A group is behind by everything in the partitions where it has never committed.
-    partitions = messages.agg(F.collect_set("partition_id")).scalar()
+    partitions = stretches.agg(F.collect_set("partition_id")).scalar()
     uncommitted = (
         committed.select("consumer_group")
         .distinct()

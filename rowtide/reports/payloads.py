@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from rowtide.functions.columns import quoted
 from rowtide.operators.codec import FAULT, Decoder
 from rowtide.plans.staging import stored
 from rowtide.reports.schemas import table_columns
-from rowtide.sources.envelope import MESSAGE_ID
+from rowtide.sources.envelope import LOG_ORDER, MESSAGE_ID
 
 _LONGS = ["int", "long"]
 _INTEGERS = [*_LONGS, "big_integer"]
@@ -44,9 +46,6 @@ _COLUMN_TYPES = {
     "array": ["array"],
 }
 
-# Room for every 64-bit integer, and as many fraction digits as are left.
-_EXACT_NUMBER = T.DecimalType(38, 19)
-
 
 def draft_schema(messages: DataFrame) -> DataFrame:
     """For each topic and top-level member, the narrowest Avro type that holds all its values."""
@@ -124,39 +123,52 @@ def mistyped_integers(messages: DataFrame, decoder: Decoder, key: str) -> DataFr
     ``recovered`` is the integer that was meant, if the value is only quoted or written with a
     zero fraction and fits the field. Only messages that the decoder flags are parsed again.
     """
-    fields = [f for f in decoder.schema if isinstance(f.dataType, (T.IntegerType, T.LongType))]
-    names = [field.name for field in fields]
-    text = F.col("msg_value").cast("string")
-    as_decimals = T.StructType([T.StructField(name, _EXACT_NUMBER) for name in names])
+    fields = _integer_fields(decoder)
 
     def finding(field: T.StructField) -> Column:
-        member = json_values.member(F.col("_members"), field.name)
-        lost = member.isNotNull() & F.col(quoted(field.name)).isNull()
-        meant = _integer_meant(member, F.col("_exact")[field.name], field.dataType)
-        return F.when(lost, F.struct(F.lit(field.name).alias("field_name"), meant))
+        meant = _meant(field).cast("bigint").alias("recovered")
+        return F.when(_is_lost(field), F.struct(F.lit(field.name).alias("field_name"), meant))
 
     return (
-        decoder.only(*dict.fromkeys([key, *names]))
-        .decode(messages, [*MESSAGE_ID, "msg_value", FAULT])
-        .where(F.col(FAULT) == "mistyped")
-        .withColumn("_members", json_values.named_members(json_values.marked(text), names))
-        .withColumn("_exact", json_values.parse_object(text, as_decimals))
+        _mistyped(messages, decoder.only(*dict.fromkeys([key, *(field.name for field in fields)])))
         .select("*", F.inline(F.array_compact(F.array(*map(finding, fields)))))
         .select(*MESSAGE_ID, "field_name", quoted(key), "recovered")
     )
 
 
-def _integer_meant(member: Column, exact: Column, data_type: T.DataType) -> Column:
-    # The member's text has been through a double, so the digits have to come from the decimal.
-    is_whole = (exact % 1 == 0) & (exact.cast("double") == member.try_cast("double"))
+def repaired_records(messages: DataFrame, decoder: Decoder) -> DataFrame:
+    """The records of the mistyped messages whose lost values can all be recovered, with them."""
+    recovered = {field.name: _meant(field) for field in _integer_fields(decoder)}
+    columns = [*LOG_ORDER, *map(quoted, decoder.schema.names)]
+    whole = F.when(~reduce(or_, map(_is_lost, decoder.schema)), F.array(F.struct(*columns)))
+    # Unlike a filter, `inline` is not pushed down to where it would parse again.
+    return _mistyped(messages, decoder).withColumns(recovered).select(F.inline(whole))
+
+
+def _integer_fields(decoder: Decoder) -> list[T.StructField]:
+    return [f for f in decoder.schema if isinstance(f.dataType, (T.IntegerType, T.LongType))]
+
+
+def _mistyped(messages: DataFrame, decoder: Decoder) -> DataFrame:
+    """The records that the decoder flags, with their payload's ``_members``."""
+    document = json_values.marked(F.col("msg_value").cast("string"))
     return (
-        F.when(member.rlike(r"^ -?\d+\z"), F.ltrim(member).try_cast(data_type))
-        .when((json_values.kind(member) == "fraction") & is_whole, exact.try_cast(data_type))
-        .cast("bigint")
-        .alias("recovered")
+        decoder.decode(messages, [*LOG_ORDER, "msg_value", FAULT])
+        .where(F.col(FAULT) == "mistyped")
+        .withColumn("_members", json_values.named_members(document, decoder.schema.names))
     )
 
 
+def _is_lost(field: T.StructField) -> Column:
+    sent = json_values.member(F.col("_members"), field.name)
+    return sent.isNotNull() & F.col(quoted(field.name)).isNull()
+
+
+def _meant(field: T.StructField) -> Column:
+    sent = json_values.member(F.col("_members"), field.name)
+    return json_values.integer_meant(sent, field.dataType)
+
+
 def _members() -> Column:
     return json_values.all_members(json_values.marked(F.col("msg_value").cast("string")))
 

@@ -11,8 +11,9 @@ from rowtide.functions.avro import SchemaError
 from rowtide.functions.json_types import Spelling
 from rowtide.operators.codec import FAULT, Decoder, encode
 from rowtide.plans.staging import small_frame
+from rowtide.reports.payloads import mistyped_integers
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.pairs import PAIR, messages
+from tests.support.pairs import PAIR, PAIR_DECODER, messages
 
 OUTCOMES = {
     b'{"k": "a", "v": 1}': ("a", 1, None),
@@ -22,6 +23,12 @@ OUTCOMES = {
     b'{"K": "a", "v": 1}': (None, 1, None),
     b'{"k": 7, "v": 1}': ("7", 1, None),
     b'{"k": {"z": "1", "a": [true]}, "v": 1}': ('{"z":"1","a":[true]}', 1, None),
+    b'{"k": 1e400}': ("1e400", None, None),
+    b'{"k": 12345678901234567890.1}': ("12345678901234567890.1", None, None),
+    b'{"k": [0.00010, -2E+3, 4, "\\":5.0,"]}': ('[0.00010,-2E+3,4,"\\":5.0,"]', None, None),
+    b'{"k": "[1.50]", "other": 1.5}': ("[1.50]", None, None),
+    b'{"k": 01.5}': (None, None, "unreadable"),
+    b'{"k": 1.5, 2.5: 1}': (None, None, "unreadable"),
     b'{"k": "a", "k": "b", "v": 1}': ("b", 1, None),
     b'{"k": "a", "v": "x", "v": 2}': ("a", 2, None),
     b'{"k": "a", "v": 1} and more': ("a", 1, None),
@@ -62,6 +69,22 @@ def test_an_oversized_member_spoils_no_other(spark):
     assert decoded(spark, PAIR, payloads) == [("a", None), ("b", None)]
 
 
+def test_a_number_is_recovered_without_rounding(spark):
+    meant = {
+        b"7.0": 7,
+        b"-0.07e2": -7,
+        b"0e99999999999": 0,
+        b"7." + b"0" * 60: 7,
+        b"6.99999999999999999999": None,
+        b"7.00000000000000000001": None,
+        b"1e99999999999": None,
+        b"3e9": None,
+    }
+    payloads = messages(spark, [b'{"v": %b}' % literal for literal in meant])
+    found = mistyped_integers(payloads, PAIR_DECODER, "k").select("msg_offset", "recovered")
+    assert_same_rows(found, enumerate(meant.values()))
+
+
 def test_a_mistyped_part_is_null_while_its_siblings_stay(spark):
     payload = b'{"r": {"a": "x", "b": 2}, "l": [1, "2", null], "m": {"p": 1, "q": []}, "s": 3}'
     columns = "r struct<a: int, b: int>, l array<int>, m map<string, int>, s struct<a: int>"
