@@ -37,6 +37,7 @@ def parser() -> ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data-dir", required=True, help="the folder of the feed's Parquet tables")
     run.add_argument("--output", help="a new folder for the whole result; default: print some rows")
+    run.add_argument("--batch-limit", type=int, help="the most messages in a batch of a stream")
     return root
 
 
@@ -44,6 +45,7 @@ def _consume_arguments(command: ArgumentParser) -> None:
     _broker_arguments(command)
     _table_arguments(command)
     add = command.add_argument_group("job").add_argument
+    add("--name", help="the name of the application and its query; default: the table's")
     add("--schema-file", required=True, help="the Avro record schema; a local path or a URI")
     add("--template", "--mergeQuery", required=True, help="the SQL file that applies a batch")
     add("--checkpoint", required=True, help="a shared folder for the job's progress")
@@ -63,12 +65,11 @@ def _consume_arguments(command: ArgumentParser) -> None:
     )
     add("--trigger", "--minSyncInterval", default=DEFAULT_TRIGGER, help="default: %(default)s")
     add("--until-caught-up", action="store_true", help="apply what is there now, then exit")
-    add("--key", nargs="+", default=(), help="the columns that the template matches on")
+    add("--key", nargs="+", default=(), help="what the template matches on; default: the table's")
     add(
         "--per-key",
         choices=commands.REDUCTIONS,
-        default="last",
-        help="which of a batch's records of one key the template gets; default: %(default)s",
+        help="which records of one key the template gets; default: last for a merge, else all",
     )
     add("--order-by", nargs="+", default=(), help="fields that order records, before log order")
     add("--avro-times", action="store_true", help="integers are days and microseconds since 1970")
@@ -89,7 +90,7 @@ def _create_arguments(command: ArgumentParser) -> None:
     add = command.add_argument_group("definition").add_argument
     add("--schema-file", required=True, help="the Avro record schema that gives the columns")
     add("--format", help=f"default: {commands.BUCKETED} in {SESSION_CATALOG}, else iceberg")
-    add("--key", nargs="+", default=(), help="the key of a bucketed table")
+    add("--key", nargs="+", default=(), help="the columns that merges will match on")
     add("--partition-by", nargs="+", default=(), help="for other formats: columns or transforms")
     add("--property", type=_setting, nargs="+", default=(), metavar="NAME=VALUE")
     add("--add-columns", action="store_true", help="give an existing table the fields it lacks")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import signal
 from argparse import Namespace
@@ -20,12 +21,14 @@ from rowtide.sources.folder import MessageFolder
 from rowtide.sources.kafka import Kafka
 from rowtide.streaming.consumer import Run
 from rowtide.streaming.job import UpsertJob
+from rowtide.streaming.writers import BY_TEMPLATE
 from rowtide.tables.base import PREVIEW_ROWS, SESSION_CATALOG, Table, TableName
 from rowtide.tables.bucketed import BucketedTable
 from rowtide.tables.catalog import ICEBERG_PLUGIN, CatalogBinding, CatalogTable, Layout, open_table
 
 log = logging.getLogger(__name__)
 
+APPLICATION = "rowtide"
 BUCKETED = "bucketed"
 
 REDUCTIONS = {
@@ -38,8 +41,10 @@ REDUCTIONS = {
 
 def consume(args: Namespace) -> None:
     """Apply a topic's messages to a table, batch by batch, until stopped."""
-    table = _existing_table(args)
+    name = args.name or f"{args.table}-upsert"
+    table = _existing_table(args, name)
     job = UpsertJob(
+        name=name,
         broker=_broker(table.spark, args),
         topic=args.topic,
         schema_file=args.schema_file,
@@ -51,7 +56,7 @@ def consume(args: Namespace) -> None:
         batch_limit=args.batch_limit,
         trigger=None if args.until_caught_up else args.trigger,
         keys=args.key,
-        reduction=REDUCTIONS[args.per_key],
+        reduction=REDUCTIONS.get(args.per_key, BY_TEMPLATE),
         order_by=args.order_by,
         spelling=Spelling(avro_times=args.avro_times),
         quarantine=args.quarantine,
@@ -60,7 +65,6 @@ def consume(args: Namespace) -> None:
     )
     with job.start() as run, _stopping_on_signals(run):
         run.wait()
-    log.info("Stopped after %d messages", run.rows_read)
 
 
 def publish(args: Namespace) -> None:
@@ -76,12 +80,16 @@ def create_table(args: Namespace) -> None:
     if provider == BUCKETED:
         table = BucketedTable(spark, name, args.key)
     else:
-        table = CatalogTable(spark, name, Layout(provider, args.partition_by, dict(args.property)))
+        layout = Layout(provider, args.partition_by, dict(args.property))
+        table = CatalogTable(spark, name, layout.keyed_by(args.key) if args.key else layout)
     schema = Decoder.from_file(spark, args.schema_file).schema
     table.create(schema)
     if args.add_columns:
         table.add_missing_columns(schema)
     log.info("%s is ready", name)
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and name.catalog == SESSION_CATALOG:
+        log.warning("This session has no metastore, so no later command will find %s", name)
 
 
 def drop_table(args: Namespace) -> None:
@@ -104,16 +112,20 @@ def list_jobs(args: Namespace) -> None:
 
 def run_job(args: Namespace) -> None:
     """Run one of the ready-made jobs."""
-    result = all_jobs()[args.job](_session(), args.data_dir)
+    job = all_jobs()[args.job]
+    options = {} if args.batch_limit is None else {"batch_limit": args.batch_limit}
+    if options.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{args.job} takes no batch limit")
+    result = job(_session(), args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(PREVIEW_ROWS)
 
 
-def _session(catalog: CatalogBinding | None = None) -> SparkSession:
+def _session(catalog: CatalogBinding | None = None, name: str = APPLICATION) -> SparkSession:
     settings = catalog.session_settings() if catalog else {}
-    return SparkSession.builder.config(map=settings).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def _catalog(args: Namespace) -> CatalogBinding | None:
@@ -127,8 +139,8 @@ def _table_name(args: Namespace) -> TableName:
     return TableName(args.catalog, args.database, args.table)
 
 
-def _existing_table(args: Namespace) -> Table:
-    table = open_table(_session(_catalog(args)), _table_name(args))
+def _existing_table(args: Namespace, application: str = APPLICATION) -> Table:
+    table = open_table(_session(_catalog(args), application), _table_name(args))
     if not table.exists():
         raise LookupError(f"table {table.name} does not exist; create-table makes it")
     return table

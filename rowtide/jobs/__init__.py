@@ -1,7 +1,8 @@
 """Ready-made jobs for an HR feed.
 
 Each job is a function ``(spark, data_dir) -> DataFrame`` that reads the feed's Parquet tables from
-``data_dir``. Tables and checkpoints go into a new workspace under ``spark.checkpoint.dir``.
+``data_dir``. Tables and checkpoints go into a new workspace under ``spark.checkpoint.dir``. Jobs
+that stream a topic also take a ``batch_limit``, which a backfill of a large log should raise.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ _JOB_MODULES = (
     "recovery",
     "templated",
     "state",
+    "history",
     "merges",
     "lifecycle",
     "publishing",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from rowtide.files import SharedPath
 from rowtide.functions.json_types import Spelling
 from rowtide.operators.codec import Decoder
-from rowtide.sources.archive import ArchivedLog
-from rowtide.sources.base import EARLIEST, Source, tasks_per_batch
-from rowtide.sources.envelope import ALL_TOPICS, ENVELOPE
+from rowtide.operators.ordered import with_row_index
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT, EARLIEST, Source
+from rowtide.sources.envelope import ALL_TOPICS, ENVELOPE, LOG_ORDER
 from rowtide.sources.feed import BatchFeed
-from rowtide.sources.folder import HEADROOM, MessageFolder
+from rowtide.sources.folder import FolderSubscription, MessageFolder
 from rowtide.streaming.commits import COMMIT_COLUMNS
 from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.job import UpsertJob
@@ -31,6 +30,7 @@ KEY = "emp_id"
 KEYS = (KEY,)
 EMPLOYEE_TOPIC = "customers"
 CONSUMER_GROUP = "spark-consumer"
+JOB_NAME = "employee-upsert"
 
 # The order in which staged changes take effect.
 CHANGE_ORDER = ("batch_id", "change_id")
@@ -39,10 +39,6 @@ CHANGE_ORDER = ("batch_id", "change_id")
 FIRST_WEEK = "msg_time < TIMESTAMP '2025-03-10 00:00:00Z'"
 AFTER_FIRST_WEEK = f"NOT {FIRST_WEEK}"
 
-# A backlog is worked off in a few large batches. Each of them touches nearly every bucket of the
-# table, so with a fixed batch size the work would grow with the square of the data.
-BACKLOG_BATCHES = 3
-
 SCHEMAS = Path(__file__).parent / "schemas"
 JOIN_TEMPLATES = Path(__file__).parent / "templates" / "joins"
 STATEMENT_TEMPLATES = Path(__file__).parent / "templates" / "statements"
@@ -75,11 +71,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def archived_log(spark: SparkSession, data_dir: str, topic: str = EMPLOYEE_TOPIC) -> ArchivedLog:
+@dataclass(frozen=True)
+class FolderTopic:
+    """A folder that stands in for a broker, and the topic to read from it."""
+
+    folder: MessageFolder
+    name: str = ALL_TOPICS
+
+    def read(self) -> DataFrame:
+        return self.folder.read(self.name)
+
+
+def archived_log(spark: SparkSession, data_dir: str, topic: str = EMPLOYEE_TOPIC) -> FolderTopic:
     """The retained log of one topic. The employee topic has a table of its own."""
+    tables = SharedPath(spark, data_dir)
     if topic == EMPLOYEE_TOPIC:
-        return ArchivedLog(SharedPath(spark, data_dir) / "employee_messages.parquet")
-    return ArchivedLog(SharedPath(spark, data_dir) / "hr_messages.parquet", topic)
+        return FolderTopic(MessageFolder(tables / "employee_messages.parquet"))
+    return FolderTopic(MessageFolder(tables / "hr_messages.parquet"), topic)
 
 
 def read_messages(spark: SparkSession, data_dir: str, topic: str = EMPLOYEE_TOPIC) -> DataFrame:
@@ -108,24 +116,22 @@ def employee_totals(table: Table) -> Row:
     )
 
 
-@dataclass(frozen=True)
-class FolderTopic:
-    """A folder that stands in for a topic, and the batch limit that suits its backlog."""
-
-    folder: MessageFolder
-    name: str
-    batch_limit: int
-
-    def from_earliest(self) -> Source:
-        return self.folder.subscribe(self.name, EARLIEST, self.batch_limit)
-
-
 class FeedRun(Workspace):
-    """The workspace of one job on the feed in ``data_dir``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, purpose: str) -> None:
+    """The workspace of one job on the feed in ``data_dir``.
+
+    :param batch_limit: the most messages in one batch of any stream that is set up here.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        purpose: str,
+        batch_limit: int = DEFAULT_BATCH_LIMIT,
+    ) -> None:
         super().__init__(spark, purpose)
         self.data_dir = data_dir
+        self.batch_limit = batch_limit
 
     def input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -135,34 +141,36 @@ class FeedRun(Workspace):
         name = "employees" if topic == EMPLOYEE_TOPIC else topic
         return self.table(name, decoder_for(self.spark, topic).schema, keys)
 
-    def employees(self) -> BucketedTable:
+    def employees(self, name: str = "employees") -> BucketedTable:
         """The employees table as it stood before any message or change."""
-        table = self.empty_table()
+        table = self.table(name, decoder_for(self.spark).schema, KEYS)
         table.replace(self.input("employees"))
         return table
 
-    def plain_employees(self) -> CatalogTable:
+    def plain_employees(self, name: str = "employees") -> CatalogTable:
         """The same rows in an ordinary Parquet table, which takes inserts but no merges."""
-        table = CatalogTable(self.spark, self.table_name("employees"), Layout("parquet"))
+        table = CatalogTable(self.spark, self.table_name(name), Layout("parquet"))
         table.create(decoder_for(self.spark).schema)
         table.replace(self.input("employees"))
         return table
 
-    def empty_topic(self, backlog: int, name: str = ALL_TOPICS) -> FolderTopic:
-        """A topic whose segments let all cores work on each batch of ``backlog`` messages."""
-        per_batch = max(1, math.ceil(backlog / BACKLOG_BATCHES))
-        segments = tasks_per_batch(self.spark, per_batch)
-        segment_size = math.ceil(per_batch * HEADROOM / segments)
-        folder = MessageFolder(self.transient("topic"), segment_size)
-        return FolderTopic(folder, name, batch_limit=segments * segment_size)
-
-    def restored_topic(self, topic: str = EMPLOYEE_TOPIC) -> FolderTopic:
-        """A topic that delivers its retained log in log order."""
-        log = archived_log(self.spark, self.data_dir, topic)
-        backlog = log.read().count()
-        restored = self.empty_topic(backlog, log.topic)
-        restored.folder.restore(log.read(), backlog)
-        return restored
+    def empty_topic(self, name: str = ALL_TOPICS) -> FolderTopic:
+        """A topic to which the job itself adds messages."""
+        return FolderTopic(MessageFolder(self.transient("topic")), name)
+
+    def topic(self, name: str = EMPLOYEE_TOPIC) -> FolderTopic:
+        return archived_log(self.spark, self.data_dir, name)
+
+    def subscription(self, topic: FolderTopic) -> FolderSubscription:
+        """A whole topic as a stream, read where it lies and in the order of its files."""
+        return topic.folder.subscribe(topic.name, EARLIEST, self.batch_limit)
+
+    def in_log_order(self) -> BatchFeed:
+        """A sorted copy of the employee topic, for writers that need each message in its turn."""
+        numbered = with_row_index(self.topic().read(), LOG_ORDER, "index", self.transient("sorted"))
+        feed = BatchFeed(self.transient("feed"), ENVELOPE)
+        feed.add(numbered, F.expr(f"index DIV {self.batch_limit:d}"))
+        return feed
 
     def batch_feed(self, rows: DataFrame, label: Column) -> BatchFeed:
         """``rows`` as one batch per value of the integer ``label``."""
@@ -180,7 +188,7 @@ class FeedRun(Workspace):
             topic=topic.name,
             start_at=EARLIEST,
             consumer_group=CONSUMER_GROUP,
-            batch_limit=topic.batch_limit,
+            batch_limit=self.batch_limit,
             schema_file=SCHEMAS / f"{EMPLOYEE_TOPIC}.avsc",
             template=JOIN_TEMPLATES / "upsert.sql",
             table=table,
@@ -194,5 +202,5 @@ class FeedRun(Workspace):
         return Consumer(source, writer, self.checkpoint(), decoder_for(self.spark, topic))
 
     def replay(self, writer: BatchWriter, topic: str = EMPLOYEE_TOPIC) -> None:
-        """Stream a topic's whole retained log to ``writer``, in log order."""
-        self.consumer(self.restored_topic(topic).from_earliest(), writer, topic).catch_up()
+        """Stream a topic's whole retained log to ``writer``."""
+        self.consumer(self.subscription(self.topic(topic)), writer, topic).catch_up()

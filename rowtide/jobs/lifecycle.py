@@ -8,6 +8,7 @@ from rowtide.jobs.feed import KEYS, FeedRun, decoder_for, employee_totals
 from rowtide.operators.per_key import last_per_key
 from rowtide.plans.staging import small_frame
 from rowtide.reports.audits import column_fill
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT
 
 # Of several rows for one employee, the greatest by these columns survives a repair.
 REPAIR_PREFERENCE = ("ts", "employee_name", "department", "state", "salary", "age", "bonus")
@@ -46,17 +47,20 @@ def repair_employee_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with FeedRun(spark, data_dir, "repair") as run:
         table = run.employees()
-        table.replace(last_per_key(table.read(), KEYS, REPAIR_PREFERENCE))
+        newest = last_per_key(table.read(), KEYS, REPAIR_PREFERENCE)
+        table.replace(newest, most_rows=table.state().rows)
         return table.read()
 
 
-def drop_and_rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_and_rebuild_table(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Drop the table, create it anew and replay the whole topic; return its state at each stage.
 
     The replay has a checkpoint of its own and starts at the earliest offsets, so nothing of the old
     table survives.
     """
-    with FeedRun(spark, data_dir, "rebuild") as run:
+    with FeedRun(spark, data_dir, "rebuild", batch_limit) as run:
         table = run.employees()
 
         def observe(stage: str) -> tuple:
@@ -70,7 +74,7 @@ def drop_and_rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
         stages.append(observe("dropped"))
         table.create(decoder_for(spark).schema)
         stages.append(observe("recreated"))
-        run.upsert_job(run.restored_topic(), table).catch_up()
+        run.upsert_job(run.topic(), table).catch_up()
         stages.append(observe("rebuilt"))
 
     columns = "stage string, table_exists boolean, row_count bigint, salary_total bigint"

@@ -7,31 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.jobs.feed import (
-    CHANGE_ORDER,
-    JOIN_TEMPLATES,
-    KEY,
-    KEYS,
-    STATEMENT_TEMPLATES,
-    FeedRun,
-    decoder_for,
-    employee_totals,
-    read_table,
-)
+from rowtide.jobs.feed import CHANGE_ORDER, KEY, KEYS, FeedRun, employee_totals, read_table
 from rowtide.operators.merge import Merge, change_feed
 from rowtide.operators.per_key import already_unique, keyless, last_per_key
 from rowtide.plans.staging import small_frame
 from rowtide.reports.audits import merge_conflicts
 from rowtide.streaming.screening import write_or_set_aside
-from rowtide.streaming.writers import MergeWriter, TemplateWriter
-from rowtide.tables.base import BatchId, TableName
+from rowtide.streaming.writers import MergeWriter
+from rowtide.tables.base import BatchId
 from rowtide.tables.batch_folder import BatchFolder
-from rowtide.tables.catalog import CatalogBinding, CatalogTable
 
 log = logging.getLogger(__name__)
 
-CATALOG_SETTINGS = "spark.rowtide.catalog."
-
 
 def merge_upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the HR system's full extract in a single merge; return the table.
@@ -46,34 +33,6 @@ def merge_upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         return writer.table.read()
 
 
-def external_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the extract by template into a table of an external catalog; return the table.
-
-    ``spark.rowtide.catalog.name``, ``.implementation``, ``.warehouse`` and ``.region`` bind the
-    catalog, and its table format then runs the template's ``MERGE INTO`` itself. Without them
-    nothing can merge natively, so a bucketed table and the template's join form do the same work.
-    """
-    settings = {
-        key.removeprefix(CATALOG_SETTINGS): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(CATALOG_SETTINGS)
-    }
-    with FeedRun(spark, data_dir, "catalog_merge") as run:
-        if settings:
-            catalog = CatalogBinding(**settings)
-            catalog.bind(spark)
-            name = TableName(catalog.name, run.namespace, "employees")
-            table, templates = CatalogTable(spark, name), STATEMENT_TEMPLATES
-            table.create(decoder_for(spark).schema)
-        else:
-            log.warning("%sname is not set; merging into a bucketed table", CATALOG_SETTINGS)
-            table, templates = run.empty_table(), JOIN_TEMPLATES
-        table.replace(run.input("employees"))
-        writer = TemplateWriter(table, templates / "upsert.sql", KEYS, reduction=already_unique)
-        writer.apply(run.input("employee_extract"))
-        return table.read()
-
-
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the merge of the extract as inserted rows and before and after images.
 
@@ -139,7 +98,7 @@ def merge_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         batches = []
         for batch_id, changes in run.staged_changes().batches():
             counts = writer.write(changes, BatchId("backlog", batch_id))
-            effect = counts.inserted, counts.updated, counts.changed, table.version().rows
+            effect = counts.inserted, counts.updated, counts.changed, table.state().rows
             batches.append((batch_id, changes.count(), *effect))
 
     columns = (

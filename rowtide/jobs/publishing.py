@@ -12,8 +12,7 @@ from rowtide.jobs.feed import EMPLOYEE_TOPIC, KEY, KEYS, FeedRun, decoder_for, r
 from rowtide.operators.codec import encode
 from rowtide.operators.merge import Merge, not_older
 from rowtide.operators.per_key import last_per_key
-from rowtide.plans.staging import cached
-from rowtide.sources.base import MOST_TASK_MESSAGES
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT
 from rowtide.sources.envelope import ENVELOPE, LOG_ORDER, MESSAGE_ID
 from rowtide.sources.folder import MessageFolder
 from rowtide.streaming.writers import MergeWriter
@@ -30,7 +29,7 @@ def publish_employee_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``publish`` command sends any Parquet table to brokers or a folder of your own.
     """
     with FeedRun(spark, data_dir, "publish") as run:
-        folder = MessageFolder(run.root / "topic", MOST_TASK_MESSAGES)
+        folder = MessageFolder(run.root / "topic")
         folder.publish(encode(run.input("employee_extract"), EMPLOYEE_TOPIC))
 
         sent = decoder_for(spark).only(KEY).decode(folder.read(), ["topic", "msg_key", "msg_value"])
@@ -38,15 +37,17 @@ def publish_employee_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         return sent.select(KEY, "topic", "msg_key", payload)
 
 
-def publish_consume_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_consume_roundtrip(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Publish the extract and upsert its messages into an empty table, which then equals it.
 
     This checks the whole chain at once: table creation, encoding, streaming, decoding and merging.
     """
-    with FeedRun(spark, data_dir, "publish_consume") as run:
+    with FeedRun(spark, data_dir, "publish_consume", batch_limit) as run:
         table = run.empty_table()
         extract = run.input("employee_extract")
-        topic = run.empty_topic(extract.count(), EMPLOYEE_TOPIC)
+        topic = run.empty_topic(EMPLOYEE_TOPIC)
         topic.folder.publish(encode(extract, topic.name))
         run.upsert_job(topic, table).catch_up()
         log.info("%s holds %d rows", table.name, table.row_count().first().row_count)
@@ -60,26 +61,27 @@ def compact_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     cannot do this, because it goes by the message key and most senders set none.
     """
     with FeedRun(spark, data_dir, "compaction") as run:
-        folder = MessageFolder(run.root / "compacted", MOST_TASK_MESSAGES)
+        folder = MessageFolder(run.root / "compacted")
         named = decoder_for(spark).only(KEY).decode(read_messages(spark, data_dir), ENVELOPE.names)
-        with cached(last_per_key(named, KEYS, LOG_ORDER).drop(KEY)) as last:
-            folder.restore(last)
+        folder.append(last_per_key(named, KEYS, LOG_ORDER))
         size = F.octet_length("msg_value").alias("payload_bytes")
         return folder.read().select(*MESSAGE_ID, "msg_time", size)
 
 
-def stream_replicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replicate_events(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Replicate the events table through a topic, keeping each user's latest event.
 
     Only the schema file and the key differ from the employee jobs.
     """
-    with FeedRun(spark, data_dir, "replicate") as run:
+    with FeedRun(spark, data_dir, "replicate", batch_limit) as run:
         events = run.input("events").withColumn("ts", wall_clock_as_instant("ts"))
-        topic = run.empty_topic(events.count(), "events")
+        topic = run.empty_topic("events")
         topic.folder.publish(encode(events, topic.name))
 
         table = run.empty_table("events", ["user_id"])
         merge = Merge(["user_id"], update_if=not_older(EVENT_ORDER))
         writer = MergeWriter(table, merge, order=EVENT_ORDER, skip_keyless=True)
-        run.consumer(topic.from_earliest(), writer, "events").catch_up()
+        run.consumer(run.subscription(topic), writer, "events").catch_up()
         return table.read().withColumn("ts", instant_as_wall_clock("ts"))

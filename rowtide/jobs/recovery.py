@@ -13,6 +13,7 @@ from rowtide.jobs.feed import (
     CONSUMER_GROUP,
     EMPLOYEE_TOPIC,
     FIRST_WEEK,
+    JOB_NAME,
     JOIN_TEMPLATES,
     KEYS,
     SCHEMAS,
@@ -24,7 +25,7 @@ from rowtide.operators.codec import Decoder
 from rowtide.operators.merge import AmbiguousMatchError, Merge
 from rowtide.plans.staging import small_frame
 from rowtide.reports.offsets import read_positions
-from rowtide.sources.base import EARLIEST, LATEST
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT, EARLIEST, LATEST
 from rowtide.streaming.consumer import BatchFailedError, Consumer
 from rowtide.streaming.metrics import BatchMetrics
 from rowtide.streaming.writers import MergeWriter
@@ -34,41 +35,51 @@ class DrillError(RuntimeError):
     """The failure that a recovery drill causes on purpose."""
 
 
-def stream_upsert_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_crash_restart(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """A drill: crash between table write and checkpoint, restart, and return the table.
 
     The restart is given the unfinished batch again. The table knows that it holds that batch, so
-    not even the rows without a key are doubled.
+    not even the rows without a key are doubled. The drill fails if that replay does not happen.
     """
+    written: list[BatchMetrics] = []
 
-    def crash_in_second_batch(batch: BatchMetrics) -> None:
-        if batch.label == 1:
+    def crash_once(batch: BatchMetrics) -> None:
+        written.append(batch)
+        if len(written) == 1:
             raise DrillError("the batch is in the table, but not yet in the checkpoint")
 
-    with FeedRun(spark, data_dir, "crash_restart") as run:
-        job = run.upsert_job(run.restored_topic(), run.empty_table())
-        _failing_batch(replace(job.consumer(), after_batch=crash_in_second_batch), DrillError)
-        job.catch_up()
+    with FeedRun(spark, data_dir, "crash_restart", batch_limit) as run:
+        job = run.upsert_job(run.topic(), run.empty_table())
+        consumer = replace(job.consumer(), after_batch=crash_once)
+        _failing_batch(consumer, DrillError)
+        consumer.catch_up()
+        attempts = [(batch.label, batch.part) for batch in written]
+        if written and (attempts.count(attempts[0]) != 2 or written[1].counts.affected):
+            raise RuntimeError("the restart did not pass over the unfinished batch")
         return job.table.read()
 
 
-def stream_upsert_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_stop_resume(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Run the upsert three times on one checkpoint; return what each run read and left behind.
 
     The first run finds the first week's messages, the second the rest, the third nothing. The
     later runs ask to start at the topic's end, which the checkpoint overrules.
     """
-    with FeedRun(spark, data_dir, "stop_resume") as run:
+    with FeedRun(spark, data_dir, "stop_resume", batch_limit) as run:
         messages = read_messages(spark, data_dir)
-        topic = run.empty_topic(messages.count())
+        topic = run.empty_topic()
         job = run.upsert_job(topic, run.employees())
 
         def catch_up(run_no: int, start: str) -> tuple:
             return run_no, replace(job, start_at=start).catch_up(), *employee_totals(job.table)
 
-        topic.folder.restore(messages.where(FIRST_WEEK))
+        topic.folder.append(messages.where(FIRST_WEEK))
         runs = [catch_up(1, EARLIEST)]
-        topic.folder.restore(messages.where(AFTER_FIRST_WEEK))
+        topic.folder.append(messages.where(AFTER_FIRST_WEEK))
         runs += [catch_up(2, LATEST), catch_up(3, LATEST)]
 
     columns = (
@@ -78,44 +89,50 @@ def stream_upsert_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, runs, columns)
 
 
-def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_from_latest(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Start a new consumer at the end of the first week, stop it and resume; return its table.
 
     Messages from before its first start are never applied, and none that arrive while it is down
     are missed.
     """
-    with FeedRun(spark, data_dir, "from_latest") as run:
+    with FeedRun(spark, data_dir, "from_latest", batch_limit) as run:
         messages = read_messages(spark, data_dir)
-        topic = run.empty_topic(messages.count())
+        topic = run.empty_topic()
         job = replace(run.upsert_job(topic, run.empty_table()), start_at=LATEST)
 
-        topic.folder.restore(messages.where(FIRST_WEEK))
+        topic.folder.append(messages.where(FIRST_WEEK))
         job.catch_up()
-        topic.folder.restore(messages.where(AFTER_FIRST_WEEK))
+        topic.folder.append(messages.where(AFTER_FIRST_WEEK))
         job.catch_up()
         return job.table.read()
 
 
-def stream_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_from_offsets(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Upsert from the offsets that the consumer group last committed; return the table."""
-    with FeedRun(spark, data_dir, "from_offsets") as run:
+    with FeedRun(spark, data_dir, "from_offsets", batch_limit) as run:
         commits = run.input("offset_commits").where(F.col("consumer_group") == CONSUMER_GROUP)
         # One row per partition. In the start parameter, negative numbers have other meanings.
         positions = read_positions(commits).collect()
         offsets = {row.partition_id: max(row.next_offset, 0) for row in positions}
 
-        job = run.upsert_job(run.restored_topic(), run.employees())
+        job = run.upsert_job(run.topic(), run.employees())
         replace(job, start_at=json.dumps({EMPLOYEE_TOPIC: offsets})).catch_up()
         return job.table.read()
 
 
-def stream_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_schema_upgrade(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Add ``job_title`` to schema, table and template between two runs; return the table."""
-    with FeedRun(spark, data_dir, "schema_upgrade") as run:
+    with FeedRun(spark, data_dir, "schema_upgrade", batch_limit) as run:
         messages = read_messages(spark, data_dir)
-        topic = run.empty_topic(messages.count())
+        topic = run.empty_topic()
         job = run.upsert_job(topic, run.employees())
-        topic.folder.restore(messages.where(FIRST_WEEK))
+        topic.folder.append(messages.where(FIRST_WEEK))
         job.catch_up()
 
         upgraded = replace(
@@ -124,7 +141,7 @@ def stream_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
             template=JOIN_TEMPLATES / "upsert_with_job_title.sql",
         )
         job.table.add_missing_columns(Decoder.from_file(spark, upgraded.schema_file).schema)
-        topic.folder.restore(messages.where(AFTER_FIRST_WEEK))
+        topic.folder.append(messages.where(AFTER_FIRST_WEEK))
         upgraded.catch_up()
         return job.table.read()
 
@@ -144,6 +161,28 @@ def stream_merge_fail_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         return strict.table.read().withColumn("failed_batch_id", F.lit(failed).cast("bigint"))
 
 
+def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the strict merge of staged batches under a name and restart it once; return its log.
+
+    Each run notes its settings, every batch that it finishes, and then its end, or the batch that
+    it fails on with the error and the time spent. That shows an operator where a job is stuck.
+    """
+    entries = []
+    with FeedRun(spark, data_dir, "run_log") as run:
+        strict = MergeWriter(run.employees(), Merge(KEYS), reduction=None)
+        consumer = Consumer(run.staged_changes(), strict, run.checkpoint(), name=JOB_NAME)
+        for run_no in (1, 2):
+            events = []
+            _failing_batch(replace(consumer, journal=events.append), AmbiguousMatchError)
+            entries += [(run_no, entry_no, *event) for entry_no, event in enumerate(events, 1)]
+
+    columns = (
+        "run_no int, entry_no int, job_name string, event string, batch_id bigint,"
+        " record_count bigint, merge_seconds double, error string, settings string"
+    )
+    return small_frame(spark, entries, columns)
+
+
 def _failing_batch(consumer: Consumer, expected: type[Exception]) -> int | None:
     """Catch up, and return the batch that ``expected`` ended the run at. Other errors propagate."""
     try:

@@ -1,4 +1,8 @@
-"""Streams that keep running state or totals."""
+"""Streams that keep running state or totals.
+
+A running aggregation holds only its groups, never a batch of messages. It takes whole files, as
+many at a time as the batch limit suggests.
+"""
 
 from __future__ import annotations
 
@@ -7,51 +11,66 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.jobs.feed import KEY, KEYS, FeedRun, archived_log, decoder_for, read_messages
+from rowtide.jobs.feed import KEY, KEYS, FeedRun, decoder_for, read_messages
 from rowtide.operators.merge import Merge
 from rowtide.operators.per_key import already_unique
 from rowtide.reports.estimates import keys_per_day
 from rowtide.reports.offsets import minute_load
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT
 from rowtide.sources.envelope import ENVELOPE, MESSAGE_ID
 from rowtide.streaming.consumer import Consumer
-from rowtide.streaming.stateful import Aggregated, NewestRecords, retry_filter
+from rowtide.streaming.stateful import (
+    DIGEST,
+    DIGEST_COLUMNS,
+    Aggregated,
+    NewestRecords,
+    RetryFilter,
+)
 from rowtide.streaming.totals import TotalsWriter
 from rowtide.streaming.writers import MergeWriter
 from rowtide.tables.batch_folder import BatchFolder
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_state(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Each employee's record with the greatest ``ts``, kept as stream state without a table.
 
     The state is in the checkpoint and outlives restarts. Log order settles ties, and each record
     comes with the position of its message.
     """
-    with FeedRun(spark, data_dir, "latest_state") as run:
-        newest = NewestRecords(run.checkpoint(), decoder_for(spark), KEYS, version="ts")
-        newest.consumer(archived_log(spark, data_dir)).catch_up()
+    with FeedRun(spark, data_dir, "latest_state", batch_limit) as run:
+        updates = BatchFolder(run.root / "updates")
+        newest = NewestRecords(updates, decoder_for(spark), KEYS, version="ts")
+        newest.consumer(run.subscription(run.topic()), run.checkpoint()).catch_up()
         return newest.read().drop("msg_time")
 
 
-def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_retries(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Copy the topic without its senders' retries; list the messages that are kept.
 
     A retry has the key and payload of an earlier message, byte for byte. It may come days later,
     and would then undo the updates in between. Tombstones are all kept.
     """
-    with FeedRun(spark, data_dir, "drop_retries") as run:
+    with FeedRun(spark, data_dir, "drop_retries", batch_limit) as run:
         kept = BatchFolder(run.root / "kept")
-        retry_filter(run.restored_topic().from_earliest(), kept, run.checkpoint()).catch_up()
+        writer = RetryFilter(run.table("seen", DIGEST_COLUMNS, [DIGEST]), kept)
+        Consumer(run.in_log_order(), writer, run.checkpoint()).catch_up()
         size = F.octet_length("msg_value").alias("payload_bytes")
         return kept.read(ENVELOPE).select(*MESSAGE_ID, "msg_time", size)
 
 
-def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_department_totals(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Headcount and pay per department and state, kept current as upserts move employees.
 
     Each batch adjusts the stored totals by its own records and the rows they replace, so the totals
     are never computed from scratch. A group that becomes empty disappears.
     """
-    with FeedRun(spark, data_dir, "department_totals") as run:
+    with FeedRun(spark, data_dir, "department_totals", batch_limit) as run:
         groups = ["department", "state"]
         decoder = decoder_for(spark).only(KEY, *groups, "salary", "bonus")
         columns = (
@@ -66,23 +85,27 @@ def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             count_column="headcount",
             sum_columns={"salary_total": "salary", "bonus_total": "bonus"},
         )
-        Consumer(run.restored_topic().from_earliest(), writer, run.checkpoint(), decoder).catch_up()
+        Consumer(run.subscription(run.topic()), writer, run.checkpoint(), decoder).catch_up()
         return writer.totals.read()
 
 
-def stream_minute_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_load(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """The topic's messages and bytes per minute, flagging minutes above the default batch limit.
 
     With the default trigger and limit, the consumer falls behind in every flagged minute.
     """
-    with FeedRun(spark, data_dir, "minute_load") as run:
+    with FeedRun(spark, data_dir, "minute_load", batch_limit) as run:
         return _running_aggregate(run, minute_load, group="minute_start")
 
 
-def approx_keys_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_keys_per_day(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Each day's number of messages and estimated number of employees, to size the merges."""
     decoder = decoder_for(spark).only(KEY)
-    with FeedRun(spark, data_dir, "keys_per_day") as run:
+    with FeedRun(spark, data_dir, "keys_per_day", batch_limit) as run:
         return _running_aggregate(
             run, lambda messages: keys_per_day(decoder.decode(messages), KEY), group="msg_day"
         )
@@ -95,6 +118,6 @@ def _running_aggregate(
     schema = aggregate(read_messages(run.spark, run.data_dir)).schema
     table = run.table("totals", schema, [group])
     writer = MergeWriter(table, Merge([group]), reduction=already_unique, skip_keyless=True)
-    updates = Aggregated(archived_log(run.spark, run.data_dir), aggregate)
+    updates = Aggregated(run.subscription(run.topic()), aggregate)
     Consumer(updates, writer, run.checkpoint()).catch_up()
     return table.read()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,43 +16,89 @@ from rowtide.jobs.feed import (
     KEYS,
     STATEMENT_TEMPLATES,
     FeedRun,
-    archived_log,
     decoder_for,
 )
 from rowtide.operators.per_key import already_unique, first_per_key, keyed, last_values_per_key
+from rowtide.plans.staging import small_frame
+from rowtide.sources.base import DEFAULT_BATCH_LIMIT
 from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.metrics import BatchMetrics
 from rowtide.streaming.writers import ReportWriter, TemplateWriter
-from rowtide.tables.base import BatchId
+from rowtide.tables.base import BatchId, Table
 from rowtide.tables.batch_folder import BatchFolder
 
 BATCHES_BEFORE_PAY_FREEZE = 4
 
+TOTAL_COLUMNS = (
+    "emp_id string, messages bigint, first_seen timestamp, last_seen timestamp,"
+    " min_salary int, max_salary int"
+)
+
 
 def template_any_statement(
     spark: SparkSession,
     data_dir: str,
     template: Location = STATEMENT_TEMPLATES / "add_tidied_hires.sql",
+    table: Table | None = None,
+    batch_limit: int = DEFAULT_BATCH_LIMIT,
 ) -> DataFrame:
     """Have Spark run the statement in ``template`` for each batch of the topic; return the table.
 
-    ``{source}`` is the batch's first record per employee and ``{messages}`` is all of them. The
-    default statement adds the employees that the table lacks, with their text tidied up.
+    The statement gets every record of the batch, and the batches come in log order. The default
+    one adds the employees that the table lacks, with their text tidied up. The default ``table`` is
+    a plain copy of the employees; ``MERGE``, ``UPDATE`` and ``DELETE`` need one that can take them.
     """
-    with FeedRun(spark, data_dir, "any_statement") as run:
-        writer = TemplateWriter(run.plain_employees(), template, KEYS, reduction=first_per_key)
-        run.replay(writer)
+    with FeedRun(spark, data_dir, "any_statement", batch_limit) as run:
+        writer = TemplateWriter(table or run.plain_employees(), template, reduction=None)
+        run.consumer(run.in_log_order(), writer).catch_up()
         return writer.table.read()
 
 
-def template_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def template_rows_affected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the staged batches through four templates; return each batch's rows affected.
+
+    They merge, insert, delete and only count, each on its own copy of the employees. The figures
+    are those that are logged as a batch ends, with the size of the table afterwards.
+    """
+    batches = []
+
+    def record(statement: str, table: Table, batch: BatchMetrics) -> None:
+        counts = batch.counts
+        effect = counts.inserted, counts.updated, counts.deleted, counts.affected
+        batches.append((statement, batch.label, batch.record_count, *effect, table.read().count()))
+
+    with FeedRun(spark, data_dir, "rows_affected") as run, ExitStack() as running:
+        changes, runs = run.staged_changes(), []
+        for statement, table, template in [
+            ("merge", run.employees("merged"), JOIN_TEMPLATES / "upsert.sql"),
+            ("insert", run.plain_employees("appended"), STATEMENT_TEMPLATES / "append_changes.sql"),
+            ("delete", run.employees("thinned"), JOIN_TEMPLATES / "delete_leavers.sql"),
+            ("select", run.plain_employees("counted"), STATEMENT_TEMPLATES / "count_known.sql"),
+        ]:
+            writer = TemplateWriter(table, template, order=CHANGE_ORDER)
+            recorder = partial(record, statement, table)
+            consumer = Consumer(changes, writer, run.checkpoint(statement), after_batch=recorder)
+            runs.append(running.enter_context(consumer.start(trigger=None)))
+        for stream in runs:
+            stream.wait()
+
+    columns = (
+        "statement string, batch_id bigint, record_count bigint, inserted_rows bigint,"
+        " updated_rows bigint, deleted_rows bigint, rows_affected bigint, table_rows bigint"
+    )
+    return small_frame(spark, batches, columns)
+
+
+def template_append_history(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Append the record of every message with an ``INSERT`` template; return the table.
 
     A second run on the same checkpoint finds nothing to append.
     """
-    with FeedRun(spark, data_dir, "history") as run:
+    with FeedRun(spark, data_dir, "history", batch_limit) as run:
         writer = TemplateWriter(run.plain_employees(), STATEMENT_TEMPLATES / "append.sql")
-        consumer = run.consumer(archived_log(spark, data_dir), writer)
+        consumer = run.consumer(run.subscription(run.topic()), writer)
         consumer.catch_up()
         consumer.catch_up()
         return writer.table.read()
@@ -81,46 +129,49 @@ def template_update_pay(spark: SparkSession, data_dir: str) -> DataFrame:
         return writer.table.read()
 
 
-def template_patch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def template_patch_upsert(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Upsert column by column, so that a null never wipes a stored value; return the table.
 
     This suits senders that give only what changed. Within a batch, each column takes its last value
     that is not null.
     """
-    with FeedRun(spark, data_dir, "patch") as run:
+    with FeedRun(spark, data_dir, "patch", batch_limit) as run:
         template = JOIN_TEMPLATES / "patch.sql"
         writer = TemplateWriter(run.employees(), template, reduction=last_values_per_key)
-        run.replay(writer)
+        run.consumer(run.in_log_order(), writer).catch_up()
         return writer.table.read()
 
 
-def template_delete_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+def template_delete_leavers(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Delete the employees named on the leavers topic; return the remaining rows.
 
     Every copy of an id goes. Unknown and repeated ids are no error, and order does not matter.
     """
-    with FeedRun(spark, data_dir, "leavers") as run:
+    with FeedRun(spark, data_dir, "leavers", batch_limit) as run:
         template = JOIN_TEMPLATES / "delete_leavers.sql"
-        writer = TemplateWriter(run.employees(), template, skip_keyless=True)
-        run.consumer(archived_log(spark, data_dir, "leavers"), writer, "leavers").catch_up()
-        return writer.table.read()
+        table = run.employees()
+        writer = TemplateWriter(table, template, reduction=first_per_key, skip_keyless=True)
+        run.replay(writer, "leavers")
+        return table.read()
 
 
-def template_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def template_running_counts(
+    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> DataFrame:
     """Fold each batch into per-employee totals, and a replayed one only once; return the totals.
 
     Adding is not idempotent, so this relies on the table recognising a batch that it already holds.
     """
-    with FeedRun(spark, data_dir, "running_counts") as run:
-        columns = (
-            "emp_id string, messages bigint, first_seen timestamp, last_seen timestamp,"
-            " min_salary int, max_salary int"
-        )
-        totals = run.table("message_totals", columns, KEYS)
+    with FeedRun(spark, data_dir, "running_counts", batch_limit) as run:
+        totals = run.table("message_totals", TOTAL_COLUMNS, KEYS)
         template = JOIN_TEMPLATES / "running_counts.sql"
         writer = TemplateWriter(totals, template, reduction=_batch_totals, skip_keyless=True)
         decoder = decoder_for(spark).only(*KEYS, "salary")
-        Consumer(archived_log(spark, data_dir), writer, run.checkpoint(), decoder).catch_up()
+        Consumer(run.subscription(run.topic()), writer, run.checkpoint(), decoder).catch_up()
         return totals.read()
 
 

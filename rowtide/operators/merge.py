@@ -28,16 +28,21 @@ class AmbiguousMatchError(ValueError):
 
 @dataclass(frozen=True)
 class RowCounts:
-    """What a write did. ``changed`` is the part of ``updated`` that got other values."""
+    """What a write did.
+
+    ``changed`` is the part of ``updated`` that is not known to have kept its values. ``returned``
+    is what a read-only statement counted.
+    """
 
     inserted: int = 0
     updated: int = 0
     changed: int = 0
     deleted: int = 0
+    returned: int = 0
 
     @property
     def affected(self) -> int:
-        return self.inserted + self.updated + self.deleted
+        return self.inserted + self.updated + self.deleted + self.returned
 
 
 @dataclass(frozen=True)

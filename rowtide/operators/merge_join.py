@@ -23,12 +23,9 @@ from rowtide.plans.staging import cached
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot from this many rows or this share of the target, whichever is more.
+# A key is hot from this many rows. Only the hottest are joined apart, which bounds their list.
 HOT_KEY_ROWS = 50_000
-HOT_KEY_SHARE = 1e-4
-
-# The sample is sized to hold about this many rows of a key that is just hot.
-_SAMPLED_PER_HOT_KEY = 50
+MAX_HOT_KEYS = 10_000
 
 # Takes keyed target rows, source rows and "full" or "left"; gives `merge_action` and the target's
 # columns for each row of that outer join.
@@ -48,12 +45,26 @@ class MergedRows(NamedTuple):
     scattered: DataFrame
 
 
+class Matches(NamedTuple):
+    """What the keys alone tell about a merge.
+
+    :param buckets: those in which a source key is stored.
+    :param hot_keys: a condition for the source keys that are stored too often for one task.
+    :param changes: the source, with the rows of hot keys that are not stored counting as new.
+    """
+
+    buckets: set[int]
+    hot_keys: Column | None
+    changes: Changes
+
+
 @dataclass(frozen=True)
 class ShuffleJoin:
     """For a source of any size: a full outer join, with one shuffle of each side.
 
     Adaptive execution cannot split that join on a hot key. So the stored rows of hot keys stay in
-    the tasks that read them, and their one source row each is broadcast.
+    the tasks that read them, and their one source row each is broadcast. Should those be too wide
+    for that, they get a left join of their own, which adaptive execution can split.
 
     :param hot_keys: a condition that holds for a bounded number of keys, all of them stored.
     :param partitions: the number of partitions for the other keys; by default Spark chooses.
@@ -66,7 +77,6 @@ class ShuffleJoin:
     def merge(
         self, target: DataFrame, changes: Changes, keys: Sequence[str], join: OuterJoin
     ) -> Iterator[MergedRows]:
-        changes = checked(changes, target, keys)
         stored, source, hot = keyed(target, keys), changes.keyed, self.hot_keys
 
         def shuffled(*sides: DataFrame) -> DataFrame:
@@ -77,7 +87,9 @@ class ShuffleJoin:
         if hot is None:
             joined = shuffled(stored, source)
         else:
-            in_place = join(stored.where(hot), F.broadcast(source.where(hot)), "left")
+            few = source.where(hot)
+            few = F.broadcast(few) if fits_broadcast(few, MAX_HOT_KEYS) else few
+            in_place = join(stored.where(hot), few, "left")
             joined = in_place.unionByName(shuffled(stored.where(~hot), source.where(~hot)))
         yield MergedRows(joined, _bypassing(target, changes.new, keys, join))
 
@@ -93,7 +105,6 @@ class BroadcastJoin:
     def merge(
         self, target: DataFrame, changes: Changes, keys: Sequence[str], join: OuterJoin
     ) -> Iterator[MergedRows]:
-        changes = checked(changes, target, keys)
         with cached(changes.keyed) as source:
             joined = join(keyed(target, keys), F.broadcast(source), "left")
             found = target.join(F.broadcast(source), list(keys), "left_semi")
@@ -101,29 +112,55 @@ class BroadcastJoin:
             yield MergedRows(joined, _bypassing(target, new, keys, join))
 
 
-def checked(changes: Changes, target: DataFrame, keys: Sequence[str]) -> Changes:
-    """Raise :class:`AmbiguousMatchError` if ``changes`` repeat a key that ``target`` holds.
+def find_matches(
+    target: DataFrame, changes: Changes, keys: Sequence[str], bucket: Column, small: bool = False
+) -> Matches:
+    """Count each key on both sides, in one job that reads no other column.
+
+    Raises :class:`AmbiguousMatchError` if ``changes`` repeat a key that ``target`` holds.
 
-    Any other repeated key is new. So if it is hot, its rows are moved out of the join.
+    :param bucket: gives a key one of a bounded number of values; one row for each is collected.
+    :param small: whether the source :func:`fits_broadcast`, so that only its keys need be counted.
     """
-    if changes.unique:
-        return changes
-    counts = changes.keyed.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows"))
-    # Once they are cached, Spark knows the size of the repeated keys. Usually it can then
-    # broadcast them, and the target is only scanned up to the first conflict.
-    with cached(counts.where("_rows > 1")) as repeated:
-        most_rows = repeated.agg(F.max("_rows")).first()[0]
-        if most_rows is None:
-            return changes
-        conflict = target.select(*map(quoted, keys)).join(repeated, list(keys)).first()
-    if conflict is not None:
-        key = ", ".join(f"{name}={conflict[name]!r}" for name in keys)
-        raise AmbiguousMatchError(f"{conflict['_rows']} source rows match the stored key {key}")
-    if most_rows < HOT_KEY_ROWS:
-        return changes
-    hot = counts.where(F.col("_rows") >= HOT_KEY_ROWS)
-    new = changes.new_and(changes.keyed.join(hot, list(keys), "left_semi"))
-    return Changes(changes.keyed.join(hot, list(keys), "left_anti"), new)
+    names = [quoted(key) for key in keys]
+    sent, held = (changes.unreduced or changes.keyed).select(*names), keyed(target, keys)
+    if small:
+        held = held.join(F.broadcast(sent.distinct()), list(keys), "left_semi")
+    halves = [f"xxhash64({seed}, {quoted_list(keys)})" for seed in (1, 2)]
+
+    def hot(rows: str, condition: str) -> Column:
+        entry = f"array({rows}, {', '.join(halves)})"
+        return F.expr(f"collect_list(IF({rows} >= {HOT_KEY_ROWS} AND {condition}, {entry}, NULL))")
+
+    def among(entries: list[list[int]]) -> Column:
+        _, *hashes = zip(*sorted(entries)[-MAX_HOT_KEYS:])
+        lists = (", ".join(f"{value}L" for value in half) for half in hashes)
+        return F.expr(" AND ".join(f"{half} IN ({values})" for half, values in zip(halves, lists)))
+
+    summary = (
+        held.selectExpr(*names, "true AS _stored")
+        .union(sent.selectExpr(*names, "false"))
+        .groupBy(*names)
+        .agg(F.expr("count_if(_stored) AS _held"), F.expr("count_if(NOT _stored) AS _sent"))
+        .where("_sent > 0")
+        .groupBy(bucket.alias("bucket"))
+        .agg(
+            F.expr(f"max(IF(_held > 0, struct(_sent, {quoted_list(keys)}), NULL)) AS match"),
+            hot("_held", "true").alias("hot_stored"),
+            hot("_sent", "false" if changes.unique else "_held = 0").alias("hot_new"),
+        )
+        .collect()
+    )
+    matched = {row.bucket: row.match for row in summary if row.match}
+    for rows, *values in matched.values():
+        if rows > 1 and not changes.unique:
+            key = ", ".join(f"{name}={value!r}" for name, value in zip(keys, values))
+            raise AmbiguousMatchError(f"{rows} source rows match the stored key {key}")
+    if entries := [entry for row in summary for entry in row.hot_new]:
+        new = among(entries)
+        changes = Changes(changes.keyed.where(~new), changes.new_and(changes.keyed.where(new)))
+    entries = [entry for row in summary for entry in row.hot_stored]
+    return Matches(set(matched), among(entries) if entries else None, changes)
 
 
 def fits_broadcast(rows: DataFrame, most_rows: int) -> bool:
@@ -134,25 +171,6 @@ def fits_broadcast(rows: DataFrame, most_rows: int) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> Column | None:
-    """A condition for the keys with too many of the ``row_count`` rows for one task, if any.
-
-    They are found in a sample of bounded size, which only decides how a key is joined, never
-    whether it is. There are at most about ``2 / HOT_KEY_SHARE``, each known by a 128-bit hash.
-    """
-    threshold = max(HOT_KEY_ROWS, HOT_KEY_SHARE * row_count)
-    if row_count < threshold:
-        return None
-    halves = [f"xxhash64({seed}, {quoted_list(keys)})" for seed in (1, 2)]
-    sample = keyed(rows, keys).sample(_SAMPLED_PER_HOT_KEY / threshold, seed=0)
-    counts = sample.groupBy(*map(F.expr, halves)).count()
-    hot = counts.where(F.col("count") >= _SAMPLED_PER_HOT_KEY / 2).collect()
-    if not hot:
-        return None
-    lists = [", ".join(f"{row[half]}L" for row in hot) for half in range(2)]
-    return F.expr(f"{halves[0]} IN ({lists[0]}) AND {halves[1]} IN ({lists[1]})")
-
-
 def _bypassing(
     target: DataFrame, new: DataFrame | None, keys: Sequence[str], join: OuterJoin
 ) -> DataFrame:

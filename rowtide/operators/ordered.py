@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.files import SharedPath
 from rowtide.functions.columns import packed
 from rowtide.plans.staging import stored
 
@@ -20,14 +21,16 @@ from rowtide.plans.staging import stored
 _ROW_BITS = 33
 
 
-def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's index, from 0, in ``order`` over all rows."""
+def with_row_index(
+    rows: DataFrame, order: Sequence[str], name: str, folder: SharedPath | None = None
+) -> DataFrame:
+    """Add each row's index, from 0, in ``order`` over all rows. The blocks go in ``folder``."""
     numbered = (
         _in_blocks(rows, order)
         .sortWithinPartitions(*order)
         .withColumn("_index", F.monotonically_increasing_id() % 2**_ROW_BITS)
     )
-    blocks = stored(numbered, "row_index")
+    blocks = stored(numbered, "row_index", folder)
     # This window has one row per block.
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.groupBy("_block").count().select("_block", F.sum("count").over(earlier))
@@ -75,6 +78,29 @@ def with_previous(
     return with_max_before(packed_rows, keys, ["_row"], "_row", name).select(*keys, "_row.*", name)
 
 
+def as_of_join(
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    order: Sequence[str],
+    name: str,
+) -> DataFrame:
+    """Add the last row of ``history`` with the same key up to ``time``, as a struct.
+
+    The first column of ``order`` is the time of a history row. A null time matches nothing, and
+    rows with a null key are left out. Both sides are sorted together, so no pairs are formed.
+    """
+    others = [column for column in history.columns if column not in (*keys, *order)]
+    facts = history.select(*keys, packed([*order, *others]).alias("_fact"))
+    together = rows.unionByName(facts, allowMissingColumns=True).dropna(subset=list(keys))
+    moment = {"_time": F.coalesce(f"_fact.{order[0]}", time), "_asks": F.isnull("_fact")}
+    # Sorting samples its input first, which would otherwise compute both sides twice.
+    together = stored(together.withColumns(moment), "as_of")
+    joined = with_max_before(together, keys, list(moment), "_fact", name)
+    return joined.where("_asks").select(*rows.columns, name)
+
+
 def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One block per shuffle partition, which is the bound on everything broadcast above."""
     return rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())

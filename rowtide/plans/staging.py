@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rowtide.cluster import shared_folder
+from rowtide.files import SharedPath
 
 
 @contextmanager
@@ -28,12 +29,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def stored(rows: DataFrame, purpose: str, parent: SharedPath | None = None) -> DataFrame:
+    """Write ``rows`` under ``parent``, by default the shared folder, and read them back.
 
     That fixes their content and cuts their lineage, and it holds when executors are lost.
     """
-    folder = str(shared_folder(rows.sparkSession).new_child(f"{purpose}_"))
+    folder = str((parent or shared_folder(rows.sparkSession)).new_child(f"{purpose}_"))
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

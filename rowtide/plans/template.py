@@ -7,6 +7,7 @@ import re
 import string
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.files import Location, read_settings_file
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 _FULL_TABLE_NAME = re.compile(r"`?\{catalogName\}`?\.`?\{dataBaseName\}`?\.`?\{tableName\}`?")
 _FIXED_VIEW_NAME = re.compile(r"\bglobal_temp\.source_data\b", re.IGNORECASE)
 
+_FIRST_WORD = re.compile(r"(?:\s|--[^\n]*|/\*.*?\*/)*+(\w*)", re.DOTALL)
+
 
 class TemplateError(ValueError):
     """A template cannot be filled in."""
@@ -43,13 +46,30 @@ class Template:
             raise TemplateError(f"{self.origin}: {error}") from None
         return {name for _, name, _, _ in pieces if name is not None}
 
+    @property
+    def verb(self) -> str:
+        """The statement's first word after any comments, in upper case."""
+        return _FIRST_WORD.match(self.text)[1].upper()
+
+    @property
+    def merges(self) -> bool:
+        return self.verb == "MERGE" or "outer" in self.placeholders
+
     def run(self, spark: SparkSession, **names: str) -> DataFrame:
         """Fill in ``names`` and hand the statement to Spark."""
         if unknown := sorted(self.placeholders - set(names)):
             raise TemplateError(f"{self.origin} uses {unknown}, but only {sorted(names)} are set")
         statement = self._normalised.format(**names)
         log.debug("Running:\n%s", statement)
-        return spark.sql(statement)
+        try:
+            return spark.sql(statement)
+        except PySparkException as error:
+            if error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
+                raise
+            raise TemplateError(
+                f"{self.origin} needs a table whose format can change rows, such as Iceberg; for"
+                " plain Parquet, write it as an {outer} JOIN on a bucketed table"
+            ) from error
 
     @property
     def _normalised(self) -> str:

@@ -18,6 +18,9 @@ LATEST = "latest"
 FEWEST_TASK_MESSAGES = 4_000
 MOST_TASK_MESSAGES = 2_000_000
 
+# The column that tells in which ``file`` and at which ``row_index`` a message lies.
+PLACE = "_place"
+
 type Decode = Callable[[DataFrame], DataFrame]
 
 
@@ -26,6 +29,17 @@ class Source(ABC):
 
     output_mode = "append"
 
+    # Whether the batches are given, and take effect in the order in which they come.
+    cut_upstream = False
+
+    # If the stream cannot keep to its limit of messages, that limit. The stream then has the column
+    # `PLACE`, by which the consumer cuts each micro-batch.
+    cut_to: int | None = None
+
+    def describe(self) -> dict[str, str | None]:
+        """Whichever of ``source``, ``topic`` and ``consumer_group`` it has, for the log."""
+        return {}
+
     @abstractmethod
     def stream(self, checkpoint: SharedPath) -> DataFrame:
         """The streaming DataFrame for the consumer that owns ``checkpoint``."""

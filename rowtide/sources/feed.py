@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,7 +13,6 @@ from pyspark.sql import types as T
 
 from rowtide.files import SharedPath
 from rowtide.sources.base import Decode, Source
-from rowtide.sources.folder import next_stamp
 
 _LABEL = "batch_label"
 
@@ -29,6 +29,11 @@ class BatchFeed(Source):
     path: SharedPath
     schema: T.StructType
 
+    cut_upstream = True
+
+    def describe(self) -> dict[str, str | None]:
+        return {"source": str(self.path)}
+
     def add(self, rows: DataFrame, label: Column) -> None:
         """Add one batch per value of the integer ``label``, in ascending order."""
         delivery = f"delivery-{uuid.uuid4().hex}"
@@ -36,7 +41,10 @@ class BatchFeed(Source):
         labelled.write.partitionBy(_LABEL).parquet(str(self.path / delivery))
 
         labels = sorted(int(name.partition("=")[2]) for name in (self.path / delivery).names())
-        first, stamp = len(self._markers.names()), next_stamp(self._markers)
+        # The file source takes files in the order of their modification times.
+        earlier = self._markers.names()
+        newest = (self._markers / earlier[-1]).modified_millis() if earlier else 0
+        first, stamp = len(earlier), max(newest + 1, time.time_ns() // 1_000_000)
         for index, value in enumerate(labels):
             text = json.dumps({"label": value, "folder": f"{delivery}/{_LABEL}={value}"})
             marker = self._markers / f"{first + index:012d}.json"

@@ -1,12 +1,11 @@
-"""Topics as Parquet files, streamed with Spark's file source where there is no Kafka."""
+"""Topics as Parquet files, streamed where they lie with Spark's file source."""
 
 from __future__ import annotations
 
 import json
-import logging
-import math
-import time
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,60 +13,59 @@ from pyspark.sql import functions as F
 from rowtide.files import SharedPath
 from rowtide.functions.columns import conform
 from rowtide.plans.staging import small_frame
-from rowtide.sources.base import DEFAULT_BATCH_LIMIT, EARLIEST, LATEST, Broker, Source
-from rowtide.sources.envelope import ENVELOPE, LOG_ORDER, in_topics
-
-log = logging.getLogger(__name__)
+from rowtide.sources.base import (
+    DEFAULT_BATCH_LIMIT,
+    EARLIEST,
+    LATEST,
+    MOST_TASK_MESSAGES,
+    PLACE,
+    Broker,
+    Source,
+)
+from rowtide.sources.envelope import ALL_TOPICS, ENVELOPE, in_topics
 
 END_OFFSET = -1
 APPEND_TIME = 1
 
-DEFAULT_SEGMENT_SIZE = 2_500
-
-# Sorting cuts at sampled boundaries, so a segment has room for this many times its planned fill.
-HEADROOM = 1.5
+# By default, a trigger takes this many bytes of files for each message that a batch may hold.
+FETCH_BYTES_PER_MESSAGE = 512
 
-_SEGMENT = "segment-{:012d}.parquet"
+_DELIVERY = "delivery-"
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
 
+@dataclass(frozen=True)
 class MessageFolder(Broker):
-    """A message log kept as numbered files of at most ``segment_size`` messages each.
+    """A Parquet file or folder of messages, such as the retained log of a topic.
 
-    Segments hold consecutive stretches of the log and get rising modification times, which is the
-    order in which the file source reads them. So micro-batches follow log order wherever they are
-    cut, while each is still written and read by many tasks. One job at a time may add messages.
+    Nothing is sorted or copied for reading, so messages come in the order of their files, which
+    need not be log order. One job at a time may add messages.
 
-    :param segment_size: only counts if the folder is new.
+    :param fetch_bytes: how much one trigger takes, though always a whole file at least. The
+        consumer cuts that into batches that keep to its limit.
     """
 
-    def __init__(self, path: SharedPath, segment_size: int = DEFAULT_SEGMENT_SIZE) -> None:
-        self.path = path
-        settings = path / "_settings.json"
-        if not settings.exists():
-            settings.create_text(json.dumps({"segment_size": segment_size}))
-        self.segment_size: int = json.loads(settings.read_text())["segment_size"]
-
-    def restore(self, messages: DataFrame, count: int | None = None) -> None:
-        """Add messages that already have their positions; they must follow those in the folder."""
-        count = messages.count() if count is None else count
-        if count:
-            segments = math.ceil(count * HEADROOM / self.segment_size)
-            in_order = messages.repartitionByRange(segments, *LOG_ORDER)
-            self._add_segments(in_order.sortWithinPartitions(*LOG_ORDER))
+    path: SharedPath
+    fetch_bytes: int | None = None
+
+    def append(self, messages: DataFrame) -> None:
+        """Add messages that already have their positions."""
+        delivery = self.path / f"{_DELIVERY}{self.next_delivery():012d}"
+        writer = conform(messages, ENVELOPE).write
+        writer.option("maxRecordsPerFile", MOST_TASK_MESSAGES).parquet(str(delivery))
 
     def publish(self, messages: DataFrame) -> None:
         """Every task fills one partition, at offsets above those of earlier calls."""
         row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
         position = {
             "partition_id": F.spark_partition_id(),
-            "msg_offset": row_in_task + (self.next_segment() << _ROW_BITS),
+            "msg_offset": row_in_task + (self.next_delivery() << _ROW_BITS),
             "msg_time": F.current_timestamp(),
             "time_type": F.lit(APPEND_TIME),
         }
-        self._add_segments(messages.withColumns(position))
+        self.append(messages.withColumns(position))
 
     def subscribe(
         self,
@@ -76,28 +74,22 @@ class MessageFolder(Broker):
         batch_limit: int = DEFAULT_BATCH_LIMIT,
         consumer_group: str | None = None,
     ) -> FolderSubscription:
-        """Partitions that JSON offsets leave out are read whole. A folder knows no groups."""
-        if batch_limit < self.segment_size:
-            log.warning("Batches of %s hold up to %d messages", self.path, self.segment_size)
-        return FolderSubscription(self, topic, start, max(1, batch_limit // self.segment_size))
-
-    def read(self) -> DataFrame:
-        """All messages that the folder holds now."""
-        return self.path.spark.read.schema(ENVELOPE).parquet(str(self.path))
-
-    def next_segment(self) -> int:
-        names = self.path.names()
-        return int(names[-1].removeprefix("segment-").removesuffix(".parquet")) + 1 if names else 0
-
-    def _add_segments(self, messages: DataFrame) -> None:
-        first = self.next_segment()
-        with self.path.new_child("_incoming-") as incoming:
-            writer = conform(messages, ENVELOPE).write
-            writer.option("maxRecordsPerFile", self.segment_size).parquet(str(incoming))
-            stamp = next_stamp(self.path)
-            for index, name in enumerate(sorted(incoming.names(), key=_task_and_file_number)):
-                segment = self.path / _SEGMENT.format(first + index)
-                (incoming / name).move_to(segment, modified_millis=stamp + index)
+        """A folder knows no groups, and reads whole the partitions that JSON offsets leave out.
+
+        From 'latest', it delivers only what :meth:`append` and :meth:`publish` add later.
+        """
+        if batch_limit < 1:
+            raise ValueError(f"the batch limit must be positive, not {batch_limit}")
+        return FolderSubscription(self, topic, start, batch_limit)
+
+    def read(self, topic: str = ALL_TOPICS) -> DataFrame:
+        """All messages of the comma-separated topics that the folder holds now."""
+        reader = self.path.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True)
+        return reader.parquet(str(self.path)).where(in_topics(topic))
+
+    def next_delivery(self) -> int:
+        names = [name for name in self.path.names() if name.startswith(_DELIVERY)]
+        return int(names[-1].removeprefix(_DELIVERY)) + 1 if names else 0
 
 
 @dataclass(frozen=True)
@@ -105,70 +97,93 @@ class FolderSubscription(Source):
     folder: MessageFolder
     topic: str
     start: str
-    segments_per_batch: int
+    cut_to: int
+
+    def describe(self) -> dict[str, str | None]:
+        return {"source": str(self.folder.path), "topic": self.topic}
 
     def stream(self, checkpoint: SharedPath) -> DataFrame:
-        spark = checkpoint.spark
-        start, first_new_segment = self._recorded_start(checkpoint)
+        spark, path = checkpoint.spark, self.folder.path
+        start, first_new = self._recorded_start(checkpoint)
+        # As a pattern, the path may name a single file, or a folder that is not there yet.
+        everything = path.sibling(f"{{{path.name}}}")
+        fetch_bytes = self.folder.fetch_bytes or FETCH_BYTES_PER_MESSAGE * self.cut_to
+        file = "format_string('%019d %s', unix_micros(file_modification_time), file_path)"
         messages = (
             spark.readStream.schema(ENVELOPE)
-            .option("maxFilesPerTrigger", self.segments_per_batch)
-            .option("pathGlobFilter", segments_from(first_new_segment if start == LATEST else 0))
-            .parquet(str(self.folder.path))
+            # A log may be written over years, and none of its files is too old to be read.
+            .options(maxBytesPerTrigger=fetch_bytes, maxFileAge="36500d", recursiveFileLookup=True)
+            .parquet(str(path / _deliveries_from(first_new) if start == LATEST else everything))
             .where(in_topics(self.topic))
+            .select("*", "_metadata.*")
+            .selectExpr(*ENVELOPE.names, f"struct({file} AS file, row_index) AS {PLACE}")
         )
         if start in (EARLIEST, LATEST):
             return messages
         # One row per partition that the start parameter names.
         offsets = small_frame(spark, start, "topic string, partition_id bigint, first bigint")
-        is_new = F.col("_metadata.file_name") >= _SEGMENT.format(first_new_segment)
         return (
-            messages.withColumn("is_new", is_new)
-            .join(F.broadcast(offsets), ["topic", "partition_id"], "left")
-            .where(f"first IS NULL OR IF(first = {END_OFFSET}, is_new, msg_offset >= first)")
-            .selectExpr(*ENVELOPE.names)
+            messages.join(F.broadcast(offsets), ["topic", "partition_id"], "left")
+            .where("first IS NULL OR msg_offset >= first")
+            .select(*messages.columns)
         )
 
     def _recorded_start(self, checkpoint: SharedPath) -> tuple[str | list, int]:
         """The start that the checkpoint was first used with, and where the folder ended then."""
         record = checkpoint / "start_position.json"
         if not record.exists():
-            start = self.start if self.start in (EARLIEST, LATEST) else _offsets(self.start)
-            record.create_text(json.dumps({"start": start, "end": self.folder.next_segment()}))
+            start = self.start if self.start in (EARLIEST, LATEST) else self._first_offsets()
+            record.create_text(json.dumps({"start": start, "end": self.folder.next_delivery()}))
         recorded = json.loads(record.read_text())
         return recorded["start"], recorded["end"]
 
+    def _first_offsets(self) -> list[tuple[str, int, int]]:
+        offsets, ends = _parse_offsets(self.start), {}
+        if END_OFFSET in offsets.values() and self.folder.path.exists():
+            last = self.folder.read(self.topic).groupBy("topic", "partition_id").max("msg_offset")
+            ends = {(topic, partition): offset + 1 for topic, partition, offset in last.collect()}
+        return [(*at, ends.get(at, 0) if n == END_OFFSET else n) for at, n in offsets.items()]
+
+
+@dataclass(frozen=True)
+class JointSubscription(Source):
+    """Several folder subscriptions as one stream. Each gives its messages the topic it is under."""
+
+    subscriptions: Mapping[str, FolderSubscription]
 
-def segments_from(first: int) -> str:
-    """A file name pattern for the segments from number ``first`` on.
+    @property
+    def cut_to(self) -> int:
+        return min(subscription.cut_to for subscription in self.subscriptions.values())
 
-    A filter on rows would not do, as the earlier segments would still use up trigger after trigger.
+    def describe(self) -> dict[str, str | None]:
+        folders = dict.fromkeys(str(part.folder.path) for part in self.subscriptions.values())
+        return {"source": ",".join(folders), "topic": ",".join(self.subscriptions)}
+
+    def stream(self, checkpoint: SharedPath) -> DataFrame:
+        streams = (
+            subscription.stream(checkpoint / "topics" / topic).withColumn("topic", F.lit(topic))
+            for topic, subscription in self.subscriptions.items()
+        )
+        return reduce(DataFrame.union, streams)
+
+
+def _deliveries_from(first: int) -> str:
+    """A name pattern for the deliveries from number ``first`` on.
+
+    A filter on rows would not do, as the earlier files would still use up trigger after trigger.
     """
     digits = f"{first:012d}"
     higher = [f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9"]
-    return "segment-{" + ",".join([digits, *higher]) + "}*"
+    return _DELIVERY + "{" + ",".join([digits, *higher]) + "}*"
 
 
-def next_stamp(folder: SharedPath) -> int:
-    """A modification time that puts a file after the last one in ``folder``."""
-    names = folder.names()
-    newest = (folder / names[-1]).modified_millis() if names else 0
-    return max(newest + 1, time.time_ns() // 1_000_000)
-
-
-def _offsets(start: str) -> list[tuple[str, int, int]]:
+def _parse_offsets(start: str) -> dict[tuple[str, int], int]:
     try:
-        return [
-            (topic, int(partition), int(offset))
+        return {
+            (topic, int(partition)): int(offset)
             for topic, partitions in json.loads(start).items()
             for partition, offset in partitions.items()
-        ]
+        }
     except (ValueError, TypeError, AttributeError):
         message = f"the start must be '{EARLIEST}', '{LATEST}' or JSON offsets, not {start!r}"
         raise ValueError(message) from None
-
-
-def _task_and_file_number(part_file: str) -> tuple[int, int]:
-    """Spark calls its output ``part-<task>-<job id>-c<file>.<suffix>``."""
-    pieces = part_file.partition(".")[0].split("-")
-    return int(pieces[1]), int(pieces[-1].removeprefix("c"))

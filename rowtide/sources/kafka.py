@@ -77,6 +77,13 @@ class KafkaSubscription(Source):
     spark: SparkSession
     options: Mapping[str, str]
 
+    def describe(self) -> dict[str, str | None]:
+        return {
+            "source": self.options["kafka.bootstrap.servers"],
+            "topic": self.options["subscribe"],
+            "consumer_group": self.options.get("kafka.group.id"),
+        }
+
     def stream(self, checkpoint: SharedPath) -> DataFrame:
         delivered = self.spark.readStream.load(format="kafka", **self.options)
         return delivered.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.merge import RowCounts
+from rowtide.streaming.order_guard import OrderGuard
 from rowtide.streaming.writers import BatchWriter
 from rowtide.tables.base import BatchId
 from rowtide.tables.batch_folder import BatchFolder
@@ -34,6 +35,12 @@ class CommittingWriter(BatchWriter):
     def message_columns(self) -> Sequence[str]:
         return self.writer.message_columns
 
+    def order_guard(self) -> OrderGuard | None:
+        return self.writer.order_guard()
+
+    def describe(self) -> dict[str, str]:
+        return self.writer.describe()
+
     def write(self, records: DataFrame, batch: BatchId) -> RowCounts | None:
         counts = self.writer.write(records, batch)
         group = F.lit(self.consumer_group).alias("consumer_group")

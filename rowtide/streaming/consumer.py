@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.cluster import is_local
 from rowtide.files import SharedPath
 from rowtide.operators.codec import Decoder
 from rowtide.operators.merge import RowCounts
 from rowtide.plans.staging import cached
-from rowtide.sources.base import Source
-from rowtide.streaming.metrics import BatchMetrics, log_sample
+from rowtide.sources.base import PLACE, Source
+from rowtide.streaming.metrics import BatchMetrics, RunEvent, log_sample
+from rowtide.streaming.order_guard import state_settings
+from rowtide.streaming.parts import Parts
 from rowtide.streaming.writers import BatchWriter
 from rowtide.tables.base import BatchId
 
@@ -34,11 +38,21 @@ _starting = threading.Lock()
 
 
 class BatchFailedError(RuntimeError):
-    """A batch could not be applied, which ended the stream. A restart tries it again."""
+    """A batch could not be applied, which ended the stream. A restart tries it again.
 
-    def __init__(self, label: int, cause: Exception) -> None:
-        super().__init__(f"batch {label} failed: {cause}")
-        self.label = label
+    If it got as far as the writer, it has a ``record_count`` and the ``merge_seconds`` spent there.
+    """
+
+    def __init__(
+        self,
+        label: int,
+        cause: Exception,
+        record_count: int | None = None,
+        merge_seconds: float | None = None,
+    ) -> None:
+        elapsed = "" if merge_seconds is None else f" after {merge_seconds:.2f} s"
+        super().__init__(f"batch {label} failed{elapsed}: {cause}")
+        self.label, self.record_count, self.merge_seconds = label, record_count, merge_seconds
         self.__cause__ = cause
 
 
@@ -52,6 +66,8 @@ class Consumer:
 
     :param decoder: turns messages into records; leave it out if the source has typed rows.
     :param after_batch: called when a batch has been written, before its progress is recorded.
+    :param name: the name of the streaming query; no two that run in a session may share one.
+    :param journal: called with the start of a run, each finished batch, and its failure or end.
     """
 
     source: Source
@@ -59,13 +75,15 @@ class Consumer:
     checkpoint: SharedPath
     decoder: Decoder | None = None
     after_batch: Callable[[BatchMetrics], None] | None = None
+    name: str | None = None
+    journal: Callable[[RunEvent], None] | None = None
 
     def start(self, trigger: str | None = DEFAULT_TRIGGER) -> Run:
         """Run in the background, looking for new rows once per ``trigger`` interval.
 
         Without an interval, the run ends when it has applied what the source holds now.
         """
-        return Run(self, {"processingTime": trigger} if trigger else {"availableNow": True})
+        return Run(self, trigger)
 
     def catch_up(self) -> int:
         """Apply what the source holds now and return the number of rows read."""
@@ -73,42 +91,69 @@ class Consumer:
         run.wait()
         return run.rows_read
 
+    def describe(self, trigger: str | None) -> dict[str, str | None]:
+        """The settings of a run, with ``None`` for those that it has no use for."""
+        return (
+            dict.fromkeys(["source", "topic", "consumer_group", "table"])
+            | self.source.describe()
+            | self.writer.describe()
+            | {"checkpoint": str(self.checkpoint), "trigger": trigger or "available now"}
+        )
+
     def decode(self, rows: DataFrame) -> DataFrame:
         """The records of ``rows``, with the message columns that the writer asks for."""
         if self.decoder is None:
             return rows
-        return self.decoder.decode(rows, self.writer.message_columns)
+        place = [PLACE] if self.source.cut_to else []
+        return self.decoder.decode(rows, [*place, *self.writer.message_columns])
 
-    def process(self, records: DataFrame, batch: BatchId, label: int) -> BatchMetrics:
-        """Count and write one batch. Its messages are fetched and decoded only once."""
-        started = time.perf_counter()
+    def process(
+        self, records: DataFrame, batch: BatchId, label: int, started: float
+    ) -> BatchMetrics:
+        """Count and write one batch, which is held so that no use of it decodes it again."""
         with cached(records):
             record_count, counts = records.count(), RowCounts()
             parsed = time.perf_counter()
             if record_count:
                 log_sample(records)
-                counts = self.writer.write(records, batch)
+                try:
+                    counts = self.writer.write(records, batch)
+                except Exception as error:
+                    elapsed = time.perf_counter() - parsed
+                    raise BatchFailedError(label, error, record_count, elapsed) from error
             merged = time.perf_counter()
-        total = time.perf_counter() - started
-        return BatchMetrics(label, record_count, counts, parsed - started, merged - parsed, total)
+        seconds = parsed - started, merged - parsed, time.perf_counter() - started
+        return BatchMetrics(label, record_count, counts, *seconds, part=batch.part)
 
 
 class Run:
     """One execution of a consumer, which begins at once. Leaving a ``with`` block stops it."""
 
-    def __init__(self, consumer: Consumer, trigger: Mapping[str, str | bool]) -> None:
+    def __init__(self, consumer: Consumer, trigger: str | None) -> None:
         self.consumer = consumer
         self.rows_read = 0
         self._begun = threading.Event()
         self._stop_requested = False
         self._ended_by: Exception | None = None
-
-        source, checkpoint = consumer.source, consumer.checkpoint
-        stream = source.records(checkpoint, consumer.decode).writeStream.trigger(**trigger)
-        settings = _STREAM_SETTINGS | source.settings(checkpoint.spark)
-        with _session_defaults(checkpoint.spark, settings):
-            self.query = stream.foreachBatch(self._on_batch).start(
-                outputMode=source.output_mode, checkpointLocation=str(checkpoint)
+        self._is_over = False
+
+        source, checkpoint, spark = consumer.source, consumer.checkpoint, consumer.checkpoint.spark
+        self._guard = None if source.cut_upstream else consumer.writer.order_guard()
+        self._parts = Parts(checkpoint / "parts", source.cut_to) if source.cut_to else None
+        records, mode = source.records(checkpoint, consumer.decode), source.output_mode
+        settings = _STREAM_SETTINGS | source.settings(spark)
+        if self._guard:
+            records, mode = self._guard.watch(records), "update"
+            settings |= state_settings(spark, on_disk=not is_local(spark))
+
+        description = json.dumps(consumer.describe(trigger))
+        log.info("Starting %s with %s", consumer.name or "a consumer", description)
+        self._note("start", settings=description)
+        timing = {"processingTime": trigger} if trigger else {"availableNow": True}
+        stream = records.writeStream.trigger(**timing).foreachBatch(self._on_micro_batch)
+        with _session_defaults(spark, settings):
+            self.query = stream.start(
+                outputMode=mode, queryName=consumer.name, checkpointLocation=str(checkpoint)
             )
         self._begun.set()
 
@@ -132,6 +177,10 @@ class Run:
             while not self.query.awaitTermination(_POLL_SECONDS):
                 if self._stop_requested and not self.query.status["isTriggerActive"]:
                     self.query.stop()
+        if not self._is_over:
+            self._is_over = True
+            log.info("Stopped after %d rows", self.rows_read)
+            self._note("end")
 
     def wait_until_caught_up(self) -> None:
         """Block until everything that has arrived so far is applied; the run goes on."""
@@ -149,24 +198,56 @@ class Run:
         if isinstance(self._ended_by, BatchFailedError):
             raise self._ended_by
 
-    def _on_batch(self, micro_batch: DataFrame, number: int) -> None:
+    def _on_micro_batch(self, micro_batch: DataFrame, number: int) -> None:
         self._begun.wait()
-        if self._stop_requested:
-            self._ended_by = _StopRequestedError(f"stopping before batch {number}")
-            raise self._ended_by
-        label = number
+        label, started = number, time.perf_counter()
         try:
             label, rows = self.consumer.source.unpack(micro_batch, number, self.consumer.decode)
-            # The query's id is stored in the checkpoint, so it is the same after a restart.
-            metrics = self.consumer.process(rows, BatchId(self.query.id, number), label)
-            self.rows_read += metrics.record_count
-            log.info("%s", metrics)
-            if self.consumer.after_batch is not None:
-                self.consumer.after_batch(metrics)
+            with closing(self._batches(rows, number)) as batches:
+                for part, records in batches:
+                    if self._stop_requested:
+                        raise _StopRequestedError(f"stopping in batch {label}, before part {part}")
+                    # The query's id is stored in the checkpoint, so it is the same after a restart.
+                    self._apply(records, BatchId(self.query.id, number, part), label, started)
+                    started = time.perf_counter()
+        except _StopRequestedError as request:
+            self._ended_by = request
+            raise
+        except BatchFailedError as failure:
+            self._fail(failure)
         except Exception as error:
-            self._ended_by = BatchFailedError(label, error)
-            log.error("Stopping the stream: %s", self._ended_by)
-            raise self._ended_by from error
+            self._fail(BatchFailedError(label, error))
+
+    def _batches(self, rows: DataFrame, number: int) -> Iterator[tuple[int, DataFrame]]:
+        """The parts of a micro-batch. There is just one if the source keeps to the limit."""
+        with ExitStack() as held:
+            if self._guard:
+                # Counting fills the cache, so that Spark knows its size when it plans the join.
+                held.enter_context(cached(rows)).count()
+                rows = self._guard.mark(rows)
+            if self._parts:
+                yield from self._parts.of(held.enter_context(cached(rows)), number)
+            else:
+                yield 0, rows
+
+    def _apply(self, records: DataFrame, batch: BatchId, label: int, started: float) -> None:
+        metrics = self.consumer.process(records, batch, label, started)
+        self.rows_read += metrics.record_count
+        log.info("%s", metrics)
+        self._note("batch", label, metrics.record_count, metrics.merge_seconds)
+        if self.consumer.after_batch is not None:
+            self.consumer.after_batch(metrics)
+
+    def _fail(self, failure: BatchFailedError) -> None:
+        self._ended_by = failure
+        log.error("Stopping the stream: %s", failure)
+        error = f"{type(failure.__cause__).__name__}: {failure.__cause__}"
+        self._note("failure", failure.label, failure.record_count, failure.merge_seconds, error)
+        raise failure
+
+    def _note(self, event: str, *details: object, settings: str | None = None) -> None:
+        if self.consumer.journal is not None:
+            self.consumer.journal(RunEvent(self.consumer.name, event, *details, settings=settings))
 
 
 @contextmanager

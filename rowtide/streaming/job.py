@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from rowtide.files import Location, SharedPath
 from rowtide.functions.json_types import Spelling
 from rowtide.operators.codec import Decoder
-from rowtide.operators.per_key import Reduction, last_per_key
+from rowtide.operators.per_key import Reduction
 from rowtide.sources.base import DEFAULT_BATCH_LIMIT, LATEST, Broker
 from rowtide.sources.envelope import LOG_ORDER
 from rowtide.streaming.commits import CommittingWriter
 from rowtide.streaming.consumer import DEFAULT_TRIGGER, Consumer, Run
 from rowtide.streaming.screening import with_quarantine, with_required
-from rowtide.streaming.writers import BatchWriter, TemplateWriter
+from rowtide.streaming.writers import BY_TEMPLATE, BatchWriter, TemplateWriter
 from rowtide.tables.base import Table
 from rowtide.tables.batch_folder import BatchFolder
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True, kw_only=True)
 class UpsertJob:
@@ -32,12 +30,14 @@ class UpsertJob:
     :param batch_limit: the most messages in one batch.
     :param trigger: how often to look for new messages. With ``None`` a run ends once it has
         applied those that were there when it started.
-    :param keys: the columns that the template matches on; a bucketed table knows its own.
+    :param keys: the columns that the template matches on, if the table does not know them.
     :param reduction: how a batch is brought down to one record per key before the template runs.
+        By default a merge gets the last one, and any other statement all.
     :param order_by: fields that tell a key's later record from an earlier one, before log order.
     :param quarantine: a folder for messages that are unreadable, mistyped or without a key.
     :param incomplete: a folder for messages that leave a required field of the schema null.
     :param commits: a folder in which to report the consumer group's position after each batch.
+    :param name: what the running query is called in Spark and in the log.
     """
 
     broker: Broker
@@ -51,12 +51,13 @@ class UpsertJob:
     batch_limit: int = DEFAULT_BATCH_LIMIT
     trigger: str | None = DEFAULT_TRIGGER
     keys: Sequence[str] = ()
-    reduction: Reduction | None = last_per_key
+    reduction: Reduction | Literal["by template"] | None = BY_TEMPLATE
     order_by: Sequence[str] = ()
     spelling: Spelling = Spelling()
     quarantine: Location | None = None
     incomplete: Location | None = None
     commits: Location | None = None
+    name: str | None = None
 
     def __post_init__(self) -> None:
         if self.batch_limit < 1:
@@ -72,11 +73,11 @@ class UpsertJob:
             self._writer(decoder),
             SharedPath(spark, self.checkpoint),
             decoder,
+            name=self.name,
         )
 
     def start(self) -> Run:
         """Run in the background."""
-        log.info("Applying topic %s to %s", self.topic, self.table.name)
         return self.consumer().start(self.trigger)
 
     def catch_up(self) -> int:

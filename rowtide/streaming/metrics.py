@@ -1,9 +1,10 @@
-"""What the consumer logs about each batch."""
+"""What the consumer logs about each run and each batch."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +15,25 @@ log = logging.getLogger(__name__)
 SAMPLE_ROWS = 5
 
 
+class RunEvent(NamedTuple):
+    """A run's 'start', a finished 'batch', or its 'failure' or 'end'. ``settings`` is JSON."""
+
+    job_name: str | None
+    event: str
+    label: int | None = None
+    record_count: int | None = None
+    merge_seconds: float | None = None
+    error: str | None = None
+    settings: str | None = None
+
+
 @dataclass(frozen=True)
 class BatchMetrics:
     """One batch's size, effect and duration.
 
     ``counts`` is ``None`` if the table's format does not report them. ``parse_seconds`` covers
-    fetching and decoding the messages, and ``merge_seconds`` everything the writer did.
+    fetching and decoding the messages, and ``merge_seconds`` everything the writer did. The batches
+    that are cut from one micro-batch share its ``label`` and differ in ``part``.
     """
 
     label: int
@@ -28,10 +42,12 @@ class BatchMetrics:
     parse_seconds: float
     merge_seconds: float
     total_seconds: float
+    part: int = 0
 
     def __str__(self) -> str:
+        name = f"Batch {self.label}.{self.part}" if self.part else f"Batch {self.label}"
         if not self.record_count:
-            return f"Batch {self.label} is empty and was skipped"
+            return f"{name} is empty and was skipped"
         effect = "rows affected not reported"
         if counts := self.counts:
             effect = (
@@ -39,7 +55,7 @@ class BatchMetrics:
                 f" {counts.updated} updated, {counts.deleted} deleted)"
             )
         return (
-            f"Batch {self.label}: {self.record_count} records, {effect}, {self.total_seconds:.2f} s"
+            f"{name}: {self.record_count} records, {effect}, {self.total_seconds:.2f} s"
             f" (parse {self.parse_seconds:.2f} s, merge {self.merge_seconds:.2f} s)"
         )
 

@@ -13,6 +13,7 @@ from rowtide.functions.columns import all_present, null_names
 from rowtide.operators.codec import FAULT
 from rowtide.operators.merge import AmbiguousMatchError, RowCounts
 from rowtide.sources.envelope import ENVELOPE
+from rowtide.streaming.order_guard import OrderGuard
 from rowtide.streaming.writers import BatchWriter
 from rowtide.tables.base import BatchId
 from rowtide.tables.batch_folder import BatchFolder
@@ -36,6 +37,13 @@ class ScreeningWriter(BatchWriter):
 
     message_columns = (*ENVELOPE.names, FAULT)
 
+    def order_guard(self) -> OrderGuard | None:
+        guard = self.writer.order_guard()
+        return guard and guard.only_if(self.objection.isNull())
+
+    def describe(self) -> dict[str, str]:
+        return self.writer.describe()
+
     def write(self, records: DataFrame, batch: BatchId) -> RowCounts | None:
         rejected = records.where(self.objection.isNotNull())
         stored_columns = [*ENVELOPE.names, self.objection.alias(self.objection_name)]

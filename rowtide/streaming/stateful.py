@@ -1,4 +1,4 @@
-"""Streams that remember earlier batches in Spark's state store.
+"""Streams that remember earlier batches.
 
 None of them has a watermark: no message is too late, and nothing expires. They aggregate, so a
 hot key is combined within each task before it reaches its state.
@@ -13,28 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.cluster import is_local
 from rowtide.files import SharedPath
-from rowtide.functions.columns import packed, quoted
+from rowtide.functions.columns import quoted
 from rowtide.operators.codec import Decoder
-from rowtide.operators.per_key import last_per_key
+from rowtide.operators.merge import Changes, Merge, RowCounts
+from rowtide.operators.per_key import first_per_key, last_per_key
+from rowtide.plans.staging import cached
 from rowtide.sources.base import Source
-from rowtide.sources.envelope import ENVELOPE, LOG_ORDER, MESSAGE_ID
+from rowtide.sources.envelope import ENVELOPE, LOG_ORDER
 from rowtide.streaming.consumer import Consumer
-from rowtide.streaming.writers import BatchWriter
+from rowtide.streaming.order_guard import state_settings
+from rowtide.streaming.writers import BatchWriter, TableWriter
 from rowtide.tables.base import BatchId
 from rowtide.tables.batch_folder import BatchFolder
 
-_FEWEST_CLUSTER_PARTITIONS = 200
-
-# State with an entry per key outgrows the heap, so it lives on disk and uploads only its changes.
-_LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+DIGEST = "digest"
+DIGEST_COLUMNS = f"{DIGEST} binary"
 
 
 @dataclass(frozen=True)
@@ -50,90 +44,64 @@ class Aggregated(Source):
 
     output_mode = "update"
 
+    def describe(self) -> dict[str, str | None]:
+        return self.source.describe()
+
     def stream(self, checkpoint: SharedPath) -> DataFrame:
         return self.aggregate(self.source.stream(checkpoint))
 
     def settings(self, spark: SparkSession) -> dict[str, str]:
-        # Every state partition writes to the checkpoint in every batch, whether it has data or not.
-        # Their number is fixed for good, and a cluster may not have all its cores yet.
-        fewest = 1 if is_local(spark) else _FEWEST_CLUSTER_PARTITIONS
-        partitions = max(fewest, spark.sparkContext.defaultParallelism)
-        store = _LARGE_STATE_SETTINGS if self.large_state else {}
-        return {"spark.sql.shuffle.partitions": str(partitions), **store}
+        return state_settings(spark, on_disk=self.large_state)
 
 
 @dataclass(frozen=True)
-class NewestRecords:
-    """Each key's record with the greatest ``version``, held in a checkpoint instead of a table.
+class NewestRecords(BatchWriter):
+    """Each key's record with the greatest ``version``, held as stream state instead of in a table.
 
-    Null is the lowest version and log order settles ties, so delivery order does not matter.
+    Null is the lowest version and log order settles ties, so delivery order does not matter. The
+    entries that each batch touches are copied to ``updates``, where they can be read.
     """
 
-    checkpoint: SharedPath
+    updates: BatchFolder
     decoder: Decoder
     keys: Sequence[str]
     version: str
 
-    def consumer(self, source: Source) -> Consumer:
-        aggregated = Aggregated(source, self._newest, large_state=True)
-        return Consumer(aggregated, _StateOnly(), self.checkpoint)
-
-    def read(self) -> DataFrame:
-        """The records as of the last finished batch, each with its message's position.
-
-        Spark's state reader cannot open a checkpoint whose path has a space in it.
-        """
-        spark = self.checkpoint.spark
-        schema = T.StructType([*self.decoder.schema, *(ENVELOPE[name] for name in LOG_ORDER)])
-        if not (self.checkpoint / "commits").names():
-            return spark.createDataFrame([], schema)
-        state = spark.read.format("statestore").load(str(self.checkpoint))
-        # The state of `max_by` is the chosen value, followed by what it was chosen by.
-        entries = state.select("key", "value.*").toDF("key", "newest", "rank")
-        return entries.select("key.*", "newest.*").select(*map(quoted, schema.names))
-
-    def _newest(self, messages: DataFrame) -> DataFrame:
-        return last_per_key(self.decoder.decode(messages), self.keys, [self.version, *LOG_ORDER])
-
+    def consumer(self, source: Source, checkpoint: SharedPath) -> Consumer:
+        def newest(messages: DataFrame) -> DataFrame:
+            return self._newest(self.decoder.decode(messages))
 
-class _StateOnly(BatchWriter):
-    """Counting a batch has already updated the state, so nothing is left to write."""
+        return Consumer(Aggregated(source, newest, large_state=True), self, checkpoint)
 
     def write(self, records: DataFrame, batch: BatchId) -> None:
-        return None
+        self.updates.write(records, batch)
 
+    def read(self) -> DataFrame:
+        """The records as of the last written batch, each with its message's position."""
+        schema = T.StructType([*self.decoder.schema, *(ENVELOPE[name] for name in LOG_ORDER)])
+        return self._newest(self.updates.read(schema)).select(*map(quoted, schema.names))
 
-def retry_filter(source: Source, kept: BatchFolder, checkpoint: SharedPath) -> Consumer:
-    """A consumer that copies to ``kept`` only the first of messages with equal key and value.
-
-    Messages without a value are all kept. ``source`` has to deliver one topic in log order.
-    ``dropDuplicates`` would keep an arbitrary one of the copies within a batch, so the state maps
-    a SHA-256 digest of the content to its first position instead. It holds no payloads.
-    """
-    with_firsts = Aggregated(source, _with_first_positions, large_state=True)
-    return Consumer(with_firsts, _FirstCopies(kept), checkpoint)
+    def _newest(self, records: DataFrame) -> DataFrame:
+        return last_per_key(records, self.keys, [self.version, *LOG_ORDER])
 
 
-def _with_first_positions(messages: DataFrame) -> DataFrame:
-    """The messages, plus one row per content among them saying where it was first seen."""
-    key_size = F.coalesce(F.octet_length("msg_key"), F.lit(-1))
-    content = F.concat(F.coalesce("msg_key", F.lit(b"")), "msg_value")
-    firsts = (
-        messages.where(F.col("msg_value").isNotNull())
-        .groupBy(key_size.alias("key_size"), F.unhex(F.sha2(content, 256)).alias("digest"))
-        .agg(F.min(packed(LOG_ORDER)).alias("first"))
-        .select("first.*", F.lit(True).alias("marks_first"))
-    )
-    delivered = messages.withColumn("marks_first", F.lit(False))
-    return delivered.unionByName(firsts, allowMissingColumns=True)
+@dataclass(frozen=True)
+class RetryFilter(TableWriter):
+    """Copies to ``kept`` only the first of the messages with equal key and value.
 
+    Messages without a value are all kept. The batches have to come in log order. ``table`` has the
+    ``DIGEST_COLUMNS`` and remembers a SHA-256 of each content, so it is only ever appended to.
+    """
 
-@dataclass(frozen=True)
-class _FirstCopies(BatchWriter):
     kept: BatchFolder
 
-    def write(self, records: DataFrame, batch: BatchId) -> None:
-        messages = records.where("NOT marks_first").select(*ENVELOPE.names)
-        wanted = records.where("marks_first OR msg_value IS NULL").select(*MESSAGE_ID)
-        first_copies = messages.join(wanted, list(MESSAGE_ID), "left_semi")
-        self.kept.write(first_copies.select(*ENVELOPE.names), batch)
+    def _apply(self, records: DataFrame, batch: BatchId | None) -> RowCounts | None:
+        key = F.concat(F.coalesce(F.hex("msg_key"), F.lit("null")), F.lit(":")).cast("binary")
+        digested = records.withColumn(DIGEST, F.unhex(F.sha2(F.concat(key, "msg_value"), 256)))
+        firsts = first_per_key(digested, [DIGEST], LOG_ORDER)
+        seen = self.table.candidates(firsts).join(firsts, DIGEST, "left_semi")
+        with cached(firsts.join(seen, DIGEST, "left_anti")) as unseen:
+            tombstones = records.where("msg_value IS NULL")
+            self.kept.write(unseen.select(*records.columns).union(tombstones), batch)
+            digests = Changes(unseen.select(DIGEST), unique=True)
+            return self.table.merge(digests, Merge([DIGEST]), batch)

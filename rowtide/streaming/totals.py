@@ -12,6 +12,7 @@ from rowtide.operators.merge import Changes, Merge, RowCounts
 from rowtide.operators.per_key import last_per_key
 from rowtide.plans.staging import cached
 from rowtide.sources.envelope import LOG_ORDER
+from rowtide.streaming.order_guard import OrderGuard, without_superseded
 from rowtide.streaming.writers import TableWriter
 from rowtide.tables.base import BatchId, Table
 
@@ -34,7 +35,11 @@ class TotalsWriter(TableWriter):
     count_column: str
     sum_columns: Mapping[str, str]
 
+    def order_guard(self) -> OrderGuard:
+        return OrderGuard(self.keys)
+
     def _apply(self, records: DataFrame, batch: BatchId | None) -> RowCounts | None:
+        records = without_superseded(records)
         with cached(last_per_key(records, self.keys, LOG_ORDER).drop(*LOG_ORDER)) as arriving:
             if batch is None or not self.totals.has_applied(batch):
                 leaving = self.table.candidates(arriving).join(arriving, list(self.keys), "semi")

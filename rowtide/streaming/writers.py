@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +17,21 @@ from rowtide.functions.columns import quoted
 from rowtide.operators.codec import FAULT
 from rowtide.operators.merge import Changes, Merge, RowCounts
 from rowtide.operators.per_key import Reduction, keyed, keyless, last_per_key
+from rowtide.plans.effects import measured_counts
 from rowtide.plans.staging import StagedViews
 from rowtide.plans.template import Template, TemplateError, table_placeholders
 from rowtide.sources.envelope import LOG_ORDER
-from rowtide.tables.base import BatchId, Table
+from rowtide.streaming.order_guard import SUPERSEDED, OrderGuard, without_superseded
+from rowtide.tables.base import SESSION_CATALOG, BatchId, Table
 from rowtide.tables.batch_folder import BatchFolder
 from rowtide.tables.bucketed import BucketedTable
 from rowtide.tables.catalog import CatalogTable
 
 log = logging.getLogger(__name__)
 
+# As a reduction: the last record per key for a template that merges, and all records for others.
+BY_TEMPLATE = "by template"
+
 
 class BatchWriter(ABC):
     """Takes the batches of a consumer, one at a time."""
@@ -36,6 +43,14 @@ class BatchWriter(ABC):
     def write(self, records: DataFrame, batch: BatchId) -> RowCounts | None:
         """Apply one batch. After a failure, the same batch may be given again."""
 
+    def order_guard(self) -> OrderGuard | None:
+        """How the stream should mark the records that later ones supersede, if at all."""
+        return None
+
+    def describe(self) -> dict[str, str]:
+        """The settings to log when a run starts."""
+        return {}
+
 
 @dataclass(frozen=True)
 class TableWriter(BatchWriter):
@@ -49,6 +64,9 @@ class TableWriter(BatchWriter):
             return RowCounts()
         return self._apply(records, batch)
 
+    def describe(self) -> dict[str, str]:
+        return {"table": str(self.table.name)}
+
     def apply(self, records: DataFrame) -> RowCounts | None:
         """Write records that come from no stream. If there are none, the table is left alone."""
         return RowCounts() if records.isEmpty() else self._apply(records, None)
@@ -62,6 +80,8 @@ class TableWriter(BatchWriter):
 class ReducingWriter(TableWriter):
     """A writer that first picks the rows to merge.
 
+    The last record in log order also wins across batches. Other reductions see one batch at a time.
+
     :param reduction: leaves one row per key. With ``None`` the batch is merged as delivered, and
         fails if it repeats a stored key.
     :param order: the columns by which the reduction tells earlier from later.
@@ -72,7 +92,13 @@ class ReducingWriter(TableWriter):
     order: Sequence[str] = LOG_ORDER
     skip_keyless: bool = False
 
+    def _guard_for(self, keys: Sequence[str]) -> OrderGuard | None:
+        by_position = tuple(self.order[-len(LOG_ORDER) :]) == LOG_ORDER
+        last_wins = self.reduction is last_per_key
+        return OrderGuard(keys, self.order) if by_position and last_wins else None
+
     def _changes(self, records: DataFrame, keys: Sequence[str]) -> Changes:
+        records = without_superseded(records)
         delivered = keyed(records, keys)
         new = None if self.skip_keyless else keyless(records, keys)
         if self.reduction is None:
@@ -87,6 +113,9 @@ class MergeWriter(ReducingWriter):
 
     merge: Merge
 
+    def order_guard(self) -> OrderGuard | None:
+        return self._guard_for(self.merge.keys)
+
     def _apply(self, records: DataFrame, batch: BatchId | None) -> RowCounts | None:
         return self.table.merge(self._changes(records, self.merge.keys), self.merge, batch)
 
@@ -122,18 +151,33 @@ class TemplateWriter(ReducingWriter):
     ``{source}``. It is one of two kinds:
 
     - Any single statement, which Spark runs as it is. ``MERGE``, ``UPDATE`` and ``DELETE`` need a
-      table format that supports them. The first value of the result is logged. A statement may also
-      read ``{messages}``: all records of the batch, with the columns of their log position.
+      table format that supports them. It may also use ``{messages}``, all records of the batch with
+      their log position, and ``{batch}``, an id that is the same when the batch is replayed. For a
+      query, the first value of the result counts as the rows affected.
     - For a :class:`BucketedTable`, a query with ``{outer} JOIN`` between table and source that
       returns ``merge_action`` and the table's columns for each row of their full outer join. It is
       run on parts of the keys at a time. Stored rows without a key stay, and it never sees them.
 
-    :param keys: the columns the statement matches on. A bucketed table knows its own; for any
-        other table, leaving them out gives the statement each batch as it was delivered.
+    :param keys: the columns that the template matches on, if the table does not know them.
     """
 
     template: Location
     keys: Sequence[str] = ()
+    reduction: Reduction | Literal["by template"] | None = field(default=BY_TEMPLATE, kw_only=True)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "keys", self.keys or self.table.keys)
+        if self.reduction == BY_TEMPLATE:
+            merges = Template.from_file(self.table.spark, self.template).merges
+            object.__setattr__(self, "reduction", last_per_key if merges else None)
+        if self.reduction is not None and not self.keys:
+            raise ValueError(
+                f"{self.table.name} has no key by which to reduce a batch; name the key, or ask"
+                " for all records of each key"
+            )
+
+    def order_guard(self) -> OrderGuard | None:
+        return self._guard_for(self.keys)
 
     def _apply(self, records: DataFrame, batch: BatchId | None) -> RowCounts | None:
         template = Template.from_file(self.table.spark, self.template)
@@ -141,24 +185,39 @@ class TemplateWriter(ReducingWriter):
             return self._rewrite(template, records, batch)
         if isinstance(self.table, BucketedTable):
             log.warning("Without {outer} JOIN, %s can only read the table", template.origin)
-        self._execute(template, records, batch)
-        return None
-
-    def _execute(self, template: Template, records: DataFrame, batch: BatchId | None) -> None:
-        spark, names = self.table.spark, table_placeholders(self.table.name)
-        source = self._changes(records, self.keys).all_rows() if self.keys else records
-        with StagedViews(spark) as views:
-            names |= {"source": views.add(source.drop(*LOG_ORDER)), "messages": views.add(records)}
-            result = template.run(spark, **names)
-            log_first_value(result)
+        messages = records.drop(SUPERSEDED)
+        as_delivered = self.reduction is None and not self.skip_keyless
+        source = messages if as_delivered else self._changes(records, self.keys).all_rows()
+        with StagedViews(self.table.spark) as views:
+            names = {"source": views.add(source.drop(*LOG_ORDER)), "messages": views.add(messages)}
+            return self._execute(template, names, batch)
+
+    def _execute(
+        self, template: Template, names: dict[str, str], batch: BatchId | None
+    ) -> RowCounts | None:
+        table = self.table
+        # A table format answers a count from its metadata, while plain files would all be opened.
+        counts_cheaply = table.name.catalog != SESSION_CATALOG
+        rows_before = table.read().count() if counts_cheaply and template.verb != "UPDATE" else None
+        names = names | table_placeholders(table.name) | {"batch": str(batch or uuid.uuid4())}
+        result = template.run(table.spark, **names)
+        returned = log_first_value(result)
         # Only a command has a local result; a query leaves the table untouched.
-        if result.isLocal() and isinstance(self.table, CatalogTable):
-            self.table.mark_applied(batch)
+        if not result.isLocal():
+            return RowCounts(returned=returned)
+        if isinstance(table, CatalogTable):
+            table.mark_applied(batch)
+        if counts := measured_counts(result):
+            return counts
+        if rows_before is None:
+            return RowCounts(returned=returned) if returned else None
+        growth = table.read().count() - rows_before
+        return RowCounts(inserted=max(growth, 0), deleted=max(-growth, 0))
 
     def _rewrite(self, template: Template, records: DataFrame, batch: BatchId | None) -> RowCounts:
         if not isinstance(self.table, BucketedTable):
             raise TemplateError(f"{template.origin} uses {{outer}}, which is for bucketed tables")
-        spark, keys = self.table.spark, self.keys or self.table.keys
+        spark, keys = self.table.spark, self.keys
         with StagedViews(spark) as views:
 
             def join(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
@@ -183,7 +242,9 @@ class ReportWriter(BatchWriter):
         return RowCounts()
 
 
-def log_first_value(result: DataFrame) -> None:
-    """Log the first value of a statement's result, or 0 if it has none."""
+def log_first_value(result: DataFrame) -> int:
+    """Log the first value of a statement's result, or 0 if it has none; return it if it counts."""
     row = result.first()
-    log.info("The statement returned %s", row[0] if row else 0)
+    value = row[0] if row else 0
+    log.info("The statement returned %s", value)
+    return value if type(value) is int else 0

@@ -36,13 +36,21 @@ class TableName:
 
 @dataclass(frozen=True)
 class BatchId:
-    """Names one micro-batch for good: a replay has the same id, a new checkpoint has others."""
+    """Names one batch for good: a replay has the same id, a new checkpoint has others."""
 
     stream: str
     number: int
+    part: int = 0
+
+    @property
+    def progress(self) -> list[int]:
+        return [self.number, self.part]
+
+    def is_covered_by(self, progress: list[int] | None) -> bool:
+        return progress is not None and self.progress <= progress
 
     def __str__(self) -> str:
-        return f"{self.stream}-{self.number:010d}"
+        return f"{self.stream}-{self.number:010d}-{self.part}"
 
 
 class Table(ABC):

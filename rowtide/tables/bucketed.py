@@ -1,8 +1,8 @@
 """A keyed table on plain Parquet, for clusters without a table format that can merge.
 
-Rows are spread over buckets by a hash of their key. A merge is a Spark job that reads just the
-buckets its source touches, joins them with the source and writes them to new folders. The table's
-name is then switched over to those, so a failed job leaves the table as it was.
+Rows are spread over buckets by a hash of their key. A merge first compares keys alone. It then
+writes anew only the buckets in which a key matches, and appends its other rows to theirs. The
+table's name is switched over last, so a failed job leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.cluster import task_count
-from rowtide.files import SharedPath
-from rowtide.functions.columns import all_present, conform, holds_map, nullable, quoted_list
+from rowtide.functions.columns import all_present, conform, holds_map, quoted_list
 from rowtide.operators import merge as merging
 from rowtide.operators.merge import ACTION, Changes, Merge, RowCounts
 from rowtide.operators.merge_join import (
@@ -26,14 +25,14 @@ from rowtide.operators.merge_join import (
     JoinStrategy,
     OuterJoin,
     ShuffleJoin,
-    find_hot_keys,
+    find_matches,
     fits_broadcast,
 )
 from rowtide.tables.base import SESSION_CATALOG, BatchId, Table, TableName
-from rowtide.tables.versions import BUCKET, Version, Versions, in_buckets
+from rowtide.tables.bucket_view import BUCKET, BucketView, TableState
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 65_536
+MAX_BUCKETS = 4_096
 
 # How many rows one task should join and write.
 FEWEST_TASK_ROWS = 25_000
@@ -46,44 +45,42 @@ MOST_FILE_ROWS = 1_000_000
 # A source is broadcast only into at least this many times its number of stored rows.
 BROADCAST_RATIO = 100
 
-# A broadcast merge adds a small file per bucket. Every so many merges shuffle, which joins them up.
+# Appends and broadcast merges add small files to a bucket. After so many, a shuffle joins them up.
 COMPACTION_INTERVAL = 8
 
 
 @dataclass(frozen=True)
 class Scope:
-    """The buckets, out of ``bucket_count``, that one change to ``version`` writes anew."""
+    """The buckets, out of ``bucket_count``, that one change to ``state`` writes anew."""
 
-    version: Version
+    state: TableState
+    schema: T.StructType
     bucket_count: int
     buckets: Sequence[int]
 
-    @classmethod
-    def whole_table(cls, version: Version, bucket_count: int) -> Scope:
-        return cls(version, bucket_count, range(bucket_count))
-
     @property
-    def is_whole_table(self) -> bool:
-        return len(self.buckets) == self.bucket_count
+    def adds_buckets(self) -> bool:
+        return self.bucket_count > self.state.bucket_count
 
     @property
-    def adds_buckets(self) -> bool:
-        return self.bucket_count > len(self.version.writes)
+    def stored_rows(self) -> int:
+        return self.state.rows * len(self.buckets) // self.bucket_count
 
     @property
     def spare_bucket(self) -> int:
-        """Where rows without a key go. They match nothing, so any bucket being written will do."""
-        return self.buckets[self.version.number % len(self.buckets)]
+        """Where rows without a key go. They match nothing, so any bucket will do."""
+        buckets = self.buckets or range(self.bucket_count)
+        return buckets[self.state.changes % len(buckets)]
 
     @property
     def result_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(ACTION, T.StringType()), *self.version.schema])
+        return T.StructType([T.StructField(ACTION, T.StringType()), *self.schema])
 
     def bucket(self) -> Column:
         if self.bucket_count == 1:
             return F.lit(0)
-        hashed = F.expr(f"pmod(hash({quoted_list(self.version.keys)}), {self.bucket_count})")
-        return F.when(all_present(self.version.keys), hashed).otherwise(self.spare_bucket)
+        hashed = F.expr(f"pmod(hash({quoted_list(self.state.keys)}), {self.bucket_count})")
+        return F.when(all_present(self.state.keys), hashed).otherwise(self.spare_bucket)
 
     def count_by_bucket(self, rows: DataFrame) -> dict[int, int]:
         """The number of keyed ``rows`` in each bucket, so at most ``MAX_BUCKETS`` entries."""
@@ -91,16 +88,13 @@ class Scope:
 
     def only(self, buckets: Iterable[int]) -> Scope:
         """Narrowed to ``buckets``, unless it is time to spread all rows over more of them."""
-        if self.adds_buckets:
-            return self
-        return replace(self, buckets=sorted(buckets) or [self.spare_bucket])
+        return self if self.adds_buckets else replace(self, buckets=sorted(buckets))
 
     def suits_broadcast(self, source_rows: int) -> bool:
         """Whether the stored rows may stay where they lie, and far outnumber the source."""
-        if self.adds_buckets or self.version.number % COMPACTION_INTERVAL == 0:
+        if self.adds_buckets or self.state.changes % COMPACTION_INTERVAL == 0:
             return False
-        stored_rows = self.version.rows * len(self.buckets) / self.bucket_count
-        return stored_rows >= BROADCAST_RATIO * source_rows
+        return self.stored_rows >= BROADCAST_RATIO * source_rows
 
     def gather(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Bring each bucket's rows together, for about ``tasks`` tasks in all.
@@ -108,9 +102,9 @@ class Scope:
         A row's piece of its bucket depends on all its values and on the task it comes from, which
         spreads a hot key. Rebalancing then merges small pieces and splits oversized ones.
         """
-        per_bucket = math.ceil(tasks / len(self.buckets))
-        pieces = F.when(all_present(self.version.keys), per_bucket).otherwise(tasks)
-        values = quoted_list(field.name for field in self.version.schema if not holds_map(field))
+        per_bucket = math.ceil(tasks / self.bucket_count)
+        pieces = F.when(all_present(self.state.keys), per_bucket).otherwise(tasks)
+        values = quoted_list(field.name for field in self.schema if not holds_map(field))
         salt = F.expr(f"xxhash64({values}, spark_partition_id())")
         return (
             rows.withColumns({BUCKET: self.bucket(), "_piece": F.pmod(salt, pieces)})
@@ -123,7 +117,8 @@ class BucketedTable(Table):
     """A Parquet table in the session catalog that takes each batch exactly once.
 
     The id of a batch is published together with its rows, so a replay is always recognised. One
-    job at a time may write. The number of buckets doubles as the table grows.
+    job at a time may write. The number of buckets doubles as the table grows. A matched bucket is
+    copied whole, so frequent updates all over a large table call for a format that merges on read.
 
     :param keys: the columns that merges match on; only :meth:`create` needs them.
     :param rows_per_bucket: the average size at which buckets double; wide rows call for less.
@@ -141,19 +136,17 @@ class BucketedTable(Table):
         super().__init__(spark, name)
         self._keys_if_new = list(keys)
         self._rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-        self._versions = Versions(spark, name)
+        self._view = BucketView(spark, name)
 
     @property
     def keys(self) -> Sequence[str]:
-        return self.version().keys
+        return self.state().keys
 
-    def version(self) -> Version:
-        if (version := self._versions.current()) is None:
-            raise LookupError(f"table {self.name} does not exist")
-        return version
+    def state(self) -> TableState:
+        return self._view.state()
 
     def exists(self) -> bool:
-        return self._versions.current() is not None
+        return self._view.exists()
 
     def create(self, schema: T.StructType) -> None:
         if self.exists():
@@ -162,20 +155,16 @@ class BucketedTable(Table):
             raise FileExistsError(f"{self.name} exists and is no bucketed table")
         if not self._keys_if_new or not set(self._keys_if_new) <= set(schema.names):
             raise ValueError(f"{self.name} needs a key made of its columns {schema.names}")
-        self._versions.create(schema, self._keys_if_new)
+        self._view.create(schema, self._keys_if_new, MOST_FILE_ROWS)
 
     def drop(self) -> None:
         if self.exists():
-            self._versions.drop(self.version())
-            self._versions = Versions(self.spark, self.name)
+            self._view.drop()
 
-    def remove_replaced_files(self) -> None:
-        """Free what this object wrote and later replaced, once nobody reads old versions."""
-        self._versions.remove_replaced(grace=0)
-
-    def read(self) -> DataFrame:
-        self.version()
-        return super().read()
+    def drop_replaced_partitions(self) -> None:
+        """Free what this process wrote and later replaced, once nobody reads it any more."""
+        if self.exists():
+            self._view.drop_replaced(before_change=self.state().changes)
 
     def candidates(self, source: DataFrame) -> DataFrame:
         scope = self._whole_table()
@@ -184,21 +173,22 @@ class BucketedTable(Table):
         return self._rows_in(scope)
 
     def has_applied(self, batch: BatchId) -> bool:
-        last = self.version().last_batches.get(batch.stream)
-        return last is not None and batch.number <= last
+        return batch.is_covered_by(self.state().last_batches.get(batch.stream))
 
     def add_missing_columns(self, schema: T.StructType) -> None:
         if missing := self._missing_fields(schema):
-            version = self.version()
-            wider = nullable(T.StructType([*version.schema, *missing]))
-            self._versions.publish(version.next(columns=wider.jsonValue()))
+            self._view.add_columns(missing)
 
-    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        row_count = rows.count()
-        scope = Scope.whole_table(replace(self.version(), rows=0), self._buckets_for(row_count))
+    def replace(
+        self, rows: DataFrame, batch: BatchId | None = None, most_rows: int | None = None
+    ) -> None:
+        """``most_rows``, if it is known, saves counting the rows to size the write."""
+        row_count = rows.count() if most_rows is None else most_rows
+        buckets = self._buckets_for(row_count)
+        scope = Scope(self.state(), self._view.schema(), buckets, range(buckets))
         inserts = conform(rows.withColumn(ACTION, F.lit(merging.INSERT)), scope.result_schema)
-        tasks = max(self._tasks_for(row_count), scope.bucket_count)
-        self._commit(scope, scope.gather(inserts, tasks) if tasks > 1 else inserts, batch)
+        tasks = max(self._tasks_for(row_count), buckets)
+        self._commit(scope, scope.gather(inserts, tasks) if tasks > 1 else inserts, batch, True)
 
     def merge(self, changes: Changes, merge: Merge, batch: BatchId | None = None) -> RowCounts:
         return self.rewrite(changes, merge.keys, merge.join, batch)
@@ -206,9 +196,10 @@ class BucketedTable(Table):
     def rewrite(
         self, changes: Changes, keys: Sequence[str], join: OuterJoin, batch: BatchId | None = None
     ) -> RowCounts:
-        """Write the buckets that ``changes`` touch anew, with the rows that ``join`` gives."""
-        self._require_own_key(changes.keyed, keys)
-        scope, strategy = self._plan(changes)
+        """Replace the buckets in which ``changes`` match by the rows that ``join`` gives."""
+        scope = self._whole_table()
+        self._require_own_key(scope, changes.keyed, keys)
+        scope, changes, strategy = self._plan(scope, changes)
 
         def typed_join(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
             return conform(join(target, source, how), scope.result_schema)
@@ -217,10 +208,9 @@ class BucketedTable(Table):
             gathered = scope.gather(rows.scattered, self.spark.sparkContext.defaultParallelism)
             return self._commit(scope, rows.joined.unionByName(gathered), batch)
 
-    def _require_own_key(self, source: DataFrame, keys: Sequence[str]) -> None:
+    def _require_own_key(self, scope: Scope, source: DataFrame, keys: Sequence[str]) -> None:
         """Equal keys land in the same bucket only if they are of the same type."""
-        version = self.version()
-        stored = [version.schema[key].simpleString() for key in version.keys]
+        stored = [scope.schema[key].simpleString() for key in scope.state.keys]
         given = [source.schema[key].simpleString() for key in keys]
         if given != stored:
             raise ValueError(f"a merge into {self.name} must match on {stored}, not {given}")
@@ -233,23 +223,30 @@ class BucketedTable(Table):
         return task_count(self.spark, rows, FEWEST_TASK_ROWS, MOST_TASK_ROWS)
 
     def _whole_table(self) -> Scope:
-        version = self.version()
-        return Scope.whole_table(version, max(len(version.writes), self._buckets_for(version.rows)))
+        state = self.state()
+        buckets = max(state.bucket_count, self._buckets_for(state.rows))
+        return Scope(state, self._view.schema(), buckets, range(buckets))
 
     def _rows_in(self, scope: Scope) -> DataFrame:
-        return self._versions.read(scope.version, None if scope.is_whole_table else scope.buckets)
+        return self._view.read(scope.state.writes_in(scope.buckets))
 
-    def _plan(self, changes: Changes) -> tuple[Scope, JoinStrategy]:
+    def _plan(self, scope: Scope, changes: Changes) -> tuple[Scope, Changes, JoinStrategy]:
         """Which buckets to rewrite, and how. For a single bucket, sizing the source cannot pay."""
-        scope, source_rows = self._whole_table(), 0
-        version = scope.version
+        state, source_rows, small = scope.state, 0, False
+        if not state.rows and changes.unique:
+            return scope, changes, ShuffleJoin()
         if scope.bucket_count > 1:
             per_bucket = scope.count_by_bucket(changes.unreduced or changes.keyed)
             scope, source_rows = scope.only(per_bucket), sum(per_bucket.values())
-            if scope.suits_broadcast(source_rows) and fits_broadcast(changes.keyed, source_rows):
-                return scope, BroadcastJoin()
-        hot_keys = find_hot_keys(self._rows_in(scope), version.keys, version.rows)
-        return scope, ShuffleJoin(hot_keys, self._partitions(scope, version.rows + source_rows))
+            small = fits_broadcast(changes.keyed, source_rows)
+
+        matches = find_matches(self._rows_in(scope), changes, state.keys, scope.bucket(), small)
+        crowded = {b for b, n in state.writes_per_bucket().items() if n >= COMPACTION_INTERVAL}
+        scope = scope.only(matches.buckets | crowded)
+        if small and not crowded and scope.suits_broadcast(source_rows):
+            return scope, matches.changes, BroadcastJoin()
+        partitions = self._partitions(scope, scope.stored_rows + source_rows)
+        return scope, matches.changes, ShuffleJoin(matches.hot_keys, partitions)
 
     def _partitions(self, scope: Scope, rows: int) -> int | None:
         """A multiple of the number of buckets, unless ``rows`` are too few to fill that many tasks.
@@ -261,51 +258,41 @@ class BucketedTable(Table):
         partitions = scope.bucket_count * math.ceil(tasks / scope.bucket_count)
         return partitions if rows >= partitions * FEWEST_TASK_ROWS else None
 
-    def _commit(self, scope: Scope, result: DataFrame, batch: BatchId | None) -> RowCounts:
-        write_id, folder = self._versions.new_write()
-        try:
-            counts = _write_buckets(result, scope, folder)
-        except Exception:
-            folder.remove()
-            raise
-
-        old = scope.version
-        writes = [None] * scope.bucket_count if scope.is_whole_table else list(old.writes)
-        for bucket in scope.buckets:
-            writes[bucket] = write_id
-        rows = old.rows + counts.inserted - counts.deleted
-        batches = old.last_batches | ({batch.stream: batch.number} if batch else {})
-        self._versions.publish(old.next(rows=rows, writes=writes, last_batches=batches))
+    def _commit(
+        self, scope: Scope, result: DataFrame, batch: BatchId | None, replaces_all: bool = False
+    ) -> RowCounts:
+        counts, written = self._write(result.withColumn(BUCKET, scope.bucket()))
+        old = scope.state
+        untouched = set() if replaces_all else set(range(old.bucket_count)) - set(scope.buckets)
+        new = replace(
+            old,
+            changes=old.changes + 1,
+            rows=(0 if replaces_all else old.rows) + counts.inserted - counts.deleted,
+            bucket_count=scope.bucket_count,
+            writes=old.writes_in(untouched) | written,
+            last_batches=old.last_batches | ({batch.stream: batch.progress} if batch else {}),
+        )
+        self._view.switch(old, new)
         return counts
 
-
-def _write_buckets(result: DataFrame, scope: Scope, folder: SharedPath) -> RowCounts:
-    """Write the rows of a merge result that are not deleted, and count its actions on the way."""
-    in_scope = "true" if scope.is_whole_table else in_buckets(scope.buckets)
-    tally = Observation()
-    (
-        result.withColumn(BUCKET, scope.bucket())
+    def _write(self, result: DataFrame) -> tuple[RowCounts, dict[str, list[int]]]:
+        """Write the rows of a merge result that are not deleted, and count its actions."""
+        stays, tally = f"{ACTION} != '{merging.DELETE}'", Observation()
         # Counting in the last stage stays exact when Spark repeats lost tasks.
-        .observe(
+        observed = result.observe(
             tally,
-            F.expr(f"count_if(({ACTION} IN {merging.ACTIONS} AND {in_scope}) IS NOT TRUE) AS bad"),
+            F.expr(f"collect_set(IF({stays}, {BUCKET}, NULL)) AS buckets"),
+            F.expr(f"count_if(({ACTION} IN {merging.ACTIONS}) IS NOT TRUE) AS bad"),
             *[F.expr(f"count_if({ACTION} = '{name}') AS `{name}`") for name in merging.ACTIONS],
         )
-        .where(f"{ACTION} != '{merging.DELETE}'")
-        .drop(ACTION)
-        .write.partitionBy(BUCKET)
-        .option("maxRecordsPerFile", MOST_FILE_ROWS)
-        .parquet(str(folder))
-    )
-    seen = Counter(tally.get)
-    if seen["bad"]:
-        raise ValueError(
-            f"{seen['bad']} rows have a {ACTION} other than {merging.ACTIONS}, or a key that is"
-            " neither in the batch nor among the stored rows it was joined with"
+        write_id = self._view.write(observed.where(stays).drop(ACTION))
+        seen = Counter(tally.get)
+        if seen["bad"]:
+            raise ValueError(f"{seen['bad']} rows have a {ACTION} other than {merging.ACTIONS}")
+        counts = RowCounts(
+            inserted=seen[merging.INSERT],
+            updated=seen[merging.UPDATE] + seen[merging.UNCHANGED],
+            changed=seen[merging.UPDATE],
+            deleted=seen[merging.DELETE],
         )
-    return RowCounts(
-        inserted=seen[merging.INSERT],
-        updated=seen[merging.UPDATE] + seen[merging.UNCHANGED],
-        changed=seen[merging.UPDATE],
-        deleted=seen[merging.DELETE],
-    )
+        return counts, {write_id: sorted(seen["buckets"])} if seen["buckets"] else {}

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.columns import conform, nullable, text_literal
+from rowtide.functions.columns import conform, nullable, quoted, text_literal
 from rowtide.operators.merge import Changes, Merge
 from rowtide.plans.staging import StagedViews
 from rowtide.tables.base import SESSION_CATALOG, BatchId, Table, TableName
@@ -19,6 +20,11 @@ from rowtide.tables.bucketed import BucketedTable
 ICEBERG_PLUGIN = "org.apache.iceberg.spark.SparkCatalog"
 ICEBERG_EXTENSIONS = "org.apache.iceberg.spark.extensions.IcebergSparkSessionExtensions"
 
+# Iceberg's settings for changing a few rows without copying the files that they lie in.
+KEY_BUCKETS = 256
+MERGE_ON_READ = {f"write.{verb}.mode": "merge-on-read" for verb in ("merge", "update", "delete")}
+
+_KEYS_PROPERTY = "rowtide.match-on"
 _LAST_BATCH_PROPERTY = "rowtide.last-batch.{stream}"
 
 
@@ -70,6 +76,14 @@ class Layout:
     partitioning: Sequence[str] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
 
+    def keyed_by(self, keys: Sequence[str]) -> Layout:
+        """Note the key for later jobs. Iceberg by default buckets by it and merges on read."""
+        properties = {_KEYS_PROPERTY: json.dumps(list(keys)), **self.properties}
+        if self.provider != "iceberg":
+            return replace(self, properties=properties)
+        partitioning = self.partitioning or [f"bucket({KEY_BUCKETS}, {quoted(keys[0])})"]
+        return replace(self, partitioning=partitioning, properties=MERGE_ON_READ | properties)
+
     def clauses(self) -> str:
         clauses = [f"USING {self.provider}"]
         if self.partitioning:
@@ -93,6 +107,10 @@ class CatalogTable(Table):
         super().__init__(spark, name)
         self._layout = layout
 
+    @property
+    def keys(self) -> Sequence[str]:
+        return json.loads(self._property(_KEYS_PROPERTY, "[]"))
+
     def create(self, schema: T.StructType) -> None:
         definition = f"({nullable(schema).toDDL()}) {self._layout.clauses()}"
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.parent}")
@@ -122,15 +140,17 @@ class CatalogTable(Table):
         self.mark_applied(batch)
 
     def has_applied(self, batch: BatchId) -> bool:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        last = properties.get(_LAST_BATCH_PROPERTY.format(stream=batch.stream))
-        return last is not None and batch.number <= int(last)
+        last = self._property(_LAST_BATCH_PROPERTY.format(stream=batch.stream), "null")
+        return batch.is_covered_by(json.loads(last))
 
     def mark_applied(self, batch: BatchId | None) -> None:
         if batch is not None:
-            last = {_LAST_BATCH_PROPERTY.format(stream=batch.stream): str(batch.number)}
+            last = {_LAST_BATCH_PROPERTY.format(stream=batch.stream): json.dumps(batch.progress)}
             self.spark.sql(f"ALTER TABLE {self.name} SET {_properties(last)}")
 
+    def _property(self, name: str, default: str) -> str:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(name, default)
+
 
 def open_table(spark: SparkSession, name: TableName) -> Table:
     """The table of this name, of whichever kind it was created as."""

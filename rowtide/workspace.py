@@ -54,5 +54,5 @@ class Workspace:
         """Create an empty table."""
         table = BucketedTable(self.spark, self.table_name(name), keys)
         table.create(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-        self._cleanup.callback(table.remove_replaced_files)
+        self._cleanup.callback(table.drop_replaced_partitions)
         return table

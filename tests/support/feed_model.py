@@ -5,7 +5,7 @@ from collections import Counter, defaultdict, namedtuple
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import cached_property
-from itertools import pairwise
+from itertools import groupby, pairwise
 from string import ascii_lowercase, ascii_uppercase
 from types import SimpleNamespace
 
@@ -24,6 +24,7 @@ from tests.support.json_model import (
 
 Employee = namedtuple("Employee", EMPLOYEE)
 INTEGER_FIELDS = ("salary", "age", "bonus", "ts")
+LEAVER = {"emp_id": "string", "reason": "string"}
 SECOND_WEEK = datetime(2025, 3, 10, tzinfo=UTC)
 
 
@@ -168,8 +169,6 @@ class FeedModel:
     def stream_upsert_employees(self):
         return Target(self.employees).upsert(self.records).rows
 
-    live_broker_upsert = stream_upsert_employees
-
     def stream_upsert_crash_restart(self):
         return Target().upsert(self.records).rows
 
@@ -204,6 +203,17 @@ class FeedModel:
         failed = next(failures, None)
         return [(*row, failed) for row in target.rows]
 
+    def logged_events(self):
+        target, finished, last = Target(self.employees), [], ("end", None, None)
+        for batch_id, batch in self.batches.items():
+            if not target.merge_as_delivered(batch):
+                last = "failure", batch_id, len(batch)
+                break
+            finished.append(("batch", batch_id, len(batch)))
+        for run_no, batches in enumerate([finished, []], 1):
+            for entry_no, entry in enumerate([("start", None, None), *batches, last], 1):
+                yield run_no, entry_no, "employee-upsert", *entry
+
     def daily_batch_counts(self):
         target = Target(self.employees)
         for day, messages in self.by_day.items():
@@ -250,6 +260,62 @@ class FeedModel:
             if reasons := [reason for reason, applies in faults.items() if applies]:
                 yield *m.id, reasons[0], size(m.msg_value)
 
+    def requeue_quarantined_messages(self):
+        recovered, records = grouped(self.recover_mistyped_numbers(), lambda row: row[:2]), []
+        for m in self.keyed:
+            repairs = {name: value for *_, name, _, value in recovered.get(m.id, [])}
+            if None not in repairs.values():
+                records.append((*m.record._replace(**repairs), bool(repairs)))
+        return Target((*row, False) for row in self.employees).upsert(records).rows
+
+    def stream_topics_into_one_table(self):
+        def last(topic, fields):
+            messages = (m for m in self.hr_messages if m.topic == topic)
+            return {m.record.emp_id: decode(m.msg_value, fields) | vars(m) for m in messages}
+
+        profiles, leavers = last("profiles", PROFILE), last("leavers", LEAVER)
+        records = {record.emp_id: record[1:] for record in self.records}
+        for emp_id in present({*records, *profiles, *leavers}):
+            profile, leaver = profiles.get(emp_id, {}), leavers.get(emp_id, {})
+            details = map(profile.get, ["active", "fte", "hired_on"])
+            city = (profile.get("address") or {}).get("city")
+            left = map(leaver.get, ["reason", "msg_time"])
+            yield emp_id, *records.get(emp_id, [None] * 7), *details, city, *left
+
+    def stream_employee_versions(self):
+        for messages in self.by_employee.values():
+            opening = [next(run) for _, run in groupby(messages, lambda m: m.record[:-1])]
+            ends = [*(m.msg_time for m in opening[1:]), None]
+            for number, (m, end) in enumerate(zip(opening, ends), 1):
+                yield *m.record, number, m.msg_time, end, end is None
+
+    def enrich_timesheets_as_of(self):
+        stored = {row.emp_id: row for row in self.repair_employee_table()}
+        for emp_id, day, start, minutes in self.stream_upsert_timesheets():
+            known = [(Employee(*[None] * 8), "none")]
+            known += [(stored[emp_id], "table")] if emp_id in stored else []
+            messages = self.by_employee.get(emp_id, []) if start else []
+            known += [(m.record, "topic") for m in messages if m.msg_time <= start]
+            row, place = known[-1]
+            yield emp_id, day, start, minutes, row.department, row.state, row.salary, place
+
+    def erase_requested_employees(self):
+        def is_request(m):
+            asks = decode(m.msg_value, LEAVER)["reason"] == "erasure request"
+            return m.topic == "leavers" and asks and m.record.emp_id is not None
+
+        def owner(m):
+            key = None if m.msg_key is None else m.msg_key.decode(errors="surrogateescape")
+            return m.record.emp_id if m.record.emp_id in requests else key
+
+        requests = grouped(filter(is_request, self.hr_messages), lambda m: m.record.emp_id)
+        counts = [
+            Counter(row.emp_id for row in self.employees),
+            Counter(map(owner, self.messages)),
+            Counter(owner(m) for m in self.hr_messages if not is_request(m)),
+        ]
+        return [(i, first.msg_time, *(n[i] for n in counts)) for i, (first, *_) in requests.items()]
+
     def stream_upsert_nested_profiles(self):
         last = {p.emp_id: p for _, p in self.topic("profiles", PROFILE) if p.emp_id is not None}
         for p in last.values():
@@ -297,8 +363,6 @@ class FeedModel:
     def merge_upsert_extract(self):
         return Target(self.employees).upsert(self.extract).rows
 
-    external_catalog_merge = merge_upsert_extract
-
     def merge_change_feed(self):
         target = Target(self.employees)
         for record in self.extract:
@@ -356,6 +420,18 @@ class FeedModel:
             name, department, state = (text and text.strip(" ") for text in hire[1:4])
             yield hire.emp_id, name, department, state and state.upper(), *hire[4:]
 
+    def template_rows_affected(self):
+        for batch_id, records, inserted, updated, _, rows in self.merge_row_counts():
+            yield "merge", batch_id, records, inserted, updated, 0, inserted + updated, rows
+        stored, appended, left = Target(self.employees), len(self.employees), self.employees
+        for batch_id, batch in self.batches.items():
+            n, ids, before = len(batch), set(present(r.emp_id for r in batch)), len(left)
+            appended, left = appended + n, [row for row in left if row.emp_id not in ids]
+            gone, known = before - len(left), sum(bool(stored.matches(r.emp_id)) for r in batch)
+            yield "insert", batch_id, n, n, 0, 0, n, appended
+            yield "delete", batch_id, n, 0, 0, gone, gone, len(left)
+            yield "select", batch_id, n, 0, 0, 0, known, len(self.employees)
+
     def template_append_history(self):
         return self.employees + self.records
 

@@ -64,7 +64,9 @@ ODD_VALUES = [
 ODD_NUMBERS = [
     *("1e3", "12.50e1", "1e-30", "1e30", "9007199254740993.0", "7.0000000000000001"),
     *("2147483648.0", "-9223372036854775808.0", '{"a": {"b": 1, "b": 2}, "age": 3}'),
+    *("6.99999999999999999999", "7.00000000000000000001", "0.0e99", "700e-2", "0.007E+3"),
 ]
+LEAVER_VALUES = {"reason": ['"erasure request"', '"erasure request"', '"Erasure request"', "7"]}
 UNREADABLE = [
     *(None, None, None, b"", b" \n", b"null", b"17", b'"{}"', b"[]", b'[{"emp_id": "hot"}]'),
     *(b"plain text", b"\x00\x01\xff\xfe", b'{"emp_id": "hot", "age": 3', b'{"emp_id": "hot",}'),
@@ -140,8 +142,8 @@ class _OddFeed(random.Random):
             "hr_messages": [
                 *self.log("profiles", PROFILE_VALUES, 200),
                 *self.log("timesheets", TIMESHEET_VALUES, 300),
-                *self.log("leavers", {}, 12),
-                *self.log("Leavers", {}, 12),
+                *self.log("leavers", LEAVER_VALUES, 20),
+                *self.log("Leavers", LEAVER_VALUES, 12),
             ],
             "employees": [*employees, *employees[:5], (None,) * 8, (None,) * 8],
             "employee_extract": self.extract(employees),

@@ -1,19 +1,23 @@
 """Running, stopping, failing and restarting a consumer."""
 
+import json
 import logging
 import threading
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import types as T
 
 from rowtide.operators.merge import Merge
 from rowtide.sources.base import EARLIEST
-from rowtide.sources.envelope import ENVELOPE
+from rowtide.sources.envelope import ENVELOPE, LOG_ORDER
 from rowtide.sources.folder import MessageFolder
 from rowtide.streaming.commits import CommittingWriter
 from rowtide.streaming.consumer import BatchFailedError, Consumer
+from rowtide.streaming.history import VERSION_COLUMNS, HistoryWriter
+from rowtide.streaming.requeue import ORIGIN_FIELDS, RepairableUpsert
 from rowtide.streaming.screening import with_quarantine, with_required, write_or_set_aside
-from rowtide.streaming.stateful import NewestRecords, retry_filter
+from rowtide.streaming.stateful import DIGEST, DIGEST_COLUMNS, NewestRecords, RetryFilter
 from rowtide.streaming.totals import TotalsWriter
 from rowtide.streaming.writers import MergeWriter
 from rowtide.tables.base import BatchId
@@ -28,14 +32,17 @@ class Topic:
     """Delivers each call of ``send`` as one batch."""
 
     def __init__(self, path):
-        self._folder = MessageFolder(path, segment_size=100)
+        self._folder = MessageFolder(path, fetch_bytes=1)
         self._sent = 0
         self.source = self._folder.subscribe("pairs", EARLIEST, batch_limit=100)
 
     def send(self, *payloads, name="pairs"):
-        self._folder.restore(messages(self._folder.path.spark, payloads, self._sent, name))
+        self.deliver(messages(self._folder.path.spark, payloads, self._sent, name))
         self._sent += len(payloads)
 
+    def deliver(self, rows):
+        self._folder.append(rows.coalesce(1))
+
 
 @pytest.fixture
 def topic(folder):
@@ -133,11 +140,74 @@ def test_each_batch_is_logged(topic, consumer, upsert, caplog, level):
     assert ("Sample of the batch" in caplog.text) == (level == logging.DEBUG)
 
 
-def test_messages_are_fetched_once_however_often_they_are_used(topic, consumer, upsert):
+@pytest.mark.parametrize(("order", "fetches"), [(["v"], 1), (LOG_ORDER, 2)])
+def test_only_the_order_guard_fetches_a_message_again(topic, consumer, upsert, order, fetches):
     topic.send(("a", 1), ("b", 2), None)
-    run = consumer(upsert).start(trigger=None)
+    run = consumer(replace(upsert, order=order)).start(trigger=None)
     run.wait()
-    assert run.query.recentProgress[0].numInputRows == 3
+    assert run.query.recentProgress[0].numInputRows == 3 * fetches
+
+
+def test_log_order_holds_across_batches_and_restarts(spark, topic, consumer, any_table):
+    upsert = MergeWriter(any_table([("a", 0)]), Merge(KEYS))
+    topic.deliver(messages(spark, [("a", 200), ("b", 1)], first_offset=10, partition=1))
+    topic.deliver(messages(spark, [("a", 100), (None, 5)], first_offset=0))
+    crash_after(consumer(upsert), 0)
+    consumer(upsert).catch_up()
+    topic.deliver(messages(spark, [("a", 150), ("c", 1), ("b", 2)], first_offset=10))
+    assert consumer(upsert).catch_up() == 3
+    assert_same_rows(upsert.table.read(), [("a", 200), ("b", 2), ("c", 1), (None, 5)])
+
+
+def test_a_restart_goes_on_within_a_file_whatever_the_new_limit(topic, consumer):
+    topic.send(*[("a", n) for n in range(7)])
+    recorder = Recorder()
+
+    def crash_in_second_part(batch):
+        if batch.part == 1:
+            raise OSError("power cut")
+
+    in_pairs = replace(consumer(recorder), source=replace(topic.source, cut_to=2))
+    with pytest.raises(BatchFailedError):
+        replace(in_pairs, after_batch=crash_in_second_part).catch_up()
+    assert consumer(recorder).catch_up() == 5
+    values = [[value for _, value in batch] for batch in recorder.batches]
+    assert values == [[0, 1], [2, 3], [2, 3], [4, 5], [6]]
+
+
+def test_a_named_run_logs_its_settings_and_its_failure(topic, consumer, bucketed_table, caplog):
+    strict, events = MergeWriter(bucketed_table([("a", 0)]), Merge(KEYS), reduction=None), []
+    topic.send(("a", 1), ("a", 2))
+    with caplog.at_level(logging.INFO, "rowtide"):
+        run = replace(consumer(strict), name="nightly", journal=events.append).start("1 second")
+        with pytest.raises(BatchFailedError, match=r"batch 0 failed after \d+\.\d\d s: 2 source"):
+            run.wait()
+    start, failure = events
+    assert run.query.name == start.job_name == "nightly"
+    assert f"Starting nightly with {start.settings}" in caplog.messages
+    assert json.loads(start.settings).items() >= {("topic", "pairs"), ("trigger", "1 second")}
+    assert (failure.event, failure.record_count) == ("failure", 2)
+
+
+def test_a_replayed_batch_adds_no_version(topic, consumer, space):
+    table = space.table("pairs", f"{PAIR}, {VERSION_COLUMNS}", KEYS)
+    topic.send(("a", 1), ("a", 1), ("a", None))
+    topic.send(("a", None), ("a", 1), None)
+    keeping = consumer(HistoryWriter(table, KEYS, ["v"]))
+    crash_after(keeping, 1)
+    keeping.catch_up()
+    versions = table.read().select("version_no", "v", "is_current")
+    assert_same_rows(versions, [(1, 1, False), (2, None, False), (3, 1, True)])
+
+
+def test_only_what_cannot_be_repaired_stays_pending(topic, consumer, space, folder):
+    table = space.table("pairs", T.StructType([*PAIR_DECODER.schema, *ORIGIN_FIELDS]), KEYS)
+    upsert = RepairableUpsert(table, KEYS, PAIR_DECODER, folder / "quarantine")
+    topic.send(("a", "1"), ("a", 2), ("b", 3), ("b", 4.0), ("c", "x"), (None, "5"), None)
+    consumer(upsert.writer()).catch_up()
+    assert [upsert.requeue().affected for _ in range(2)] == [1, 0]
+    assert_same_rows(table.read().select("k", "v", "requeued"), [("a", 2, False), ("b", 4, True)])
+    assert_same_rows(upsert.pending().select("msg_offset"), [(4,), (5,), (6,)])
 
 
 def test_a_restart_quarantines_nothing_twice(topic, consumer, upsert, side_output):
@@ -192,21 +262,23 @@ def test_each_batch_reports_its_position_once(topic, consumer, upsert, side_outp
     assert_same_rows(commits, [("readers", 2), ("readers", 3)])
 
 
-def test_newest_records_outlive_a_crash(topic, folder):
-    newest = NewestRecords(folder / "checkpoint", PAIR_DECODER, KEYS, version="v")
+def test_newest_records_outlive_a_crash(topic, folder, side_output):
+    newest = NewestRecords(side_output, PAIR_DECODER, KEYS, version="v")
+    keeping = newest.consumer(topic.source, folder / "my checkpoint")
     topic.send(("a", 5), ("b", None), (None, 9))
     topic.send(("a", 4), ("b", -1), ("c", None))
-    crash_after(newest.consumer(topic.source), 1)
+    crash_after(keeping, 0)
     assert_same_rows(newest.read().select("k", "v"), [("a", 5), ("b", None)])
-    newest.consumer(topic.source).catch_up()
+    keeping.catch_up()
     assert_same_rows(newest.read().select("k", "v"), [("a", 5), ("b", -1), ("c", None)])
 
 
-def test_retries_are_recognised_after_a_crash(spark, topic, folder, side_output):
+def test_retries_are_recognised_after_a_crash(spark, space, topic, folder, side_output):
     payloads = [("a", 1), ("a", 1), None, ("a", 2), ("a", 1), None]
     topic.send(*payloads[:3])
     topic.send(*payloads[3:])
-    copier = retry_filter(topic.source, side_output, folder / "checkpoint")
+    seen = space.table("seen", DIGEST_COLUMNS, [DIGEST])
+    copier = Consumer(topic.source, RetryFilter(seen, side_output), folder / "checkpoint")
     crash_after(copier, 1)
     copier.catch_up()
     expected = messages(spark, payloads).where("msg_offset IN (0, 2, 3, 5)")

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import merge_join
 from rowtide.operators.merge import AmbiguousMatchError, Changes, Merge, RowCounts, not_older
-from rowtide.operators.merge_join import (
-    BroadcastJoin,
-    ShuffleJoin,
-    checked,
-    find_hot_keys,
-    fits_broadcast,
-)
+from rowtide.operators.merge_join import BroadcastJoin, ShuffleJoin, find_matches, fits_broadcast
 from rowtide.streaming.writers import MergeWriter
 from rowtide.tables.base import BatchId
 from tests.support.compare import assert_same_rows, rows_of
@@ -84,9 +78,9 @@ def test_counts_tell_real_changes_from_repeats(bucketed_table, frame):
 
 def test_an_empty_source_is_skipped(bucketed_table, frame):
     table = bucketed_table(STORED)
-    before = table.version()
+    before = table.state()
     assert MergeWriter(table, Merge(KEYS)).apply(frame([])).affected == 0
-    assert table.version() == before
+    assert table.state() == before
 
 
 @pytest.mark.parametrize(
@@ -115,17 +109,20 @@ def test_a_hot_new_key_bypasses_the_join(frame, monkeypatch):
     monkeypatch.setattr(merge_join, "HOT_KEY_ROWS", 3)
     hot = [("hot", 1), ("hot", 1), ("hot", 2)]
     changes = Changes.of(frame(SOURCE + hot), KEYS)
-    split = checked(changes, frame(STORED), KEYS)
+    split = find_matches(frame([("a", 0)]), changes, KEYS, F.lit(0)).changes
     assert_same_rows(split.new, [*hot, (None, 7)])
     assert_same_rows(split.all_rows(), SOURCE + hot)
     with pytest.raises(AmbiguousMatchError):
-        checked(changes, frame([("hot", 0)]), KEYS)
+        find_matches(frame([("hot", 0)]), changes, KEYS, F.lit(0))
 
 
 def test_only_frequent_keys_are_hot(spark):
     rows = spark.range(600_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS k")
-    assert rows_of(rows.where(find_hot_keys(rows, KEYS, 600_000)).distinct()) == [(-1,)]
-    assert find_hot_keys(rows.where("k >= 0"), KEYS, 200_000) is None
+    changes = Changes(spark.range(-1, 5).toDF("k"), unique=True)
+    matches = find_matches(rows, changes, KEYS, F.expr("pmod(k, 10)"), small=True)
+    assert matches.buckets == {9, 1, 4}
+    assert rows_of(rows.where(matches.hot_keys).distinct()) == [(-1,)]
+    assert find_matches(rows.where("k >= 0"), changes, KEYS, F.lit(0)).hot_keys is None
 
 
 def test_broadcasting_goes_by_rows_and_by_bytes(frame, monkeypatch):

@@ -2,17 +2,15 @@
 
 import json
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rowtide.jobs.feed import read_messages
-from rowtide.jobs.upserts import KAFKA_SERVERS_SETTING, live_broker_upsert
+from rowtide.jobs.connected import live_broker_upsert
+from rowtide.jobs.feed import FeedRun, read_messages
 from rowtide.operators.codec import encode
-from rowtide.sources.archive import ArchivedLog
 from rowtide.sources.base import EARLIEST, tasks_per_batch
 from rowtide.sources.envelope import MESSAGE_ID
 from rowtide.sources.feed import BatchFeed
@@ -26,7 +24,7 @@ from tests.support.pairs import PAIR_DECODER, Recorder, messages
 
 @pytest.fixture
 def topics(folder):
-    return MessageFolder(folder / "topics", segment_size=10)
+    return MessageFolder(folder / "topics")
 
 
 @pytest.fixture
@@ -59,12 +57,22 @@ def connector(folder, monkeypatch):
     return holding
 
 
-def test_batches_follow_log_order_and_keep_to_the_limit(spark, topics, consume):
+@pytest.mark.parametrize(
+    ("files", "limit", "sizes"), [(1, 30, [30, 30, 10]), (3, 30, [30, 30, 10]), (1, 70, [70])]
+)
+def test_batches_fill_the_limit_and_keep_to_it(spark, topics, consume, files, limit, sizes):
     pairs = [("a", n) for n in range(70)]
-    topics.restore(messages(spark, pairs).orderBy(F.rand(1)))
-    batches = consume(topics.subscribe("pairs", EARLIEST, batch_limit=30)).batches
-    assert max(map(len, batches)) <= 30
-    assert [row for batch in batches for row in sorted(batch)] == pairs
+    others = messages(spark, pairs, topic="other")
+    topics.append(messages(spark, pairs).union(others).repartition(files))
+    recorder = consume(topics.subscribe("pairs", EARLIEST, batch_limit=limit))
+    assert list(map(len, recorder.batches)) == sizes
+    assert sorted(recorder.rows) == pairs
+
+
+def test_a_trigger_takes_only_so_many_bytes(spark, folder, consume):
+    archive = MessageFolder(folder / "archive", fetch_bytes=1)
+    messages(spark, [("a", n) for n in range(30)]).repartition(3).write.parquet(str(archive.path))
+    assert len(consume(archive.subscribe("pairs", EARLIEST)).batches) == 3
 
 
 def test_only_subscribed_topics_are_read(topics, consume, frame):
@@ -75,31 +83,31 @@ def test_only_subscribed_topics_are_read(topics, consume, frame):
 
 
 def test_the_first_start_position_wins(spark, topics, consume):
-    topics.restore(messages(spark, [("before", 1)]))
+    topics.append(messages(spark, [("before", 1)]))
     assert consume(topics.subscribe("pairs")).rows == []
-    topics.restore(messages(spark, [("while down", 2)], first_offset=1))
+    topics.append(messages(spark, [("while down", 2)], first_offset=1))
     assert consume(topics.subscribe("pairs", EARLIEST)).rows == [("while down", 2)]
 
 
 def test_a_start_at_the_end_spends_no_batch_on_older_messages(topics, consume, frame):
-    topics.publish(encode(frame([("old", n) for n in range(190)]).coalesce(1), "pairs"))
+    topics.publish(encode(frame([("old", n) for n in range(190)]).repartition(19), "pairs"))
     source = topics.subscribe("pairs", batch_limit=10)
     assert consume(source).rows == []
     topics.publish(encode(frame([("new", n) for n in range(30)]).coalesce(1), "pairs"))
     assert consume(source).rows == [("new", n) for n in range(30)]
-    assert len(topics.path.sibling("checkpoint/commits").names()) == 3
+    assert len(topics.path.sibling("checkpoint/commits").names()) == 1
 
 
 def test_start_offsets_may_lie_anywhere(spark, topics, consume):
     starts = {"within": 11, "lost": 3, "beyond": 99, "end": -1, "beginning": -2, "unnamed": None}
     for partition, name in enumerate(starts):
-        topics.restore(messages(spark, [(name, 10), (name, 11)], 10, partition=partition))
+        topics.append(messages(spark, [(name, 10), (name, 11)], 10, partition=partition))
     offsets = {partition: at for partition, at in enumerate(starts.values()) if at is not None}
     source = topics.subscribe("pairs", json.dumps({"pairs": offsets}))
 
     whole = [(name, n) for name in ["lost", "beginning", "unnamed"] for n in [10, 11]]
     assert_same_rows(consume(source).rows, [("within", 11), *whole])
-    topics.restore(messages(spark, [("end", 12)], 12, partition=3))
+    topics.append(messages(spark, [("end", 12)], 12, partition=3))
     assert consume(source).rows == [("end", 12)]
 
 
@@ -123,10 +131,10 @@ def test_a_feed_delivers_exactly_its_batches(folder, consume, frame):
 
 
 def test_an_archive_may_be_a_folder_that_grows(spark, folder, consume):
-    archive = ArchivedLog(folder / "archive")
+    archive = MessageFolder(folder / "archive")
     for pair in [("a", 1), ("b", 2)]:
         messages(spark, [pair]).write.mode("append").parquet(str(archive.path))
-        assert consume(archive).rows == [pair]
+        assert consume(archive.subscribe("pairs", EARLIEST)).rows == [pair]
 
 
 def test_a_kafka_subscription_sets_the_connector_up(spark, consume, connector):
@@ -151,17 +159,18 @@ def test_a_kafka_subscription_sets_the_connector_up(spark, consume, connector):
     ]
 
 
-def test_the_live_upsert_follows_kafka_until_it_is_stopped(spark, sample_dir, connector):
-    session = spark.newSession()
-    session.conf.set(KAFKA_SERVERS_SETTING, "one:9092")
-    calls = connector(read_messages(spark, sample_dir))
-    with ThreadPoolExecutor() as pool:
-        job = pool.submit(live_broker_upsert, session, sample_dir)
-        while not job.done() and not any(query.lastProgress for query in session.streams.active):
-            time.sleep(0.1)
-        for query in session.streams.active:
-            query.stop()
-    assert_same_rows(job.result(), FeedModel(sample_dir).live_broker_upsert())
+def test_the_live_upsert_follows_kafka_and_resumes(spark, sample_dir, connector):
+    calls, rows_read = connector(read_messages(spark, sample_dir)), []
+    with FeedRun(spark, sample_dir, "live") as feed:
+        table = feed.employees()
+        for _ in range(2):
+            with live_broker_upsert("one:9092", table, feed.checkpoint()) as run:
+                while run.query.isActive and "Waiting" not in run.query.status["message"]:
+                    time.sleep(0.1)
+            rows_read.append(run.rows_read)
+    model = FeedModel(sample_dir)
+    assert rows_read == [len(model.messages), 0]
+    assert_same_rows(table.read(), model.stream_upsert_employees())
     assert (calls[0]["subscribe"], calls[0]["kafka.group.id"]) == ("customers", "spark-consumer")
 
 

@@ -1,6 +1,5 @@
 """The life of a table, and how a bucketed one uses its files."""
 
-import shutil
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -11,11 +10,11 @@ from pyspark.sql import types as T
 
 from rowtide.operators import merge_join
 from rowtide.operators.merge import Changes, Merge
-from rowtide.tables import bucketed
+from rowtide.tables import bucket_view, bucketed
 from rowtide.tables.base import BatchId, TableName
+from rowtide.tables.bucket_view import GRACE_CHANGES, BucketView
 from rowtide.tables.bucketed import COMPACTION_INTERVAL, BucketedTable
 from rowtide.tables.catalog import CatalogBinding, CatalogTable, Layout, open_table
-from rowtide.tables.versions import GRACE_CHANGES, Versions
 from rowtide.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.pairs import PAIR, PAIR_DECODER
@@ -48,8 +47,12 @@ def upsert(frame):
     return merge
 
 
-def storage(space, table="pairs"):
-    return Path(urlsplit(str(space.root)).path) / "tables" / f"{table}__buckets"
+def storage(space):
+    return Path(urlsplit(str(space.root)).path) / "tables" / "pairs__buckets"
+
+
+def stored_writes(space):
+    return {file.parents[1] for file in storage(space).rglob("*.parquet")}
 
 
 def rows_per_file(rows):
@@ -135,6 +138,16 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(four_buckets, upsert, fram
     assert_same_rows(four_buckets.read(), [NUMBERED[0], ("k1", -1), *NUMBERED[2:], (None, 5)])
 
 
+def test_new_keys_rewrite_no_bucket_until_their_files_are_joined_up(four_buckets, upsert):
+    before, rows = folders(four_buckets.read()), list(NUMBERED)
+    for turn in range(1, COMPACTION_INTERVAL + 1):
+        rows += (new := [(f"new{turn}-{n}", n) for n in range(9)] + [(None, turn)])
+        assert upsert(four_buckets, new).inserted == 10
+        assert before <= folders(four_buckets.read()) or turn == COMPACTION_INTERVAL
+    assert not before <= folders(four_buckets.read())
+    assert_same_rows(four_buckets.read(), rows)
+
+
 def test_keys_are_still_found_after_the_buckets_have_doubled(four_buckets, upsert):
     more = [(f"m{n}", n) for n in range(400)]
     upsert(four_buckets, more)
@@ -148,11 +161,11 @@ def test_broadcast_merges_leave_no_growing_trail_of_files(four_buckets, upsert,
     monkeypatch.setattr(bucketed, "BROADCAST_RATIO", 10)
     files = []
     for turn in range(COMPACTION_INTERVAL):
-        upsert(four_buckets, [(f"new{n}", turn) for n in range(20 + turn)])
+        upsert(four_buckets, [*NUMBERED[:12], *[(f"new{n}", turn) for n in range(20 + turn)]])
         files.append(len(rows_per_file(four_buckets.read())))
     assert min(files) == 4 < max(files)
-    assert len(list(storage(space).glob("write_id=*"))) == GRACE_CHANGES + 1
-    assert four_buckets.read().count() == four_buckets.version().rows == 427
+    assert len(stored_writes(space)) == GRACE_CHANGES + 1
+    assert four_buckets.read().count() == four_buckets.state().rows == 427
 
 
 def test_a_hot_key_is_never_gathered_in_one_task(spark, space, monkeypatch):
@@ -197,19 +210,22 @@ def test_a_finished_run_leaves_only_the_current_files(spark, upsert):
         upsert(table, [("a", 1)])
         upsert(table, [("a", 2)])
         result = table.read()
-    assert len(list(storage(space).glob("write_id=*"))) == 1
+    assert len(stored_writes(space)) == 1
     assert rows_of(result) == rows_of(table.read()) == [("a", 2)]
 
 
-def test_a_crash_before_the_view_is_switched_is_made_good(spark, space, upsert, monkeypatch):
+def test_a_crash_before_the_view_is_switched_doubles_nothing(spark, space, upsert, monkeypatch):
     def power_cut(*arguments, **named):
         raise OSError("power cut")
 
     table = space.table("pairs", PAIR, KEYS)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Versions, "_show", power_cut)
+        patch.setattr(BucketView, "switch", power_cut)
         upsert(table, [(None, 1)], BatchId("stream", 0))
     assert spark.table(str(table.name)).isEmpty()
+    restarted = open_table(spark, table.name)
+    assert not restarted.has_applied(BatchId("stream", 0))
+    upsert(restarted, [(None, 1)], BatchId("stream", 0))
     assert open_table(spark, table.name).has_applied(BatchId("stream", 0))
     assert rows_of(spark.table(str(table.name))) == [(None, 1)]
 
@@ -226,20 +242,33 @@ def test_of_two_writers_at_once_the_later_fails(spark, bucketed_table, upsert, f
     assert rows_of(table.read()) == [("a", 2)]
 
 
-def test_files_that_the_catalog_has_lost_are_adopted_but_never_removed(spark, space, upsert):
-    upsert(space.table("pairs", PAIR, KEYS), [("a", 1)], BatchId("stream", 4))
-    shutil.copytree(storage(space), storage(space, "found"))
-    files = set(storage(space, "found").rglob("*.parquet"))
+def test_reopening_a_table_piles_up_no_copies(spark, space, bucketed_table, upsert):
+    name = bucketed_table([("a", 0)]).name
+    for value in range(4):
+        upsert(open_table(spark, name), [("a", value)])
+    assert len(stored_writes(space)) == GRACE_CHANGES + 1
 
-    found = open_table(spark, space.table_name("found"))
-    assert found.has_applied(BatchId("stream", 4))
-    upsert(found, [("b", 2)])
-    assert_same_rows(spark.table(str(found.name)), [("a", 1), ("b", 2)])
 
-    found.drop()
-    assert not found.exists()
-    assert files <= set(storage(space, "found").rglob("*.parquet"))
-    assert space.table("found", "k int", KEYS).read().isEmpty()
+def test_what_another_process_wrote_is_named_but_never_dropped(space, upsert, monkeypatch, caplog):
+    table = space.table("pairs", PAIR, KEYS)
+    upsert(table, [("a", 0)])
+    theirs = stored_writes(space)
+    monkeypatch.setattr(bucket_view, "_own_partitions", {})
+    for rows in [[("b", 1)], [("a", 1)], [("a", 2)]]:
+        upsert(table, rows)
+    table.drop_replaced_partitions()
+    assert theirs < stored_writes(space)
+
+    (advice,) = caplog.messages
+    space.spark.sql(advice.partition(": ")[2])
+    assert len(stored_writes(space)) == 1
+    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+
+
+def test_a_keyed_iceberg_table_merges_on_read_by_default():
+    clauses = Layout().keyed_by(KEYS).clauses()
+    assert "bucket(256, `k`)" in clauses and "'write.merge.mode' = 'merge-on-read'" in clauses
+    assert "bucket" not in Layout("parquet").keyed_by(KEYS).clauses()
 
 
 @pytest.mark.parametrize(("columns", "keys"), [(PAIR, ["v"]), ("k int, v int", KEYS)])

@@ -1,18 +1,21 @@
 """Filling in templates and running them against a batch."""
 
 import logging
-from datetime import UTC, datetime
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from rowtide.jobs.connected import external_catalog_merge
 from rowtide.jobs.feed import JOIN_TEMPLATES, STATEMENT_TEMPLATES, decoder_for
-from rowtide.jobs.merges import external_catalog_merge
+from rowtide.jobs.templated import TOTAL_COLUMNS, _batch_totals
+from rowtide.operators.merge import RowCounts
 from rowtide.operators.per_key import already_unique
 from rowtide.plans.template import Template, TemplateError, table_placeholders
 from rowtide.streaming.writers import ReportWriter, TemplateWriter
 from rowtide.tables.base import BatchId, TableName
 from rowtide.tables.batch_folder import BatchFolder
+from rowtide.tables.catalog import CatalogTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.feed_model import FeedModel
 from tests.support.pairs import PAIR_DECODER, PAIR_UPSERT, messages
@@ -79,48 +82,74 @@ def test_both_forms_of_a_template_agree(spark, assert_forms_agree, name):
     assert_forms_agree(f"{name}.sql", columns, STORED, SOURCE)
 
 
-def test_both_forms_of_the_running_counts_agree(assert_forms_agree):
-    early, late = datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 1, 2, tzinfo=UTC)
-    columns = (
-        "emp_id string, messages bigint, first_seen timestamp, last_seen timestamp,"
-        " min_salary int, max_salary int"
+@pytest.mark.parametrize(
+    ("kind", "form"), [("bucketed_table", JOIN_TEMPLATES), ("native_table", STATEMENT_TEMPLATES)]
+)
+def test_running_counts_take_a_replayed_batch_once(request, spark, monkeypatch, kind, form):
+    # As if the job always died between a statement and the note that its batch is applied.
+    monkeypatch.setattr(CatalogTable, "mark_applied", lambda table, batch: None)
+    columns = TOTAL_COLUMNS + (", last_batch string" if kind == "native_table" else "")
+    table = request.getfixturevalue(kind)([], columns, ["emp_id"])
+    writer = TemplateWriter(
+        table, form / "running_counts.sql", ["emp_id"], reduction=_batch_totals, skip_keyless=True
+    )
+    batches = [[("a", None), ("a", None), ("b", 5)], [("a", 2), None], [("a", 1), ("c", None)]]
+    for number in [0, 1, 1, 2]:
+        records = PAIR_DECODER.decode(messages(spark, batches[number], 20 - 10 * number))
+        records = records.withColumnsRenamed({"k": "emp_id", "v": "salary"})
+        writer.write(records, BatchId("stream", number))
+    seconds = [f"second({name})" for name in ("first_seen", "last_seen")]
+    assert_same_rows(
+        table.read().selectExpr("emp_id", "messages", *seconds, "min_salary", "max_salary"),
+        [("a", 4, 0, 21, 1, 2), ("b", 1, 22, 22, 5, 5), ("c", 1, 1, 1, None, None)],
     )
-    stored = [("a", 2, late, late, None, None), ("b", 1, early, early, 5, 5)]
-    source = [("a", 3, early, early, 1, 2), ("c", 1, late, late, None, None)]
-    assert_forms_agree("running_counts.sql", columns, stored, source)
 
 
-def test_the_extract_is_merged_natively_once_a_catalog_is_set(spark, lake, sample_dir):
-    session = spark.newSession()
-    for name, value in {"name": lake.name, "plugin": lake.plugin, "region": "north-1"}.items():
-        session.conf.set(f"spark.rowtide.catalog.{name}", value)
-    merged = external_catalog_merge(session, sample_dir)
+def test_the_extract_is_merged_natively_in_a_bound_catalog(spark, space, lake, sample_dir):
+    session, catalog = spark.newSession(), replace(lake, region="north-1")
+    merged = external_catalog_merge(session, sample_dir, catalog, space.namespace)
     assert not merged.inputFiles()
     assert session.conf.get("spark.sql.catalog.lake.client.region") == "north-1"
     assert_same_rows(merged, FeedModel(sample_dir).merge_upsert_extract())
 
 
 @pytest.mark.parametrize(
-    ("statement", "expected"),
+    ("statement", "expected", "counts"),
     [
         (
             "MERGE INTO `{catalogName}`.`{dataBaseName}`.`{tableName}` old"
             " USING global_temp.source_data new ON old.k = new.k"
             " WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *;",
             [("a", 3), ("b", 1), ("c", 4), (None, None)],
+            RowCounts(inserted=2, updated=1, changed=1),
+        ),
+        (
+            "-- MERGE is only mentioned here.\nINSERT INTO {target} SELECT * FROM {source}",
+            [("a", 1), ("b", 1), ("a", 2), ("a", 3), ("c", 4), (None, None)],
+            RowCounts(inserted=4),
+        ),
+        (
+            "UPDATE {target} SET v = 0 WHERE k IN (SELECT k FROM {source})",
+            [("a", 0), ("b", 1)],
+            None,
+        ),
+        (
+            "DELETE FROM {target} WHERE k IN (SELECT k FROM {source})",
+            [("b", 1)],
+            RowCounts(deleted=1),
         ),
-        ("UPDATE {target} SET v = 0 WHERE k IN (SELECT k FROM {source})", [("a", 0), ("b", 1)]),
         (
             "INSERT INTO {target} SELECT '{{last}}', max(msg_offset) FROM {messages}",
             [("a", 1), ("b", 1), ("{last}", 3)],
+            RowCounts(inserted=1),
         ),
     ],
 )
-def test_any_statement_runs_once_per_batch(spark, native_table, template, statement, expected):
+def test_any_statement_runs_once(spark, native_table, template, statement, expected, counts):
     writer = TemplateWriter(native_table([("a", 1), ("b", 1)]), template(statement), ["k"])
     records = PAIR_DECODER.decode(messages(spark, [("a", 2), ("a", 3), ("c", 4), None]))
-    writer.write(records, BATCH)
-    writer.write(records, BATCH)
+    assert writer.write(records, BATCH) == counts
+    assert writer.write(records, BATCH) == RowCounts()
     assert_same_rows(writer.table.read(), expected)
 
 
@@ -129,7 +158,7 @@ def test_a_query_logs_its_first_value(any_table, template, frame, caplog, condit
     query = f"SELECT t.v + s.v FROM {{target}} t JOIN {{source}} s USING (k) WHERE {condition}"
     writer = TemplateWriter(any_table([("a", 1)]), template(query))
     with caplog.at_level(logging.INFO, "rowtide"):
-        writer.write(frame([("a", 7)]), BATCH)
+        assert writer.write(frame([("a", 7)]), BATCH).affected == logged
     assert f"The statement returned {logged}" in caplog.messages
     assert not writer.table.has_applied(BATCH)
 
@@ -152,8 +181,9 @@ def test_an_unknown_action_fails_the_batch(spark, bucketed_table, template, fram
 
 
 def test_a_join_template_needs_a_bucketed_table(native_table, template, frame):
+    writer = TemplateWriter(native_table([]), template(PAIR_UPSERT), ["k"])
     with pytest.raises(TemplateError, match="for bucketed tables"):
-        TemplateWriter(native_table([]), template(PAIR_UPSERT)).write(frame([("a", 1)]), BATCH)
+        writer.write(frame([("a", 1)]), BATCH)
 
 
 @pytest.mark.parametrize("text", ["SELECT * FROM {sauce}", "SELECT '{'", "SELECT {}"])
