@@ -5,25 +5,25 @@ segment differs in at most one bit. So they agree on a *variant* of it: the segm
 made a wildcard. A signature is a variant's mask together with the fingerprint's bits under it.
 Signatures are joined on equality, and the distance of each pair is verified.
 
-Near copies crowd into a few signatures. Such a bucket is not joined. Its members agree under the
-mask, so the same argument is applied to their other bits, until every bucket is small.
+Near copies crowd into a few signatures. Such a bucket is not joined. Instead the same argument is
+applied to the bits in which its members differ, until every bucket is small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.joins import broadcast_if_small, join_groups
+from rowtide.llm.joins import join_groups
 from rowtide.llm.scratch import Store
-from rowtide.plans.staging import small_frame
+from rowtide.llm.texts import evaluated_once
 
 MAX_BUCKET = 256
 MAX_DISTANCE = 3
 
+_BITS = [*(1 << place for place in range(63)), -(1 << 63)]
 _SIGNATURE = ["mask", "bits"]
 
 
@@ -39,41 +39,46 @@ def near_pairs(
     if max_bucket < 16:
         raise ValueError("buckets of under 16 fingerprints cannot always be reached")
 
-    members, masks, found = fingerprints.select("fingerprint", F.expr("0L AS mask")), [0], []
-    while masks:
-        signatures = _signatures(members, masks, max_distance)
-        buckets = store(signatures.groupBy(_SIGNATURE).count().where("count > 1"))
-        shared = store(join_groups(signatures, buckets, _SIGNATURE, "count").where("count > 1"))
-
-        small = shared.where(F.col("count") <= max_bucket).drop("count")
+    bits = F.expr("fingerprint & mask")
+    crowded, found = fingerprints.select("fingerprint", F.expr("0L AS mask")), []
+    while not found or not crowded.isEmpty():
+        masks = F.explode(variant_masks(F.col("mask"), max_distance)).alias("mask")
+        signatures = crowded.select("fingerprint", masks).withColumn("bits", bits)
+        buckets = signatures.groupBy(_SIGNATURE).agg(
+            F.expr("count(*) AS size"),
+            F.expr("~(bit_or(fingerprint) ^ bit_and(fingerprint)) AS agreed"),
+        )
+        shared = store(
+            join_groups(signatures, store(buckets.where("size > 1")), _SIGNATURE, "size")
+            .where("size > 1")
+            # Under all the bits that their members agree on, buckets with equal members are one.
+            .selectExpr("fingerprint", "agreed AS mask", "size")
+            .distinct()
+            .withColumn("bits", bits)
+        )
+        small = shared.where(F.col("size") <= max_bucket).drop("size")
         found.append(
             small.join(small.withColumnRenamed("fingerprint", "other"), _SIGNATURE)
             .where(f"fingerprint < other AND bit_count(fingerprint ^ other) <= {max_distance}")
             .select("fingerprint", "other")
         )
-        members = shared.where(F.col("count") > max_bucket)
-        # The distance alone bounds how many masks there are, however many fingerprints share them.
-        masks = members.select(F.collect_set("mask")).first()[0]
+        crowded = shared.where(F.col("size") > max_bucket)
     return reduce(DataFrame.union, found)
 
 
-def variant_masks(mask: int, max_distance: int) -> Iterator[int]:
+def variant_masks(mask: Column, max_distance: int) -> Column:
     """Wider masks, such that near fingerprints which agree under ``mask`` agree under one."""
-    free = [bit for bit in (*(1 << i for i in range(63)), -(1 << 63)) if not mask & bit]
     count = max_distance // 2 + 1
-    for index in range(count):
-        segment = free[index::count]
-        whole = mask | sum(segment)
+
+    def of_segment(free: Column, index: int) -> Column:
+        segment = F.filter(free, lambda _, place: place % count == index)
+        whole = F.aggregate(segment, mask, lambda wider, bit: wider.bitwiseOR(bit))
         if 2 * index == max_distance:
             # This one matters only if all others differ in two bits, which leaves none for it.
-            yield whole
-        else:
-            yield from (whole ^ wildcard for wildcard in segment)
-
+            return F.array(whole)
+        return evaluated_once(whole, lambda w: F.transform(segment, lambda bit: w.bitwiseXOR(bit)))
 
-def _signatures(members: DataFrame, masks: Iterable[int], max_distance: int) -> DataFrame:
-    pairs = [(mask, variant) for mask in masks for variant in variant_masks(mask, max_distance)]
-    variants = small_frame(members.sparkSession, pairs, "mask long, variant long")
-    return members.join(broadcast_if_small(variants, 16 * len(pairs)), "mask").selectExpr(
-        "variant AS mask", "fingerprint & variant AS bits", "fingerprint"
+    return evaluated_once(
+        F.filter(F.lit(_BITS), lambda bit: mask.bitwiseAND(bit) == 0),
+        lambda free: F.concat(*(of_segment(free, index) for index in range(count))),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.plans.staging import stored
 
 BROADCAST_BYTES = 32 << 20
+BROADCAST_GROUPS = 100_000
 HOT_GROUPS = 10_000
 SIEVE_BITS = 1 << 26
 
@@ -21,11 +22,13 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
 def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str) -> DataFrame:
     """Left-join each row to its group, even if one group holds most of the rows.
 
-    ``groups`` has one row per key, and its column ``size`` counts that key's rows. Fewer than
-    ``HOT_GROUPS`` groups can each exceed that fraction of the total. Those are broadcast, and only
-    the rows of the others are shuffled. Both sides are read more than once, so pass stored tables.
+    ``groups`` has one narrow row per key, and its column ``size`` counts that key's rows. If there
+    are too many to broadcast, only those above one ``HOT_GROUPS``-th of the total are, and the rows
+    of the others are shuffled. Both sides are read more than once, so pass stored tables.
     """
-    total = groups.select(F.sum(size)).scalar()
+    count, total = groups.select(F.count("*"), F.sum(size)).first()
+    if count <= BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups), list(key), "left")
     hot = F.broadcast(groups.where(F.col(size) > total / HOT_GROUPS))
     others = rows.join(hot, list(key), "left_anti").join(groups, list(key), "left")
     return rows.join(hot, list(key)).unionByName(others)

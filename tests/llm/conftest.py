@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from rowtide.llm import joins
 from rowtide.llm.bpe import load_tokenizer
 from rowtide.llm.queries import TOKENIZER_FILE
 from rowtide.plans.staging import small_frame
@@ -51,3 +52,10 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Too many groups to broadcast, and a sieve so full that it lets other rows through."""
+    for name, value in {"BROADCAST_GROUPS": 0, "HOT_GROUPS": 4, "SIEVE_BITS": 16}.items():
+        monkeypatch.setattr(joins, name, value)

@@ -38,7 +38,7 @@ def expected(keep):
 
 
 @pytest.mark.parametrize("keep, content_hash", [("smallest", hash128), ("largest", colliding)])
-def test_each_row_is_reported_with_its_group(docs, keep, content_hash):
+def test_each_row_is_reported_with_its_group(docs, keep, content_hash, as_if_large):
     rows = [
         (doc_id, keep_id, len(ids), doc_id == keep_id, sha256(text))
         for text, (keep_id, ids) in expected(keep).items()

@@ -16,6 +16,7 @@ from tests.support.compare import assert_same_rows
 
 @pytest.mark.parametrize("hot_groups", [1, 3, 10_000])
 def test_rows_find_their_group_whether_it_is_hot_or_not(frame, monkeypatch, hot_groups):
+    monkeypatch.setattr(joins, "BROADCAST_GROUPS", 2)
     monkeypatch.setattr(joins, "HOT_GROUPS", hot_groups)
     keys = [1] * 50 + [2, 2, 3, 4]
     groups = frame([(1, 50), (2, 2), (3, 1)], "key int, size int")

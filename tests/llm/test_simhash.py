@@ -5,8 +5,7 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowtide.llm.components import connected_components
 from rowtide.llm.hamming import near_pairs, variant_masks
@@ -22,7 +21,7 @@ ROWS = [
     *ODD_DOCUMENTS,
     (8, "two shingles that tie"),
     (9, "TWO\tShingles  that\r\ntie"),
-    *[(100 + i, f"{prose(1, 600)} ending{i}") for i in range(40)],
+    *[(100 + i, f"{prose(1, 150)} ending{i}") for i in range(40)],
     *[(200 + i, prose(2)) for i in range(100)],
     *[(300 + i, prose(300 + i)) for i in range(10)],
 ]
@@ -45,7 +44,7 @@ def test_each_row_is_reported_with_its_component(docs, components):
     assert_same_rows(report, expected)
 
 
-def test_one_whole_row_of_each_component_stays(docs, components):
+def test_one_whole_row_of_each_component_stays(docs, components, as_if_large):
     kept = ids_and_texts(drop_near_copies(docs(ROWS)), docs(ROWS))
     assert set(kept) <= set(ROWS)
     assert_same_rows([(doc_id,) for doc_id, _ in kept], [(first,) for _, first in components])
@@ -58,14 +57,14 @@ def test_other_shingle_lengths(docs, shingle_words):
     assert all(value & UNSIGNED == simhash(text, shingle_words) for text, value in rows)
 
 
-@given(st.integers(0, 3), st.data())
-def test_some_variant_hides_all_differences_at_every_depth(distance, data):
-    flipped = data.draw(st.sets(st.integers(0, 63), max_size=distance))
-    difference, mask = sum(1 << bit for bit in flipped), 0
-    while (~mask & UNSIGNED).bit_count() > 4:
-        fitting = [variant for variant in variant_masks(mask, distance) if not variant & difference]
-        assert fitting and mask not in fitting
-        mask = data.draw(st.sampled_from(fitting))
+@pytest.mark.parametrize("distance", range(4))
+def test_some_wider_mask_hides_any_differences_within_the_distance(frame, distance):
+    masks = frame([(0,), (0x0F0F_0F0F_F0F0_F0F0,), (~0b101111,)], "mask long")
+    for mask, variants in masks.select("mask", variant_masks(F.col("mask"), distance)).collect():
+        assert all(variant & mask == mask != variant for variant in variants)
+        free = [1 << place for place in range(64) if not mask >> place & 1]
+        for flipped in combinations(free, distance):
+            assert not all(variant & sum(flipped) for variant in variants)
 
 
 @pytest.mark.parametrize("distance, max_bucket", [(0, 256), (1, 256), (2, 16), (3, 64)])
