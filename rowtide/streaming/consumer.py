@@ -7,7 +7,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -220,15 +220,12 @@ class Run:
 
     def _batches(self, rows: DataFrame, number: int) -> Iterator[tuple[int, DataFrame]]:
         """The parts of a micro-batch. There is just one if the source keeps to the limit."""
-        with ExitStack() as held:
+        with cached(rows):
             if self._guard:
                 # Counting fills the cache, so that Spark knows its size when it plans the join.
-                held.enter_context(cached(rows)).count()
+                rows.count()
                 rows = self._guard.mark(rows)
-            if self._parts:
-                yield from self._parts.of(held.enter_context(cached(rows)), number)
-            else:
-                yield 0, rows
+            yield from self._parts.of(rows, number) if self._parts else [(0, rows)]
 
     def _apply(self, records: DataFrame, batch: BatchId, label: int, started: float) -> None:
         metrics = self.consumer.process(records, batch, label, started)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.files import OwnPath, SharedPath
+from rowtide.plans.staging import stored
 from rowtide.sources.base import PLACE
 
 # Batches are filled with blocks of a file's rows that are this many times shorter than the limit.
@@ -32,9 +33,13 @@ class Parts:
         _, done, limit = max((n for n in noted if n[0] == number), default=(0, None, self._limit))
         if done is None:
             self._note(number, done := 0, limit)
-        for part, condition in enumerate(_cuts(records, limit)):
-            if part >= done:
-                yield part, records.where(condition).drop(PLACE)
+        cuts = _cuts(records, limit)
+        with self._folder.new_child("_waiting-") as waiting:
+            if len(cuts) > 1:
+                # Otherwise every query on every part would carry the whole plan of the stream.
+                records = stored(records, "records", waiting)
+            for part in range(done, len(cuts)):
+                yield part, records.where(cuts[part]).drop(PLACE)
                 self._note(number, part + 1, limit)
 
     def _note(self, number: int, done: int, limit: int) -> None:
