@@ -29,7 +29,7 @@ from rowtide.llm.batches import slices
 from rowtide.llm.bpe import BpeTokenizer
 from rowtide.llm.joins import Sieve
 from rowtide.llm.prefix_sums import with_sum_before
-from rowtide.llm.texts import or_empty
+from rowtide.llm.texts import or_empty, sha256
 from rowtide.plans.staging import stored
 
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -120,8 +120,8 @@ def read_back(windows: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers the role and text of the ``n_turns``, each followed by a line break.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss masks, and
-    ``formatted_chars`` all windows. A digest can only be made in order, so the windows of a
-    conversation that has several are brought together and streamed through it.
+    ``formatted_chars`` all windows. A conversation of one window is digested where it lies. A
+    digest can only be made in order, so the windows of any other are brought together and streamed.
     """
 
     def line(turn: Column) -> Column:
@@ -130,6 +130,9 @@ def read_back(windows: DataFrame) -> DataFrame:
     def target(span: Column) -> Column:
         return F.substr("formatted", span["start"] + 1, span["end"] - span["start"])
 
+    def text_or_digest(name: str) -> Column:
+        return F.when(F.col("whole"), sha256(F.col(name))).otherwise(F.col(name))
+
     turns = F.filter(template.parsed(F.col("formatted")), lambda _, i: i >= F.col("n_context"))
     parts = windows.withColumn("turns", turns).select(
         "conv_id",
@@ -148,9 +151,13 @@ def read_back(windows: DataFrame) -> DataFrame:
         for some in batched(digests, 10_000):
             yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
 
-    several = parts.where("NOT whole").repartition("conv_id")
-    several = several.sortWithinPartitions("conv_id", "first_turn")
-    return parts.where("whole").mapInArrow(digest, schema).union(several.mapInArrow(digest, schema))
+    return (
+        parts.withColumn("loss_chars", F.length("loss"))
+        .withColumns({name: text_or_digest(name) for name in ("lines", "loss")})
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_turn")
+        .mapInArrow(digest, schema)
+    )
 
 
 def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -208,11 +215,12 @@ def _digest(conv_id: object, windows: Iterator[dict]) -> dict:
     totals = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     turns, loss = hashlib.sha256(), hashlib.sha256()
     for window in windows:
+        for name in ("n_turns", "loss_chars", "formatted_chars"):
+            totals[name] += window[name]
+        if window["whole"]:
+            return totals | {"turns_sha256": window["lines"], "loss_sha256": window["loss"]}
         turns.update(window["lines"].encode())
         loss.update(window["loss"].encode())
-        totals["n_turns"] += window["n_turns"]
-        totals["loss_chars"] += len(window["loss"])
-        totals["formatted_chars"] += window["formatted_chars"]
     return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
