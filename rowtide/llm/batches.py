@@ -8,13 +8,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.texts import or_empty
 
-# Working arrays are a multiple of a slice, and Spark's batches can be far larger than this.
-SLICE_BYTES = 4 << 20
+# Working arrays are a multiple of a slice, so this bounds the memory of a Python worker.
+SLICE_BYTES = 3 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(sizes: np.ndarray) -> Iterator[slice]:
@@ -27,8 +29,12 @@ def slices(sizes: np.ndarray) -> Iterator[slice]:
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """Apply ``compute``, which gives one value of the SQL type ``result`` per whole text.
 
-    It gets null as the empty text, and U+FFFD for bytes that are not UTF-8.
+    It gets null as the empty text, and U+FFFD for bytes that are not UTF-8. Unless the session has
+    chosen a size for Arrow batches, it is set to one slice, as both ends buffer several batches.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
     @F.arrow_udf(result)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
