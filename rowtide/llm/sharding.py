@@ -62,7 +62,8 @@ def write_shards(
 ) -> None:
     """Write each shard in slot order as Parquet under ``shard=N`` in the new ``folder``.
 
-    A column of the documents that is itself called ``shard`` is replaced.
+    A large shard is written by several tasks, whose files follow each other in the order of their
+    names. A column of the documents that is itself called ``shard`` is replaced.
     """
     with scratch_tables(docs.sparkSession, "sharding") as store:
         number = F.monotonically_increasing_id()
@@ -70,7 +71,7 @@ def write_shards(
         placed = _place(rows, dimensions, target_bytes, shards, store)
         (
             rows.join(placed.select("tag", "shard", "slot"), "tag")
-            .repartition("shard")
+            .repartitionByRange("shard", "slot")
             .sortWithinPartitions("shard", "slot")
             .select("shard", F.col("row").dropFields("shard").alias("row"))
             .select("shard", "row.*")

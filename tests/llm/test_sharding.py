@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowtide.llm.queries import shard_plan
@@ -73,6 +74,15 @@ def test_written_shards_hold_every_row_in_slot_order(spark, docs, tmp_path):
         assert ids == sorted(ids)
 
 
+def test_a_large_shard_is_written_by_several_tasks(docs, tmp_path, many_partitions):
+    given = docs((399 - i, f"text {i}") for i in range(400))
+    write_shards(given, str(tmp_path / "out"), ["size"], shards=1)
+    files = sorted((tmp_path / "out" / "shard=0").glob("*.parquet"))
+    assert len(files) > 1
+    ids = [pq.ParquetFile(file).read(["doc_id"])["doc_id"].to_pylist() for file in files]
+    assert sum(ids, []) == list(range(400))
+
+
 @pytest.mark.parametrize("size", [{}, {"shards": 0}, {"shards": 2, "target_bytes": 10}])
 def test_exactly_one_positive_size_is_needed(docs, size):
     with pytest.raises(ValueError, match="either"):
