@@ -2,8 +2,9 @@
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. A
 *window* is ``window_words`` consecutive words of a benchmark item, or all words of a shorter item.
-The windows' hashes are broadcast, every position of every document is looked up, and each hit is
-verified word by word. Only hits and one row per document are shuffled.
+Each word is hashed once, and a window's hash is that of its words' hashes. The benchmark's are
+broadcast, every position of every document is looked up, and each hit is verified word by word.
+Only hits and one row per document are shuffled.
 
 The benchmark has ``item_id`` and ``text``. Null and empty texts have no words, on either side, and
 an empty benchmark hits nothing. An item without an id hits but is not listed. Texts are read
@@ -22,8 +23,9 @@ from rowtide.llm.joins import Sieve
 from rowtide.llm.texts import ascii_lower, boxed, evaluated_once, hash128, or_empty
 from rowtide.plans.staging import stored
 
-# The ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters that are neither letters nor digits. Java looks listed characters up in a
+# table, which is several times quicker than trying ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _CHUNK_WORDS = 256
 
 
@@ -87,10 +89,10 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
         _positions(words, window_words)
         .withColumn("length", F.explode(F.lit(lengths)))
         .withColumn("words", F.slice("chunk", F.col("offset") + 1, F.col("length")))
-        .withColumn("hash", F.xxhash64("words"))
+        .withColumn("hash", F.xxhash64(F.slice("hashes", F.col("offset") + 1, F.col("length"))))
         # One window per document passes every filter, so that clean documents are reported too.
         .withColumn("opening", (F.col("start") == 0) & (F.col("length") == lengths[0]))
-        .drop("chunk")
+        .drop("chunk", "hashes")
     )
     if index_bytes > joins.BROADCAST_BYTES:
         # Too large for one broadcast: send its hashes as a bitmap and verify after a shuffle.
@@ -124,7 +126,7 @@ def _window_index(benchmark: DataFrame, window_words: int) -> DataFrame:
         .where(f"start + {window_words} <= n_words OR start = 0 AND n_words > 0")
         .groupBy(F.slice("chunk", F.col("offset") + 1, window_words).alias("words"))
         .agg(F.collect_set("item_id").alias("item_ids"))
-        .groupBy(F.xxhash64("words").alias("hash"))
+        .groupBy(F.xxhash64(_word_hashes("words")).alias("hash"))
         .agg(F.collect_list(F.struct("words", "item_ids")).alias("entries"))
     )
     return stored(windows, "benchmark_windows")
@@ -134,11 +136,15 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
+def _word_hashes(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _positions(texts: DataFrame, window_words: int) -> DataFrame:
     """One row per ``start`` in the array ``words``, and one for an empty array.
 
-    The window at ``start`` begins at ``offset`` in ``chunk``. Rows carry only that chunk, so the
-    work stays linear in the length of a text whichever way Spark passes them on.
+    The window at ``start`` begins at ``offset`` in ``chunk`` and in its words' ``hashes``. Rows
+    carry only that chunk, so the work stays linear in a text's length however Spark passes them on.
     """
     n_words = F.size("words")
     chunks = F.transform(
@@ -153,6 +159,7 @@ def _positions(texts: DataFrame, window_words: int) -> DataFrame:
         texts.withColumn("n_words", n_words)
         .select("*", F.inline_outer(chunks))
         .drop("words")
+        .withColumn("hashes", _word_hashes("chunk"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset)))
         .withColumn("start", F.col("first") + F.col("offset"))
     )
