@@ -7,7 +7,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,7 +22,7 @@ from rowtide.plans.staging import cached
 from rowtide.sources.base import PLACE, Source
 from rowtide.streaming.metrics import BatchMetrics, RunEvent, log_sample
 from rowtide.streaming.order_guard import state_settings
-from rowtide.streaming.parts import Parts
+from rowtide.streaming.parts import Part, Parts
 from rowtide.streaming.writers import BatchWriter
 from rowtide.tables.base import BatchId
 
@@ -107,12 +107,10 @@ class Consumer:
         place = [PLACE] if self.source.cut_to else []
         return self.decoder.decode(rows, [*place, *self.writer.message_columns])
 
-    def process(
-        self, records: DataFrame, batch: BatchId, label: int, started: float
-    ) -> BatchMetrics:
+    def process(self, part: Part, batch: BatchId, label: int, started: float) -> BatchMetrics:
         """Count and write one batch, which is held so that no use of it decodes it again."""
-        with cached(records):
-            record_count, counts = records.count(), RowCounts()
+        with (nullcontext if part.stored_rows else cached)(part.records) as records:
+            record_count, counts = part.stored_rows or records.count(), RowCounts()
             parsed = time.perf_counter()
             if record_count:
                 log_sample(records)
@@ -204,11 +202,11 @@ class Run:
         try:
             label, rows = self.consumer.source.unpack(micro_batch, number, self.consumer.decode)
             with closing(self._batches(rows, number)) as batches:
-                for part, records in batches:
+                for part in batches:
                     if self._stop_requested:
-                        raise _StopRequestedError(f"stopping in batch {label}, before part {part}")
+                        raise _StopRequestedError(f"stopping before part {part.number} of {label}")
                     # The query's id is stored in the checkpoint, so it is the same after a restart.
-                    self._apply(records, BatchId(self.query.id, number, part), label, started)
+                    self._apply(part, BatchId(self.query.id, number, part.number), label, started)
                     started = time.perf_counter()
         except _StopRequestedError as request:
             self._ended_by = request
@@ -218,17 +216,17 @@ class Run:
         except Exception as error:
             self._fail(BatchFailedError(label, error))
 
-    def _batches(self, rows: DataFrame, number: int) -> Iterator[tuple[int, DataFrame]]:
+    def _batches(self, rows: DataFrame, number: int) -> Iterator[Part]:
         """The parts of a micro-batch. There is just one if the source keeps to the limit."""
         with cached(rows):
             if self._guard:
                 # Counting fills the cache, so that Spark knows its size when it plans the join.
                 rows.count()
                 rows = self._guard.mark(rows)
-            yield from self._parts.of(rows, number) if self._parts else [(0, rows)]
+            yield from self._parts.of(rows, number) if self._parts else [Part(0, rows)]
 
-    def _apply(self, records: DataFrame, batch: BatchId, label: int, started: float) -> None:
-        metrics = self.consumer.process(records, batch, label, started)
+    def _apply(self, part: Part, batch: BatchId, label: int, started: float) -> None:
+        metrics = self.consumer.process(part, batch, label, started)
         self.rows_read += metrics.record_count
         log.info("%s", metrics)
         self._note("batch", label, metrics.record_count, metrics.merge_seconds)

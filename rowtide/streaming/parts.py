@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.files import OwnPath, SharedPath
-from rowtide.plans.staging import stored
+from rowtide.plans.staging import small_frame
 from rowtide.sources.base import PLACE
 
 # Batches are filled with blocks of a file's rows that are this many times shorter than the limit.
 _BLOCKS_PER_BATCH = 16
 
 
+class Part(NamedTuple):
+    """One batch of a micro-batch. It has a ``stored_rows`` count if it is read from own files."""
+
+    number: int
+    records: DataFrame
+    stored_rows: int | None = None
+
+
 class Parts:
     """Gives the parts of each micro-batch in turn, and notes in ``folder`` how many are done.
 
@@ -28,19 +36,15 @@ class Parts:
         self._limit = limit
         self._own_note: OwnPath | None = None
 
-    def of(self, records: DataFrame, number: int) -> Iterator[tuple[int, DataFrame]]:
+    def of(self, records: DataFrame, number: int) -> Iterator[Part]:
         noted = [tuple(map(int, name.split("-"))) for name in self._folder.names()]
         _, done, limit = max((n for n in noted if n[0] == number), default=(0, None, self._limit))
         if done is None:
             self._note(number, done := 0, limit)
-        cuts = _cuts(records, limit)
         with self._folder.new_child("_waiting-") as waiting:
-            if len(cuts) > 1:
-                # Otherwise every query on every part would carry the whole plan of the stream.
-                records = stored(records, "records", waiting)
-            for part in range(done, len(cuts)):
-                yield part, records.where(cuts[part]).drop(PLACE)
-                self._note(number, part + 1, limit)
+            for part in _cut(records, limit, done, waiting / "records"):
+                yield part
+                self._note(number, part.number + 1, limit)
 
     def _note(self, number: int, done: int, limit: int) -> None:
         note = (self._folder / f"{number}-{done}-{limit}").create_text("")
@@ -49,15 +53,29 @@ class Parts:
         self._own_note = note
 
 
-def _cuts(records: DataFrame, limit: int) -> list[Column]:
-    """A condition for each part. It depends only on where the messages lie in their files."""
-    block = f"{PLACE}.row_index DIV {max(1, limit // _BLOCKS_PER_BATCH)} AS block"
-    place = F.expr(f"struct({PLACE}.file, {block})")
-    from_start, filled = [F.lit(True)], 0
-    for (file, first), count in sorted(records.groupBy(place).count().collect()):
-        if filled + count > limit:
-            start = F.struct(F.lit(file).alias("file"), F.lit(first).cast("long").alias("block"))
-            from_start.append(place >= start)
-            filled = 0
-        filled += count
-    return [reached & ~passed for reached, passed in pairwise([*from_start, F.lit(False)])]
+def _cut(records: DataFrame, limit: int, first: int, folder: SharedPath) -> Iterator[Part]:
+    """The parts from ``first`` on. They depend only on where the messages lie in their files.
+
+    If there are several, each is written to a folder of its own, so that a query on one neither
+    reads the others nor carries the whole plan of the stream.
+    """
+    block = F.expr(f"{PLACE}.row_index DIV {max(1, limit // _BLOCKS_PER_BATCH)}")
+    placed = records.withColumns({"_file": F.col(f"{PLACE}.file"), "_block": block})
+    blocks, sizes = [], [0]
+    for *place, count in sorted(placed.groupBy("_file", "_block").count().collect()):
+        if sizes[-1] + count > limit:
+            sizes.append(0)
+        sizes[-1] += count
+        blocks.append((*place, len(sizes) - 1))
+
+    spark, bare = records.sparkSession, records.drop(PLACE)
+    if len(sizes) == 1:
+        yield from [Part(0, bare)][first:]
+        return
+    # A few rows for each part, which is far less than the part itself.
+    numbers = F.broadcast(small_frame(spark, blocks, "_file string, _block long, _part int"))
+    numbered = placed.join(numbers, ["_file", "_block"]).drop("_file", "_block", PLACE)
+    numbered.where(F.col("_part") >= first).write.partitionBy("_part").parquet(str(folder))
+    for number in range(first, len(sizes)):
+        rows = spark.read.schema(bare.schema).parquet(str(folder / f"_part={number}"))
+        yield Part(number, rows, sizes[number])
