@@ -21,6 +21,8 @@ UNCHANGED = "unchanged"
 DELETE = "delete"
 ACTIONS = (KEEP, INSERT, UPDATE, UNCHANGED, DELETE)
 
+_LANE = "_lane"
+
 
 class AmbiguousMatchError(ValueError):
     """Several source rows match one stored row, so the merge has no single outcome."""
@@ -68,6 +70,19 @@ class Changes:
     def all_rows(self) -> DataFrame:
         return self.new_and(self.keyed)
 
+    def in_lanes(self) -> DataFrame:
+        """All rows, with a further column to join on by :func:`same_lane`.
+
+        A ``MERGE`` statement shuffles its source by key, which sends all null keys to one task.
+        Here each new row has an odd hash of its values as its lane, so they spread over all tasks
+        and match nothing. Keyed rows are in lane 0.
+        """
+        matching = self.keyed.withColumn(_LANE, F.lit(0).cast("long"))
+        if self.new is None:
+            return matching
+        values = [quoted(field.name) for field in self.new.schema if not holds_map(field)]
+        return matching.unionByName(self.new.withColumn(_LANE, F.xxhash64(*values).bitwiseOR(1)))
+
     def new_and(self, rows: DataFrame) -> DataFrame:
         """The new rows, if there are any, together with ``rows``."""
         return rows if self.new is None else rows.unionByName(self.new)
@@ -93,13 +108,13 @@ class Merge:
     insert_if: str = "true"
     update_columns: Sequence[str] | None = None
 
-    def statement(self, table: str, source: str, columns: Sequence[str], can_match: str) -> str:
-        """``MERGE INTO`` for the ``columns`` that both sides have, with ``can_match`` in ``ON``."""
+    def statement(self, table: str, source: str, columns: Sequence[str]) -> str:
+        """``MERGE INTO`` from :meth:`Changes.in_lanes`, for the ``columns`` of both sides."""
         names = [quoted(name) for name in columns]
         updates = ", ".join(f"t.{quoted(n)} = s.{quoted(n)}" for n in columns if self._updates(n))
         clauses = [
             f"MERGE INTO {table} AS t",
-            f"USING {source} AS s ON {same_key(self.keys)} AND {can_match}",
+            f"USING {source} AS s ON {same_key(self.keys)} AND {same_lane(self.keys)}",
         ]
         if self.delete_if != "false":
             clauses.append(f"WHEN MATCHED AND ({self.delete_if}) THEN DELETE")
@@ -151,6 +166,11 @@ def same_key(keys: Sequence[str]) -> str:
     return " AND ".join(f"t.{quoted(key)} = s.{quoted(key)}" for key in keys)
 
 
+def same_lane(keys: Sequence[str]) -> str:
+    """The condition that ``s`` is in lane 0. It names ``t`` so that Spark makes it a join key."""
+    return f"s.{_LANE} = IF(t.{quoted(keys[0])} IS NULL, 2L, 0L)" if keys else "true"
+
+
 def not_older(version: Sequence[str]) -> str:
     """The condition that ``s`` is at least ``t`` in the columns ``version``; null is lowest."""
     source, target = (", ".join(f"{side}.{quoted(n)}" for n in version) for side in "st")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowtide.files import Location
 from rowtide.functions.columns import quoted
 from rowtide.operators.codec import FAULT
-from rowtide.operators.merge import Changes, Merge, RowCounts
+from rowtide.operators.merge import Changes, Merge, RowCounts, same_lane
 from rowtide.operators.per_key import Reduction, keyed, keyless, last_per_key
 from rowtide.plans.effects import measured_counts
 from rowtide.plans.staging import StagedViews
@@ -153,7 +153,8 @@ class TemplateWriter(ReducingWriter):
     - Any single statement, which Spark runs as it is. ``MERGE``, ``UPDATE`` and ``DELETE`` need a
       table format that supports them. It may also use ``{messages}``, all records of the batch with
       their log position, and ``{batch}``, an id that is the same when the batch is replayed. For a
-      query, the first value of the result counts as the rows affected.
+      query, the first value of the result counts as the rows affected. A ``MERGE`` of ``s`` into
+      ``t`` may add ``AND {spread}`` to its ``ON``, so that null keys do not all meet in one task.
     - For a :class:`BucketedTable`, a query with ``{outer} JOIN`` between table and source that
       returns ``merge_action`` and the table's columns for each row of their full outer join. It is
       run on parts of the keys at a time. Stored rows without a key stay, and it never sees them.
@@ -187,10 +188,13 @@ class TemplateWriter(ReducingWriter):
             log.warning("Without {outer} JOIN, %s can only read the table", template.origin)
         messages = records.drop(SUPERSEDED)
         as_delivered = self.reduction is None and not self.skip_keyless
-        source = messages if as_delivered else self._changes(records, self.keys).all_rows()
+        if "spread" in template.placeholders:
+            source = self._changes(records, self.keys).in_lanes()
+        else:
+            source = messages if as_delivered else self._changes(records, self.keys).all_rows()
         with StagedViews(self.table.spark) as views:
             names = {"source": views.add(source.drop(*LOG_ORDER)), "messages": views.add(messages)}
-            return self._execute(template, names, batch)
+            return self._execute(template, names | {"spread": same_lane(self.keys)}, batch)
 
     def _execute(
         self, template: Template, names: dict[str, str], batch: BatchId | None

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import conform, nullable, quoted, text_literal
@@ -130,13 +129,10 @@ class CatalogTable(Table):
         self.mark_applied(batch)
 
     def merge(self, changes: Changes, merge: Merge, batch: BatchId | None = None) -> None:
-        source = changes.keyed.withColumn("_can_match", F.lit(True))
-        if changes.new is not None:
-            source = source.unionByName(changes.new.withColumn("_can_match", F.lit(False)))
+        source = changes.in_lanes()
         columns = [name for name in self.read().columns if name in source.columns]
         with StagedViews(self.spark) as views:
-            staged = views.add(source)
-            self.spark.sql(merge.statement(str(self.name), staged, columns, "s._can_match"))
+            self.spark.sql(merge.statement(str(self.name), views.add(source), columns))
         self.mark_applied(batch)
 
     def has_applied(self, batch: BatchId) -> bool:

@@ -1,5 +1,7 @@
 """Properties of physical plans that no result shows but that decide how a job scales."""
 
+import re
+
 import pytest
 
 from rowtide.jobs import decoding, monitoring
@@ -7,6 +9,7 @@ from rowtide.jobs.feed import KEYS, decoder_for, read_messages, read_table
 from rowtide.operators.merge import Changes, Merge
 from rowtide.operators.merge_join import BroadcastJoin, ShuffleJoin
 from rowtide.operators.per_key import last_per_key
+from rowtide.plans.staging import StagedViews
 from rowtide.sources.envelope import LOG_ORDER
 
 
@@ -65,3 +68,14 @@ def test_reports_on_offsets_read_no_payloads(spark, sample_dir, plan, job):
     assert "msg_value" not in text
     assert "NestedLoop" not in text
     assert "Cartesian" not in text
+
+
+def test_a_merge_statement_spreads_rows_without_a_key(spark, native_table, frame):
+    table = native_table([("a", 1)])
+    source = Changes.of(frame([("a", 2), *[(None, n) for n in range(100)]]), ["k"]).in_lanes()
+    assert source.select("k", "_lane").distinct().count() == 101
+    with StagedViews(spark) as views:
+        staged = views.add(source.hint("merge"))
+        statement = Merge(["k"]).statement(str(table.name), staged, ["k", "v"])
+        text = spark.sql(f"EXPLAIN {statement}").first()[0]
+    assert re.search(r"hashpartitioning\(k#\d+, _lane#", text)
