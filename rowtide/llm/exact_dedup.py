@@ -63,7 +63,14 @@ def drop_exact_copies(
     """Keep exactly one row of each text, with all its columns, even if rows or ids are repeated."""
     rows = boxed(docs).withColumn("hash", content_hash(F.col("text")))
     suspects, unique = _repeated(rows).split(rows, "hash")
-    kept = suspects.groupBy("hash", "text").agg(kept_row(keep))
+    row, own_text = F.col("row"), F.col("row.text")
+    # The text travels as the group's key, so the row only has to tell null from empty.
+    kept = (
+        suspects.withColumn("row", row.withField("text", F.when(own_text.isNotNull(), "")))
+        .groupBy("hash", "text")
+        .agg(kept_row(keep))
+        .withColumn("row", row.withField("text", F.when(own_text.isNotNull(), F.col("text"))))
+    )
     return unique.select("row.*").union(kept.select("row.*"))
 
 

@@ -54,6 +54,12 @@ def test_one_whole_row_of_each_text_stays(docs, keep, content_hash):
     assert_same_rows([(doc_id, text or "") for doc_id, text in kept], survivors)
 
 
+@pytest.mark.parametrize("keep, survivor", [("smallest", (1, None)), ("largest", (2, ""))])
+def test_a_null_text_stays_null_and_an_empty_one_empty(docs, keep, survivor):
+    given = docs([(1, None), (2, "")])
+    assert ids_and_texts(drop_exact_copies(given, keep), given) == [survivor]
+
+
 def test_texts_that_no_digest_tells_apart_are_an_error(docs, monkeypatch):
     monkeypatch.setattr(exact_dedup, "sha256", colliding)
     with pytest.raises(RuntimeError, match="different texts"):
