@@ -62,27 +62,30 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one row of each component: that with the smallest id, with all its columns.
 
-    That holds even if rows or ids are repeated. Documents without a near copy are not shuffled.
+    That holds even if rows or ids are repeated; of tied ids, the smallest fingerprint stays. Only
+    texts that may have to go are shuffled, and just once.
     """
     prints, shared = _components(docs, shingle_words, max_distance)
-    grouped = join_groups(prints, shared, ["fingerprint"], "documents").where("root IS NOT NULL")
-    suspects, alone = Sieve(grouped.select("doc_id")).split(boxed(docs), "doc_id")
+    follows = F.col("fingerprint") != F.col("leader")
+    grouped = join_groups(prints, shared, ["fingerprint"], "documents")
+    contested = grouped.where(follows | (F.col("documents") > 1))
+    suspects, safe = Sieve(contested.select("doc_id")).split(boxed(docs), "doc_id")
     kept = (
         suspects.withColumn("fingerprint", fingerprint("text", shingle_words))
         .groupBy("fingerprint")
         .agg(kept_row("smallest"))
-        .join(shared.select("fingerprint", "root"), "fingerprint", "left")
-        .select("row", "row.doc_id", F.coalesce("root", "fingerprint").alias("root"))
-        .groupBy("root")
-        .agg(kept_row("smallest"))
+        .join(shared.where(follows).select("fingerprint"), "fingerprint", "left_anti")
     )
-    return alone.select("row.*").union(kept.select("row.*"))
+    return safe.select("row.*").union(kept.select("row.*"))
 
 
 def _components(
     docs: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each document's fingerprint, and the fingerprints of components with several documents."""
+    """Each document's fingerprint, and the fingerprints of components with several documents.
+
+    A component's ``leader`` is the fingerprint of the document that has its id.
+    """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     prints = stored(prints, "fingerprints")
     with scratch_tables(docs.sparkSession, "near_copies") as store:
@@ -97,13 +100,15 @@ def _components(
             .where("documents > 1 OR root IS NOT NULL")
             .withColumn("root", F.coalesce("root", "fingerprint"))
         )
+        seniority = F.struct(F.isnull("first_id"), "first_id", "fingerprint")
         totals = members.groupBy("root").agg(
+            F.min_by("fingerprint", seniority).alias("leader"),
             F.min("first_id").alias("component_id"),
             F.sum("documents").alias("component_size"),
             F.count("*").alias("fingerprints"),
         )
         shared = join_groups(members, store(totals), ["root"], "fingerprints")
-        return prints, stored(shared.drop("first_id", "fingerprints"), "components")
+        return prints, stored(shared.drop("root", "first_id", "fingerprints"), "components")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

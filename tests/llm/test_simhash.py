@@ -90,6 +90,15 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark, frame):
         assert_same_rows(found, roots({node for link in links for node in link}, links).items())
 
 
+@pytest.mark.parametrize("ids, survivor", [((5, 5, 9), 5), ((None, 7, 3), 3), ((None,) * 3, None)])
+def test_one_row_stays_when_near_copies_tie_on_their_ids(docs, ids, survivor):
+    original = " ".join(f"word{n}" for n in range(100))
+    variants = {simhash(text): text for text in (f"{original} end{n}" for n in range(100))}
+    near = [t for value, t in variants.items() if 0 < (value ^ simhash(original)).bit_count() <= 2]
+    given = docs(zip(ids, [original, *near[:2]], strict=True))
+    assert [row.doc_id for row in drop_near_copies(given).collect()] == [survivor]
+
+
 def test_no_documents_give_no_rows(docs):
     assert near_copies(docs([])).collect() == drop_near_copies(docs([])).collect() == []
 
