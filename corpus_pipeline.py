@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The last result stays under ``spark.checkpoint.dir``; the others are removed at the end.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.spread_documents(spark, sf_dir)
     *filters, (name, last) = STAGES
     with scratch_tables(spark, "corpus") as store:
         for _, stage in filters:

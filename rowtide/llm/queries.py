@@ -40,6 +40,9 @@ KEPT_COPY = "largest"
 QUALITY_THRESHOLD = 0.7
 WINDOW_WORDS = 10
 
+# The usual size of a Parquet row group, which is the least that one task can read of a file.
+ROW_GROUP_BYTES = 128 << 20
+
 # Decisions on whole sites and their sections. They overrule the patterns below.
 SITE_RULES = (
     ("org/", "allow"),
@@ -57,6 +60,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for work that takes far longer than reading them.
+
+    One file of a row group's size would be left to one core, so its rows are dealt over all cores.
+    Folders and larger files are read where they lie.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    file = docs.select(docs.metadataColumn("_metadata").alias("file")).select("file.*").first()
+    if file and file.file_name == "documents.parquet" and file.file_size <= ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's secrets of the base kinds, and list all as ``kind:start:end``."""
 
@@ -90,7 +106,7 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens, and digest their ids and what they decode to."""
-    return tokenized(read_table(spark, data_dir, "documents")).drop("token_ids")
+    return tokenized(spread_documents(spark, data_dir)).drop("token_ids")
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -107,7 +123,7 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint, in hexadecimal, and its group of near copies."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return near_copies(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE).withColumn("fingerprint", digits)
 
@@ -141,7 +157,7 @@ def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document, and tell whether it is ``held_out`` from training."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     return score_quality(docs, quality_model(spark, data_dir)).select(
         "doc_id",
         _held_out().alias("held_out"),
@@ -159,7 +175,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> GatedAttention:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's licenses, its best coverage, and notices as ``license:start:end``."""
     spans = F.transform("notices", lambda n: F.concat_ws(":", n["license"], n["start"], n["end"]))
-    return find_licenses(read_table(spark, data_dir, "documents")).select(
+    return find_licenses(spread_documents(spark, data_dir)).select(
         "doc_id",
         F.size("notices").cast("long").alias("n_notices"),
         F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
@@ -170,7 +186,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that come from the benchmark, and digest the items' ids."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = spread_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return benchmark_hits(docs, benchmark, WINDOW_WORDS).select(
         "doc_id",

@@ -3,14 +3,17 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rowtide.cluster import shared_folder
-from rowtide.llm import batches, joins
+from rowtide.llm import batches, joins, queries
 from rowtide.llm.joins import Sieve, join_groups
 from rowtide.llm.prefix_sums import with_sum_before
 from rowtide.llm.scratch import scratch_tables
+from tests.llm.corpus import plan_of
 from tests.support.compare import assert_same_rows
 
 
@@ -60,3 +63,17 @@ def test_slices_cover_all_rows_and_stay_small(monkeypatch):
     assert sum(parts, []) == sizes.tolist()
     assert all(sum(part[:-1]) < 10 for part in parts)
     assert list(batches.slices(np.array([], int))) == []
+
+
+def test_only_a_single_small_file_is_dealt_over_the_cores(spark, tmp_path, monkeypatch):
+    rows = [(i, f"text {i}", "mine") for i in range(100)]
+    table = pa.table(dict(zip(["doc_id", "text", "_metadata"], zip(*rows))))
+    pq.write_table(table, tmp_path / "documents.parquet")
+    pq.write_to_dataset(table, tmp_path / "folder" / "documents.parquet")
+
+    dealt = queries.spread_documents(spark, str(tmp_path))
+    assert_same_rows(dealt, rows)
+    assert "Exchange" in plan_of(dealt)
+    assert "Exchange" not in plan_of(queries.spread_documents(spark, str(tmp_path / "folder")))
+    monkeypatch.setattr(queries, "ROW_GROUP_BYTES", 100)
+    assert "Exchange" not in plan_of(queries.spread_documents(spark, str(tmp_path)))
