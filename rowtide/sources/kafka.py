@@ -52,9 +52,11 @@ class Kafka(Broker):
         self,
         topic: str,
         start: str = LATEST,
-        batch_limit: int = DEFAULT_BATCH_LIMIT,
+        batch_limit: int | None = DEFAULT_BATCH_LIMIT,
         consumer_group: str | None = None,
     ) -> KafkaSubscription:
+        # The connector takes one limit for a whole run, so its batches cannot grow.
+        batch_limit = DEFAULT_BATCH_LIMIT if batch_limit is None else batch_limit
         group = {"group.id": consumer_group} if consumer_group else {}
         options = {
             "subscribe": topic,
