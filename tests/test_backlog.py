@@ -22,6 +22,7 @@ PAIRS = [("k", number) for number in range(30)]
 JOBS = [
     "stream_upsert_stale_guard",
     "stream_from_offsets",
+    "template_running_counts",
 ]
 
 
