@@ -23,6 +23,7 @@ JOBS = [
     "stream_upsert_stale_guard",
     "stream_from_offsets",
     "template_running_counts",
+    "drop_and_rebuild_table",
 ]
 
 
