@@ -24,6 +24,7 @@ JOBS = [
     "stream_from_offsets",
     "template_running_counts",
     "drop_and_rebuild_table",
+    "requeue_quarantined_messages",
 ]
 
 
