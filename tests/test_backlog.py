@@ -25,6 +25,7 @@ JOBS = [
     "template_running_counts",
     "drop_and_rebuild_table",
     "requeue_quarantined_messages",
+    "stream_commit_offsets",
 ]
 
 
