@@ -26,6 +26,7 @@ JOBS = [
     "drop_and_rebuild_table",
     "requeue_quarantined_messages",
     "stream_commit_offsets",
+    "stream_from_latest",
 ]
 
 
