@@ -28,6 +28,7 @@ JOBS = [
     "stream_commit_offsets",
     "stream_from_latest",
     "stream_department_totals",
+    "stream_drop_retries",
 ]
 
 
