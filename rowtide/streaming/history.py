@@ -25,7 +25,7 @@ class HistoryWriter(TableWriter):
 
     ``table`` has the record's fields and the ``VERSION_COLUMNS``. One merge closes the current
     versions and adds the new ones. The batches have to come in log order. Only a key's current
-    version is read, so the batch limit bounds what one task sorts, however long a history grows.
+    version is read, so a batch's size bounds what one task sorts, however long a history grows.
     """
 
     keys: Sequence[str]
