@@ -30,6 +30,7 @@ JOBS = [
     "stream_department_totals",
     "stream_drop_retries",
     "stream_employee_versions",
+    "stream_quarantine_messages",
 ]
 
 
