@@ -32,6 +32,7 @@ JOBS = [
     "stream_employee_versions",
     "stream_quarantine_messages",
     "stream_schema_upgrade",
+    "stream_two_topics_two_tables",
 ]
 
 
