@@ -40,7 +40,7 @@ def template_any_statement(
     data_dir: str,
     template: Location = STATEMENT_TEMPLATES / "add_tidied_hires.sql",
     table: Table | None = None,
-    batch_limit: int = DEFAULT_BATCH_LIMIT,
+    batch_limit: int | None = None,
 ) -> DataFrame:
     """Have Spark run the statement in ``template`` for each batch of the topic; return the table.
 

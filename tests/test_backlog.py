@@ -36,6 +36,7 @@ JOBS = [
     "stream_upsert_crash_restart",
     "stream_upsert_tombstones",
     "stream_topics_into_one_table",
+    "template_any_statement",
 ]
 
 
