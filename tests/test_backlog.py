@@ -37,6 +37,7 @@ JOBS = [
     "stream_upsert_tombstones",
     "stream_topics_into_one_table",
     "template_any_statement",
+    "stream_upsert_required_fields",
 ]
 
 
