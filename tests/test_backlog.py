@@ -39,6 +39,7 @@ JOBS = [
     "template_any_statement",
     "stream_upsert_required_fields",
     "template_patch_upsert",
+    "stream_upsert_stop_resume",
 ]
 
 
