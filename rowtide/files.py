@@ -58,6 +58,10 @@ class SharedPath:
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder; 0 if there is neither."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

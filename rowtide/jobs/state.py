@@ -1,12 +1,14 @@
 """Streams that keep running state or totals.
 
 A running aggregation holds only its groups, never a batch of messages. It takes whole files, as
-many at a time as the batch limit suggests.
+many at a time as the batch limit suggests. Without a limit it takes a share of the log, since each
+trigger runs a task for every partition of the state, however little it reads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from rowtide.reports.estimates import keys_per_day
 from rowtide.reports.offsets import minute_load
 from rowtide.sources.base import DEFAULT_BATCH_LIMIT
 from rowtide.sources.envelope import ENVELOPE, MESSAGE_ID
+from rowtide.sources.folder import FolderSubscription
 from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.stateful import (
     DIGEST,
@@ -30,6 +33,8 @@ from rowtide.streaming.totals import TotalsWriter
 from rowtide.streaming.writers import MergeWriter
 from rowtide.tables.batch_folder import BatchFolder
 
+LOG_SHARES = 3
+
 
 def stream_latest_state(
     spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
@@ -42,7 +47,7 @@ def stream_latest_state(
     with FeedRun(spark, data_dir, "latest_state", batch_limit) as run:
         updates = BatchFolder(run.root / "updates")
         newest = NewestRecords(updates, decoder_for(spark), KEYS, version="ts")
-        newest.consumer(run.subscription(run.topic()), run.checkpoint()).catch_up()
+        newest.consumer(_in_whole_files(run), run.checkpoint()).catch_up()
         return newest.read().drop("msg_time")
 
 
@@ -90,7 +95,7 @@ def stream_department_totals(
 
 
 def stream_minute_load(
-    spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+    spark: SparkSession, data_dir: str, batch_limit: int | None = None
 ) -> DataFrame:
     """The topic's messages and bytes per minute, flagging minutes above the default batch limit.
 
@@ -118,6 +123,14 @@ def _running_aggregate(
     schema = aggregate(read_messages(run.spark, run.data_dir)).schema
     table = run.table("totals", schema, [group])
     writer = MergeWriter(table, Merge([group]), reduction=already_unique, skip_keyless=True)
-    updates = Aggregated(run.subscription(run.topic()), aggregate)
+    updates = Aggregated(_in_whole_files(run), aggregate)
     Consumer(updates, writer, run.checkpoint()).catch_up()
     return table.read()
+
+
+def _in_whole_files(run: FeedRun) -> FolderSubscription:
+    """The employee topic as a running aggregation takes it."""
+    topic = run.topic()
+    if run.batch_limit is None:
+        topic = replace(topic, folder=topic.folder.fetched_in(LOG_SHARES))
+    return run.subscription(topic)

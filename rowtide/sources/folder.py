@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -86,6 +86,12 @@ class MessageFolder(Broker):
         limit, ceiling = BatchSize.of(batch_limit)
         return FolderSubscription(self, topic, start, limit, ceiling if ceiling > limit else None)
 
+    def fetched_in(self, shares: int) -> MessageFolder:
+        """The same folder, of which a trigger takes one of so many ``shares``, within bounds."""
+        least = FETCH_BYTES_PER_MESSAGE * DEFAULT_BATCH_LIMIT
+        share = min(max(least, self.path.size() // shares), BACKLOG_FETCH_BYTES)
+        return replace(self, fetch_bytes=share)
+
     def read(self, topic: str = ALL_TOPICS) -> DataFrame:
         """All messages of the comma-separated topics that the folder holds now."""
         reader = self.path.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True)

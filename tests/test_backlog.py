@@ -1,5 +1,6 @@
 """Without a batch limit, a backlog is worked off in few batches and with the same results."""
 
+import logging
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -42,6 +43,9 @@ JOBS = [
     "stream_upsert_stop_resume",
     "stream_upsert_timesheets",
 ]
+AGGREGATIONS = [
+    "stream_minute_load",
+]
 
 
 @pytest.fixture
@@ -111,3 +115,15 @@ def test_job_grows_its_batches_and_agrees_with_model(results, model, job):
     assert sizes[0] <= FIRST_LIMIT and len(sizes) > 1
     assert max(sizes) > FIRST_LIMIT or len(sizes) == 2
     assert_same_rows(rows, getattr(model, job)())
+
+
+@pytest.mark.parametrize("job", AGGREGATIONS)
+def test_an_aggregation_takes_many_files_in_few_batches(spark, folder, monkeypatch, caplog, job):
+    monkeypatch.setattr("rowtide.sources.folder.FETCH_BYTES_PER_MESSAGE", 1)
+    caplog.set_level(logging.INFO, "rowtide")
+    payloads = [b'{"emp_id": "%d"}' % number + b" " * 10_000 for number in range(12)]
+    writer = messages(spark, payloads).write.options(maxRecordsPerFile=1)
+    writer.parquet(str(folder / "employee_messages.parquet"), compression="none")
+    rows = all_jobs()[job](spark, str(folder)).collect()
+    assert sum(row.asDict().get("messages", 1) for row in rows) == len(payloads)
+    assert caplog.text.count("rows affected") in (3, 4)
