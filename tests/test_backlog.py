@@ -45,6 +45,7 @@ JOBS = [
 ]
 AGGREGATIONS = [
     "stream_minute_load",
+    "approx_keys_per_day",
 ]
 
 
