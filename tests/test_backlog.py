@@ -44,6 +44,7 @@ JOBS = [
     "stream_upsert_timesheets",
     "stream_upsert_nested_profiles",
     "publish_consume_roundtrip",
+    "stream_replicate_events",
 ]
 AGGREGATIONS = [
     "stream_minute_load",
