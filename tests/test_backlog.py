@@ -46,6 +46,7 @@ JOBS = [
     "publish_consume_roundtrip",
     "stream_replicate_events",
     "template_delete_leavers",
+    "template_append_history",
 ]
 AGGREGATIONS = [
     "stream_minute_load",
