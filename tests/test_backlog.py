@@ -17,7 +17,8 @@ from tests.support.feed_model import FeedModel
 from tests.support.odd_feed import write_odd_feed
 from tests.support.pairs import PAIR_DECODER, Recorder, messages
 
-FIRST_LIMIT = 20
+# So low that even the 20 messages of the shortest topic are a backlog.
+FIRST_LIMIT = 9
 PAIRS = [("k", number) for number in range(30)]
 
 JOBS = [
@@ -119,8 +120,7 @@ def test_sorted_batches_grow_unless_limited(spark, topic, folder, small_batches,
 @pytest.mark.parametrize("job", JOBS)
 def test_job_grows_its_batches_and_agrees_with_model(results, model, job):
     rows, sizes = results[job].result()
-    assert sizes[0] <= FIRST_LIMIT and len(sizes) > 1
-    assert max(sizes) > FIRST_LIMIT or len(sizes) == 2
+    assert sizes[0] <= FIRST_LIMIT < max(sizes)
     assert_same_rows(rows, getattr(model, job)())
 
 
