@@ -221,12 +221,15 @@ class Run:
 
     def _batches(self, rows: DataFrame, number: int) -> Iterator[Part]:
         """The parts of a micro-batch. There is just one if the source keeps to the limit."""
-        with cached(rows) as places:
-            if self._guard:
+        with cached(rows):
+            if self._parts:
+                yield from self._parts.of(rows, number, self._guard)
+            elif self._guard:
                 # Counting fills the cache, so that Spark knows its size when it plans the join.
                 rows.count()
-                rows, places = self._guard.mark(rows), self._guard.records(rows)
-            yield from self._parts.of(rows, number, places) if self._parts else [Part(0, rows)]
+                yield Part(0, self._guard.mark(self._guard.records(rows), rows))
+            else:
+                yield Part(0, rows)
 
     def _apply(self, part: Part, batch: BatchId, label: int, started: float) -> None:
         metrics = self.consumer.process(part, batch, label, started)

@@ -60,9 +60,8 @@ class OrderGuard:
         """The records in a micro-batch of :meth:`watch`, as they were delivered."""
         return micro_batch.where("_latest IS NULL").drop("_latest")
 
-    def mark(self, micro_batch: DataFrame) -> DataFrame:
-        """The records in a micro-batch of :meth:`watch`, with the column ``SUPERSEDED``."""
-        records = self.records(micro_batch)
+    def mark(self, records: DataFrame, micro_batch: DataFrame) -> DataFrame:
+        """``records`` out of a micro-batch of :meth:`watch`, with the column ``SUPERSEDED``."""
         winners = micro_batch.where("_latest IS NOT NULL").selectExpr(
             *map(quoted, self.keys), *(f"_latest.{name}" for name in MESSAGE_ID), "true AS _wins"
         )

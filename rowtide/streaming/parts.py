@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.files import OwnPath, SharedPath
@@ -14,7 +14,7 @@ from rowtide.functions.columns import all_present
 from rowtide.plans.staging import small_frame
 from rowtide.sources.base import PLACE, BatchSize
 from rowtide.sources.envelope import MESSAGE_ID
-from rowtide.streaming.order_guard import SUPERSEDED
+from rowtide.streaming.order_guard import SUPERSEDED, OrderGuard
 from rowtide.tables.base import Extent, key_slot
 
 # Batches are filled with blocks of a file's rows that are this many times shorter than the limit.
@@ -46,7 +46,7 @@ class Parts:
     passed over, and it is cut as before even if the limit has changed.
 
     :param keys: by which to cut a backlog if batches may not grow. An order guard on the same keys
-        must have marked the records.
+        must watch the stream.
     """
 
     def __init__(
@@ -57,23 +57,27 @@ class Parts:
         self._size = BatchSize(limit, ceiling or limit)
         self._own_note: OwnPath | None = None
 
-    def of(self, records: DataFrame, number: int, places: DataFrame) -> Iterator[Part]:
-        """``places`` has the ``PLACE`` of each of the ``records``, and may be cheaper to read."""
+    def of(self, micro_batch: DataFrame, number: int, guard: OrderGuard | None) -> Iterator[Part]:
+        """The parts of a cached micro-batch, marked by the ``guard`` that watches its stream."""
         noted = [tuple(map(int, name.split("-"))) for name in self._folder.names()]
         _, done, *bounds = max((n for n in noted if n[0] == number), default=(0, None, *self._size))
         # Notes in older checkpoints have a limit and no ceiling.
         size, by_key = BatchSize(bounds[0], bounds[:2][-1]), any(bounds[2:])
         if done is None:
             if self._keys and size.limit == size.ceiling:
-                by_key = places.count() > _BACKLOG_BATCHES * size.limit
+                by_key = guard.records(micro_batch).count() > _BACKLOG_BATCHES * size.limit
             self._note(number, done := 0, size, by_key)
+        elif by_key:
+            # Counting fills the cache, so that Spark knows its size when it plans the guard's join.
+            micro_batch.count()
         if by_key and not self._keys:
             raise ValueError(f"finish micro-batch {number} with the kind of writer that began it")
         with self._folder.new_child("_waiting-") as waiting:
             if by_key:
+                records = guard.mark(guard.records(micro_batch), micro_batch)
                 parts = _cut_by_key(records, self._keys, size.limit, done, waiting / "records")
             else:
-                parts = _cut(records, places, size, done, waiting / "records")
+                parts = _cut(micro_batch, guard, size, done, waiting / "records")
             for part in parts:
                 yield part
                 self._note(number, part.number + 1, size, by_key)
@@ -88,36 +92,56 @@ class Parts:
         self._own_note = note
 
 
+def _kind(keys: Sequence[str]) -> Column:
+    """The kind of a record that an order guard on ``keys`` has marked."""
+    kind = F.when(F.col(SUPERSEDED), _SUPERSEDED).when(all_present(keys), _KEYED)
+    return kind.otherwise(_KEYLESS)
+
+
 def _cut(
-    records: DataFrame, places: DataFrame, size: BatchSize, first: int, folder: SharedPath
+    micro_batch: DataFrame,
+    guard: OrderGuard | None,
+    size: BatchSize,
+    first: int,
+    folder: SharedPath,
 ) -> Iterator[Part]:
     """The parts from ``first`` on. They depend only on where the messages lie in their files.
 
     If there are several, each is written to a folder of its own, so that a query on one neither
-    reads the others nor carries the whole plan of the stream.
+    reads the others nor carries the whole plan of the stream. Each kind of record has its own files
+    there, so a scan for one kind passes over the others by their Parquet statistics.
     """
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return guard.mark(rows, micro_batch) if guard else rows
+
+    records = guard.records(micro_batch) if guard else micro_batch
     block = F.expr(f"{PLACE}.row_index DIV {max(1, size.limit // _BLOCKS_PER_BATCH)}")
     file = F.col(f"{PLACE}.file")
     placed = records.withColumns({"_file": file, "_block": block})
     blocks, sizes = [], [0]
-    for *place, count in sorted(places.groupBy(file, block).count().collect()):
+    # This also fills the cache, so that Spark knows its size when it plans the guard's join.
+    for *place, count in sorted(records.groupBy(file, block).count().collect()):
         if sizes[-1] + count > size.limit:
             sizes.append(0)
             size = size.grown()
         sizes[-1] += count
         blocks.append((*place, len(sizes) - 1))
 
-    spark, bare = records.sparkSession, records.drop(PLACE)
+    spark, bare = records.sparkSession, marked(records.drop(PLACE))
     if len(sizes) == 1:
         yield from [Part(0, bare)][first:]
         return
     # A few rows for each part, which is far less than the part itself.
     numbers = F.broadcast(small_frame(spark, blocks, "_file string, _block long, _part int"))
     numbered = placed.join(numbers, ["_file", "_block"]).drop("_file", "_block", PLACE)
-    numbered.where(F.col("_part") >= first).write.partitionBy("_part").parquet(str(folder))
+    # Marking may shuffle the records, so file names and finished parts are dropped before it.
+    waiting = marked(numbered.where(F.col("_part") >= first))
+    kind = _kind(guard.keys) if guard else F.lit(_KEYED)
+    waiting.withColumn("_kind", kind).write.partitionBy("_part", "_kind").parquet(str(folder))
+    reader = spark.read.schema(bare.schema).option("recursiveFileLookup", True)
     for number in range(first, len(sizes)):
-        rows = spark.read.schema(bare.schema).parquet(str(folder / f"_part={number}"))
-        yield Part(number, rows, sizes[number])
+        yield Part(number, reader.parquet(str(folder / f"_part={number}")), sizes[number])
 
 
 def _cut_by_key(
@@ -128,10 +152,9 @@ def _cut_by_key(
     All parts together thus rewrite the table about once, instead of once each. Only one record of
     a key is not superseded, so the order of the parts has no bearing on the outcome.
     """
-    kind = F.when(F.col(SUPERSEDED), _SUPERSEDED).when(all_present(keys), _KEYED)
     # Records that are not looked up go by their message, which spreads hot and null keys.
     slot = F.when(F.col("_kind") == _KEYED, key_slot(keys)).otherwise(key_slot(MESSAGE_ID))
-    placed = records.withColumn("_kind", kind.otherwise(_KEYLESS)).withColumn("_slot", slot)
+    placed = records.withColumn("_kind", _kind(keys)).withColumn("_slot", slot)
     counted = placed.groupBy("_kind", "_slot").count().collect()
     # The slots of a bucket share their low bits, so they are neighbours when read backwards.
     counted.sort(key=lambda cell: (cell["_kind"], f"{cell['_slot']:032b}"[::-1]))
