@@ -47,9 +47,12 @@ class OrderGuard:
     def only_if(self, condition: Column) -> OrderGuard:
         return replace(self, conditions=(*self.conditions, condition))
 
-    def watch(self, records: DataFrame) -> DataFrame:
-        """The stream, plus a row per key of each micro-batch with its greatest position so far."""
-        rivals = keyed(records, self.keys)
+    def watch(self, records: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The stream, plus a row per key of each micro-batch with its greatest position so far.
+
+        :param rivals: the same records, with the columns that keys, order and conditions name.
+        """
+        rivals = keyed(rivals, self.keys)
         for condition in self.conditions:
             rivals = rivals.where(condition)
         latest = F.max(packed(self.order)).alias("_latest")

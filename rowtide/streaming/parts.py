@@ -15,6 +15,7 @@ from rowtide.plans.staging import small_frame
 from rowtide.sources.base import PLACE, BatchSize
 from rowtide.sources.envelope import MESSAGE_ID
 from rowtide.streaming.order_guard import SUPERSEDED, OrderGuard
+from rowtide.streaming.screening import REJECTED
 from rowtide.tables.base import Extent, key_slot
 
 # Batches are filled with blocks of a file's rows that are this many times shorter than the limit.
@@ -27,7 +28,7 @@ _BACKLOG_BATCHES = 4
 _TASK_RECORDS = 100_000
 
 # The kinds of records, in the order in which they fill batches that are cut by key.
-_KEYED, _KEYLESS, _SUPERSEDED = range(3)
+_KEYED, _KEYLESS, _SUPERSEDED, _REJECTED = range(4)
 
 
 class Part(NamedTuple):
@@ -138,6 +139,8 @@ def _cut(
     # Marking may shuffle the records, so file names and finished parts are dropped before it.
     waiting = marked(numbered.where(F.col("_part") >= first))
     kind = _kind(guard.keys) if guard else F.lit(_KEYED)
+    if REJECTED in waiting.columns:
+        kind = F.when(F.col(REJECTED), _REJECTED).otherwise(kind)
     waiting.withColumn("_kind", kind).write.partitionBy("_part", "_kind").parquet(str(folder))
     reader = spark.read.schema(bare.schema).option("recursiveFileLookup", True)
     for number in range(first, len(sizes)):

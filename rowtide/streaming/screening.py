@@ -20,6 +20,8 @@ from rowtide.tables.batch_folder import BatchFolder
 
 log = logging.getLogger(__name__)
 
+REJECTED = "_rejected"
+
 
 @dataclass(frozen=True)
 class ScreeningWriter(BatchWriter):
@@ -37,6 +39,11 @@ class ScreeningWriter(BatchWriter):
 
     message_columns = (*ENVELOPE.names, FAULT)
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """Adds the column ``REJECTED``, and keeps the raw message only where that is true."""
+        raw = {name: F.when(F.col(REJECTED), F.col(name)) for name in self._own_columns}
+        return self._judged(records).withColumns(raw)
+
     def order_guard(self) -> OrderGuard | None:
         guard = self.writer.order_guard()
         return guard and guard.only_if(self.objection.isNull())
@@ -45,12 +52,20 @@ class ScreeningWriter(BatchWriter):
         return self.writer.describe()
 
     def write(self, records: DataFrame, batch: BatchId) -> RowCounts | None:
-        rejected = records.where(self.objection.isNotNull())
+        records = records if REJECTED in records.columns else self._judged(records)
         stored_columns = [*ENVELOPE.names, self.objection.alias(self.objection_name)]
-        self.rejects.write(rejected.select(*stored_columns), batch)
+        self.rejects.write(records.where(REJECTED).select(*stored_columns), batch)
+
+        accepted = records.where(~F.col(REJECTED)).drop(REJECTED, *self._own_columns)
+        return self.writer.write(accepted, batch)
+
+    @property
+    def _own_columns(self) -> list[str]:
+        """The columns of a message that ``writer`` has no use for."""
+        return [name for name in self.message_columns if name not in self.writer.message_columns]
 
-        unwanted = [c for c in self.message_columns if c not in self.writer.message_columns]
-        return self.writer.write(records.where(self.objection.isNull()).drop(*unwanted), batch)
+    def _judged(self, records: DataFrame) -> DataFrame:
+        return records.withColumn(REJECTED, self.objection.isNotNull())
 
 
 def with_quarantine(writer: BatchWriter, folder: BatchFolder, keys: Sequence[str]) -> BatchWriter:
@@ -61,8 +76,8 @@ def with_quarantine(writer: BatchWriter, folder: BatchFolder, keys: Sequence[str
 
 def with_required(writer: BatchWriter, folder: BatchFolder, fields: Sequence[str]) -> BatchWriter:
     """Divert messages in which any of ``fields`` is null, listing those as ``null_fields``."""
-    missing = null_names(fields)
-    return ScreeningWriter(writer, folder, F.when(F.size(missing) > 0, missing), "null_fields")
+    missing = F.when(~all_present(fields), null_names(fields))
+    return ScreeningWriter(writer, folder, missing, "null_fields")
 
 
 def write_or_set_aside(

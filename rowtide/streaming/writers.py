@@ -43,6 +43,10 @@ class BatchWriter(ABC):
     def write(self, records: DataFrame, batch: BatchId) -> RowCounts | None:
         """Apply one batch. After a failure, the same batch may be given again."""
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """The records of a stream, one for one, as they are to be held until they are written."""
+        return records
+
     def order_guard(self) -> OrderGuard | None:
         """How the stream should mark the records that later ones supersede, if at all."""
         return None

@@ -10,9 +10,11 @@ from rowtide.sources.base import EARLIEST
 from rowtide.sources.folder import FolderSubscription, MessageFolder
 from rowtide.streaming.consumer import BatchFailedError, Consumer
 from rowtide.streaming.order_guard import without_superseded
+from rowtide.streaming.screening import with_quarantine, with_required
 from rowtide.streaming.writers import MergeWriter
+from rowtide.tables.batch_folder import BatchFolder
 from tests.support.compare import assert_same_rows
-from tests.support.pairs import PAIR_DECODER, messages
+from tests.support.pairs import PAIR_DECODER, Recorder, messages
 
 KEYS = ["k"]
 
@@ -80,3 +82,44 @@ def test_odd_records_outlive_a_crash_within_a_backlog(backlog, bucketed_table):
     assert consumer.catch_up() == len(sent) - 10
     without_key = [(None, 0), *[(None, 1)] * 4, *[(None, None)] * 6]
     assert_same_rows(table.read(), [("a", None), ("a", None), ("", 2), *without_key])
+
+
+def test_only_rejected_messages_keep_their_bytes_and_are_read_for_them(
+    backlog, per_batch, bucketed_table, folder, monkeypatch
+):
+    scanned, write = [], BatchFolder.write
+
+    def measured(rejects, rows, batch):
+        scanned.append(rows_scanned(rows))
+        return write(rejects, rows, batch)
+
+    monkeypatch.setattr(BatchFolder, "write", measured)
+    with_bytes = per_batch(lambda records: records.where("msg_value IS NOT NULL").count())
+    table, rejects = bucketed_table([("a", 0), ("a", 0), (None, 0)]), BatchFolder(folder / "side")
+    # The damaged payloads are made up for the test.
+    sent = [None, ("", 1), *[("a", n) for n in range(20)], ("a", None), (None, 2), b"", b"{cut"]
+    backlog(sent, with_required(MergeWriter(table, Merge(KEYS)), rejects, ["k", "v"])).catch_up()
+
+    assert_same_rows(table.read(), [("a", 19), ("a", 19), ("", 1), (None, 0)])
+    assert_same_rows(
+        rejects.read("topic string, msg_offset long, msg_value binary, null_fields array<string>")
+        .selectExpr("topic", "msg_offset", "msg_value", "array_join(null_fields, ',')"),
+        [
+            ("pairs", 0, None, "k,v"),
+            ("pairs", 22, b'{"k": "a", "v": null}', "v"),
+            ("pairs", 23, b'{"k": null, "v": 2}', "k"),
+            ("pairs", 24, b"", "k,v"),
+            ("pairs", 25, b"{cut", "k,v"),
+        ],
+    )
+    assert (with_bytes, scanned) == ([0, 4], [1, 4])
+
+
+def test_a_screen_behind_another_still_gets_the_bytes(backlog, folder):
+    quarantine, incomplete = BatchFolder(folder / "quarantine"), BatchFolder(folder / "incomplete")
+    recorder = Recorder()
+    writer = with_quarantine(with_required(recorder, incomplete, ["k", "v"]), quarantine, KEYS)
+    backlog([("a", "1"), *[("a", 2)] * 10, ("a", None)], writer).catch_up()
+    assert recorder.rows == [("a", 2)] * 10
+    assert_same_rows(quarantine.read("msg_value binary"), [(b'{"k": "a", "v": "1"}',)])
+    assert_same_rows(incomplete.read("msg_value binary"), [(b'{"k": "a", "v": null}',)])
