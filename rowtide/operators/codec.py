@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from rowtide.files import Location, read_settings_file
 from rowtide.functions import json_values
 from rowtide.functions.avro import SchemaError, parse_schema
+from rowtide.functions.columns import packed, quoted
 from rowtide.functions.json_types import Spelling, typed_record
 from rowtide.functions.json_values import UNPARSED
 from rowtide.sources.envelope import LOG_ORDER
@@ -25,6 +26,10 @@ FAULT = "payload_fault"
 # Types for which Spark's typed parser, whenever it reports no error, agrees with `typed_record`.
 _DIRECT_TYPES = (T.StringType, T.IntegerType, T.LongType, T.BooleanType)
 
+# Spark's parser gives up on text nested over 1,000 deep and on names of over 50,000 characters. A
+# payload of at most this size can hold neither.
+_WITHIN_PARSER_LIMITS = 2_000
+
 _WRITER_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -79,6 +84,21 @@ class Decoder:
         # `inline` keeps later filters from being pushed below it, where each would parse again.
         return messages.select(*[c for c in keep if c != FAULT], F.inline(F.array(decoded)))
 
+    def decode_fields(self, messages: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The log position and the fields ``names``, exactly as :meth:`decode` gives them.
+
+        Spark cannot prune the other fields from the parser by itself. They are converted only in
+        long payloads, where they might exceed its limits and make the whole record unreadable.
+        """
+        payload = F.col("msg_value")
+        is_short = F.octet_length(payload) <= _WITHIN_PARSER_LIMITS
+        by_size = {"_short": F.when(is_short, payload), "msg_value": F.when(~is_short, payload)}
+        whole = self.decode(messages.withColumns(by_size), [*LOG_ORDER, "_short"])
+        rest = whole.withColumns({"_long": packed(names), "msg_value": F.col("_short")})
+        both = self.only(*names).decode(rest, [*LOG_ORDER, "_long"])
+        fields = [F.coalesce(quoted(name), F.col("_long")[name]).alias(name) for name in names]
+        return both.select(*LOG_ORDER, *fields)
+
 
 def encode(records: DataFrame, topic: str) -> DataFrame:
     """One message without a key per record: a UTF-8 JSON object of all columns, nulls included."""

@@ -200,9 +200,12 @@ class Run:
 
     def _records(self, messages: DataFrame) -> DataFrame:
         """The stream that is cut into batches: decoded, prepared for the writer and watched."""
+        guard, decoder = self._guard, self.consumer.decoder
         decoded = self.consumer.decode(messages)
         records = self.consumer.writer.prepare(decoded)
-        return self._guard.watch(records, decoded) if self._guard else records
+        if guard and decoder and (fields := guard.only_fields(decoder.schema.names)):
+            decoded = decoder.decode_fields(messages, fields)
+        return guard.watch(records, decoded) if guard else records
 
     def _on_micro_batch(self, micro_batch: DataFrame, number: int) -> None:
         self._begun.wait()

@@ -47,6 +47,14 @@ class OrderGuard:
     def only_if(self, condition: Column) -> OrderGuard:
         return replace(self, conditions=(*self.conditions, condition))
 
+    def only_fields(self, fields: Sequence[str]) -> list[str] | None:
+        """Those of a record's ``fields`` that the guard reads beside the log position.
+
+        ``None`` if it may read more than that, as a condition can name any column.
+        """
+        read = [name for name in dict.fromkeys([*self.keys, *self.order]) if name not in LOG_ORDER]
+        return read if not self.conditions and set(read) < set(fields) else None
+
     def watch(self, records: DataFrame, rivals: DataFrame) -> DataFrame:
         """The stream, plus a row per key of each micro-batch with its greatest position so far.
 

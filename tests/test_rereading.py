@@ -1,12 +1,15 @@
 """A stream reads and decodes again only what it has a use for."""
 
+import re
 from dataclasses import replace
 
 import pytest
 
+from rowtide.jobs.feed import decoder_for, read_messages
 from rowtide.operators.merge import Merge
 from rowtide.operators.per_key import keyed, keyless
 from rowtide.sources.base import EARLIEST
+from rowtide.sources.envelope import LOG_ORDER
 from rowtide.sources.folder import FolderSubscription, MessageFolder
 from rowtide.streaming.consumer import BatchFailedError, Consumer
 from rowtide.streaming.order_guard import without_superseded
@@ -14,6 +17,7 @@ from rowtide.streaming.screening import with_quarantine, with_required
 from rowtide.streaming.writers import MergeWriter
 from rowtide.tables.batch_folder import BatchFolder
 from tests.support.compare import assert_same_rows
+from tests.support.odd_feed import write_odd_feed
 from tests.support.pairs import PAIR_DECODER, Recorder, messages
 
 KEYS = ["k"]
@@ -101,9 +105,10 @@ def test_only_rejected_messages_keep_their_bytes_and_are_read_for_them(
     backlog(sent, with_required(MergeWriter(table, Merge(KEYS)), rejects, ["k", "v"])).catch_up()
 
     assert_same_rows(table.read(), [("a", 19), ("a", 19), ("", 1), (None, 0)])
+    columns = "topic string, msg_offset long, msg_value binary, null_fields array<string>"
+    kept = rejects.read(columns)
     assert_same_rows(
-        rejects.read("topic string, msg_offset long, msg_value binary, null_fields array<string>")
-        .selectExpr("topic", "msg_offset", "msg_value", "array_join(null_fields, ',')"),
+        kept.selectExpr("topic", "msg_offset", "msg_value", "array_join(null_fields, ',')"),
         [
             ("pairs", 0, None, "k,v"),
             ("pairs", 22, b'{"k": "a", "v": null}', "v"),
@@ -123,3 +128,30 @@ def test_a_screen_behind_another_still_gets_the_bytes(backlog, folder):
     assert recorder.rows == [("a", 2)] * 10
     assert_same_rows(quarantine.read("msg_value binary"), [(b'{"k": "a", "v": "1"}',)])
     assert_same_rows(incomplete.read("msg_value binary"), [(b'{"k": "a", "v": null}',)])
+
+
+def test_the_order_guard_parses_messages_for_their_key_alone(backlog, bucketed_table, capsys):
+    table = bucketed_table([])
+    run = backlog([("a", 1), ("a", "x"), None], MergeWriter(table, Merge(KEYS))).start(trigger=None)
+    run.wait()
+    assert_same_rows(table.read(), [("a", None), (None, None)])
+    run.query.explain()
+    guard = capsys.readouterr().out.partition("StateStoreSave")[2]
+    assert re.search(r"from_json\(StructField\(k,\w+,\w+\), StructField\(_unparsed", guard)
+
+
+@pytest.mark.parametrize("topic", ["customers", "profiles"])
+def test_a_key_decoded_alone_is_that_of_the_whole_record(spark, tmp_path, topic):
+    # The odd and damaged payloads are made up for the test.
+    values = [b"[" * depth + b"]" * depth for depth in (900, 1_000, 1_001, 1_100)]
+    values += [b"null", b'""', b"1.50", b"1e999", b"01", b"NaN", b"tru", b'"\\x"', b'"\xff"']
+    values += [b'"\\u0022"', b'["\\ud800"]', b'{"city": [1.0,]}', b"9" * 1_500, b"9" * 3_000]
+    names = [b"emp_id", b"state", b"salary", b"badge", b"address", b"unknown"]
+    payloads = [b'{"emp_id": "a", "%s": %s}' % (name, value) for name in names for value in values]
+    payloads += [b'{"emp_id": "a", "age": "", "%s": 1}' % (b"n" * n) for n in (50_000, 50_001)]
+    write_odd_feed(tmp_path)
+    sent = read_messages(spark, str(tmp_path), topic).union(messages(spark, payloads))
+
+    decoder = decoder_for(spark, topic)
+    expected = decoder.decode(sent).select(*LOG_ORDER, "emp_id")
+    assert_same_rows(decoder.decode_fields(sent, ["emp_id"]), expected)
